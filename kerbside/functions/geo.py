@@ -11,6 +11,9 @@ from kerbside.schemas import COORDINATES
 REPORTING_RADIUS_METERS = 6378168.0
 MEAN_RADIUS_KM = 6371.0088
 
+# From this length on, a ride is taken to have a wrong position.
+MAX_PLAUSIBLE_KM = 20
+
 
 def central_angle(*points: Column | str) -> Column:
     """Angle in radians between two points given as latitude, longitude, latitude, longitude in degrees.
@@ -45,4 +48,12 @@ def grid_index(degrees: str, cells_per_degree: int) -> Column:
     The operands are narrowed so that the product keeps all 18 decimals. At full width Spark would give up
     the last four, and a point just short of a cell's edge would cross it.
     """
-    return F.floor(F.col(degrees).try_cast("decimal(34,18)") * F.lit(cells_per_degree).cast("decimal(3,0)"))
+    scaled = F.col(degrees).try_cast("decimal(34,18)") * F.lit(cells_per_degree).cast("decimal(3,0)")
+    return F.floor(scaled).try_cast("bigint")
+
+
+def degree_square(end: str) -> Column:
+    """The square degree that holds a ride's `start` or `end`, as a number below 65,341; null if not on the globe."""
+    lat, lng = F.col(f"{end}_lat"), F.col(f"{end}_lng")
+    number = (F.floor(lat).cast("int") + 90) * 361 + F.floor(lng).cast("int") + 180
+    return F.when(lat.between(-90, 90) & lng.between(-180, 180), number)

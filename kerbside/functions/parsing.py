@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbside.schemas import DECIMAL
+from kerbside.schemas import DECIMAL, Field
 
 # The feeds' formats, as in `2024-05-14 07:05:09.31 UTC` and `-12.50`.
 TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})? UTC\z"
@@ -36,6 +36,12 @@ def parse_decimal(text: Column) -> Column:
     return F.when(is_plain_decimal(text), text.try_cast(DECIMAL))
 
 
+def parse_field(field: Field) -> Column:
+    """A staged column in its declared type."""
+    text = F.col(field.name)
+    return text if field.kind == "text" else {"timestamp": parse_time, "decimal": parse_decimal}[field.kind](text)
+
+
 def zero_as_null(number: Column) -> Column:
     """Vehicles report a coordinate of zero when they have no position."""
     return F.when(number != 0, number)

@@ -10,17 +10,26 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def fan_out(frame: DataFrame, keep: Iterable[Column | str], *variants: Mapping[str, Column]) -> DataFrame:
+def fan_out(frame: DataFrame, keep: Iterable[Column | str], *variants: Mapping[str, Column | str]) -> DataFrame:
     """One row per input row and variant, in a single scan. All variants name the same columns."""
-    shapes = [F.struct(*(value.alias(name) for name, value in variant.items())) for variant in variants]
+    shapes = [F.struct(*(as_column(value).alias(name) for name, value in variant.items())) for variant in variants]
     return frame.select(*keep, F.inline(F.array(*shapes)))
 
 
+def overall(frame: DataFrame, aggregate: Column) -> Column:
+    """An aggregate over a whole frame as a value for any row of any frame. Spark runs it as a scalar subquery."""
+    return frame.select(aggregate).scalar()
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few rows held in the query plan itself, so that they cost no task and outlive any executor."""
     declared = StructType.fromDDL(schema)

@@ -11,16 +11,26 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.timeline import Timeline, key_total, running_sum
 
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-def ranked_values(rows: DataFrame, by: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
+
+def ranked_values(
+    rows: DataFrame, by: Sequence[str], value: str, *aggregates: Column, weight: str | None = None
+) -> DataFrame:
     """One row per group and distinct value, with any further `aggregates` over the rows that hold it.
 
     `n_at` counts those rows, `n_through` the group's rows with that value or a smaller one, and `n_total`
-    all of the group's. Null values get a row too, but are in neither `n_through` nor `n_total`.
+    all of the group's; `value_total` is the sum of the group's values. Null values get a row too, but are in
+    neither `n_through` nor `n_total`. With `weight`, each row counts as that many.
     """
-    counted = rows.groupBy(*by, value).agg(F.count("*").alias("n_at"), *aggregates)
-    weight = F.when(F.col(value).isNotNull(), F.col("n_at")).otherwise(0)
-    return Timeline(rows, by, [value]).scan(counted, n_through=running_sum(weight), n_total=key_total(weight))
+    counted = rows.groupBy(*by, value).agg((F.sum(weight) if weight else F.count("*")).alias("n_at"), *aggregates)
+    n_values = F.when(F.col(value).isNotNull(), F.col("n_at")).otherwise(0)
+    return Timeline(rows, by, [value]).scan(
+        counted,
+        n_through=running_sum(n_values),
+        n_total=key_total(n_values),
+        value_total=key_total(F.col(value).cast("double") * F.col("n_at")),
+    )
 
 
 def quantile(value: str, share: float) -> Column:
@@ -31,6 +41,22 @@ def quantile(value: str, share: float) -> Column:
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def mean_rank() -> Column:
-    """On a row of `ranked_values`: the mean of the ranks, from 1, that its tied rows occupy."""
-    return F.col("n_through") - (F.col("n_at") - 1) / 2
+def quartiles(value: str) -> list[Column]:
+    """Aggregates over `ranked_values`: `p25`, `p50` and `p75`."""
+    return [quantile(value, share).alias(name) for name, share in QUARTILES.items()]
+
+
+def mean_value() -> Column:
+    """Aggregate over `ranked_values`: the mean, null without values."""
+    return F.max(F.try_divide("value_total", "n_total"))
+
+
+def sample_deviation(value: str) -> Column:
+    """Aggregate over `ranked_values`: the sample standard deviation, null below two values."""
+    squares = F.sum(F.col("n_at") * F.pow(F.col(value) - F.try_divide("value_total", "n_total"), 2))
+    return F.sqrt(F.try_divide(squares, F.max("n_total") - 1))
+
+
+def centred_rank() -> Column:
+    """On a row of `ranked_values`: the mean rank of its tied rows, less the mean rank of the whole group."""
+    return F.col("n_through") - (F.col("n_at") + F.col("n_total")) / 2

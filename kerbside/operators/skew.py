@@ -10,12 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.sources.scratch import materialise
+
 MIN_SLICE_ROWS_SETTING = "spark.kerbside.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+DEFAULT_MIN_SLICE_ROWS = 200_000
 
 # Upper bound on hot keys and on cut points, and so on everything that is broadcast on their account.
 MAX_SLICES = 32_768
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 2
 SAMPLES_PER_SLICE = 32
 _BYTES_PER_ROW = 32
 
@@ -30,18 +32,25 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the optimizer's size estimate shows, without running a job, that a frame fits in one slice."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= min_slice_rows(rows.sparkSession) * _BYTES_PER_ROW
+
+
+def materialise_if_large(rows: DataFrame) -> DataFrame:
+    """Prepare a frame for being read several times. A small one is cheaper to compute again than to write."""
+    return rows if is_small(rows) else materialise(rows)
+
+
 def sample_by_slice(rows: DataFrame) -> DataFrame | None:
     """About `SAMPLES_PER_SLICE` rows per slice of the input, or None if all of it fits in one slice.
 
-    Inputs that are plainly small by their file sizes cost no Spark job. For the others, the count is
-    answered from Parquet metadata and the sample reads only the columns of `rows`.
+    For stored rows, the count reads no column and the sample only those of `rows`.
     """
     spark = rows.sparkSession
     smallest = min_slice_rows(spark)
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= smallest * _BYTES_PER_ROW:
-        return None
-    n_rows = rows.count()
-    if n_rows <= smallest:
+    if is_small(rows) or (n_rows := rows.count()) <= smallest:
         return None
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     slice_rows = max(smallest, n_rows / min(SLICES_PER_PARTITION * partitions, MAX_SLICES))
@@ -53,11 +62,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     sample = sample_by_slice(rows.select(*keys))
     if sample is None:
         return None
+    # A hot key takes more than one slice's share of the sample, so there are fewer of them than slices.
     found = (
         sample.groupBy(key_hash(keys).alias("_key_hash"))
         .agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias("_slices"))
         .where("_slices > 1")
-        .limit(MAX_SLICES)
         .toArrow()
     )
     return rows.sparkSession.createDataFrame(found) if found.num_rows else None

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType
 
-from kerbside.operators.skew import MAX_SLICES, SAMPLES_PER_SLICE, key_hash, sample_by_slice
+from kerbside.operators.frames import as_column
+from kerbside.operators.skew import SAMPLES_PER_SLICE, key_hash, sample_by_slice
 
 
 class Span(Enum):
@@ -25,7 +26,7 @@ class Span(Enum):
 
     THROUGH = auto()
     BEFORE = auto()
-    AFTER = auto()
+    NEXT = auto()
     WHOLE = auto()
 
 
@@ -72,8 +73,8 @@ def previous(value: Column | str) -> Running:
 
 
 def following(value: Column | str) -> Running:
-    """The first non-null value after this row."""
-    return Running(value, Fold.NEAREST, Span.AFTER)
+    """The next row's value, which must never be null; wrap it in a struct if it can be."""
+    return Running(value, Fold.NEAREST, Span.NEXT)
 
 
 def previous_max(value: Column | str) -> Running:
@@ -91,19 +92,17 @@ class Timeline:
 
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]):
         self._by = list(by)
-        self._order = [_column(part) for part in order]
+        self._order = [as_column(part) for part in order]
         self._position = F.struct(
             key_hash(self._by).alias("key"), *(part.alias(f"part_{i}") for i, part in enumerate(self._order))
         )
-        self._slicing = self._plan_slices(rows)
+        self._slicing = self._choose_slices(rows)
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """`rows` with the given running columns added."""
         groups = self._by if self._slicing is None else [*self._by, "_slice"]
-        within = {
-            name: _fold(running.fold, running.value).over(_window(groups, self._order, running.span))
-            for name, running in columns.items()
-        }
+        in_order = Window.partitionBy(*groups).orderBy(*self._order)
+        within = {name: _over(in_order, running) for name, running in columns.items()}
         if self._slicing is None:
             return rows.withColumns(within)
 
@@ -119,14 +118,17 @@ class Timeline:
         joined = scanned.join(F.broadcast(inherited), F.struct(*groups) == F.col("_group"), "left")
         return joined.withColumns(merged).drop("_slice", *inherited.columns)
 
-    def _plan_slices(self, rows: DataFrame) -> tuple[Column, Column] | None:
-        """Expressions for whether a row's key is hot and for its slice; None if no key is."""
+    def _choose_slices(self, rows: DataFrame) -> tuple[Column, Column] | None:
+        """Expressions for whether a row's key is hot and for its slice; None if no key is.
+
+        Both are constants of the plan, so a task that is run again puts every row in the same slice.
+        """
         sample = sample_by_slice(rows.select(self._position.alias("position")))
         if sample is None:
             return None
         place = F.row_number().over(Window.partitionBy("position.key").orderBy("position"))
-        cuts = sample.withColumn("place", place).where(F.col("place") % SAMPLES_PER_SLICE == 0).limit(MAX_SLICES)
-        formats = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+        cuts = sample.withColumn("ends_slice", F.pmod(place, F.lit(SAMPLES_PER_SLICE)) == 0).where("ends_slice")
+        formats = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
         n_cuts, keys, points = cuts.agg(
             F.count("*"),
             F.collect_set("position.key"),
@@ -144,19 +146,18 @@ class Timeline:
         summaries = hot_rows.groupBy(*self._by, "_slice").agg(
             *(_summarise(running, self._position).alias(f"_summary_{name}") for name, running in columns.items())
         )
+        slices = Window.partitionBy(*self._by).orderBy("_slice")
+        others = {
+            name: Running(f"_summary_{name}", own.fold, Span.BEFORE if own.span is Span.THROUGH else own.span)
+            for name, own in columns.items()
+        }
         return summaries.select(
             F.struct(*self._by, "_slice").alias("_group"),
-            *(
-                _fold(running.fold, f"_summary_{name}")
-                .over(_window(self._by, [F.col("_slice")], _OTHER_SLICES[running.span]))
-                .alias(f"_inherited_{name}")
-                for name, running in columns.items()
-            ),
+            *(_over(slices, running).alias(f"_inherited_{name}") for name, running in others.items()),
         )
 
 
-_OTHER_SLICES = {Span.THROUGH: Span.BEFORE, Span.BEFORE: Span.BEFORE, Span.AFTER: Span.AFTER, Span.WHOLE: Span.WHOLE}
-_FRAME_END = {Span.THROUGH: Window.currentRow, Span.BEFORE: -1, Span.AFTER: -1, Span.WHOLE: Window.unboundedFollowing}
+_FRAME_END = {Span.THROUGH: Window.currentRow, Span.BEFORE: -1, Span.WHOLE: Window.unboundedFollowing}
 _AGGREGATES: dict[Fold, Callable[[Column | str], Column]] = {
     Fold.SUM: F.sum,
     Fold.MAX: F.max,
@@ -164,26 +165,20 @@ _AGGREGATES: dict[Fold, Callable[[Column | str], Column]] = {
 }
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def _fold(fold: Fold, value: Column | str) -> Column:
-    return _AGGREGATES[fold](value)
-
-
-def _window(groups: Sequence[str], order: Sequence[Column], span: Span) -> WindowSpec:
-    """Frames only ever grow, which Spark evaluates in linear time; to look ahead, the order is reversed."""
-    directed = [part.desc_nulls_last() for part in order] if span is Span.AFTER else order
-    return Window.partitionBy(*groups).orderBy(*directed).rowsBetween(Window.unboundedPreceding, _FRAME_END[span])
+def _over(window: WindowSpec, running: Running) -> Column:
+    """Frames only ever grow, which Spark evaluates in linear time."""
+    if running.span is Span.NEXT:
+        return F.lead(running.value).over(window)
+    frame = window.rowsBetween(Window.unboundedPreceding, _FRAME_END[running.span])
+    return _AGGREGATES[running.fold](running.value).over(frame)
 
 
 def _summarise(running: Running, position: Column) -> Column:
     """The aggregate that stands for a whole slice in the eyes of the others."""
     if running.fold is not Fold.NEAREST:
-        return _fold(running.fold, running.value)
-    value = _column(running.value)
-    at_edge = F.min_by if running.span is Span.AFTER else F.max_by
+        return _AGGREGATES[running.fold](running.value)
+    value = as_column(running.value)
+    at_edge = F.min_by if running.span is Span.NEXT else F.max_by
     return at_edge(value, F.when(value.isNotNull(), position))
 
 

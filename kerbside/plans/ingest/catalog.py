@@ -1,0 +1,102 @@
+"""Creating the tables from their declarations, and checking what was created against them.
+
+Parquet enforces no keys or lengths. The rules are therefore kept as column metadata, in the files themselves,
+and `audit_tables` counts the rows that break them.
+"""
+
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from kerbside.functions.amounts import total
+from kerbside.operators.frames import fan_out, stack
+from kerbside.plans.ingest.loading import load_columns
+from kerbside.schemas import DUPLICATE_LOG, FEEDS, KIND_TYPES, VALIDATED_TABLES, Field, Table
+from kerbside.session import run_together
+from kerbside.sources.warehouse import Snapshot, Transaction, Warehouse
+
+
+class SchemaMismatch(ValueError):
+    """A declared column is missing or has another type."""
+
+
+def require_declared_columns(table: Table, schema: StructType) -> None:
+    found = {field.name: field.dataType.simpleString() for field in schema}
+    problems = [
+        f"{field.name} should be {field.data_type.simpleString()} but is {found.get(field.name, 'missing')}"
+        for field in table.fields
+        if found.get(field.name) != field.data_type.simpleString()
+    ]
+    if problems:
+        raise SchemaMismatch(f"{table.name}: {'; '.join(problems)}")
+
+
+def _rules(table: Table, field: Field) -> dict:
+    rules = {"required": field.required, "is_key": field.name == table.key}
+    return {**rules, "length": field.length} if field.length else rules
+
+
+def _fill(tables: Transaction, table: Table, rows: DataFrame) -> None:
+    declared = [F.col(field.name).alias(field.name, metadata=_rules(table, field)) for field in table.fields]
+    # Each file gets its own range of times, so a filter on time skips the others. The key spreads equal times.
+    order = [table.event_time, table.key] if table.event_time else [table.key]
+    tables.replace(table.name, rows.orderBy(*order).select(*declared, *load_columns(table, F.lit(None).cast("date"))))
+
+
+def create_tables(warehouse: Warehouse, content: Mapping[Table, DataFrame]) -> None:
+    """Drop and recreate the validated tables with `content`, and the duplicate log and staging tables empty.
+
+    The record of finished deliveries starts anew with them. Raises SchemaMismatch before anything is written.
+    """
+    for table, rows in content.items():
+        require_declared_columns(table, rows.schema)
+    with warehouse.transaction() as tables:
+        tables.notes.clear()
+        tables.create(DUPLICATE_LOG.name, DUPLICATE_LOG.schema)
+        for feed in FEEDS:
+            tables.create(feed.staging_name, feed.staging_schema)
+        run_together(warehouse.spark, *(partial(_fill, tables, table, rows) for table, rows in content.items()))
+
+
+def _audit(tables: Snapshot, table: Table) -> DataFrame:
+    rows = tables.spark.read.parquet(*tables.folders(table.name))
+    require_declared_columns(table, rows.schema)
+    declared = {field.name: field for field in table.fields}
+    kinds = {data_type: kind for kind, data_type in KIND_TYPES.items()}
+
+    breaches = {f"null_{name}": F.isnull(name) for name in declared}
+    breaches |= {f"length_{name}": F.length(name) != field.length for name, field in declared.items() if field.length}
+    counts = rows.agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct(table.key).alias("n_keys"),
+        *(total(broken.cast("int")).alias(name) for name, broken in breaches.items()),
+    )
+    none = F.lit(0).cast("bigint")
+    columns = [
+        {
+            "column_name": F.lit(column.name),
+            "column_no": F.lit(column_no),
+            "kind": F.lit(kinds[column.dataType]),
+            "required": F.lit(field.required),
+            "is_key": F.lit(field.name == table.key),
+            "required_length": F.lit(field.length).cast("int"),
+            "n_rows": "n_rows",
+            "n_null": f"null_{field.name}",
+            "n_wrong_length": f"length_{field.name}" if field.length else none,
+            "n_repeated": F.col("n_rows") - F.col("n_keys") if field.name == table.key else none,
+        }
+        for column_no, column in enumerate(rows.schema, start=1)
+        if (field := declared.get(column.name))
+    ]
+    return fan_out(counts, [F.lit(table.name).alias("table_name")], *columns)
+
+
+def audit_tables(tables: Snapshot) -> DataFrame:
+    """One row per declared column: its place and type as the files give them, its rules, and how often they break.
+
+    Raises SchemaMismatch if the files lack a declared column or hold it in another type.
+    """
+    return stack(*run_together(tables.spark, *(partial(_audit, tables, table) for table in VALIDATED_TABLES)))

@@ -1,9 +1,9 @@
 """The fleet's tables and feeds: columns, types and the rules that their values must obey."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
-    BooleanType,
+    DataType,
     DateType,
     DecimalType,
     LongType,
@@ -31,6 +31,10 @@ class Field:
     length: int | None = None
     zero_is_missing: bool = False
 
+    @property
+    def data_type(self) -> DataType:
+        return KIND_TYPES[self.kind]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -50,7 +54,7 @@ class Table:
 
     @property
     def schema(self) -> StructType:
-        return StructType([StructField(f.name, KIND_TYPES[f.kind], not f.required) for f in self.fields])
+        return StructType([StructField(field.name, field.data_type, not field.required) for field in self.fields])
 
 
 @dataclass(frozen=True)
@@ -79,16 +83,20 @@ class Feed:
 
     @property
     def staging_schema(self) -> StructType:
-        """Delivered text, with its place in the delivery and whether the line could be split at all."""
+        """Delivered text with its place in the delivery. `malformed_line` holds a line that could not be split."""
         return StructType(
             [
                 StructField("line_id", LongType()),
                 StructField("batch_date", DateType()),
                 *(StructField(name, StringType()) for name in self.columns),
-                StructField("malformed", BooleanType()),
+                StructField("malformed_line", StringType()),
             ]
         )
 
+    def into(self, table_name: str) -> "Feed":
+        """The same feed, loading a table of another name."""
+        return replace(self, table=replace(self.table, name=table_name))
+
 
 _TASK_ID = Field("task_id", "text", length=ID_LENGTH)
 _VEHICLE_ID = Field("vehicle_id", "text", length=ID_LENGTH)
@@ -119,5 +127,8 @@ PICKUP_FEED = Feed("pickup", PICKUPS)
 RIDE_FEED = Feed("ride", RIDES)
 FEEDS = (DEPLOYMENT_FEED, PICKUP_FEED, RIDE_FEED)
 
+CSV_LINES = "csv_lines"
 CSV_LINES_SCHEMA = "line_id bigint, batch_date date, feed string, line string"
+
+REQUEST_LOG = "lookup_requests"
 REQUESTS_SCHEMA = "request_id bigint, requested_at timestamp, endpoint string, lookup string"

@@ -1,13 +1,17 @@
 """Spark session defaults, and helpers that act on a running session."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # No result depends on these settings; they only make jobs faster or their output easier to read.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -47,3 +51,9 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in started]
+
+
+def map_together(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """Run one step for each item side by side, and give each item's result."""
+    items = list(items)
+    return dict(zip(items, run_together(spark, *(partial(step, item) for item in items)), strict=True))

@@ -16,20 +16,23 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="kerbside-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbside-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/kerbside/{label}-{uuid.uuid4().hex}"
+    """A path that no other run uses. All of one application's are under `kerbside-<application id>`."""
+    return f"{shared_folder(spark)}/kerbside-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def materialise(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, cutting its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a frame once into the shared folder, cutting its lineage.
+
+    Unlike a checkpoint, a Parquet table gives later plans its true size and lets them read single columns.
+    """
+    path = new_folder(frame.sparkSession, "step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

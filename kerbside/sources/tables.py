@@ -4,35 +4,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbside.schemas import (
+    CSV_LINES,
     CSV_LINES_SCHEMA,
     DEPLOYMENTS,
+    FEEDS,
     PICKUPS,
     QR_CODES,
+    REQUEST_LOG,
     REQUESTS_SCHEMA,
     RIDES,
     Feed,
     Table,
 )
+from kerbside.sources.warehouse import Warehouse
 
 
 class FleetTables:
-    """A folder, on any Hadoop file system, that holds each table as `<name>.parquet` (a file or a folder)."""
+    """A folder of tables on any Hadoop file system.
+
+    It is either the root of a `Warehouse`, which is read as of its latest commit, or holds each table as
+    `<name>.parquet` (a file or a folder). A table that the warehouse lacks is looked for under that name too.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._committed = Warehouse(spark, self.folder).snapshot()
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def paths(self, name: str) -> list[str]:
+        return self._committed.folders(name) if self._committed.has(name) else [f"{self.folder}/{name}.parquet"]
 
     def stored(self, table: Table) -> DataFrame:
         """Validated history."""
         return self._read(table.name, table.schema)
 
+    def as_found(self, table: Table) -> DataFrame:
+        """A stored table with the columns and types that its files have, whatever is declared."""
+        return self.spark.read.parquet(*self.paths(table.name))
+
     def staged(self, feed: Feed) -> DataFrame:
-        """Delivered text that is split into columns but not validated. `malformed` is null if not recorded."""
+        """Delivered text that is split into columns but not validated."""
         return self._read(feed.staging_name, feed.staging_schema)
 
+    @property
+    def staged_feeds(self) -> dict[Feed, DataFrame]:
+        return {feed: self.staged(feed) for feed in FEEDS}
+
+    @property
+    def stored_feeds(self) -> dict[Feed, DataFrame]:
+        return {feed: self.stored(feed.table) for feed in FEEDS}
+
     @property
     def rides(self) -> DataFrame:
         return self.stored(RIDES)
@@ -52,12 +73,12 @@ class FleetTables:
     @property
     def csv_lines(self) -> DataFrame:
         """Delivered files that are not staged yet, one row per line."""
-        return self._read("csv_lines", CSV_LINES_SCHEMA)
+        return self._read(CSV_LINES, CSV_LINES_SCHEMA)
 
     @property
     def requests(self) -> DataFrame:
         """The request log of both endpoints. It is shipped at least once, so rows may repeat."""
-        return self._read("lookup_requests", REQUESTS_SCHEMA)
+        return self._read(REQUEST_LOG, REQUESTS_SCHEMA)
 
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.read.schema(schema).parquet(*self.paths(name))

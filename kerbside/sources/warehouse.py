@@ -1,8 +1,8 @@
 """Parquet tables that change together or not at all.
 
-Every write goes to a new folder, and no folder is ever changed. A numbered JSON file under `_commits` lists
-the folders that make up each table, so publishing one such file switches all tables at once. A job that dies
-earlier leaves folders that no reader sees. A warehouse has one writer at a time and any number of readers.
+Spark writes every change to a new folder, and no folder is ever changed. A numbered JSON file under `_commits`
+lists the folders that make up each table, so publishing one such file switches all tables at once. A job that
+dies earlier leaves folders that no reader sees. A warehouse has one writer at a time and any number of readers.
 
     with warehouse.transaction() as tables:
         tables.append("rides", new_rides)
@@ -11,92 +11,142 @@ earlier leaves folders that no reader sees. A warehouse has one writer at a time
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from kerbside.operators.frames import stack
 from kerbside.operators.ranking import first_per_key
+from kerbside.session import session_settings
 from kerbside.sources.folders import Folder
 from kerbside.sources.scratch import new_folder
 
 # An upsert writes only the changed rows, as a patch. After this many, the next one rewrites the table.
 MAX_PATCHES = 8
 
+# Spark's default timestamp encoding carries no min/max statistics, so filters on time could skip nothing.
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_PATCH_FIELDS = [StructField("_patch", IntegerType()), StructField("_removed", BooleanType())]
+
 Layout = Callable[[DataFrame], DataFrame]
 
 
-class Snapshot:
-    """All tables as of one commit. `notes` holds small JSON values that were committed with them."""
+class Warehouse:
+    """The tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, state: dict):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.version: int = state["version"]
-        self.notes: dict = state["notes"]
-        self._tables: dict = state["tables"]
+        self.root = str(root).rstrip("/")
+        self.commits = Folder(spark, f"{self.root}/_commits")
+
+    @classmethod
+    def scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
+        """A new, empty warehouse in the cluster's shared folder."""
+        return cls(spark, new_folder(spark, label))
+
+    def snapshot(self) -> "Snapshot":
+        return Snapshot(self)
+
+    def transaction(self) -> "Transaction":
+        return Transaction(self)
+
+    def read(self, table: str) -> DataFrame:
+        return self.snapshot().read(table)
+
+
+class Snapshot:
+    """All tables as of the latest commit. `notes` holds small JSON values that were committed with them."""
+
+    def __init__(self, warehouse: Warehouse):
+        newest = max((name for name in warehouse.commits.names() if name.endswith(".json")), default=None)
+        state = json.loads(warehouse.commits.read_text(newest)) if newest else {}
+        self.spark = warehouse.spark
+        self.version: int = state.get("version", 0)
+        self.notes: dict = state.get("notes", {})
+        self._tables: dict = state.get("tables", {})
 
     def has(self, table: str) -> bool:
         return table in self._tables
 
+    def schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._tables[table]["schema"])
+
+    def folders(self, table: str) -> list[str]:
+        """Where a table's files are."""
+        entry = self._tables[table]
+        return [part["path"] for part in entry["parts"]] + entry["patches"]
+
     def read(self, table: str) -> DataFrame:
         entry = self._tables[table]
         base = self.added_after(table, 0)
         if not entry["patches"]:
             return base
-        schema = StructType([*base.schema, StructField("_removed", BooleanType())])
-        patches = stack(
-            *(self._scan(schema, [path]).withColumn("_patch", F.lit(no)) for no, path in enumerate(entry["patches"]))
-        )
-        newest = first_per_key(patches, entry["key"], [F.desc("_patch"), "_removed"])
+        patches = self._scan(StructType([*base.schema, *_PATCH_FIELDS]), entry["patches"])
+        newest = first_per_key(patches, entry["key"], [F.desc("_patch"), "_removed"]).where(~F.col("_removed"))
         untouched = base.join(patches.select(*entry["key"]), entry["key"], "left_anti")
-        return untouched.select(*base.columns).unionByName(newest.where(~F.col("_removed")).select(*base.columns))
+        return stack(untouched, newest).select(*base.columns)
 
     def added_after(self, table: str, version: int) -> DataFrame:
         """The rows that later commits appended to a table, or all if one of them replaced it."""
-        entry = self._tables[table]
-        paths = [part["path"] for part in entry["parts"] if part["version"] > version]
-        return self._scan(StructType.fromJson(entry["schema"]), paths)
+        parts = self._tables[table]["parts"]
+        return self._scan(self.schema(table), [part["path"] for part in parts if part["version"] > version])
 
-    def folders(self, table: str) -> list[str]:
-        """Where a table's files are."""
-        entry = self._tables[table]
-        return [part["path"] for part in entry["parts"]] + entry["patches"]
+    def register_views(self) -> None:
+        """Make every table available to `spark.sql` under its name."""
+        for table in self._tables:
+            self.read(table).createOrReplaceTempView(table)
 
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
 class Transaction(Snapshot):
-    """The next commit in the making. It reads its own writes; nobody else does until it is published."""
+    """The next commit in the making. It reads its own writes; nobody else does until it is published.
 
-    def __init__(self, spark: SparkSession, root: str, state: dict):
-        super().__init__(spark, {**state, "version": state["version"] + 1})
-        self._root = root
+    As a context manager it publishes at the end of the block, or not at all if the block raises. Publishing
+    raises FileExistsError if another writer has committed in the meantime.
+    """
 
-    def create(self, table: str, schema: StructType, seed_path: str | None = None) -> None:
-        """Drop and recreate a table, empty or as a copy of the Parquet data at `seed_path`.
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.version += 1
+        self._warehouse = warehouse
+        self._settings = session_settings(self.spark, WRITE_SETTINGS)
 
-        The copy shares the seed's files, which are only ever read. Columns that they lack are null.
+    def __enter__(self) -> "Transaction":
+        self._settings.__enter__()
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        self._settings.__exit__(None, None, None)
+        if error is None:
+            state = {"version": self.version, "tables": self._tables, "notes": self.notes}
+            self._warehouse.commits.publish_text(f"{self.version:010d}.json", json.dumps(state))
+
+    def create(self, table: str, schema: StructType, copy_of: Sequence[str] = ()) -> None:
+        """Drop and recreate a table, empty or as a copy of the Parquet data at the paths `copy_of`.
+
+        The copy shares those files, which are only ever read. Columns that they lack are null.
         """
-        self._tables[table] = _entry(schema, [self._part(seed_path)] if seed_path else [])
+        parts = [{"path": path, "version": self.version} for path in copy_of]
+        self._tables[table] = {"schema": schema.jsonValue(), "parts": parts, "key": [], "patches": []}
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be. Returns the rows as written."""
-        entry = self._tables.setdefault(table, _entry(rows.schema, []))
-        if entry["patches"]:
+        if not self.has(table):
+            self.create(table, rows.schema)
+        if self._tables[table]["patches"]:
             raise ValueError(f"{table} is kept by key; use upsert")
-        schema = StructType.fromJson(entry["schema"])
-        _require_columns(table, rows, schema)
+        self._require_columns(table, rows)
         path = self._write(table, rows)
-        entry["parts"].append(self._part(path))
-        return self._scan(schema, [path])
+        self._tables[table]["parts"].append({"path": path, "version": self.version})
+        return self._scan(self.schema(table), [path])
 
-    def replace(self, table: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table's content, which `rows` may be derived from. Returns the rows as written."""
-        self._tables[table] = _entry(rows.schema, [self._part(self._write(table, rows, options))])
+        self.create(table, rows.schema, [self._write(table, rows)])
         return self.read(table)
 
     def upsert(
@@ -107,73 +157,26 @@ class Transaction(Snapshot):
         removed: DataFrame | None = None,
         layout: Layout = lambda rows: rows,
     ) -> None:
-        """Insert or replace rows by their unique key, and drop the keys in `removed` that `rows` does not hold."""
+        """Insert or replace rows by their unique, non-null key, and drop the keys in `removed` that `rows` lacks."""
         if not self.has(table):
             self.replace(table, layout(rows))
             return
+        self._require_columns(table, rows)
         entry = self._tables[table]
-        _require_columns(table, rows, StructType.fromJson(entry["schema"]))
         patch = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             patch = stack(patch, removed.select(*key, F.lit(True).alias("_removed")))
         entry["key"] = list(key)
-        entry["patches"].append(self._write(table, layout(patch)))
+        entry["patches"].append(self._write(table, layout(patch.withColumn("_patch", F.lit(len(entry["patches"]))))))
         if len(entry["patches"]) > MAX_PATCHES:
             self.replace(table, layout(self.read(table)))
 
-    def as_json(self) -> str:
-        return json.dumps({"version": self.version, "tables": self._tables, "notes": self.notes})
-
-    def _part(self, path: str) -> dict:
-        return {"path": path, "version": self.version}
-
-    def _write(self, table: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> str:
-        path = f"{self._root}/{table}/{self.version:010d}-{uuid.uuid4().hex}"
-        # Spark's default timestamp encoding carries no min/max statistics, so filters on time could skip nothing.
-        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        rows.write.options(**(options or {})).parquet(path)
+    def _write(self, table: str, rows: DataFrame) -> str:
+        path = f"{self._warehouse.root}/{table}/{self.version:010d}-{uuid.uuid4().hex}"
+        rows.write.parquet(path)
         return path
 
-
-class Warehouse:
-    """The tables under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = str(root).rstrip("/")
-        self._commits = Folder(spark, f"{self.root}/_commits")
-
-    @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, label))
-
-    def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self._latest_state())
-
-    def read(self, table: str) -> DataFrame:
-        return self.snapshot().read(table)
-
-    @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Publish everything written in the block at its end, or nothing if it raises.
-
-        Raises FileExistsError if another writer committed in the meantime.
-        """
-        pending = Transaction(self.spark, self.root, self._latest_state())
-        yield pending
-        self._commits.publish_text(f"{pending.version:010d}.json", pending.as_json())
-
-    def _latest_state(self) -> dict:
-        commits = [name for name in self._commits.names() if name.endswith(".json")]
-        return json.loads(self._commits.read_text(commits[-1])) if commits else {"version": 0, "tables": {}, "notes": {}}
-
-
-def _entry(schema: StructType, parts: list[dict]) -> dict:
-    return {"schema": schema.jsonValue(), "parts": parts, "key": [], "patches": []}
-
-
-def _require_columns(table: str, rows: DataFrame, schema: StructType) -> None:
-    declared = {field.name: field.dataType.simpleString() for field in schema}
-    if dict(rows.dtypes) != declared:
-        raise ValueError(f"{table} holds {declared}, but the rows have {dict(rows.dtypes)}")
+    def _require_columns(self, table: str, rows: DataFrame) -> None:
+        declared = {field.name: field.dataType.simpleString() for field in self.schema(table)}
+        if dict(rows.dtypes) != declared:
+            raise ValueError(f"{table} holds {declared}, but the rows have {dict(rows.dtypes)}")

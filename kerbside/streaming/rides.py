@@ -1,0 +1,181 @@
+"""Jobs that relate live rides to each other and to service tasks, in whatever order they all arrive."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from kerbside.functions.amounts import total, total_amount
+from kerbside.functions.times import MINUTE, floor_time, shift_time
+from kerbside.operators.frames import stack
+from kerbside.operators.skew import lookup_join
+from kerbside.operators.timeline import running_sum
+from kerbside.plans.events import deployment_points, points, ride_points, vehicle_timeline
+from kerbside.plans.serving.event_table import DEPLOYMENT, RIDE, cycle_points, is_deployment, last_deployment
+from kerbside.schemas import DEPLOYMENT_FEED, PICKUP_FEED, RIDE_FEED
+from kerbside.sources.scratch import materialise
+from kerbside.sources.warehouse import Transaction
+from kerbside.streaming.inbox import Inbox, of_feed
+from kerbside.streaming.increments import within_reach
+from kerbside.streaming.job import StreamJob
+
+SESSIONS = "ride_sessions"
+CYCLE_TOTALS = "cycle_totals"
+PICKUP_ALERTS = "pickup_alerts"
+
+_CYCLE_HISTORY = "cycle_history"
+_ALERT_HISTORY = "alert_history"
+_CYCLE_TOTALS_SCHEMA = (
+    "task_id string, vehicle_id string, cycle_start timestamp, n_rides bigint, revenue decimal(38,18), last_ride timestamp"
+)
+
+
+def _rides_within(history: DataFrame, reach: DataFrame) -> DataFrame:
+    return within_reach(of_feed(history, RIDE_FEED), reach, "time_ride_start", "time_ride_start", "ride_id")
+
+
+def _session_figures() -> list:
+    return [
+        F.min("first_start").alias("first_start"),
+        F.max("last_start").alias("last_start"),
+        F.sum("n_rides").alias("n_rides"),
+        total_amount("revenue").alias("revenue"),
+    ]
+
+
+def merge_sessions(pieces: DataFrame, gap: int) -> DataFrame:
+    """Join a vehicle's pieces of sessions wherever they overlap or lie at most `gap` microseconds apart."""
+    in_order = Window.partitionBy("vehicle_id").orderBy("first_start", "last_start")
+    reached = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn("after_pause", F.col("first_start") > shift_time(reached, gap))
+    numbered = marked.withColumn("session", F.count_if("after_pause").over(in_order))
+    return numbered.groupBy("vehicle_id", "session").agg(*_session_figures()).drop("session")
+
+
+def sessions_job(inbox: Inbox, gap_minutes: int = 60) -> StreamJob:
+    """Keep `ride_sessions`: each vehicle's spells of rides that start at most `gap_minutes` apart.
+
+    Rides within one slot of that length always share a session, so they are merged before the shuffle, and even
+    the busiest vehicle brings only one row per slot to the window. New pieces then absorb the written sessions
+    within their reach; no ride is kept. Spark's own session windows cannot be updated without a watermark.
+    """
+    gap = gap_minutes * MINUTE
+    start = F.col("time_ride_start")
+    single_rides = inbox.records(RIDE_FEED).select(
+        "vehicle_id",
+        start.alias("first_start"),
+        start.alias("last_start"),
+        F.lit(1).alias("n_rides"),
+        F.col("gross_amount").alias("revenue"),
+    )
+
+    def update(tables: Transaction, batch: DataFrame) -> None:
+        slots = batch.groupBy("vehicle_id", floor_time("first_start", gap).alias("slot"))
+        pieces = slots.agg(*_session_figures()).drop("slot")
+        absorbed = None
+        if tables.has(SESSIONS):
+            pieces = materialise(pieces)
+            reach = pieces.groupBy("vehicle_id").agg(
+                shift_time(F.min("first_start"), -gap).alias("since"), shift_time(F.max("last_start"), gap).alias("until")
+            )
+            absorbed = within_reach(tables.read(SESSIONS), reach, "first_start", "last_start", "first_start")
+            pieces = stack(pieces, absorbed)
+        tables.upsert(SESSIONS, merge_sessions(pieces, gap), ["vehicle_id", "first_start"], removed=absorbed)
+
+    return StreamJob("sessions", single_rides, update)
+
+
+def _cycles_to_recount(cycles: DataFrame) -> DataFrame:
+    """For each vehicle with a new deployment, from when its rides must be counted again.
+
+    That is the time of the deployment, or the start of an older cycle that has rides from then on.
+    """
+    is_split = F.isnull("n_rides") | (F.col("last_ride") >= F.col("redeployed"))
+    since = cycles.where(is_split).groupBy("vehicle_id").agg(F.min("ts").alias("since"))
+    return since.withColumn("until", F.lit(None).cast("timestamp"))
+
+
+def _update_cycle_totals(tables: Transaction, batch: DataFrame) -> None:
+    if not tables.has(CYCLE_TOTALS):
+        tables.create(CYCLE_TOTALS, StructType.fromDDL(_CYCLE_TOTALS_SCHEMA))
+        tables.create(_CYCLE_HISTORY, batch.schema)
+    earlier = tables.read(_CYCLE_HISTORY)
+    arrived = tables.append(_CYCLE_HISTORY, batch)
+
+    touched = arrived.groupBy("vehicle_id").agg(F.min("time_task_resolved").alias("redeployed"))
+    known = lookup_join(tables.read(CYCLE_TOTALS), touched, "vehicle_id", spread_by="task_id")
+    figures = ["n_rides", "revenue", "last_ride"]
+    cycles = materialise(
+        stack(
+            points(known, "cycle_start", "task_id", *figures, "redeployed", precedence=DEPLOYMENT),
+            deployment_points(of_feed(arrived, DEPLOYMENT_FEED), precedence=DEPLOYMENT),
+        )
+    )
+    reach = _cycles_to_recount(cycles)
+    still_right = F.isnull("since") | (F.col("ts") < F.col("since"))
+    carried = lookup_join(cycles, reach, "vehicle_id", "left", spread_by="record_id").withColumns(
+        {name: F.when(still_right, F.col(name)) for name in figures}
+    )
+    rides = ride_points(stack(of_feed(arrived, RIDE_FEED), _rides_within(earlier, reach)), "gross_amount", precedence=RIDE)
+    counted = rides.withColumns({"n_rides": F.lit(1), "revenue": F.col("gross_amount"), "last_ride": F.col("ts")})
+
+    history = tables.read(_CYCLE_HISTORY)
+    timeline = vehicle_timeline(cycle_points(of_feed(history, RIDE_FEED), of_feed(history, DEPLOYMENT_FEED)))
+    totals = (
+        timeline.scan(stack(carried, counted), task_id=last_deployment())
+        .where(F.isnotnull("task_id"))
+        .groupBy("task_id", "vehicle_id")
+        .agg(
+            F.min(F.when(is_deployment(), F.col("ts"))).alias("cycle_start"),
+            total("n_rides").alias("n_rides"),
+            total_amount("revenue").alias("revenue"),
+            F.max("last_ride").alias("last_ride"),
+        )
+    )
+    tables.upsert(CYCLE_TOTALS, totals, ["task_id"])
+
+
+def cycle_totals_job(inbox: Inbox) -> StreamJob:
+    """Keep `cycle_totals`: the rides, revenue and latest ride of every deployment.
+
+    New rides are added to the written totals. Old rides are counted again only where a late deployment
+    takes some of them over.
+    """
+    return StreamJob("cycle_totals", inbox.tagged_records(RIDE_FEED, DEPLOYMENT_FEED), _update_cycle_totals)
+
+
+def _pickup_edges(rides: DataFrame, pickups: DataFrame) -> DataFrame:
+    """Ride starts, and a `step` up where a pickup opens and down where it closes."""
+    lasting = pickups.where(F.col("time_task_resolved") > F.col("time_task_created"))
+    return stack(
+        points(lasting, "time_task_created", "task_id", F.lit(1).alias("step"), precedence=0),
+        points(lasting, "time_task_resolved", "task_id", F.lit(-1).alias("step"), precedence=0),
+        ride_points(rides, precedence=1),
+    )
+
+
+def _update_alerts(tables: Transaction, batch: DataFrame) -> None:
+    reach = (
+        tables.append(_ALERT_HISTORY, batch)
+        .groupBy("vehicle_id")
+        .agg(
+            F.min(F.coalesce("time_ride_start", "time_task_created")).alias("since"),
+            F.max(F.coalesce("time_ride_start", "time_task_resolved")).alias("until"),
+        )
+    )
+    history = tables.read(_ALERT_HISTORY)
+    pickups = within_reach(of_feed(history, PICKUP_FEED), reach, "time_task_created", "time_task_resolved", "task_id")
+    edges = materialise(_pickup_edges(_rides_within(history, reach), pickups))
+    swept = vehicle_timeline(edges).scan(edges, n_open_pickups=running_sum("step"))
+    alerts = swept.where(F.isnull("step") & (F.col("n_open_pickups") > 0)).select(
+        F.col("record_id").alias("ride_id"), "vehicle_id", F.col("ts").alias("time_ride_start"), "n_open_pickups"
+    )
+    tables.upsert(PICKUP_ALERTS, alerts, ["ride_id"])
+
+
+def pickup_alerts_job(inbox: Inbox) -> StreamJob:
+    """Keep `pickup_alerts`: the rides that began while pickups of their vehicle were open, with their number.
+
+    A stream-stream join would pair each ride with all pickups of its vehicle. Instead, open pickups are counted
+    along the vehicle's timeline, over just the stretch of time that a micro-batch touches.
+    """
+    return StreamJob("pickup_alerts", inbox.tagged_records(RIDE_FEED, PICKUP_FEED), _update_alerts)
