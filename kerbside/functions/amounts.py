@@ -8,11 +8,6 @@ from kerbside.functions.times import HOUR, ride_micros
 from kerbside.schemas import DECIMAL
 
 
-def add_amounts(left: Column, right: Column) -> Column:
-    """Sum of two amounts with all 18 decimals. A plain `+` on full-width decimals drops the last one."""
-    return left.cast("decimal(37,18)") + right.cast("decimal(37,18)")
-
-
 def amount_or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0).cast(DECIMAL))
 

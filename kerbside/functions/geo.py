@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbside.functions.decimals import to_double
 from kerbside.schemas import COORDINATES
 
 # Radii of the two spheres in use: reports measure metres on the first, exploration kilometres on the second.
@@ -19,9 +20,9 @@ def central_angle(*points: Column | str) -> Column:
     """Angle in radians between two points given as latitude, longitude, latitude, longitude in degrees.
 
     It is null if any coordinate is. The haversine form keeps its precision over a few metres and gives
-    exactly 0 for equal points. Without arguments, it reads a ride's start and end.
+    exactly 0 for equal points. Without arguments, it reads a stored ride's start and end.
     """
-    lat1, lng1, lat2, lng2 = (F.radians(degrees) for degrees in points or COORDINATES)
+    lat1, lng1, lat2, lng2 = map(F.radians, points or map(to_double, COORDINATES))
     haversine = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lng2 - lng1) / 2), 2)
     # Floating-point error can push the haversine just outside 0..1; `least` would turn nulls into numbers.
     return 2 * F.nanvl(F.asin(F.sqrt(F.abs(haversine))), F.lit(math.pi / 2))

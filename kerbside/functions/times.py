@@ -1,5 +1,7 @@
 """Durations and UTC calendar units. All work on epoch microseconds, so the session time zone plays no part."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,5 +55,6 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date((F.unix_micros(floor_time(instant, DAY)) / DAY).cast("int"))
 
 
-def utc_midnight(date: Column | str) -> Column:
-    return F.timestamp_micros(F.unix_date(date).cast("bigint") * DAY)
+def date_literal(day: date) -> Column:
+    """A constant date. `lit` would pass it through the JVM's old calendar, which moves some historic days."""
+    return F.expr(f"DATE '{day.isoformat()}'")

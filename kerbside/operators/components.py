@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.operators.frames import fan_out
-from kerbside.operators.skew import lookup_join, min_slice_rows
+from kerbside.operators.sizing import min_slice_rows
+from kerbside.operators.skew import salted_join
 from kerbside.sources.scratch import materialise
 
 
@@ -37,7 +38,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     components = _finish(edges)
     for renaming in reversed(renamings):
         later = components.toDF("name", "component")
-        resolved = lookup_join(renaming, later, "name", "left", spread_by="node")
+        resolved = salted_join(renaming, later, "name", "left", spread_by="node")
         components = materialise(resolved.select("node", F.coalesce("component", "name").alias("component")))
     return components
 
@@ -55,8 +56,8 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, renaming: DataFrame) -> DataFrame:
-    half = lookup_join(edges, renaming.toDF("a", "new_a"), "a", spread_by="b")
-    both = lookup_join(half, renaming.toDF("b", "new_b"), "b", spread_by="a", sized_like=edges)
+    half = salted_join(edges, renaming.toDF("a", "new_a"), "a", spread_by="b")
+    both = salted_join(half, renaming.toDF("b", "new_b"), "b", spread_by="a", sized_like=edges)
     return _simple(both.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
 
 

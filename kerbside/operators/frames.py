@@ -25,6 +25,14 @@ def fan_out(frame: DataFrame, keep: Iterable[Column | str], *variants: Mapping[s
     return frame.select(*keep, F.inline(F.array(*shapes)))
 
 
+def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that later filters look at.
+
+    After `withColumns`, Spark would copy the expressions into those filters. It cannot see through a generator.
+    """
+    return fan_out(frame, ["*"], columns)
+
+
 def overall(frame: DataFrame, aggregate: Column) -> Column:
     """An aggregate over a whole frame as a value for any row of any frame. Spark runs it as a scalar subquery."""
     return frame.select(aggregate).scalar()

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.sizing import materialise_if_large
 from kerbside.operators.timeline import Timeline, key_total, running_sum
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -23,9 +24,10 @@ def ranked_values(
     all of the group's; `value_total` is the sum of the group's values. Null values get a row too, but are in
     neither `n_through` nor `n_total`. With `weight`, each row counts as that many.
     """
-    counted = rows.groupBy(*by, value).agg((F.sum(weight) if weight else F.count("*")).alias("n_at"), *aggregates)
+    n_at = F.sum(weight) if weight else F.count("*")
+    counted = materialise_if_large(rows.groupBy(*by, value).agg(n_at.alias("n_at"), *aggregates))
     n_values = F.when(F.col(value).isNotNull(), F.col("n_at")).otherwise(0)
-    return Timeline(rows, by, [value]).scan(
+    return Timeline(counted, by, [value]).scan(
         counted,
         n_through=running_sum(n_values),
         n_total=key_total(n_values),

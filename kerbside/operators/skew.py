@@ -1,62 +1,22 @@
-"""Finding keys that are too large for one task, and joining on them.
+"""Joining many rows per key to at most one, whatever share of them a single key holds.
 
-Work is measured in *slices*. An input is worth a few slices per shuffle partition, and a key is *hot* if
-it fills more than one. Hot keys are found from a sample of bounded size. The sample only decides how rows
-are spread over tasks, never which rows come out.
+A key is *hot* if its rows fill more than one slice (see `sizing`).
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.sizing import SAMPLES_PER_SLICE, fits_broadcast, is_small, sample_by_slice
 from kerbside.sources.scratch import materialise
 
-MIN_SLICE_ROWS_SETTING = "spark.kerbside.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 200_000
-
-# Upper bound on hot keys and on cut points, and so on everything that is broadcast on their account.
-MAX_SLICES = 32_768
-SLICES_PER_PARTITION = 2
-SAMPLES_PER_SLICE = 32
-_BYTES_PER_ROW = 32
-
 
 def key_hash(keys: Sequence[str]) -> Column:
     """A fixed-size, never-null stand-in for a key, which itself may be long, composite or null."""
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
 
-def min_slice_rows(spark: SparkSession) -> int:
-    """Rows that one task handles with ease; nothing smaller is split."""
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate shows, without running a job, that a frame fits in one slice."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= min_slice_rows(rows.sparkSession) * _BYTES_PER_ROW
-
-
-def materialise_if_large(rows: DataFrame) -> DataFrame:
-    """Prepare a frame for being read several times. A small one is cheaper to compute again than to write."""
-    return rows if is_small(rows) else materialise(rows)
-
-
-def sample_by_slice(rows: DataFrame) -> DataFrame | None:
-    """About `SAMPLES_PER_SLICE` rows per slice of the input, or None if all of it fits in one slice.
-
-    For stored rows, the count reads no column and the sample only those of `rows`.
-    """
-    spark = rows.sparkSession
-    smallest = min_slice_rows(spark)
-    if is_small(rows) or (n_rows := rows.count()) <= smallest:
-        return None
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    slice_rows = max(smallest, n_rows / min(SLICES_PER_PARTITION * partitions, MAX_SLICES))
-    return rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hashes of the hot keys with the number of slices that each needs, or None if there are none."""
     sample = sample_by_slice(rows.select(*keys))
@@ -72,24 +32,23 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return rows.sparkSession.createDataFrame(found) if found.num_rows else None
 
 
-def lookup_join(
+def salted_join(
     facts: DataFrame,
     table: DataFrame,
-    on: str | Sequence[str],
+    on: str | list[str],
     how: str = "inner",
     *,
     spread_by: str,
     sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many rows per key to at most one row per key, whatever share of `facts` one key holds.
+    """Join `facts` to a `table` of any size. `how` is inner, left, left_semi or left_anti.
 
-    The facts of a hot key are salted by their `spread_by` column, and its table row is repeated for each
-    salt. Adaptive execution cannot do this here: it splits skewed joins only between two fresh shuffles, and
-    `table` is usually an aggregate that is already partitioned. `table` grows with the data, so it carries
-    no broadcast hint. `how` is inner, left, left_semi or left_anti. If `facts` is costly to compute, pass
-    the stored rows that it comes from as `sized_like`, and those are sampled in its place.
+    The facts of a hot key are salted by their `spread_by` column, and its table row is repeated for each salt.
+    Adaptive execution is not enough here: it splits skewed joins only between two fresh shuffles, and `table`
+    is usually an aggregate that is already partitioned. If `facts` is costly to compute, pass the stored rows
+    that it comes from as `sized_like`, and those are sampled in its place.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = [on] if isinstance(on, str) else on
     hot = hot_keys(facts if sized_like is None else sized_like, keys)
     if hot is None:
         return facts.join(table, keys, how)
@@ -103,3 +62,25 @@ def lookup_join(
     spread = salted(facts, F.pmod(F.xxhash64(spread_by), slices))
     repeated = salted(same_types, F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
+    """`salted_join` for a `table` that is far smaller than `facts`, such as one row per vehicle against its rides.
+
+    The table is written and measured first. Within the broadcast limit, the facts are not shuffled at all;
+    left to itself, Spark would only notice after shuffling them. Beyond the limit, the join is salted.
+    """
+    if is_small(facts if sized_like is None else sized_like):
+        return facts.join(table, on, how)
+    table = materialise(table)
+    if fits_broadcast(table):
+        return facts.join(F.broadcast(table), on, how)
+    return salted_join(facts, table, on, how, spread_by=spread_by, sized_like=sized_like)

@@ -15,10 +15,14 @@ from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DecimalType
+from pyspark.sql.types import ArrayType, DataType
 
+from kerbside.functions.decimals import add_exactly
 from kerbside.operators.frames import as_column
-from kerbside.operators.skew import SAMPLES_PER_SLICE, key_hash, sample_by_slice
+from kerbside.operators.sizing import SAMPLES_PER_SLICE, sample_by_slice
+from kerbside.operators.skew import key_hash
+
+_JSON_FORMATS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 class Span(Enum):
@@ -86,29 +90,29 @@ class Timeline:
     """An ascending order within keys, nulls first, with cut points for the keys that need them.
 
     The cut points are sampled from `rows` once. They suit any frame with the same key and order columns, so
-    pass stored rows here and scan what is derived from them. Rows that tie in `order` stay in one slice: end
-    it with a unique column, or aggregate ties first. An empty `by` orders the whole frame.
+    pass stored rows here and scan what is derived from them. They are constants of the plan, so a task that is
+    run again puts every row in the same slice. Rows that tie in `order` stay in one slice: end it with a unique
+    column, or aggregate ties first. An empty `by` orders the whole frame.
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]):
         self._by = list(by)
         self._order = [as_column(part) for part in order]
-        self._position = F.struct(
-            key_hash(self._by).alias("key"), *(part.alias(f"part_{i}") for i, part in enumerate(self._order))
-        )
-        self._slicing = self._choose_slices(rows)
+        parts = (part.alias(f"part_{place}") for place, part in enumerate(self._order))
+        self._position = F.struct(key_hash(self._by).alias("key"), *parts)
+        self._cuts = _sample_cuts(rows.select(self._position.alias("position")))
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """`rows` with the given running columns added."""
-        groups = self._by if self._slicing is None else [*self._by, "_slice"]
+        groups = self._by if self._cuts is None else [*self._by, "_slice"]
         in_order = Window.partitionBy(*groups).orderBy(*self._order)
         within = {name: _over(in_order, running) for name, running in columns.items()}
-        if self._slicing is None:
+        if self._cuts is None:
             return rows.withColumns(within)
 
-        is_hot, slice_number = self._slicing
-        sliced = rows.withColumn("_slice", F.when(is_hot, slice_number).otherwise(0))
-        scanned = sliced.withColumns(within)
+        is_hot = key_hash(self._by).isin(self._cuts.hot_keys)
+        sliced = self._cuts.number_slices(rows.withColumn("_position", F.when(is_hot, self._position)))
+        scanned = sliced.drop("_position").withColumns(within)
         inherited = self._inherited(sliced.where(is_hot), columns)
         merged = {
             name: _merge(running, F.col(f"_inherited_{name}"), F.col(name), scanned.schema[name].dataType)
@@ -118,33 +122,10 @@ class Timeline:
         joined = scanned.join(F.broadcast(inherited), F.struct(*groups) == F.col("_group"), "left")
         return joined.withColumns(merged).drop("_slice", *inherited.columns)
 
-    def _choose_slices(self, rows: DataFrame) -> tuple[Column, Column] | None:
-        """Expressions for whether a row's key is hot and for its slice; None if no key is.
-
-        Both are constants of the plan, so a task that is run again puts every row in the same slice.
-        """
-        sample = sample_by_slice(rows.select(self._position.alias("position")))
-        if sample is None:
-            return None
-        place = F.row_number().over(Window.partitionBy("position.key").orderBy("position"))
-        cuts = sample.withColumn("ends_slice", F.pmod(place, F.lit(SAMPLES_PER_SLICE)) == 0).where("ends_slice")
-        formats = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-        n_cuts, keys, points = cuts.agg(
-            F.count("*"),
-            F.collect_set("position.key"),
-            F.to_json(F.sort_array(F.collect_list("position")), formats),
-        ).first()
-        if not n_cuts:
-            return None
-        is_hot = key_hash(self._by).isin(keys)
-        # As JSON, the cut points enter the plan as one constant rather than as thousands of literals.
-        cut_points = F.from_json(F.lit(points), ArrayType(sample.schema["position"].dataType), formats)
-        return is_hot, _count_below(cut_points, n_cuts, self._position)
-
     def _inherited(self, hot_rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """For each slice of a hot key, the fold of every column over the other slices in its span."""
-        summaries = hot_rows.groupBy(*self._by, "_slice").agg(
-            *(_summarise(running, self._position).alias(f"_summary_{name}") for name, running in columns.items())
+        summaries = hot_rows.groupBy("_slice", *self._by).agg(
+            *(_summarise(running).alias(f"_summary_{name}") for name, running in columns.items())
         )
         slices = Window.partitionBy(*self._by).orderBy("_slice")
         others = {
@@ -157,6 +138,44 @@ class Timeline:
         )
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """The hashes of the hot keys, and the positions at which their slices end, in ascending order.
+
+    The positions are kept as JSON, so that thousands of them enter a plan as a few constants.
+    """
+
+    hot_keys: list[int]
+    positions: list[str]
+    position_type: DataType
+
+    def number_slices(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`, the number of cuts below a row's `_position`, or 0 if that is null.
+
+        It is a binary search with one projection per bit, because a loop over an array would not be compiled.
+        """
+        rows = rows.withColumn("_slice", F.lit(0))
+        for bit in reversed(range(len(self.positions).bit_length())):
+            halving = ",".join(self.positions[(1 << bit) - 1 :: 2 << bit])
+            pivots = F.from_json(F.lit(f"[{halving}]"), ArrayType(self.position_type), _JSON_FORMATS)
+            is_past = F.get(pivots, "_slice") < F.col("_position")
+            rows = rows.withColumn("_slice", 2 * F.col("_slice") + F.when(is_past, 1).otherwise(0))
+        return rows
+
+
+def _sample_cuts(positions: DataFrame) -> _Cuts | None:
+    """Cut each key after every slice's worth of a sample; None if no key has that much. Fetches a row per slice."""
+    sample = sample_by_slice(positions)
+    if sample is None:
+        return None
+    place = F.row_number().over(Window.partitionBy("position.key").orderBy("position"))
+    numbered = sample.select("position.key", place.alias("place"), F.to_json("position", _JSON_FORMATS).alias("text"))
+    cuts = sorted(numbered.where(F.col("place") % SAMPLES_PER_SLICE == 0).collect())
+    if not cuts:
+        return None
+    return _Cuts(sorted({cut.key for cut in cuts}), [cut.text for cut in cuts], sample.schema["position"].dataType)
+
+
 _FRAME_END = {Span.THROUGH: Window.currentRow, Span.BEFORE: -1, Span.WHOLE: Window.unboundedFollowing}
 _AGGREGATES: dict[Fold, Callable[[Column | str], Column]] = {
     Fold.SUM: F.sum,
@@ -173,13 +192,13 @@ def _over(window: WindowSpec, running: Running) -> Column:
     return _AGGREGATES[running.fold](running.value).over(frame)
 
 
-def _summarise(running: Running, position: Column) -> Column:
+def _summarise(running: Running) -> Column:
     """The aggregate that stands for a whole slice in the eyes of the others."""
     if running.fold is not Fold.NEAREST:
         return _AGGREGATES[running.fold](running.value)
     value = as_column(running.value)
     at_edge = F.min_by if running.span is Span.NEXT else F.max_by
-    return at_edge(value, F.when(value.isNotNull(), position))
+    return at_edge(value, F.when(value.isNotNull(), F.col("_position")))
 
 
 def _merge(running: Running, inherited: Column, within: Column, data_type: DataType) -> Column:
@@ -189,16 +208,4 @@ def _merge(running: Running, inherited: Column, within: Column, data_type: DataT
         return F.coalesce(within, inherited)
     if running.fold is Fold.MAX:
         return F.greatest(within, inherited)
-    # One digit of headroom keeps Spark from trading a decimal place for the carry.
-    operand = DecimalType(data_type.precision - 1, data_type.scale) if isinstance(data_type, DecimalType) else data_type
-    return F.coalesce(inherited.cast(operand) + within.cast(operand), within, inherited)
-
-
-def _count_below(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are less than `value`, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(F.get(ascending, found + stride - 1) < value, found + stride).otherwise(found),
-    )
+    return add_exactly(inherited, within, data_type)

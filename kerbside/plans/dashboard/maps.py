@@ -9,7 +9,8 @@ from kerbside.functions.times import ride_minutes
 from kerbside.operators.components import connected_components
 from kerbside.operators.frames import fan_out, overall, stack
 from kerbside.operators.quantiles import quantile, ranked_values
-from kerbside.operators.skew import lookup_join, materialise_if_large
+from kerbside.operators.sizing import materialise_if_large
+from kerbside.operators.skew import lookup_join
 from kerbside.operators.timeline import Timeline, key_total
 from kerbside.sources.scratch import materialise
 

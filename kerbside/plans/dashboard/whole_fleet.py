@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from kerbside.functions.amounts import total_amount
 from kerbside.functions.times import utc_date
 from kerbside.operators.frames import stack
-from kerbside.operators.skew import lookup_join, materialise_if_large
+from kerbside.operators.sizing import materialise_if_large
+from kerbside.operators.skew import salted_join
 from kerbside.operators.timeline import Timeline, key_total, running_sum
 from kerbside.schemas import DEPLOYMENTS, PICKUPS, RIDES
 
@@ -53,7 +54,7 @@ def revenue_ranking(rides: DataFrame) -> DataFrame:
     from_the_top = Timeline(vehicles, [], [-F.col("revenue")]).scan(
         levels, n_through=running_sum("n_tied"), cumulative_revenue=running_sum("earned"), total=key_total("earned")
     )
-    return lookup_join(vehicles, from_the_top, "revenue", spread_by="vehicle_id").select(
+    return salted_join(vehicles, from_the_top, "revenue", spread_by="vehicle_id").select(
         *vehicles.columns,
         (F.col("n_through") - F.col("n_tied") + 1).alias("revenue_rank"),
         "cumulative_revenue",

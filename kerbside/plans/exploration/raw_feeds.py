@@ -9,7 +9,7 @@ from kerbside.functions.amounts import total
 from kerbside.functions.parsing import is_plain_decimal, parse_field, zero_as_null
 from kerbside.operators.frames import local_frame, stack
 from kerbside.operators.quantiles import mean_value, quartiles, ranked_values, sample_deviation
-from kerbside.operators.skew import materialise_if_large
+from kerbside.operators.sizing import materialise_if_large
 from kerbside.plans.ingest.staging import with_common_names
 from kerbside.plans.ingest.validation import ARRIVAL_ORDER, is_data_row, is_header
 from kerbside.schemas import ID_LENGTH, QR_CODE_LENGTH, Feed, Field

@@ -8,7 +8,7 @@ from kerbside.functions.geo import MAX_PLAUSIBLE_KM, distance_km, distance_meter
 from kerbside.functions.times import ride_clock_minutes, ride_hours
 from kerbside.operators.frames import fan_out, local_frame, stack
 from kerbside.operators.quantiles import centred_rank, mean_value, quartiles, ranked_values, sample_deviation
-from kerbside.operators.skew import lookup_join
+from kerbside.operators.skew import salted_join
 from kerbside.schemas import COORDINATES
 from kerbside.sources.scratch import materialise
 
@@ -92,7 +92,7 @@ def price_correlations(rides: DataFrame) -> DataFrame:
         centred_rank().alias("amount_rank"),
         (F.col("gross_amount").cast("double") - F.col("value_total") / F.col("n_total")).alias("amount_offset"),
     )
-    ranked = lookup_join(cells, amounts, ["measure", "gross_amount"], spread_by="level")
+    ranked = salted_join(cells, amounts, ["measure", "gross_amount"], spread_by="level")
     ranked = ranked.join(F.broadcast(levels), ["measure", "level"])
 
     dx, dy = F.col("mean") - F.col("mean_value"), F.col("amount_offset")

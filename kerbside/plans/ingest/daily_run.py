@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.times import date_literal
 from kerbside.plans.ingest.ledger import Run, delivered_in, finished_runs
 from kerbside.plans.ingest.loading import accepted_rows, ensure_tables, extend_qr_codes, load_feed
 from kerbside.plans.ingest.staging import report_malformed_lines, stage
@@ -92,10 +93,10 @@ def run_load(spark: SparkSession, config: LoadConfig, only: date | None = None,
     with Warehouse(spark, config.warehouse).transaction() as tables:
 
         def due(feed: Feed, folder: str) -> DataFrame:
-            lines = read_deliveries(spark, folder, feed)
+            wanted = ~delivered_in([] if again else finished_runs(tables, feed))
             if only:
-                lines = lines.where(F.col("batch_date") == F.lit(only.isoformat()).cast("date"))
-            return lines if again else lines.where(~delivered_in(finished_runs(tables, feed)))
+                wanted &= F.col("batch_date") == date_literal(only)
+            return read_deliveries(spark, folder, feed, wanted)
 
         runs = load_files(tables, {feed: due(feed, folder) for feed, folder in config.sources.items()})
         _rebuild_lookup_table(tables, list(config.sources), runs)

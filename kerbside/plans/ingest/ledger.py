@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from kerbside.functions.times import date_literal
 from kerbside.operators.frames import local_frame
 from kerbside.schemas import FEEDS, Feed
 from kerbside.sources.warehouse import Snapshot, Transaction
@@ -35,6 +36,11 @@ class Run:
     violation: str | None
     column_name: str | None
 
+    def __str__(self) -> str:
+        if self.accepted:
+            return f"Accepted {self.run_id}: {self.n_rows} lines"
+        return f"Refused {self.run_id}: {self.violation} in {self.column_name} at line_id {self.first_line_id}"
+
 
 def finished_runs(tables: Snapshot, feed: Feed) -> list[Run]:
     entries = tables.notes.get(f"runs.{feed.name}", [])
@@ -43,7 +49,7 @@ def finished_runs(tables: Snapshot, feed: Feed) -> list[Run]:
 
 def delivered_in(runs: Iterable[Run], batch_date: str = "batch_date") -> Column:
     """Whether a row belongs to the delivery of one of `runs`."""
-    return F.col(batch_date).isin([F.lit(run.batch_date.isoformat()).cast("date") for run in runs])
+    return F.col(batch_date).isin([date_literal(run.batch_date) for run in runs])
 
 
 def run_id_of(runs: Iterable[Run]) -> Column:
@@ -79,7 +85,7 @@ def record_runs(tables: Transaction, runs: Iterable[Run]) -> None:
         entry = {**asdict(run), "batch_date": run.batch_date.isoformat()}
         tables.notes.setdefault(f"runs.{run.feed}", []).append(entry)
         if not run.accepted:
-            log.warning("Refused %s: %s in %s on line %s", run.run_id, run.violation, run.column_name, run.first_line_id)
+            log.warning("%s", run)
 
 
 def run_history(tables: Snapshot) -> DataFrame:

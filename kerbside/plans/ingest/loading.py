@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
 from kerbside.functions.geo import distance_meters
 from kerbside.operators.ranking import first_if_absent
-from kerbside.operators.skew import lookup_join
+from kerbside.operators.skew import salted_join
 from kerbside.plans.ingest.ledger import Run, delivered_in, finished_runs, name_runs, record_runs, run_id_of
 from kerbside.plans.ingest.validation import ARRIVAL_ORDER, is_data_row, typed_columns, verdicts
 from kerbside.schemas import COORDINATES, DUPLICATE_LOG, QR_CODES, VALIDATED_TABLES, Feed, Table
@@ -99,7 +99,7 @@ def load_feed(tables: Transaction, feed: Feed, staged: DataFrame, again: bool =
         added = tables.append(feed.table.name, as_stored(new, feed).sortWithinPartitions(feed.table.event_time))
         # A key that a delivery did not add was there before it, so the history need not be read a second time.
         additions = added.select(feed.key, F.col("loaded_on").alias("batch_date"))
-        known = lookup_join(rows, additions, additions.columns, "left_anti", spread_by="line_id")
+        known = salted_join(rows, additions, additions.columns, "left_anti", spread_by="line_id")
         tables.append(DUPLICATE_LOG.name, as_log_entries(known, feed, run_id_of(runs)))
     record_runs(tables, runs)
     return runs

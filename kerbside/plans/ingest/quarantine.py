@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.frames import stack
 from kerbside.operators.ranking import first_if_absent
-from kerbside.operators.skew import lookup_join
+from kerbside.operators.skew import salted_join
 from kerbside.plans.ingest.loading import as_log_entries, as_stored, ensure_tables
 from kerbside.plans.ingest.staging import with_common_names
 from kerbside.plans.ingest.validation import ARRIVAL_ORDER, first_fault, is_header, valid_rows
@@ -44,7 +44,7 @@ def with_outcome(staged: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
         .when(F.col("line_id") != F.col("first_line"), "repeat")
         .otherwise("inserted")
     )
-    matched = lookup_join(staged, firsts, feed.key, "left", spread_by="line_id").withColumn("fault", first_fault(feed))
+    matched = salted_join(staged, firsts, feed.key, "left", spread_by="line_id").withColumn("fault", first_fault(feed))
     return matched.select(*staged.columns, "fault", outcome.alias("outcome"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.parsing import split_csv_line, unquote_csv_field
-from kerbside.operators.frames import stack
+from kerbside.operators.frames import computed_once, stack
 from kerbside.schemas import COORDINATES, Feed
 from kerbside.sources.warehouse import Transaction
 
@@ -16,8 +16,7 @@ MALFORMED_LINES = "malformed_lines"
 def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """A feed's lines in its staging schema. A line that is not well-formed CSV of the feed's width stays whole."""
     fields = split_csv_line(F.col("line"), len(feed.columns))
-    # Behind a generator, the split runs once per line, however many later filters look at its fields.
-    split = lines.where(F.col("feed") == feed.name).withColumn("fields", F.explode(F.array(fields)))
+    split = computed_once(lines.where(F.col("feed") == feed.name), fields=fields)
     return split.select(
         "line_id",
         "batch_date",

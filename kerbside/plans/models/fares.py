@@ -7,7 +7,7 @@ from kerbside.functions.geo import MAX_PLAUSIBLE_KM, degree_square, distance_km
 from kerbside.functions.times import ride_minutes
 from kerbside.operators.frames import fan_out
 from kerbside.operators.quantiles import quantile, ranked_values
-from kerbside.operators.skew import materialise_if_large
+from kerbside.operators.sizing import materialise_if_large
 from kerbside.plans.models.holdout import held_out_from, with_report
 from kerbside.sources.scratch import materialise
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from kerbside.functions.amounts import total
 from kerbside.operators.components import connected_components
 from kerbside.operators.frames import fan_out, stack
-from kerbside.operators.skew import lookup_join, materialise_if_large
+from kerbside.operators.sizing import materialise_if_large
+from kerbside.operators.skew import salted_join
 from kerbside.operators.timeline import following, key_total, previous, row_number
 from kerbside.plans.events import pickup_points, vehicle_timeline
 from kerbside.sources.scratch import materialise
@@ -40,7 +41,7 @@ def code_periods(pickups: DataFrame) -> DataFrame:
     firsts = numbered.where(~F.col("qr_code").eqNullSafe(F.col("before")))
     periods = timeline.scan(firsts, period_no=row_number(), valid_to=following("ts"), next_place=following("place"))
     codes = pickups.groupBy("qr_code").agg((F.min("vehicle_id") != F.max("vehicle_id")).alias("shared"))
-    return lookup_join(periods, codes, "qr_code", spread_by="record_id", sized_like=pickups).select(
+    return salted_join(periods, codes, "qr_code", spread_by="record_id", sized_like=pickups).select(
         "vehicle_id",
         "period_no",
         "qr_code",
@@ -55,7 +56,7 @@ def disagreements(pickups: DataFrame, deployments: DataFrame, qr_codes: DataFram
     """The codes that the JSON endpoint, which goes by pickups, and the report endpoint resolve differently."""
     pairs = pickups.select("qr_code", "vehicle_id").distinct()
     deployed = deployments.select("vehicle_id").distinct()
-    known_to_api = lookup_join(pairs, deployed, "vehicle_id", "left_semi", spread_by="qr_code", sized_like=pickups)
+    known_to_api = salted_join(pairs, deployed, "vehicle_id", "left_semi", spread_by="qr_code", sized_like=pickups)
     claims = stack(known_to_api, qr_codes.select("qr_code", F.col("vehicle_id").alias("report_vehicle_id")))
     codes = claims.groupBy("qr_code").agg(
         F.count("vehicle_id").alias("n_api_vehicles"),
@@ -79,7 +80,7 @@ def identity_groups(pickups: DataFrame, qr_codes: DataFrame) -> DataFrame:
     """
     pairs = materialise_if_large(stack(*(rows.select("qr_code", "vehicle_id") for rows in (pickups, qr_codes))).distinct())
     owners = pairs.groupBy("qr_code").agg(F.min("vehicle_id").alias("owner"))
-    links = materialise(lookup_join(pairs, owners, "qr_code", spread_by="vehicle_id").drop("qr_code"))
+    links = materialise(salted_join(pairs, owners, "qr_code", spread_by="vehicle_id").drop("qr_code"))
     owns = F.col("vehicle_id") == F.col("owner")
     components = connected_components(links.where(~owns), "vehicle_id", "owner").withColumnRenamed("node", "vehicle_id")
     vehicles = links.groupBy("vehicle_id").agg(F.count_if(owns).alias("n_owned")).join(components, "vehicle_id", "left")
@@ -87,4 +88,4 @@ def identity_groups(pickups: DataFrame, qr_codes: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("vehicle_id").alias("group_id"), F.count("*").alias("n_vehicles"), F.sum("n_owned").alias("n_codes")
     )
-    return lookup_join(members, groups, "component", spread_by="vehicle_id").select("vehicle_id", *groups.columns[1:])
+    return salted_join(members, groups, "component", spread_by="vehicle_id").select("vehicle_id", *groups.columns[1:])

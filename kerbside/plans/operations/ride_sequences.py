@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.decimals import to_double
 from kerbside.functions.geo import distance_meters
 from kerbside.functions.times import SECOND, micros_between
 from kerbside.operators.frames import stack
@@ -29,8 +30,9 @@ def overlaps(rides: DataFrame) -> DataFrame:
 
 def gaps(rides: DataFrame, deployments: DataFrame) -> DataFrame:
     """For every ride but a vehicle's first: how long it had stood, how far it had moved, and if it was redeployed."""
-    degrees = [F.col(name).cast("double") for name in COORDINATES]
-    placed = stack(deployment_points(deployments, precedence=0), ride_points(rides, "time_ride_end", *degrees, precedence=1))
+    degrees = [to_double(name).alias(name) for name in COORDINATES]
+    ridden = ride_points(rides, "time_ride_end", *degrees, precedence=1)
+    placed = stack(deployment_points(deployments, precedence=0), ridden)
     is_ride = F.col("precedence") == 1
     scanned = vehicle_timeline(placed).scan(
         placed,

@@ -11,7 +11,7 @@ from kerbside.functions.times import utc_date
 from kerbside.operators.frames import stack
 from kerbside.operators.quantiles import mean_value, ranked_values
 from kerbside.operators.ranking import first_if_absent
-from kerbside.operators.skew import lookup_join
+from kerbside.operators.skew import salted_join
 from kerbside.plans.ingest.validation import ARRIVAL_ORDER, is_data_row, valid_rows
 from kerbside.schemas import RIDE_FEED, RIDES, Feed, Field
 from kerbside.sources.scratch import materialise
@@ -43,7 +43,7 @@ def repeated_keys(staged: Mapping[Feed, DataFrame]) -> DataFrame:
 def dropped_corrections(staged: DataFrame, rides: DataFrame) -> DataFrame:
     """The valid staged rides that differ in value from the stored ride of their id, which the load would keep."""
     stored = rides.select("ride_id", F.struct(*RIDES.columns[1:]).alias("stored"))
-    paired = lookup_join(valid_rows(staged, RIDE_FEED), stored, "ride_id", spread_by="line_id", sized_like=staged)
+    paired = salted_join(valid_rows(staged, RIDE_FEED), stored, "ride_id", spread_by="line_id", sized_like=staged)
 
     def name_if_changed(field: Field) -> Column:
         old = F.col("stored")[field.name]

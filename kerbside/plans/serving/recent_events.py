@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.geo import distance_meters
 from kerbside.operators.frames import stack
 from kerbside.operators.ranking import top_per_key
+from kerbside.operators.sizing import materialise_if_large
 from kerbside.operators.skew import lookup_join
 from kerbside.operators.timeline import Timeline, row_number
 from kerbside.plans.events import last_service_times
@@ -33,9 +34,9 @@ def current_rides(deployments: DataFrame, pickups: DataFrame, rides: DataFrame)
 
 def ranked_current_rides(deployments: DataFrame, pickups: DataFrame, rides: DataFrame) -> DataFrame:
     """All `current_rides`, numbered within their vehicle in `revenue_order`."""
-    by_revenue = Timeline(rides, ["vehicle_id"], revenue_order())
-    ranked = by_revenue.scan(current_rides(deployments, pickups, rides), revenue_rank=row_number())
-    return ranked.select("ride_id", "vehicle_id", "time_ride_start", "gross_amount", "cycle_start", "revenue_rank")
+    rides = rides.select("ride_id", "vehicle_id", "time_ride_start", "gross_amount")
+    current = materialise_if_large(current_rides(deployments, pickups, rides), sized_like=rides)
+    return Timeline(current, ["vehicle_id"], revenue_order()).scan(current, revenue_rank=row_number())
 
 
 def latest_deployments(deployments: DataFrame, limit: int = EVENTS_SHOWN) -> DataFrame:

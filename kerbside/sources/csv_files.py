@@ -5,18 +5,22 @@ the same file cut into consecutive pieces named `part-00000...`, `part-00001...`
 lines, in the shape of the `csv_lines` table, and split into fields afterwards.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from kerbside.schemas import FEEDS, Feed
+from kerbside.operators.frames import local_frame
+from kerbside.schemas import CSV_LINES_SCHEMA, FEEDS, Feed
 from kerbside.sources.folders import Folder
 
 _MAX_PIECE_BYTES = 1 << 40
 
+# The lower 33 bits of `monotonically_increasing_id` count the rows of a task.
+_ROW_IN_TASK_MASK = (1 << 33) - 1
+
 
 def feed_folder(landing: str, feed: Feed) -> str:
-    """Where `write_deliveries` puts a feed's files."""
+    """A feed's folder within a landing folder."""
     return f"{landing}/feed={feed.name}"
 
 
@@ -33,23 +37,23 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, feed: Fe
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give the output of `scan_lines` a `line_id` that orders the lines of a delivery.
+    """Give the output of `scan_lines` a `line_id` that orders the lines of a delivery, without a shuffle.
 
-    Lines are numbered within their block, which is one input split at most. A block has no more lines than
-    bytes, so counting on from its byte offset keeps the blocks in order. In a file of one block, the id is
-    the line number.
+    Each task counts its lines on from the byte offset of their block. It reads at most one block's worth of
+    bytes, and so fewer lines than lie between the offsets of two blocks. The ids are not line numbers.
     """
-    block = Window.partitionBy("feed", "batch_date", "file_name", "block_start").orderBy("read_order")
-    piece = F.coalesce(F.regexp_extract("file_name", r"^part-([0-9]+)", 1).try_cast("bigint"), F.lit(0))
-    line_id = piece * _MAX_PIECE_BYTES + F.col("block_start") + F.row_number().over(block)
-    in_order = scanned.withColumn("read_order", F.monotonically_increasing_id())
-    return in_order.select(line_id.alias("line_id"), "batch_date", "feed", "line")
+    piece = F.zeroifnull(F.regexp_extract("file_name", r"^part-([0-9]+)", 1).try_cast("bigint"))
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) + 1
+    line_id = piece * _MAX_PIECE_BYTES + F.col("block_start") + row_in_task
+    return scanned.select(line_id.alias("line_id"), "batch_date", "feed", "line")
 
 
-def read_deliveries(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The lines of all deliveries in a feed's folder; none if the feed has delivered nothing yet."""
-    Folder(spark, folder).create()
-    return number_lines(scan_lines(spark.read, folder, feed))
+def read_deliveries(spark: SparkSession, folder: str, feed: Feed, wanted: Column | None = None) -> DataFrame:
+    """The lines in a feed's folder. Deliveries whose `batch_date` fails the condition `wanted` are not opened."""
+    if not Folder(spark, folder).matches("batch_date=*/[^._]*"):
+        return local_frame(spark, [], CSV_LINES_SCHEMA)
+    scanned = scan_lines(spark.read, folder, feed)
+    return number_lines(scanned if wanted is None else scanned.where(wanted))
 
 
 def write_deliveries(lines: DataFrame, landing: str) -> None:

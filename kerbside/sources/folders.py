@@ -19,6 +19,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def matches(self, pattern: str) -> bool:
+        """Whether anything below the folder matches a glob pattern."""
+        return bool(self._files.globStatus(self._child(pattern)))
+
     def names(self) -> list[str]:
         """What the folder holds directly, in order of name."""
         folder = self._hadoop_path(self.path)

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.amounts import add_amounts
+from kerbside.functions.decimals import add_exactly
 from kerbside.operators.frames import overall
 from kerbside.operators.skew import lookup_join
-from kerbside.schemas import DECIMAL
 from kerbside.sources.warehouse import Transaction
 
 
@@ -31,8 +30,7 @@ def add_to_totals(tables: Transaction, table: str, increments: DataFrame, key: S
         so_far = tables.read(table).select(*key, F.struct(*figures).alias("so_far"))
 
         def added(name: str) -> Column:
-            old, new = F.col("so_far")[name], F.col(name)
-            return F.coalesce(add_amounts(old, new) if figures[name] == DECIMAL else old + new, new).alias(name)
+            return add_exactly(F.col("so_far")[name], F.col(name), figures[name]).alias(name)
 
         increments = increments.join(so_far, list(key), "left").select(*key, *map(added, figures))
     tables.upsert(table, increments, key)
