@@ -1,4 +1,4 @@
-"""All queries by name, for the command line and the tests."""
+"""All queries and streaming jobs by name, for the command line and the tests."""
 
 import inspect
 from collections.abc import Callable
@@ -6,6 +6,11 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from kerbside.sources.tables import FleetTables
+from kerbside.streaming import ingestion, requests, rides, vehicles
+from kerbside.streaming.inbox import Inbox
+from kerbside.streaming.job import StreamJob
+
 PACKAGES = (
     "kerbside.plans.ingest",
     "kerbside.plans.serving",
@@ -18,6 +23,19 @@ PACKAGES = (
     "kerbside.streaming",
 )
 
+STREAM_JOBS: dict[str, Callable[[Inbox, FleetTables], StreamJob]] = {
+    "csv_load": lambda inbox, stored: ingestion.csv_load_job(inbox),
+    "new_rides": lambda inbox, stored: ingestion.new_rides_job(inbox, stored.rides),
+    "hourly_revenue": lambda inbox, stored: ingestion.hourly_revenue_job(inbox),
+    "lookup_table": lambda inbox, stored: vehicles.lookup_table_job(inbox),
+    "status": lambda inbox, stored: vehicles.status_job(inbox),
+    "cycle_totals": lambda inbox, stored: rides.cycle_totals_job(inbox),
+    "pickup_alerts": lambda inbox, stored: rides.pickup_alerts_job(inbox),
+    "sessions": lambda inbox, stored: rides.sessions_job(inbox),
+    "answers": requests.answers_job,
+    "rates": lambda inbox, stored: requests.rates_job(inbox),
+}
+
 Query = Callable[..., DataFrame]
 
 

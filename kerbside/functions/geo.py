@@ -53,8 +53,7 @@ def grid_index(degrees: str, cells_per_degree: int) -> Column:
     return F.floor(scaled).try_cast("bigint")
 
 
-def degree_square(end: str) -> Column:
-    """The square degree that holds a ride's `start` or `end`, as a number below 65,341; null if not on the globe."""
-    lat, lng = F.col(f"{end}_lat"), F.col(f"{end}_lng")
+def degree_square(lat: str, lng: str) -> Column:
+    """The square degree that holds a point, as a number below 65,341; null if the point is not on the globe."""
     number = (F.floor(lat).cast("int") + 90) * 361 + F.floor(lng).cast("int") + 180
-    return F.when(lat.between(-90, 90) & lng.between(-180, 180), number)
+    return F.when(F.col(lat).between(-90, 90) & F.col(lng).between(-180, 180), number)

@@ -1,4 +1,4 @@
-"""k-means for weighted points in the plane, in a handful of scans.
+"""k-means for points in the plane, in a handful of scans.
 
 Started blindly, Lloyd's iterations need dozens of scans and can stay far from the optimum when the points lie in
 distant towns. Here Spark first merges the points on the finest grid that has only a few thousand occupied cells.
@@ -10,14 +10,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from kerbside.sources.scratch import materialise
+
 MAX_SUMMARY_CELLS = 4096
 
-# Cell widths run from 16 units, at which the clamped plane has under 600 cells, down to about a millionth.
+# A grid's cells are 2^-level units wide. On the coarsest, the clamped plane has fewer than 600 of them.
 _PLANE_EDGE = 180.0
-_GRID_LEVELS = range(-4, 21)
+_GRID_LEVELS = range(-4, 12)
+
 _SEEDINGS = 4
 _CANDIDATES_PER_CENTRE = 16
 _SUMMARY_ITERATIONS = 15
@@ -25,21 +28,21 @@ _SUMMARY_ITERATIONS = 15
 
 @dataclass(frozen=True)
 class Cluster:
-    """A centre with the weight of the points nearest to it and their weighted squared distance from it."""
+    """A centre with the number of points nearest to it and the sum of their squared distances from it."""
 
     x: float
     y: float
-    weight: int
+    size: int
     cost: float
 
 
 def k_means(points: DataFrame, k: int, tolerance: float = 0.005, seed: int = 0) -> list[Cluster]:
-    """`k` clusters, none empty, of stored distinct points (`x`, `y`, `weight`); fewer if the points are fewer.
+    """`k` clusters, none empty, of stored points (`x`, `y`); one per distinct point if those are fewer.
 
     They are ordered by centre, and a point halfway between two belongs to the first. Moving every centre to the
     mean of its points would lower the total cost by no more than the share `tolerance`.
     """
-    summary = _summary(points)
+    summary = _summary(points, k)
     if not len(summary):
         return []
     centres = _best_centres(summary[:, :2], summary[:, 2], min(k, len(summary)), np.random.default_rng(seed))
@@ -50,30 +53,41 @@ def k_means(points: DataFrame, k: int, tolerance: float = 0.005, seed: int = 0)
             unused = min(set(range(len(centres))) - {row.centre for row in found})
             centres[unused] = max(row.farthest for row in found)[1:]
             continue
-        shifts = np.array([(row.dx / row.weight, row.dy / row.weight) for row in found])
-        gain = sum(row.weight * shift @ shift for row, shift in zip(found, shifts, strict=True))
+        shifts = np.array([(row.dx / row.size, row.dy / row.size) for row in found])
+        gain = sum(row.size * shift @ shift for row, shift in zip(found, shifts, strict=True))
         if gain <= tolerance * sum(row.cost for row in found) or np.array_equal(centres + shifts, centres):
-            return [Cluster(*map(float, centres[row.centre]), row.weight, row.cost) for row in found]
+            return [Cluster(*map(float, centres[row.centre]), row.size, row.cost) for row in found]
         centres = centres + shifts
 
 
-def _summary(points: DataFrame) -> np.ndarray:
-    """Mean x, mean y and weight of about `MAX_SUMMARY_CELLS` grid cells at most, in order."""
-    if points.count() > MAX_SUMMARY_CELLS:
-        levels = points.withColumn("level", F.explode(F.lit(list(_GRID_LEVELS))))
-        occupied = levels.groupBy("level").agg(F.approx_count_distinct(F.xxhash64(*_cell(F.col("level")))).alias("n"))
-        (finest,) = occupied.where(F.col("n") <= MAX_SUMMARY_CELLS).agg(F.max("level")).first()
-        means = [(F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in "xy"]
-        points = points.groupBy(*_cell(F.lit(finest))).agg(*means, F.sum("weight").alias("weight"))
-    cells = np.column_stack([column.to_numpy() for column in points.select("x", "y", "weight").toArrow().columns])
-    return cells[np.lexsort(cells.T[::-1])]
-
-
 def _cell(level: Column) -> list[Column]:
     clamped = (F.least(F.greatest(axis, F.lit(-_PLANE_EDGE)), F.lit(_PLANE_EDGE)) for axis in "xy")
     return [F.floor(value * F.pow(2.0, level)) for value in clamped]
 
 
+def _merged(weighted: DataFrame, level: int) -> DataFrame:
+    means = [(F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in "xy"]
+    cells = weighted.groupBy(*_cell(F.lit(level))).agg(*means, F.sum("weight").alias("weight"))
+    return cells.select("x", "y", "weight")
+
+
+def _summary(points: DataFrame, k: int) -> np.ndarray:
+    """Mean x, mean y and weight of at most `MAX_SUMMARY_CELLS` grid cells, in order.
+
+    Where the grid cannot tell `k` of the points apart, the most repeated points stand in for its cells.
+    """
+    fine = materialise(_merged(points.withColumn("weight", F.lit(1)), max(_GRID_LEVELS)))
+    levels = fine.withColumn("level", F.explode(F.lit(list(_GRID_LEVELS))))
+    occupied = levels.groupBy("level").agg(F.count_distinct(*_cell(F.col("level"))).alias("n_cells"))
+    finest = occupied.where(F.col("n_cells") <= MAX_SUMMARY_CELLS).orderBy(F.desc("level")).first()
+    if finest and finest.n_cells > k:
+        cells = _merged(fine, finest.level)
+    else:
+        cells = points.groupBy("x", "y").count().orderBy(F.desc("count"), F.xxhash64("x", "y")).limit(MAX_SUMMARY_CELLS)
+    summary = np.column_stack([column.to_numpy() for column in cells.toArrow().columns])
+    return summary[np.lexsort(summary.T[::-1])]
+
+
 def _best_centres(xy: np.ndarray, weight: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """The best of a few runs of greedy k-means++ and Lloyd's iterations on the summary."""
     if k == len(xy):
@@ -99,28 +113,23 @@ def _best_centres(xy: np.ndarray, weight: np.ndarray, k: int, random: np.random.
     return min((run() for _ in range(_SEEDINGS)), key=lambda centres: weight @ squared_distances(centres).min(axis=1))
 
 
-def _assign(points: DataFrame, centres: np.ndarray) -> list:
-    """For each centre with points, in order: their weight, cost, summed offsets from it, and the farthest of them."""
+def _assign(points: DataFrame, centres: np.ndarray) -> list[Row]:
+    """For each centre with points, in order: their number, cost, summed offsets from it, and the farthest of them."""
 
     def with_nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            dx, dy = (batch[axis].to_numpy()[:, None] - centres[:, place] for place, axis in enumerate("xy"))
-            nearest = (dx * dx + dy * dy).argmin(axis=1)
-            offsets = [offset[np.arange(len(nearest)), nearest] for offset in (dx, dy)]
-            yield pa.record_batch([*batch.columns, nearest, *offsets], [*batch.schema.names, "centre", "dx", "dy"])
-
-    schema = "x double, y double, weight bigint, centre bigint, dx double, dy double"
-    weight, dx, dy = F.col("weight"), F.col("dx"), F.col("dy")
-    clusters = (
-        points.select("x", "y", "weight")
-        .mapInArrow(with_nearest, schema)
-        .groupBy("centre")
-        .agg(
-            F.sum(weight).alias("weight"),
-            F.sum(weight * (dx * dx + dy * dy)).alias("cost"),
-            F.sum(weight * dx).alias("dx"),
-            F.sum(weight * dy).alias("dy"),
-            F.struct(F.max(dx * dx + dy * dy), *(F.max_by(axis, dx * dx + dy * dy) for axis in "xy")).alias("farthest"),
-        )
+            x, y = (batch[axis].to_numpy() for axis in "xy")
+            nearest = np.argmin([(x - centre_x) ** 2 + (y - centre_y) ** 2 for centre_x, centre_y in centres], axis=0)
+            offsets = [x - centres[nearest, 0], y - centres[nearest, 1]]
+            yield pa.record_batch([x, y, nearest, *offsets], ["x", "y", "centre", "dx", "dy"])
+
+    assigned = points.select("x", "y").mapInArrow(with_nearest, "x double, y double, centre long, dx double, dy double")
+    squared = F.col("dx") * F.col("dx") + F.col("dy") * F.col("dy")
+    clusters = assigned.groupBy("centre").agg(
+        F.count("*").alias("size"),
+        F.sum(squared).alias("cost"),
+        F.sum("dx").alias("dx"),
+        F.sum("dy").alias("dy"),
+        F.struct(F.max(squared), *(F.max_by(axis, squared) for axis in "xy")).alias("farthest"),
     )
     return sorted(clusters.collect())

@@ -21,7 +21,7 @@ MAX_SLICES = 32_768
 SLICES_PER_PARTITION = 2
 SAMPLES_PER_SLICE = 32
 
-_STORED_BYTES_PER_ROW = 32
+_STORED_BYTES_PER_ROW = 48
 _BYTES_PER_FIELD = 16
 
 
@@ -30,34 +30,32 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that `explain("cost")` shows. For stored rows, it is that of their files."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that a frame reads. Sources of unknown size, such as a micro-batch, count as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(place).computeStats().sizeInBytes() for place in range(sources.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the size of its files shows, without running a job, that a frame fits in one slice."""
-    return _estimated_bytes(rows) <= min_slice_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    return _stored_bytes(rows) <= min_slice_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
 
 
-def materialise_if_large(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Prepare a frame for being read several times. A small one is cheaper to compute again than to write.
-
-    Spark takes the result of any join to be huge, so pass the largest input of one as `sized_like`.
-    """
-    return rows if is_small(rows if sized_like is None else sized_like) else materialise(rows)
+def materialise_if_large(rows: DataFrame) -> DataFrame:
+    """Prepare a frame for being read several times. A small one is cheaper to compute again than to write."""
+    return rows if is_small(rows) else materialise(rows)
 
 
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether stored rows are within the broadcast limit. They are measured, since small files can hold much."""
-    limit = int(stored.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    if _estimated_bytes(stored) > limit:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a frame is within the broadcast limit. Its rows are measured, since small files can hold much."""
+    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    if _stored_bytes(rows) > limit:
         return False
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(stored.columns))
-    for field in stored.schema:
+    row_bytes = F.lit(_BYTES_PER_FIELD * len(rows.columns))
+    for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType) or not isinstance(field.dataType, AtomicType):
             row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
 
 
 def sample_by_slice(rows: DataFrame) -> DataFrame | None:

@@ -8,8 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.sizing import SAMPLES_PER_SLICE, fits_broadcast, is_small, sample_by_slice
-from kerbside.sources.scratch import materialise
+from kerbside.operators.sizing import SAMPLES_PER_SLICE, fits_broadcast, is_small, materialise_if_large, sample_by_slice
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -38,7 +37,7 @@ def salted_join(
     on: str | list[str],
     how: str = "inner",
     *,
-    spread_by: str,
+    spread_by: Column | str,
     sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts` to a `table` of any size. `how` is inner, left, left_semi or left_anti.
@@ -70,17 +69,17 @@ def lookup_join(
     on: str | list[str],
     how: str = "inner",
     *,
-    spread_by: str,
+    spread_by: Column | str,
     sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """`salted_join` for a `table` that is far smaller than `facts`, such as one row per vehicle against its rides.
 
-    The table is written and measured first. Within the broadcast limit, the facts are not shuffled at all;
+    The table is computed and measured first. Within the broadcast limit, the facts are not shuffled at all;
     left to itself, Spark would only notice after shuffling them. Beyond the limit, the join is salted.
     """
     if is_small(facts if sized_like is None else sized_like):
         return facts.join(table, on, how)
-    table = materialise(table)
+    table = materialise_if_large(table)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), on, how)
     return salted_join(facts, table, on, how, spread_by=spread_by, sized_like=sized_like)

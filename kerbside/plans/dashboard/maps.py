@@ -1,13 +1,13 @@
 """Rides on a grid of map cells: where they start and end, where they flow and where vehicles end up."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.amounts import total, total_amount
 from kerbside.functions.geo import grid_index, has_coordinates
-from kerbside.functions.times import ride_minutes
+from kerbside.functions.times import HOUR, floor_time, ride_minutes, utc_date
 from kerbside.operators.components import connected_components
-from kerbside.operators.frames import fan_out, overall, stack
+from kerbside.operators.frames import fan_out, overall
 from kerbside.operators.quantiles import quantile, ranked_values
 from kerbside.operators.sizing import materialise_if_large
 from kerbside.operators.skew import lookup_join
@@ -28,7 +28,8 @@ _DESTINATION = ["to_lat", "to_lng"]
 
 def _cell_of(end: str, names: list[str], cells_per_degree: int = MAP_CELLS_PER_DEGREE) -> dict[str, Column]:
     """The cell of a ride's `start` or `end`, under the given column names."""
-    return {name: grid_index(f"{end}_{axis}", cells_per_degree) for name, axis in zip(names, ("lat", "lng"), strict=True)}
+    lat, lng = names
+    return {lat: grid_index(f"{end}_lat", cells_per_degree), lng: grid_index(f"{end}_lng", cells_per_degree)}
 
 
 def _routes(rides: DataFrame) -> DataFrame:
@@ -96,7 +97,8 @@ def hotspots(rides: DataFrame) -> DataFrame:
         {"other": F.struct((lat + north).alias("cell_lat"), (lng + east).alias("cell_lng"))}
         for north, east in ((0, 1), (1, -1), (1, 0), (1, 1))
     ]
-    touching = fan_out(busy, ["node"], *directions).join(busy.select(F.col("node").alias("other")), "other", "left_semi")
+    others = busy.select(F.col("node").alias("other"))
+    touching = fan_out(busy, ["node"], *directions).join(others, "other", "left_semi")
     members = busy.join(connected_components(touching, "node", "other"), "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
@@ -119,7 +121,8 @@ def drift(rides: DataFrame, steps: int = 10) -> DataFrame:
     In each step a cell hands its share on as its rides went; a cell where none starts keeps what it has.
     Rides are read once. The steps work on one row per pair of connected cells.
     """
-    moves = materialise(_with_origin_share(_routes(rides).groupBy(*_ORIGIN, *_DESTINATION).agg(F.count("*").alias("n_rides"))))
+    counted = _routes(rides).groupBy(*_ORIGIN, *_DESTINATION).agg(F.count("*").alias("n_rides"))
+    moves = materialise(_with_origin_share(counted))
     visits = fan_out(
         moves,
         [],
@@ -134,6 +137,32 @@ def drift(rides: DataFrame, steps: int = 10) -> DataFrame:
 
     shares = cells.withColumnRenamed("start_share", "final_share")
     for _ in range(steps):
-        handed_on = transitions.join(shares, _CELL).groupBy(*_DESTINATION)
+        handed_on = lookup_join(transitions, shares, _CELL, spread_by=F.struct(*_DESTINATION)).groupBy(*_DESTINATION)
         shares = handed_on.agg(F.sum(F.col("final_share") * F.col("chance"))).toDF(*_CELL, "final_share")
     return cells.join(shares, _CELL, "left").fillna(0.0, "final_share")
+
+
+def morning_needs(rides: DataFrame) -> DataFrame:
+    """How many vehicles each cell must hold at midnight UTC so that it does not run dry during the day.
+
+    A day's need is the furthest that the cell's starts get ahead of its ends, looked at hour by hour. Cells that
+    never run short are left out.
+    """
+    moves = fan_out(
+        rides,
+        [],
+        {**_cell_of("start", _CELL), "hour": floor_time("time_ride_start", HOUR), "outflow": F.lit(1)},
+        {**_cell_of("end", _CELL), "hour": floor_time("time_ride_end", HOUR), "outflow": F.lit(-1)},
+    )
+    hours = moves.dropna().groupBy(*_CELL, "hour").agg(F.sum("outflow").alias("outflow"))
+    # A cell's day has at most 24 rows.
+    deficit = F.sum("outflow").over(Window.partitionBy(*_CELL, "day").orderBy("hour"))
+    deficits = hours.withColumn("day", utc_date("hour")).withColumn("deficit", deficit)
+    days = deficits.groupBy(*_CELL, "day").agg(F.greatest(F.max("deficit"), F.lit(0)).alias("need"))
+    cells = days.groupBy(*_CELL).agg(
+        F.count("*").alias("n_active_days"),
+        F.count_if(F.col("need") > 0).alias("n_short_days"),
+        F.avg("need").alias("mean_need"),
+        F.max("need").alias("peak_need"),
+    )
+    return cells.where(F.col("peak_need") > 0)

@@ -69,3 +69,8 @@ def ride_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 def fleet_drift(spark: SparkSession, folder: str, steps: int = 10) -> DataFrame:
     """Project where vehicles gather after ten rides without service."""
     return maps.drift(FleetTables(spark, folder).rides, steps)
+
+
+def rebalancing_needs(spark: SparkSession, folder: str) -> DataFrame:
+    """Work out how many vehicles each map cell needs at the start of a day so as not to run dry."""
+    return maps.morning_needs(FleetTables(spark, folder).rides)

@@ -20,7 +20,8 @@ FROM (FROM measured UNION ALL BY NAME FROM deployments) GROUP BY 1"""
 
 CYCLE_PERFORMANCE = f"""
 WITH {MEASURED_RIDES}
-SELECT task_id, d.vehicle_id, row_number() OVER (PARTITION BY d.vehicle_id ORDER BY time_task_resolved, task_id) AS cycle_no,
+SELECT task_id, d.vehicle_id,
+    row_number() OVER (PARTITION BY d.vehicle_id ORDER BY time_task_resolved, task_id) AS cycle_no,
     count(ride_id) AS n_rides, {_RIDE_TOTALS},
     {micros("time_task_resolved", "min(time_ride_start)")} / 3600e6 AS hours_to_first_ride
 FROM deployments d LEFT JOIN {tagged_rides("measured")} USING (task_id)
@@ -28,14 +29,16 @@ GROUP BY task_id, d.vehicle_id, time_task_resolved"""
 
 TOP_RIDES_PER_CYCLE = f"""
 SELECT task_id,
-    (row_number() OVER (PARTITION BY task_id ORDER BY gross_amount DESC NULLS FIRST, time_ride_start DESC, ride_id))::INTEGER
+    (row_number() OVER (
+        PARTITION BY task_id ORDER BY gross_amount DESC NULLS FIRST, time_ride_start DESC, ride_id))::INTEGER
         AS revenue_rank,
     vehicle_id, ride_id, time_ride_start, gross_amount
 FROM {tagged_rides()} WHERE task_id IS NOT NULL QUALIFY revenue_rank <= 5"""
 
 VEHICLE_DAILY_PERFORMANCE = f"""
 WITH {MEASURED_RIDES},
-daily AS (SELECT vehicle_id, time_ride_start::DATE AS ride_date, count(*) AS n_rides, {_RIDE_TOTALS} FROM measured GROUP BY 1, 2)
+daily AS (SELECT vehicle_id, time_ride_start::DATE AS ride_date, count(*) AS n_rides, {_RIDE_TOTALS}
+    FROM measured GROUP BY 1, 2)
 SELECT d.*, sum(w.n_rides)::BIGINT AS window_rides, {money("w.revenue")} AS window_revenue
 FROM daily d JOIN daily w ON w.vehicle_id = d.vehicle_id AND d.ride_date - w.ride_date BETWEEN 0 AND 6 GROUP BY ALL"""
 
@@ -45,7 +48,8 @@ WITH records AS (
     UNION ALL SELECT 'deployment', vehicle_id, time_task_resolved::DATE, NULL FROM deployments
     UNION ALL SELECT 'pickup', vehicle_id, time_task_created::DATE, NULL FROM pickups)
 SELECT fleet_date, count(*) FILTER (kind = 'ride') AS n_rides, count(*) FILTER (kind = 'deployment') AS n_deployments,
-    count(*) FILTER (kind = 'pickup') AS n_pickups, count(DISTINCT vehicle_id) FILTER (kind = 'ride') AS n_active_vehicles,
+    count(*) FILTER (kind = 'pickup') AS n_pickups,
+    count(DISTINCT vehicle_id) FILTER (kind = 'ride') AS n_active_vehicles,
     count(*) FILTER (kind = 'ride' AND gross_amount IS NULL) AS n_unbilled, {money()} AS revenue,
     count(DISTINCT vehicle_id) FILTER (fleet_date = first_date) AS n_new_vehicles
 FROM records JOIN (SELECT vehicle_id, min(fleet_date) AS first_date FROM records GROUP BY 1) USING (vehicle_id)
@@ -84,8 +88,10 @@ touching AS (
     ON abs(a.cell_lat - b.cell_lat) <= 1 AND abs(a.cell_lng - b.cell_lng) <= 1),
 reached(id, origin) AS (SELECT id, id FROM busy UNION SELECT other, origin FROM reached JOIN touching USING (id))
 SELECT c.cell_lat, c.cell_lng, c.n_rides, h.cell_lat AS hotspot_lat, h.cell_lng AS hotspot_lng,
-    count(*) OVER (PARTITION BY h.id) AS hotspot_cells, (sum(c.n_rides) OVER (PARTITION BY h.id))::BIGINT AS hotspot_rides
-FROM busy c JOIN (SELECT id, min(origin) AS origin FROM reached GROUP BY 1) r ON r.id = c.id JOIN busy h ON h.id = r.origin"""
+    count(*) OVER (PARTITION BY h.id) AS hotspot_cells,
+    (sum(c.n_rides) OVER (PARTITION BY h.id))::BIGINT AS hotspot_rides
+FROM busy c JOIN (SELECT id, min(origin) AS origin FROM reached GROUP BY 1) r ON r.id = c.id
+JOIN busy h ON h.id = r.origin"""
 
 FLEET_DRIFT = f"""
 WITH RECURSIVE {_ROUTES},
@@ -101,3 +107,15 @@ shares(step, cell_lat, cell_lng, held) AS (
 SELECT cell_lat, cell_lng, coalesce(sum(held) FILTER (step = 0), 0) AS start_share,
     coalesce(sum(held) FILTER (step = 10), 0) AS final_share
 FROM shares GROUP BY 1, 2"""
+
+REBALANCING_NEEDS = f"""
+WITH moves AS (
+    SELECT {cell("start_lat")} AS cell_lat, {cell("start_lng")} AS cell_lng, time_ride_start AS ts, 1 AS n FROM rides
+    UNION ALL SELECT {cell("end_lat")}, {cell("end_lng")}, time_ride_end, -1 FROM rides),
+deficits AS (
+    SELECT *, sum(n) OVER (PARTITION BY cell_lat, cell_lng, ts::DATE ORDER BY hour(ts)) AS deficit
+    FROM moves WHERE cell_lat IS NOT NULL AND cell_lng IS NOT NULL)
+SELECT cell_lat, cell_lng, count(*) AS n_active_days, count(*) FILTER (need > 0) AS n_short_days,
+    avg(need) AS mean_need, max(need)::BIGINT AS peak_need
+FROM (SELECT cell_lat, cell_lng, greatest(max(deficit), 0) AS need FROM deficits GROUP BY 1, 2, ts::DATE)
+GROUP BY 1, 2 HAVING max(need) > 0"""

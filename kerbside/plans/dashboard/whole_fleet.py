@@ -58,5 +58,5 @@ def revenue_ranking(rides: DataFrame) -> DataFrame:
         *vehicles.columns,
         (F.col("n_through") - F.col("n_tied") + 1).alias("revenue_rank"),
         "cumulative_revenue",
-        F.try_divide(F.col("cumulative_revenue").cast("double"), F.col("total").cast("double")).alias("cumulative_share"),
+        F.try_divide(F.col("cumulative_revenue").cast("double"), "total").alias("cumulative_share"),
     )

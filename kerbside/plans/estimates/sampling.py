@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import MAX_PLAUSIBLE_KM, distance_km
 from kerbside.functions.times import ride_minutes
 from kerbside.operators.ranking import top_per_key
+from kerbside.plans.exploration.ride_statistics import of_plausible_length
 
 
 def sample_by_distance(rides: DataFrame, per_band: int = 500, seed: int = 0) -> DataFrame:
@@ -13,10 +13,10 @@ def sample_by_distance(rides: DataFrame, per_band: int = 500, seed: int = 0) ->
 
     The rides whose ids have the least hashes are drawn. That is uniform, and the same whatever the row order.
     """
-    measured = rides.select("ride_id", "gross_amount", distance_km().alias("kms"), ride_minutes().alias("minutes"))
-    eligible = measured.where(F.isnotnull("gross_amount") & (F.col("kms") < MAX_PLAUSIBLE_KM))
-    banded = eligible.withColumn("km_band", F.floor("kms").cast("int"))
+    eligible = of_plausible_length(rides.where(F.isnotnull("gross_amount")))
+    banded = eligible.withColumns({"km_band": F.floor("kms").cast("int"), "minutes": ride_minutes()})
     drawn = top_per_key(banded, ["km_band"], [F.xxhash64(F.lit(seed), "ride_id"), "ride_id"], per_band, "draw")
+    # One row per kilometre of plausible length.
     band_sizes = F.broadcast(banded.groupBy("km_band").count())
     weight = (F.col("count") / F.least("count", F.lit(per_band))).alias("weight")
     return drawn.join(band_sizes, "km_band").select("ride_id", "km_band", "gross_amount", "kms", "minutes", weight)

@@ -9,10 +9,13 @@ begins after one of them *offends*.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.decimals import to_double
 from kerbside.functions.geo import distance_km
 from kerbside.functions.times import ride_clock_minutes
 from kerbside.operators.frames import stack
+from kerbside.operators.sizing import materialise_if_large
 from kerbside.operators.skew import lookup_join
+from kerbside.operators.summaries import describe_columns
 from kerbside.operators.timeline import latest, row_number
 from kerbside.plans.events import (
     EVENTS,
@@ -53,27 +56,40 @@ def rides_after_service(deployments: DataFrame, pickups: DataFrame, rides: DataF
     return serviced.where(is_after_last_service("time_ride_start")).select(*rides.columns)
 
 
-def events_after_service(deployments: DataFrame, pickups: DataFrame, rides: DataFrame) -> DataFrame:
-    """The marks and ride starts after each vehicle's last service. `status` names the latest mark so far."""
+def events_after_service(deployments: DataFrame, pickups: DataFrame, rides: DataFrame, **measures: Column) -> DataFrame:
+    """The marks and ride starts after each vehicle's last service. `status` names the latest mark so far.
+
+    Rides carry their amount and the given `measures`, which are computed only for the rides that are kept.
+    """
     ride_start = EVENTS.index("ride_start")
-    ridden = ride_points(rides, "gross_amount", ride_clock_minutes().alias("mins"), *COORDINATES, precedence=ride_start)
-    placed = stack(ridden, possible_marks(deployments, pickups))
-    serviced = lookup_join(placed, last_service_times(deployments, pickups), "vehicle_id", spread_by="record_id")
-    mark = F.when(F.col("precedence") != ride_start, F.col("precedence"))
-    scanned = vehicle_timeline(placed).scan(serviced.where(is_after_last_service("ts")), mark=latest(mark), status_since=latest(F.when(mark.isNotNull(), F.col("ts"))))
+    ridden = ride_points(rides, *RIDE_FEED.times, *COORDINATES, "gross_amount", precedence=ride_start)
+    marks = possible_marks(deployments, pickups)
+    serviced = last_service_times(deployments, pickups)
+    after_service = (
+        lookup_join(stack(ridden, marks), serviced, "vehicle_id", spread_by="record_id")
+        .where(is_after_last_service("ts"))
+        .select(*marks.columns, "gross_amount", *(value.alias(name) for name, value in measures.items()))
+    )
+    kept = materialise_if_large(after_service)
+    mark = F.when(F.col("precedence") != ride_start, F.struct("precedence", "ts"))
+    scanned = vehicle_timeline(kept).scan(kept, mark=latest(mark))
     return scanned.select(
         event_name().alias("event"),
         "record_id",
         "vehicle_id",
         "ts",
-        event_name("mark").alias("status"),
-        "status_since",
+        event_name("mark.precedence").alias("status"),
+        F.col("mark.ts").alias("status_since"),
         "gross_amount",
-        distance_km().alias("kms"),
-        "mins",
+        *measures,
     )
 
 
+def measured_events_after_service(deployments: DataFrame, pickups: DataFrame, rides: DataFrame) -> DataFrame:
+    """`events_after_service` with each ride's `kms` and `mins`."""
+    return events_after_service(deployments, pickups, rides, kms=distance_km(), mins=ride_clock_minutes())
+
+
 def offending(events: DataFrame) -> DataFrame:
     """The offending rides among `events_after_service`."""
     rides = events.where((F.col("event") == "ride_start") & F.isnotnull("status"))
@@ -81,7 +97,7 @@ def offending(events: DataFrame) -> DataFrame:
 
 
 def offending_by_status(events: DataFrame) -> DataFrame:
-    """Counts and means of the offending rides, by the status that they began in."""
+    """Counts and means of the offending rides among `measured_events_after_service`, by their status."""
     return (
         offending(events)
         .groupBy("status")
@@ -106,3 +122,17 @@ def unbilled_overlap(events: DataFrame) -> DataFrame:
         F.count_if(unbilled & offends).alias("n_both"),
     )
     return counts.withColumn("offending_share", F.try_divide("n_both", "n_no_amount"))
+
+
+def describe_suspects(events: DataFrame) -> DataFrame:
+    """Descriptive statistics of the `offending` and of the `unbilled` rides among `measured_events_after_service`."""
+    ride_sets = {"offending": F.isnotnull("status"), "unbilled": F.isnull("gross_amount")}
+    measures = {"gross_amount": to_double("gross_amount"), "kms": F.col("kms"), "mins": F.col("mins")}
+    columns = [
+        F.when(is_member, value).alias(f"{ride_set}:{measure}")
+        for ride_set, is_member in ride_sets.items()
+        for measure, value in measures.items()
+    ]
+    described = describe_columns(events.where(F.col("event") == "ride_start").select(*columns))
+    parts = F.split("measure", ":")
+    return described.select(parts[0].alias("ride_set"), parts[1].alias("measure"), *described.columns[1:])

@@ -50,30 +50,37 @@ def event_log(spark: SparkSession, folder: str) -> DataFrame:
     return event_logs.numbered_events(fleet.deployments, fleet.pickups, fleet.rides)
 
 
-def _events_after_service(spark: SparkSession, folder: str) -> DataFrame:
-    fleet = FleetTables(spark, folder)
-    return event_logs.events_after_service(fleet.deployments, fleet.pickups, fleet.rides)
-
-
 def explore_event_status(spark: SparkSession, folder: str) -> DataFrame:
     """List the events after each vehicle's last service, carrying the service status forward onto rides."""
-    return _events_after_service(spark, folder).drop("status_since")
+    fleet = FleetTables(spark, folder)
+    return event_logs.measured_events_after_service(fleet.deployments, fleet.pickups, fleet.rides).drop("status_since")
 
 
 def offending_rides(spark: SparkSession, folder: str) -> DataFrame:
     """List the rides that began after the vehicle's last service had taken it off the street."""
-    rides = event_logs.offending(_events_after_service(spark, folder))
+    fleet = FleetTables(spark, folder)
+    rides = event_logs.offending(event_logs.events_after_service(fleet.deployments, fleet.pickups, fleet.rides))
     return rides.select("ride_id", "vehicle_id", "time_ride_start", "gross_amount", "status", "status_since")
 
 
 def offending_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Count and describe the offending rides by the service status that they began in."""
-    return event_logs.offending_by_status(_events_after_service(spark, folder))
+    fleet = FleetTables(spark, folder)
+    events = event_logs.measured_events_after_service(fleet.deployments, fleet.pickups, fleet.rides)
+    return event_logs.offending_by_status(events)
 
 
 def missing_amount_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how far the rides without an amount are also the offending ones."""
-    return event_logs.unbilled_overlap(_events_after_service(spark, folder))
+    fleet = FleetTables(spark, folder)
+    return event_logs.unbilled_overlap(event_logs.events_after_service(fleet.deployments, fleet.pickups, fleet.rides))
+
+
+def describe_suspect_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Describe the amounts, distances and durations of the offending rides and of those without an amount."""
+    fleet = FleetTables(spark, folder)
+    events = event_logs.measured_events_after_service(fleet.deployments, fleet.pickups, fleet.rides)
+    return event_logs.describe_suspects(events)
 
 
 def ride_measures(spark: SparkSession, folder: str) -> DataFrame:

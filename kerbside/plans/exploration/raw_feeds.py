@@ -118,7 +118,7 @@ def parse_leniently(staged: DataFrame, feed: Feed) -> DataFrame:
 
 
 def inferred_types(split: Mapping[Feed, DataFrame]) -> DataFrame:
-    """For every column of every file, the narrowest of `empty`, `integer`, `decimal` and `text` that fits all values."""
+    """For each column of each file, the narrowest of `empty`, `integer`, `decimal` and `text` that fits all values."""
     cells = stack(*(_cells(rows.where(F.isnull("malformed_line")), feed, feed.columns) for feed, rows in split.items()))
     value = F.col("value")
     counts = cells.groupBy("feed", "batch_date", "column_name").agg(

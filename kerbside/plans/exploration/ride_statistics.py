@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.amounts import total
+from kerbside.functions.decimals import to_double
 from kerbside.functions.geo import MAX_PLAUSIBLE_KM, distance_km, distance_meters
 from kerbside.functions.times import ride_clock_minutes, ride_hours
-from kerbside.operators.frames import fan_out, local_frame, stack
-from kerbside.operators.quantiles import centred_rank, mean_value, quartiles, ranked_values, sample_deviation
+from kerbside.operators.frames import computed_once, fan_out, local_frame, stack
+from kerbside.operators.quantiles import centred_rank, ranked_values
 from kerbside.operators.skew import salted_join
+from kerbside.operators.summaries import describe_columns
 from kerbside.schemas import COORDINATES
 from kerbside.sources.scratch import materialise
 
@@ -26,30 +28,19 @@ def measures(rides: DataFrame) -> DataFrame:
 
 def describe(rides: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each coordinate, the amount, `kms` and `mins`."""
-    numbers = rides.select(
-        *(F.col(name).cast("double") for name in (*COORDINATES, "gross_amount")), ride_clock_minutes().alias("mins")
-    ).withColumn("kms", distance_km())
-    # A null for each measure makes sure that it gets a row even without rides.
-    declared = local_frame(rides.sparkSession, [{"measure": name} for name in numbers.columns], "measure string")
-    values = stack(numbers.unpivot([], numbers.columns, "measure", "value"), declared)
-    return (
-        ranked_values(values, ["measure"], "value")
-        .groupBy("measure")
-        .agg(
-            F.max("n_total").alias("n"),
-            mean_value().alias("mean"),
-            sample_deviation("value").alias("std"),
-            F.min("value").alias("min_value"),
-            *quartiles("value"),
-            F.max("value").alias("max_value"),
-        )
-    )
+    stored = [to_double(name).alias(name) for name in (*COORDINATES, "gross_amount")]
+    numbers = rides.select(*stored, ride_clock_minutes().alias("mins"))
+    return describe_columns(numbers.withColumn("kms", distance_km(*COORDINATES)))
+
+
+def of_plausible_length(rides: DataFrame) -> DataFrame:
+    """The rides whose distance, added as `kms`, is known and not absurd."""
+    return computed_once(rides, kms=distance_km()).where(F.col("kms") < MAX_PLAUSIBLE_KM)
 
 
 def price_points(rides: DataFrame) -> DataFrame:
-    """Amount, distance and duration of the rides whose distance is known and plausible."""
-    points = rides.select("ride_id", "gross_amount", distance_km().alias("kms"), ride_clock_minutes().alias("mins"))
-    return points.where(F.col("kms") < MAX_PLAUSIBLE_KM)
+    """Amount, distance and duration of the rides `of_plausible_length`."""
+    return of_plausible_length(rides).select("ride_id", "gross_amount", "kms", ride_clock_minutes().alias("mins"))
 
 
 def _correlation(co_moment: Column, left_moment: Column, right_moment: Column) -> Column:
@@ -98,13 +89,14 @@ def price_correlations(rides: DataFrame) -> DataFrame:
     dx, dy = F.col("mean") - F.col("mean_value"), F.col("amount_offset")
     rx, ry = F.col("level_rank"), F.col("amount_rank")
     both_vary = (F.min("least") < F.max("greatest")) & (F.min("gross_amount") < F.max("gross_amount"))
+    pearson = _correlation(n * dx * dy, n * (dx * dx + F.col("variance")), n * dy * dy)
     declared = local_frame(rides.sparkSession, [{"measure": "kms"}, {"measure": "mins"}], "measure string")
     return (
         stack(ranked, declared)
         .groupBy("measure")
         .agg(
             total(n).alias("n"),
-            F.when(both_vary, _correlation(n * dx * dy, n * (dx * dx + F.col("variance")), n * dy * dy)).alias("pearson"),
+            F.when(both_vary, pearson).alias("pearson"),
             _correlation(n * rx * ry, n * rx * rx, n * ry * ry).alias("spearman"),
         )
     )

@@ -101,11 +101,13 @@ UNION ALL SELECT event, task_id, vehicle_id, ts, event, NULL, NULL, NULL FROM ma
 
 OFFENDING_RIDES = f"""
 WITH {AFTER_SERVICE}
-SELECT ride_id, vehicle_id, time_ride_start, gross_amount, status, status_since FROM later_rides WHERE status IS NOT NULL"""
+SELECT ride_id, vehicle_id, time_ride_start, gross_amount, status, status_since FROM later_rides
+    WHERE status IS NOT NULL"""
 
 OFFENDING_BREAKDOWN = f"""
 WITH {AFTER_SERVICE}
-SELECT status, count(*) AS n_rides, count(DISTINCT vehicle_id) AS n_vehicles, count(*) - count(gross_amount) AS n_unbilled,
+SELECT status, count(*) AS n_rides, count(DISTINCT vehicle_id) AS n_vehicles,
+    count(*) - count(gross_amount) AS n_unbilled,
     avg(gross_amount::DOUBLE) AS mean_amount, avg(kms) AS mean_kms, avg(mins) AS mean_mins
 FROM later_rides WHERE status IS NOT NULL GROUP BY 1"""
 
@@ -115,7 +117,16 @@ SELECT count(*) AS n_rides, count(*) - count(gross_amount) AS n_no_amount, count
     count(status) FILTER (gross_amount IS NULL) AS n_both, n_both / nullif(n_no_amount, 0) AS offending_share
 FROM later_rides"""
 
-RIDE_MEASURES = f"WITH {MEASURED_RIDES} SELECT ride_id, distance_meters, kms, hours AS duration_hours, mins FROM measured"
+DESCRIBE_SUSPECT_RIDES = f"WITH {AFTER_SERVICE} " + " UNION ALL ".join(
+    f"""SELECT '{ride_set}' AS ride_set, '{name}' AS measure, {_statistics(f"{name}::DOUBLE", "value")}
+    FROM later_rides WHERE {condition}"""
+    for ride_set, condition in (("offending", "status IS NOT NULL"), ("unbilled", "gross_amount IS NULL"))
+    for name in ("gross_amount", "kms", "mins")
+)
+
+RIDE_MEASURES = f"""
+WITH {MEASURED_RIDES}
+SELECT ride_id, distance_meters, kms, hours AS duration_hours, mins FROM measured"""
 
 DESCRIBE_NUMERIC = f"WITH {MEASURED_RIDES} " + " UNION ALL ".join(
     f"SELECT '{name}' AS measure, {_statistics(f'{name}::DOUBLE', 'value')} FROM measured"

@@ -7,12 +7,12 @@ and `audit_tables` counts the rows that break them.
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.functions.amounts import total
-from kerbside.operators.frames import fan_out, stack
+from kerbside.operators.frames import fan_out, local_frame, stack
 from kerbside.plans.ingest.loading import load_columns
 from kerbside.schemas import DUPLICATE_LOG, FEEDS, KIND_TYPES, VALIDATED_TABLES, Field, Table
 from kerbside.session import run_together
@@ -46,15 +46,20 @@ def _fill(tables: Transaction, table: Table, rows: DataFrame) -> None:
     tables.replace(table.name, rows.orderBy(*order).select(*declared, *load_columns(table, F.lit(None).cast("date"))))
 
 
+def no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    """Content for a table that starts out empty."""
+    return local_frame(spark, [], table.schema.toDDL())
+
+
 def create_tables(warehouse: Warehouse, content: Mapping[Table, DataFrame]) -> None:
     """Drop and recreate the validated tables with `content`, and the duplicate log and staging tables empty.
 
-    The record of finished deliveries starts anew with them. Raises SchemaMismatch before anything is written.
+    All that was derived from the old tables is dropped with them. Raises SchemaMismatch before anything is written.
     """
     for table, rows in content.items():
         require_declared_columns(table, rows.schema)
     with warehouse.transaction() as tables:
-        tables.notes.clear()
+        tables.drop_all()
         tables.create(DUPLICATE_LOG.name, DUPLICATE_LOG.schema)
         for feed in FEEDS:
             tables.create(feed.staging_name, feed.staging_schema)

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +16,19 @@ from kerbside.plans.ingest.staging import report_malformed_lines, stage
 from kerbside.plans.serving.lookup_table import publish_lookup_table
 from kerbside.schemas import FEEDS, PICKUP_FEED, QR_CODES, Feed
 from kerbside.session import run_together
-from kerbside.sources.csv_files import feed_folder, read_deliveries
+from kerbside.sources.csv_files import feed_folder, is_single_file, read_deliveries, read_single_file
 from kerbside.sources.warehouse import Snapshot, Transaction, Warehouse
 
 _BUILT_ON_NOTE = "lookup_table.built_on"
 
 
+class InvalidConfig(ValueError):
+    """The load's configuration lacks something or names something unknown."""
+
+
 @dataclass(frozen=True)
 class LoadConfig:
-    """Where the warehouse is, and for each feed, which names its target table, the folder it delivers to."""
+    """Where the warehouse is, and for each feed, which names its target table, the folder or file it delivers."""
 
     warehouse: str
     sources: Mapping[Feed, str]
@@ -38,9 +42,11 @@ class LoadConfig:
     def from_json(cls, text: str) -> "LoadConfig":
         """Read `{"warehouse": ..., "feeds": {"ride": {"source": ..., "target": ...}, ...}}`; targets are optional."""
         settings = json.loads(text)
-        routes = settings["feeds"]
+        routes = settings.get("feeds", {})
+        if "warehouse" not in settings or not all("source" in route for route in routes.values()):
+            raise InvalidConfig("a warehouse and every feed's source must be given")
         if set(routes) != {feed.name for feed in FEEDS}:
-            raise ValueError(f"feeds must be exactly {[feed.name for feed in FEEDS]}, not {list(routes)}")
+            raise InvalidConfig(f"feeds must be exactly {[feed.name for feed in FEEDS]}, not {list(routes)}")
         feeds = [feed.into(routes[feed.name].get("target", feed.table.name)) for feed in FEEDS]
         return cls(settings["warehouse"], {feed: routes[feed.name]["source"] for feed in feeds})
 
@@ -89,16 +95,19 @@ def run_load(spark: SparkSession, config: LoadConfig, only: date | None = None,
     A day with a refused file leaves the lookup table as it was, so that the endpoint never serves a day
     that is half loaded. Catching up on several days ends exactly as running them one by one would.
     `only` restricts the load to one day. `again` also loads finished files, such as a corrected one.
+    A source that is a single file counts as the delivery of that day, or of today.
     """
     with Warehouse(spark, config.warehouse).transaction() as tables:
 
-        def due(feed: Feed, folder: str) -> DataFrame:
+        def due(feed: Feed, source: str) -> DataFrame:
             wanted = ~delivered_in([] if again else finished_runs(tables, feed))
             if only:
                 wanted &= F.col("batch_date") == date_literal(only)
-            return read_deliveries(spark, folder, feed, wanted)
+            if is_single_file(source):
+                return read_single_file(spark, source, feed, only or datetime.now(UTC).date(), wanted)
+            return read_deliveries(spark, source, feed, wanted)
 
-        runs = load_files(tables, {feed: due(feed, folder) for feed, folder in config.sources.items()})
+        runs = load_files(tables, {feed: due(feed, source) for feed, source in config.sources.items()})
         _rebuild_lookup_table(tables, list(config.sources), runs)
     return runs
 

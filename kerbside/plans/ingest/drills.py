@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.amounts import total
+from kerbside.functions.times import date_literal
 from kerbside.operators.frames import local_frame, stack
 from kerbside.plans.ingest.ledger import run_history
 from kerbside.plans.ingest.loading import load_feed, load_feeds
@@ -40,7 +41,7 @@ def middle_accepted_delivery(staged: DataFrame, feed: Feed) -> date | None:
 
 def load_until_crash(warehouse: Warehouse, feed: Feed, staged: DataFrame, crash_on: date) -> None:
     """Load the deliveries before `crash_on`, then die halfway through that one."""
-    day = F.lit(crash_on.isoformat()).cast("date")
+    day = date_literal(crash_on)
     load_feeds(warehouse, {feed: staged.where(F.col("batch_date") < day)})
     with suppress(LoadInterrupted), _CrashesBeforeLogging(warehouse) as tables:
         load_feed(tables, feed, staged.where(F.col("batch_date") == day))
@@ -49,7 +50,8 @@ def load_until_crash(warehouse: Warehouse, feed: Feed, staged: DataFrame, crash_
 def delivery_totals(tables: Snapshot, feed: Feed) -> DataFrame:
     """For each finished delivery, counted from the tables: rows added, duplicates logged and the table's size after."""
     runs = run_history(tables).where(F.col("feed") == feed.name)
-    added = tables.read(feed.table.name).groupBy(F.col("loaded_on").alias("batch_date")).agg(F.count("*").alias("added"))
+    stored = tables.read(feed.table.name)
+    added = stored.groupBy(F.col("loaded_on").alias("batch_date")).agg(F.count("*").alias("added"))
     logged = tables.read(DUPLICATE_LOG.name).groupBy("run_id").agg(F.count("*").alias("logged"))
     days = stack(added, runs.join(logged, "run_id", "left")).groupBy("batch_date").agg(
         F.bool_or("accepted").alias("accepted"),

@@ -24,8 +24,8 @@ def quarantine_name(feed: Feed) -> str:
 
 def set_aside(tables: Transaction, feed: Feed, checked: DataFrame) -> None:
     """Add the staged rows that have a `fault` to the feed's quarantine, unchanged and with the rule they broke."""
-    faulty = checked.where(F.isnotnull("fault"))
-    tables.append(quarantine_name(feed), faulty.select(*feed.staging_schema.names, "fault.violation", "fault.column_name"))
+    columns = [*feed.staging_schema.names, "fault.violation", "fault.column_name"]
+    tables.append(quarantine_name(feed), checked.where(F.isnotnull("fault")).select(*columns))
 
 
 def with_outcome(staged: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:

@@ -27,7 +27,8 @@ SELECT line_id, feed, batch_date, malformed, record_id, vehicle_id, qr_code, tim
 FROM ({each_feed(_staged_lines)})"""
 
 CLASSIFY_VIOLATIONS = f"WITH {STAGED_LOADS} " + each_feed(
-    lambda feed: f"SELECT '{feed.name}' AS feed, line_id, unnest(fault) FROM {feed.name}_checked WHERE fault IS NOT NULL"
+    lambda feed: f"""
+SELECT '{feed.name}' AS feed, line_id, unnest(fault) FROM {feed.name}_checked WHERE fault IS NOT NULL"""
 )
 
 DELIVERY_VERDICTS = f"WITH {STAGED_LOADS} " + each_feed(
@@ -97,7 +98,8 @@ def _column_audit(table: Table, column_no: int, field: Field) -> str:
     return f"""
 SELECT '{table.name}' AS table_name, '{field.name}' AS column_name, {column_no} AS column_no, '{field.kind}' AS kind,
     {field.required} AS required, {column_no == 1} AS is_key, {length} AS required_length, count(*) AS n_rows,
-    count(*) - count({field.name}) AS n_null, count(*) FILTER (length({field.name}::TEXT) <> {length}) AS n_wrong_length,
+    count(*) - count({field.name}) AS n_null,
+    count(*) FILTER (length({field.name}::TEXT) <> {length}) AS n_wrong_length,
     if({column_no == 1}, count(*) - count(DISTINCT {field.name}), 0) AS n_repeated
 FROM {table.name}"""
 

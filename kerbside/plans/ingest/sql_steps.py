@@ -85,13 +85,15 @@ def load_steps(feed: Feed, from_files: bool = False) -> str:
     source = split_file(feed) if from_files else f"(SELECT *, false AS malformed FROM {feed.staging_name})"
     return f"""
 {name}_checked AS (SELECT *, {_fault(feed)} AS fault FROM {source}),
-{name}_valid AS (SELECT line_id, batch_date, {typed(feed)} FROM {name}_checked WHERE {key} <> '{key}' AND fault IS NULL),
+{name}_valid AS (SELECT line_id, batch_date, {typed(feed)} FROM {name}_checked
+    WHERE {key} <> '{key}' AND fault IS NULL),
 {name}_refused AS (SELECT batch_date FROM {name}_checked WHERE malformed OR fault IS NOT NULL),
 {name}_accepted AS (SELECT * FROM {name}_valid WHERE batch_date NOT IN (FROM {name}_refused)),
 {name}_loaded AS (
     SELECT *, NULL::DATE AS loaded_on FROM {stored}
     UNION ALL (
-        SELECT {", ".join(feed.columns)}, batch_date FROM {name}_accepted WHERE {key} NOT IN (SELECT {key} FROM {stored})
+        SELECT {", ".join(feed.columns)}, batch_date FROM {name}_accepted
+            WHERE {key} NOT IN (SELECT {key} FROM {stored})
         QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY batch_date, line_id) = 1)),
 {name}_log AS (
     SELECT {key} AS id, '{name}' AS table_name, '{name}_' || batch_date AS run_id, batch_date FROM {name}_accepted a

@@ -8,15 +8,17 @@ rule would let pass, can therefore outscore one with a single flaw. No labels or
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.decimals import to_double
 from kerbside.functions.geo import degree_square, distance_km
-from kerbside.functions.times import ride_minutes
-from kerbside.plans.models.fares import learn_tariffs, with_tariff_price
+from kerbside.plans.models.fares import learn_tariffs, with_tariff_price, with_tariff_scope
 from kerbside.plans.operations.cycles import with_service_state
 from kerbside.sources.scratch import materialise
 
 # A bin that holds this share of all rides is ordinary. Small towns are; the rarer service states are not.
 ORDINARY_SHARES = {"price": 0.1, "speed": 0.1, "duration": 0.1, "start": 0.01, "end": 0.01, "service": 0.5}
 
+_NO_VALUE = -(1 << 30)
+
 
 def _magnitude(value: Column, unit: float) -> Column:
     """Bins that double in width away from zero, with the sign of the value. Doubles have some 2,000 of them."""
@@ -24,20 +26,21 @@ def _magnitude(value: Column, unit: float) -> Column:
 
 
 def _binned(deployments: DataFrame, pickups: DataFrame, rides: DataFrame) -> DataFrame:
-    """Every ride with the bin of each aspect as text. A missing value is a bin like any other."""
-    minutes = ride_minutes()
+    """Every ride with the number of its bin in each aspect. A missing value is a bin like any other."""
+    minutes = F.col("minutes")
     bins = {
-        "price": _magnitude(F.col("gross_amount").cast("double") - F.col("predicted"), unit=0.5),
+        "price": _magnitude(to_double("gross_amount") - F.col("predicted"), unit=0.5),
         "speed": _magnitude(distance_km() / F.greatest(minutes / 60, F.lit(1 / 60)), unit=4),
         "duration": F.when(minutes > 0, _magnitude(minutes, unit=1)),
-        "start": degree_square("start"),
-        "end": degree_square("end"),
+        "start": degree_square("start_lat", "start_lng"),
+        "end": degree_square("end_lat", "end_lng"),
     }
-    priced = with_tariff_price(rides, materialise(learn_tariffs(rides)))
-    measured = materialise(priced.select("ride_id", "vehicle_id", "time_ride_start", *(v.alias(k) for k, v in bins.items())))
-    states = with_service_state(deployments, pickups, measured, *bins).withColumnRenamed("reason", "service")
-    as_text = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ORDINARY_SHARES]
-    return states.select("ride_id", "vehicle_id", *as_text)
+    scoped = with_tariff_scope(rides)
+    priced = with_tariff_price(scoped, materialise(learn_tariffs(scoped))).withColumns(bins)
+    measured = materialise(priced.select("ride_id", "vehicle_id", "time_ride_start", *bins))
+    states = with_service_state(deployments, pickups, measured, *bins)
+    numbered = states.withColumn("service", (F.col("reason") == "picked_up").cast("int"))
+    return numbered.select("ride_id", "vehicle_id", *ORDINARY_SHARES).fillna(_NO_VALUE)
 
 
 def _surprises(binned: DataFrame) -> DataFrame:

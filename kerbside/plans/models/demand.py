@@ -63,7 +63,8 @@ def _forecast(training: DataFrame) -> DataFrame:
         .withColumn("fleet", fleet)
         .where(F.col("area_rides") * AREA_ONE_IN >= F.col("fleet.rides"))
     )
-    week = _with_calendar(areas.withColumn("hour", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(HELD_OUT_DAYS * 24 - 1)))))
+    hours = F.sequence(F.lit(0).cast("bigint"), F.lit(HELD_OUT_DAYS * 24 - 1))
+    week = _with_calendar(areas.withColumn("hour", F.explode(hours)))
     borrowed = PRIOR_RIDES * F.zeroifnull("fleet_at_hour") / F.col("fleet.rides")
     hour_share = (F.zeroifnull(F.col("rhythm")[F.col("hour_of_day")]) + borrowed) / (F.col("area_rides") + PRIOR_RIDES)
     area_share = F.zeroifnull(F.try_divide("area_recent", "fleet.recent"))

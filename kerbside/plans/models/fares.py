@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import MAX_PLAUSIBLE_KM, degree_square, distance_km
+from kerbside.functions.decimals import to_double
+from kerbside.functions.geo import degree_square
 from kerbside.functions.times import ride_minutes
 from kerbside.operators.frames import fan_out
 from kerbside.operators.quantiles import quantile, ranked_values
 from kerbside.operators.sizing import materialise_if_large
+from kerbside.plans.exploration.ride_statistics import of_plausible_length
 from kerbside.plans.models.holdout import held_out_from, with_report
 from kerbside.sources.scratch import materialise
 
@@ -26,9 +28,9 @@ def least_squares_tariff(rides: DataFrame) -> DataFrame:
     The normal equations are solved from covariances, which take one scan and no shuffle of rides. If the best
     fit is not unique, only `n_rides` is given.
     """
-    used = rides.select(
-        F.col("gross_amount").cast("double").alias("y"), ride_minutes().alias("m"), distance_km().alias("k")
-    ).where(F.isnotnull("y") & F.col("m").between(0, MAX_FITTED_MINUTES) & (F.col("k") < MAX_PLAUSIBLE_KM))
+    billed = rides.where(F.isnotnull("gross_amount") & ride_minutes().between(0, MAX_FITTED_MINUTES))
+    # The amount is y, minutes are m and kilometres k; a pair of letters is their covariance.
+    used = of_plausible_length(billed).select(to_double("gross_amount"), ride_minutes(), "kms").toDF("y", "m", "k")
     moments = used.agg(
         F.count("*").alias("n_rides"),
         *(F.avg(name).alias(name) for name in "ymk"),
@@ -48,23 +50,23 @@ def least_squares_tariff(rides: DataFrame) -> DataFrame:
     )
 
 
-def _with_scope(rides: DataFrame) -> DataFrame:
-    """Rides with their `minutes` and with what decides their tariff."""
+def with_tariff_scope(rides: DataFrame) -> DataFrame:
+    """Rides with their `minutes` and with what decides their tariff: a `duration_class` and an `area`."""
     minutes = ride_minutes()
-    duration_class = F.when(minutes <= 0, "unknown").when(minutes <= MAX_METERED_MINUTES, "metered").otherwise("overlong")
-    area = F.coalesce(degree_square("start"), degree_square("end"))
-    return rides.withColumns({"minutes": minutes, "duration_class": duration_class, "area": area})
+    duration_class = F.when(minutes <= 0, "unknown").when(minutes <= MAX_METERED_MINUTES, "metered")
+    area = F.coalesce(degree_square("start_lat", "start_lng"), degree_square("end_lat", "end_lng"))
+    return rides.withColumns({"minutes": minutes, "duration_class": duration_class.otherwise("overlong"), "area": area})
 
 
 def learn_tariffs(rides: DataFrame) -> DataFrame:
-    """A `base_fee` and a price `per_minute` for each duration class and area with enough billed rides.
+    """From rides `with_tariff_scope`, a `base_fee` and a price `per_minute` for each scope with enough amounts.
 
     A null area stands for the whole fleet, and the row without a class holds the median of all amounts. Each
     line is fitted to the median amount of every whole minute, so refunds and free rides do not bend it. Rides
     that are not metered, having no length or an absurd one, get their plain median.
     """
     minute = F.when(F.col("duration_class") == "metered", F.ceil("minutes") - 0.5).otherwise(0.0).alias("minute")
-    billed = _with_scope(rides.where(F.isnotnull("gross_amount")))
+    billed = rides.where(F.isnotnull("gross_amount"))
     counts = materialise_if_large(billed.groupBy(*_SCOPE, minute, "gross_amount").count())
     scopes = fan_out(
         counts,
@@ -83,7 +85,8 @@ def learn_tariffs(rides: DataFrame) -> DataFrame:
         return F.sum(F.col("n") * value) / F.sum("n")
 
     x, y = F.col("minute"), F.col("median")
-    slope = F.when(F.count("*") > 1, (mean(x * y) - mean(x) * mean(y)) / (mean(x * x) - mean(x) * mean(x))).otherwise(0.0)
+    covariance, variance = mean(x * y) - mean(x) * mean(y), mean(x * x) - mean(x) * mean(x)
+    slope = F.when(F.count("*") > 1, covariance / variance).otherwise(0.0)
     lines = medians.groupBy(*_SCOPE).agg(
         F.sum("n").alias("n_rides"), (mean(y) - slope * mean(x)).alias("base_fee"), slope.alias("per_minute")
     )
@@ -91,21 +94,21 @@ def learn_tariffs(rides: DataFrame) -> DataFrame:
 
 
 def with_tariff_price(rides: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Rides with the price `predicted` by the most specific of the stored `tariffs`, and the `median_amount`.
+    """Add to rides `with_tariff_scope` the price `predicted` by the most specific tariff, and the `median_amount`.
 
-    `tariffs` has at most three rows per square degree of the globe, which bounds the broadcast.
+    The stored `tariffs` have at most three rows per square degree of the globe, which bounds the broadcast.
     """
     fleet_wide = {row.duration_class: row for row in tariffs.where(F.isnull("area")).collect()}
     overall = fleet_wide.pop(None, None)
     median = F.lit(overall and overall.base_fee).cast("double")
     minutes = F.col("minutes")
-    prices = [
-        F.col("base_fee") + F.col("per_minute") * minutes,
-        *(F.when(F.col("duration_class") == name, row.base_fee + row.per_minute * minutes) for name, row in fleet_wide.items()),
-        median,
+    fleet_prices = [
+        F.when(F.col("duration_class") == name, tariff.base_fee + tariff.per_minute * minutes)
+        for name, tariff in fleet_wide.items()
     ]
-    priced = _with_scope(rides).join(F.broadcast(tariffs), _SCOPE, "left")
-    return priced.select(*rides.columns, F.coalesce(*prices).alias("predicted"), median.alias("median_amount"))
+    predicted = F.coalesce(F.col("base_fee") + F.col("per_minute") * minutes, *fleet_prices, median)
+    priced = rides.join(F.broadcast(tariffs), _SCOPE, "left")
+    return priced.select(*rides.columns, predicted.alias("predicted"), median.alias("median_amount"))
 
 
 def impute_amounts(rides: DataFrame) -> DataFrame:
@@ -113,10 +116,10 @@ def impute_amounts(rides: DataFrame) -> DataFrame:
 
     The held-out mean absolute error, and that of always predicting the median, are reported with the result.
     """
-    rides = rides.withColumn("held_out", F.col("time_ride_start") >= held_out_from(rides))
+    rides = with_tariff_scope(rides).withColumn("held_out", F.col("time_ride_start") >= held_out_from(rides))
     tariffs = materialise(learn_tariffs(rides.where(~F.col("held_out"))))
     priced = with_tariff_price(rides.where(F.col("held_out") | F.isnull("gross_amount")), tariffs)
-    amount = F.col("gross_amount").cast("double")
+    amount = to_double("gross_amount")
     errors = priced.where("held_out").agg(
         F.avg(F.abs(amount - F.col("predicted"))).alias("mean_absolute_error"),
         F.avg(F.abs(amount - F.col("median_amount"))).alias("baseline_mean_absolute_error"),

@@ -1,13 +1,15 @@
 """Where to put vehicles on the street."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from kerbside.functions.decimals import to_double
 from kerbside.functions.geo import MAX_PLAUSIBLE_KM, distance_km
 from kerbside.operators.clustering import k_means
-from kerbside.operators.frames import local_frame
+from kerbside.operators.frames import computed_once, local_frame
+from kerbside.schemas import COORDINATES
 from kerbside.sources.scratch import materialise
 
+_ROUTE = ("x", "y", "end_x", "end_y")
 _SITE_SCHEMA = "site_no int, site_lat double, site_lng double, n_rides bigint, cost double"
 
 
@@ -16,12 +18,11 @@ def choose_sites(rides: DataFrame, n_sites: int) -> DataFrame:
 
     Cost is the sum of squared distances in degrees. Sites are numbered from south to north.
     """
-    starts = rides.where(distance_km() < MAX_PLAUSIBLE_KM).groupBy(
-        F.col("start_lat").cast("double").alias("x"), F.col("start_lng").cast("double").alias("y")
-    )
-    clusters = k_means(materialise(starts.agg(F.count("*").alias("weight"))), n_sites)
+    routes = computed_once(rides, **dict(zip(_ROUTE, map(to_double, COORDINATES), strict=True)))
+    starts = routes.where(distance_km(*_ROUTE) < MAX_PLAUSIBLE_KM).select("x", "y")
+    clusters = k_means(materialise(starts), n_sites)
     sites = [
-        {"site_no": site_no, "site_lat": site.x, "site_lng": site.y, "n_rides": site.weight, "cost": site.cost}
+        {"site_no": site_no, "site_lat": site.x, "site_lng": site.y, "n_rides": site.size, "cost": site.cost}
         for site_no, site in enumerate(clusters, start=1)
     ]
     return local_frame(rides.sparkSession, sites, _SITE_SCHEMA)

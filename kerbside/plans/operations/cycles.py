@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.amounts import total, total_amount
 from kerbside.functions.times import HOUR, micros_between, ride_micros
-from kerbside.operators.frames import stack
+from kerbside.operators.frames import overall, stack
+from kerbside.operators.ranking import first_per_key
+from kerbside.operators.sizing import materialise_if_large
 from kerbside.operators.timeline import Running, following, latest, previous
-from kerbside.plans.events import deployment_points, pickup_points, points, ride_points, vehicle_timeline
+from kerbside.plans.events import deployment_points, last_service, pickup_points, points, ride_points, vehicle_timeline
 
 
 def _tasks(deployments: DataFrame, pickups: DataFrame) -> DataFrame:
@@ -59,12 +61,13 @@ def sequence_gaps(deployments: DataFrame, pickups: DataFrame) -> DataFrame:
 def utilisation(deployments: DataFrame, pickups: DataFrame, rides: DataFrame) -> DataFrame:
     """Each vehicle's riding time and revenue against its time on the street, over the cycles that a pickup closed."""
     closed = street_cycles(deployments, pickups).where(F.col("end_reason") == "pickup")
+    cycles = points(closed, "cycle_start", "task_id", "cycle_end", "street_hours", precedence=1)
     ridden = ride_points(rides, "gross_amount", ride_micros().alias("ride_micros"), precedence=0)
-    placed = stack(ridden, points(closed, "cycle_start", "task_id", "cycle_end", "street_hours", precedence=1))
-    timeline = vehicle_timeline(stack(ridden, deployment_points(deployments, precedence=1)))
+    placed = stack(ridden, materialise_if_large(cycles))
     is_cycle = F.isnotnull("cycle_end")
     totals = (
-        timeline.scan(placed, on_street_until=latest("cycle_end"))
+        vehicle_timeline(placed)
+        .scan(placed, on_street_until=latest("cycle_end"))
         .where(is_cycle | (F.col("ts") < F.col("on_street_until")))
         .groupBy("vehicle_id")
         .agg(
@@ -113,3 +116,24 @@ def rides_off_street(deployments: DataFrame, pickups: DataFrame, rides: DataFram
     return outside.select(
         "ride_id", "vehicle_id", "time_ride_start", "gross_amount", "reason", "last_deployed", "last_picked_up"
     )
+
+
+def standing_idle(deployments: DataFrame, pickups: DataFrame, rides: DataFrame, min_hours: float) -> DataFrame:
+    """The vehicles on the street that were neither deployed nor ridden in the `min_hours` before the latest ride.
+
+    They may be broken, hidden or out of charge. The position is where the last ride since the deployment ended.
+    """
+    tasks = last_service(deployments, pickups)
+    on_street = tasks.where(F.isnotnull("last_deployed") & F.coalesce("cycle_open", F.lit(True)))
+    last_rides = first_per_key(rides, ["vehicle_id"], [F.desc("time_ride_start"), F.desc("ride_id")])
+    ridden_since = F.col("time_ride_start") > F.col("last_deployed")
+    idle_since = F.when(ridden_since, F.greatest("time_ride_start", "time_ride_end")).otherwise(F.col("last_deployed"))
+    vehicles = on_street.join(last_rides, "vehicle_id", "left").select(
+        "vehicle_id",
+        "deployment_id",
+        idle_since.alias("idle_since"),
+        (micros_between(idle_since, overall(rides, F.max("time_ride_start"))) / HOUR).alias("idle_hours"),
+        F.when(ridden_since, F.col("end_lat")).alias("last_lat"),
+        F.when(ridden_since, F.col("end_lng")).alias("last_lng"),
+    )
+    return vehicles.where(F.col("idle_hours") >= min_hours)

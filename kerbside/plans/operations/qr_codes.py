@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.amounts import total
 from kerbside.operators.components import connected_components
-from kerbside.operators.frames import fan_out, stack
+from kerbside.operators.frames import stack
+from kerbside.operators.ranking import first_per_key
 from kerbside.operators.sizing import materialise_if_large
 from kerbside.operators.skew import salted_join
 from kerbside.operators.timeline import following, key_total, previous, row_number
@@ -16,10 +17,10 @@ from kerbside.sources.scratch import materialise
 def one_to_one_check(pickups: DataFrame) -> DataFrame:
     """One row that counts the vehicles with several codes and the codes on several vehicles."""
     pairs = pickups.select("vehicle_id", "qr_code").distinct()
-    sides = fan_out(pairs, [], {"is_code": F.lit(False), "key": "vehicle_id"}, {"is_code": F.lit(True), "key": "qr_code"})
-    is_code, has_several = F.col("is_code"), F.col("count") > 1
+    is_code, has_several = F.col("side") == "qr_code", F.col("count") > 1
     counts = (
-        sides.groupBy("is_code", "key")
+        pairs.unpivot([], pairs.columns, "side", "key")
+        .groupBy("side", "key")
         .count()
         .agg(
             total(F.when(is_code, F.col("count"))).alias("n_pairs"),
@@ -30,7 +31,8 @@ def one_to_one_check(pickups: DataFrame) -> DataFrame:
         )
     )
     one_code_each = F.col("n_multi_code_vehicles") == 0
-    return counts.withColumns({"one_code_each": one_code_each, "one_to_one": one_code_each & (F.col("n_shared_codes") == 0)})
+    one_to_one = one_code_each & (F.col("n_shared_codes") == 0)
+    return counts.withColumns({"one_code_each": one_code_each, "one_to_one": one_to_one})
 
 
 def code_periods(pickups: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def identity_groups(pickups: DataFrame, qr_codes: DataFrame) -> DataFrame:
     The vehicles of a code are each linked to the least of them, not to one another, so a code on a million
     vehicles makes a million links. Vehicles that share no code never enter the search for components.
     """
-    pairs = materialise_if_large(stack(*(rows.select("qr_code", "vehicle_id") for rows in (pickups, qr_codes))).distinct())
+    pairs = materialise_if_large(stack(pickups, qr_codes).select("qr_code", "vehicle_id").distinct())
     owners = pairs.groupBy("qr_code").agg(F.min("vehicle_id").alias("owner"))
     links = materialise(salted_join(pairs, owners, "qr_code", spread_by="vehicle_id").drop("qr_code"))
     owns = F.col("vehicle_id") == F.col("owner")
@@ -89,3 +91,20 @@ def identity_groups(pickups: DataFrame, qr_codes: DataFrame) -> DataFrame:
         F.min("vehicle_id").alias("group_id"), F.count("*").alias("n_vehicles"), F.sum("n_owned").alias("n_codes")
     )
     return salted_join(members, groups, "component", spread_by="vehicle_id").select("vehicle_id", *groups.columns[1:])
+
+
+def code_repairs(pickups: DataFrame, qr_codes: DataFrame) -> DataFrame:
+    """The changes that would point every code of the QR table at the vehicle that it was last picked up on.
+
+    The load never moves a code, so reports for a moved sticker open the wrong vehicle. The `action` is `insert`
+    for a code that the table lacks and `reassign` for one that it gives to another vehicle.
+    """
+    sightings = first_per_key(pickups, ["qr_code"], [F.desc("time_task_created"), F.desc("task_id")])
+    compared = sightings.join(qr_codes.withColumnRenamed("vehicle_id", "stored_vehicle_id"), "qr_code", "left")
+    return compared.where(~F.col("vehicle_id").eqNullSafe(F.col("stored_vehicle_id"))).select(
+        "qr_code",
+        F.when(F.isnull("stored_vehicle_id"), "insert").otherwise("reassign").alias("action"),
+        "stored_vehicle_id",
+        "vehicle_id",
+        F.col("time_task_created").alias("last_seen"),
+    )

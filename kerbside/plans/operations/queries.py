@@ -79,3 +79,15 @@ def vehicle_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the vehicles that shared or moved QR codes tie together."""
     fleet = FleetTables(spark, folder)
     return qr_codes.identity_groups(fleet.pickups, fleet.qr_codes)
+
+
+def qr_code_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """List the changes that would point every QR code at the vehicle that it was last seen on."""
+    fleet = FleetTables(spark, folder)
+    return qr_codes.code_repairs(fleet.pickups, fleet.qr_codes)
+
+
+def idle_vehicles(spark: SparkSession, folder: str, min_hours: float = 24) -> DataFrame:
+    """List the vehicles that have stood on the street unused for a day, with where to look for them."""
+    fleet = FleetTables(spark, folder)
+    return cycles.standing_idle(fleet.deployments, fleet.pickups, fleet.rides, min_hours)

@@ -35,7 +35,8 @@ WITH {_TASKS}, {MEASURED_RIDES},
 cycles AS (
     SELECT c.vehicle_id, c.task_id, {micros("ts", "later.ts")} / 3600e6 AS on_street, count(ride_id) AS n,
         coalesce(sum(hours), 0) AS ridden, {money()} AS earned
-    FROM tasks c LEFT JOIN measured r ON r.vehicle_id = c.vehicle_id AND time_ride_start > ts AND time_ride_start < later.ts
+    FROM tasks c LEFT JOIN measured r
+        ON r.vehicle_id = c.vehicle_id AND time_ride_start > ts AND time_ride_start < later.ts
     WHERE feed = 'deployment' AND later.feed = 'pickup' GROUP BY 1, 2, 3)
 SELECT vehicle_id, count(*) AS n_cycles, sum(on_street) AS street_hours, sum(n)::BIGINT AS n_rides,
     sum(ridden) AS ride_hours, sum(earned) AS revenue, ride_hours / nullif(street_hours, 0) AS utilisation,
@@ -58,7 +59,8 @@ VEHICLE_STATUS_HISTORY = f"""
 WITH {_STATUS_PERIODS}
 SELECT p.*, count(ride_id) AS n_rides
 FROM periods p LEFT JOIN rides r
-    ON r.vehicle_id = p.vehicle_id AND time_ride_start >= valid_from AND time_ride_start < coalesce(valid_to, 'infinity')
+    ON r.vehicle_id = p.vehicle_id AND time_ride_start >= valid_from
+        AND time_ride_start < coalesce(valid_to, 'infinity')
 GROUP BY ALL"""
 
 VEHICLES_ON_STREET = f"""
@@ -67,15 +69,18 @@ SELECT hour_start, count(*) FILTER (status = 'pickup_start') AS n_awaiting_picku
     count(*) FILTER (status = 'pickup_end') AS n_collected, count(*) FILTER (status = 'deploy_start') AS n_deploying,
     count(*) FILTER (status = 'deploy_end') AS n_on_street
 FROM (SELECT DISTINCT date_trunc('hour', ts) AS hour_start FROM service_events)
-JOIN periods ON valid_from < hour_start + INTERVAL 1 HOUR AND coalesce(valid_to, 'infinity') >= hour_start + INTERVAL 1 HOUR
+JOIN periods ON valid_from < hour_start + INTERVAL 1 HOUR
+    AND coalesce(valid_to, 'infinity') >= hour_start + INTERVAL 1 HOUR
 GROUP BY 1"""
 
 TASK_RESOLUTION_TIMES = f"""
 SELECT feed, time_task_created::DATE AS created_date, count(*) AS n_tasks, count(*) - count(minutes) AS n_negative,
-    avg(minutes) AS mean_minutes, quantile_cont(minutes, 0.5) AS p50_minutes, quantile_cont(minutes, 0.9) AS p90_minutes,
+    avg(minutes) AS mean_minutes, quantile_cont(minutes, 0.5) AS p50_minutes,
+    quantile_cont(minutes, 0.9) AS p90_minutes,
     max(minutes) AS max_minutes
 FROM (
-    SELECT *, if(time_task_resolved >= time_task_created, {micros("time_task_created", "time_task_resolved")} / 60e6, NULL)
+    SELECT *, if(time_task_resolved >= time_task_created,
+        {micros("time_task_created", "time_task_resolved")} / 60e6, NULL)
         AS minutes
     FROM (SELECT 'deployment' AS feed, * FROM deployments UNION ALL BY NAME SELECT 'pickup' AS feed, * FROM pickups))
 GROUP BY 1, 2"""
@@ -109,12 +114,14 @@ FROM (
 
 QR_HISTORY = """
 WITH marked AS (
-    SELECT *, qr_code IS DISTINCT FROM lag(qr_code) OVER (PARTITION BY vehicle_id ORDER BY time_task_created, task_id) AS opens
+    SELECT *, qr_code IS DISTINCT FROM lag(qr_code)
+        OVER (PARTITION BY vehicle_id ORDER BY time_task_created, task_id) AS opens
     FROM pickups),
 periods AS (
     SELECT vehicle_id, period_no, qr_code, count(*) AS n_pickups, min(time_task_created) AS valid_from
     FROM (
-        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY vehicle_id ORDER BY time_task_created, task_id) AS period_no
+        SELECT *, count(*) FILTER (opens)
+            OVER (PARTITION BY vehicle_id ORDER BY time_task_created, task_id) AS period_no
         FROM marked)
     GROUP BY 1, 2, 3)
 SELECT *, lead(valid_from) OVER (PARTITION BY vehicle_id ORDER BY period_no) AS valid_to,
@@ -140,3 +147,25 @@ members AS (SELECT vehicle_id, min(origin) AS group_id FROM reached GROUP BY 1)
 FROM members JOIN (
     SELECT group_id, count(DISTINCT vehicle_id) AS n_vehicles, count(DISTINCT qr_code) AS n_codes
     FROM members JOIN pairs USING (vehicle_id) GROUP BY 1) USING (group_id)"""
+
+QR_CODE_REPAIRS = """
+SELECT qr_code, if(q.vehicle_id IS NULL, 'insert', 'reassign') AS action, q.vehicle_id AS stored_vehicle_id,
+    p.vehicle_id, time_task_created AS last_seen
+FROM (SELECT DISTINCT ON (qr_code) * FROM pickups ORDER BY time_task_created DESC, task_id DESC) p
+LEFT JOIN qr_codes q USING (qr_code)
+WHERE p.vehicle_id IS DISTINCT FROM q.vehicle_id"""
+
+IDLE_VEHICLES = f"""
+WITH on_street AS (
+    FROM (SELECT DISTINCT ON (vehicle_id) * FROM deployments ORDER BY time_task_resolved DESC, task_id DESC) d
+    WHERE NOT EXISTS (
+        FROM pickups p WHERE p.vehicle_id = d.vehicle_id AND p.time_task_created >= d.time_task_resolved)),
+last_used AS (
+    SELECT DISTINCT ON (d.vehicle_id) d.vehicle_id, task_id, end_lat, end_lng,
+        greatest(time_task_resolved, time_ride_start, time_ride_end) AS idle_since
+    FROM on_street d LEFT JOIN rides r ON r.vehicle_id = d.vehicle_id AND time_ride_start > time_task_resolved
+    ORDER BY time_ride_start DESC, ride_id DESC)
+SELECT vehicle_id, task_id AS deployment_id, idle_since,
+    {micros("idle_since", "(SELECT max(time_ride_start) FROM rides)")} / 3600e6 AS idle_hours,
+    end_lat AS last_lat, end_lng AS last_lng
+FROM last_used WHERE idle_hours >= 24"""

@@ -1,13 +1,14 @@
 """Service status over time. A vehicle's status is the name of its latest service event."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.amounts import total
 from kerbside.functions.times import HOUR, MINUTE, floor_time, micros_between, utc_date
 from kerbside.operators.frames import fan_out, stack
 from kerbside.operators.quantiles import mean_value, quantile, ranked_values
-from kerbside.operators.timeline import Timeline, latest, previous
+from kerbside.operators.sizing import materialise_if_large
+from kerbside.operators.timeline import Timeline, previous
 from kerbside.plans.events import EVENTS, event_name, ride_points, service_events, vehicle_timeline
 
 _STATUS_COUNTS = {
@@ -28,22 +29,24 @@ def _status_changes(events: DataFrame) -> DataFrame:
 def status_periods(deployments: DataFrame, pickups: DataFrame, rides: DataFrame) -> DataFrame:
     """Each vehicle's longest stretches of one status, without gaps, and the number of rides begun in each."""
     events = service_events(deployments, pickups)
-    # A change is two points: the first still belongs to the stretch that it ends, the second opens the next.
-    edges = fan_out(
-        _status_changes(events),
-        ["vehicle_id", "ts"],
-        {"precedence": F.lit(0), "ends": "ts", "opens": F.lit(None)},
-        {"precedence": F.lit(1), "ends": F.lit(None), "opens": F.struct("ts", "status")},
+    changes = materialise_if_large(_status_changes(events).select("vehicle_id", "ts", "status"))
+    placed = stack(changes.withColumn("precedence", F.lit(0)), ride_points(rides, precedence=1))
+    is_change = F.isnotnull("status")
+    opens = F.when(is_change, F.struct("ts", "status"))
+    # Every point tells the stretch before it something: a ride that it was ridden, a change when it ended.
+    told = fan_out(
+        vehicle_timeline(placed).scan(placed, before=previous(opens)),
+        ["vehicle_id"],
+        {"stretch": "before", "ends": F.when(is_change, F.col("ts")), "ridden": ~is_change},
+        {"stretch": opens, "ends": F.lit(None), "ridden": F.lit(False)},
     )
-    ridden = ride_points(rides, precedence=2)
-    scanned = vehicle_timeline(stack(events, ridden)).scan(stack(edges, ridden), stretch=latest("opens"))
     return (
-        scanned.where(F.isnotnull("stretch"))
+        told.where(F.isnotnull("stretch"))
         .groupBy("vehicle_id", F.col("stretch.ts").alias("valid_from"))
         .agg(
             F.max("ends").alias("valid_to"),
             event_name(F.max("stretch.status")).alias("status"),
-            F.count("record_id").alias("n_rides"),
+            F.count_if("ridden").alias("n_rides"),
         )
     )
 
@@ -63,12 +66,11 @@ def hourly_status_counts(deployments: DataFrame, pickups: DataFrame) -> DataFram
     )
     # Both windows see at most one row per hour of the calendar.
     changes = closing.withColumn("before", F.lag("status").over(Window.partitionBy("vehicle_id").orderBy("hour_start")))
-    steps = changes.groupBy("hour_start").agg(
-        *(
-            (F.count_if(F.col("status") == EVENTS.index(event)) - F.count_if(F.col("before") == EVENTS.index(event))).alias(name)
-            for name, event in _STATUS_COUNTS.items()
-        )
-    )
+
+    def net_gain(event: str) -> Column:
+        return F.count_if(F.col("status") == EVENTS.index(event)) - F.count_if(F.col("before") == EVENTS.index(event))
+
+    steps = changes.groupBy("hour_start").agg(*(net_gain(event).alias(name) for name, event in _STATUS_COUNTS.items()))
     so_far = Window.orderBy("hour_start")
     return steps.select("hour_start", *(F.sum(name).over(so_far).alias(name) for name in _STATUS_COUNTS))
 

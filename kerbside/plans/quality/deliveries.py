@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.amounts import total
 from kerbside.functions.parsing import zero_as_null
-from kerbside.functions.times import utc_date
+from kerbside.functions.times import date_literal, utc_date
 from kerbside.operators.frames import stack
 from kerbside.operators.quantiles import mean_value, ranked_values
 from kerbside.operators.ranking import first_if_absent
 from kerbside.operators.skew import salted_join
-from kerbside.plans.ingest.validation import ARRIVAL_ORDER, is_data_row, valid_rows
+from kerbside.plans.ingest.validation import ARRIVAL_ORDER, first_fault, is_data_row, valid_rows
 from kerbside.schemas import RIDE_FEED, RIDES, Feed, Field
+from kerbside.session import map_together
 from kerbside.sources.scratch import materialise
 
 
@@ -110,3 +111,33 @@ def amount_drift(staged: DataFrame, rides: DataFrame) -> DataFrame:
             F.max(F.greatest(at, below)).alias("ks_distance"),
         )
     )
+
+
+def held_back_records(staged: Mapping[Feed, DataFrame], stored: Mapping[Feed, DataFrame]) -> DataFrame:
+    """For each refused delivery with a valid row, what became of the records that were refused along with it.
+
+    Of its distinct valid keys, `n_known` were stored or accepted before, `n_recovered` came again in a later
+    accepted delivery, and `n_lost` are in no table. Those are the reason to ask for a corrected file.
+    """
+
+    def fates(feed: Feed) -> DataFrame:
+        checked = staged[feed].select(feed.key, "batch_date", first_fault(feed).isNotNull().alias("faulty"))
+        keys = materialise(checked.distinct())
+        refused = [date_literal(day) for (day,) in keys.where("faulty").select("batch_date").distinct().collect()]
+        is_refused = F.col("batch_date").isin(refused)
+        # A key has at most one valid row per delivery by now.
+        first_accepted = F.min(F.when(~is_refused, F.col("batch_date"))).over(Window.partitionBy(feed.key))
+        valid = keys.where(is_data_row(feed) & ~F.col("faulty")).withColumn("accepted_on", first_accepted)
+        history = stored[feed].select(feed.key, F.lit(True).alias("is_stored"))
+        fate = (
+            F.when(F.col("is_stored") | (F.col("accepted_on") < F.col("batch_date")), "known")
+            .when(F.isnotnull("accepted_on"), "recovered")
+            .otherwise("lost")
+        )
+        held_back = valid.where(is_refused).join(history, feed.key, "left")
+        return held_back.select(F.lit(feed.name).alias("feed"), "batch_date", fate.alias("fate"))
+
+    spark = next(iter(staged.values())).sparkSession
+    counts = [F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in ("known", "recovered", "lost")]
+    deliveries = stack(*map_together(spark, fates, staged).values()).groupBy("feed", "batch_date")
+    return deliveries.agg(F.count("*").alias("n_records"), *counts)

@@ -10,103 +10,120 @@ Every expectation is about the mean of some measure over one delivery:
 
 The history is cut into days, as it would have been delivered. That shows how much each measure varies from row
 to row and from day to day, and so how far a delivery of a given size may stray. A measure that never varied is
-a `rule` and allows no deviation; any other is a `statistic`.
+a `rule` and allows no deviation; any other is a `statistic`. No rows are shuffled, only each day's aggregates.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.decimals import to_double
 from kerbside.functions.parsing import parse_field, zero_as_null
 from kerbside.functions.times import MINUTE, micros_between, utc_date
-from kerbside.operators.frames import fan_out, stack
+from kerbside.operators.frames import computed_once, stack
 from kerbside.plans.ingest.validation import is_data_row
-from kerbside.schemas import Feed, Field
-from kerbside.sources.scratch import materialise
+from kerbside.schemas import Feed
+from kerbside.session import map_together
 
 RANGE_SHARES = (0.005, 0.995)
+RANGE_RANK_ERROR = 0.001
 DEFAULT_DEVIATIONS = 4.0
 
-_COLUMN = ["feed", "column_name"]
-_EXPECTATION = [*_COLUMN, "expectation"]
-
-
-def _cells(typed: DataFrame, feed: Feed) -> DataFrame:
-    """One row for each column, and for the duration, of each typed row. `given` says which were delivered at all."""
-
-    def cell(place: int, field: Field) -> dict[str, Column]:
-        value, given = F.col(field.name), F.col("given")[place]
-        known = zero_as_null(value) if field.zero_is_missing else value
-        number = {"text": F.length(known), "decimal": known, "timestamp": F.lit(None)}[field.kind]
-        return {
-            "column_name": F.lit(field.name),
-            "is_key": F.lit(field.name == feed.key),
-            "missing": ~given | (value.isNotNull() & known.isNull()),
-            "unreadable": F.lit(None).cast("boolean") if field.kind == "text" else given & value.isNull(),
-            "number": number.cast("double"),
-        }
-
-    duration = {
-        "column_name": F.lit("duration_minutes"),
-        "is_key": F.lit(False),
-        "missing": F.lit(None).cast("boolean"),
-        "unreadable": F.lit(None).cast("boolean"),
-        "number": micros_between(*feed.times) / MINUTE,
-    }
-    cells = [cell(place, field) for place, field in enumerate(feed.table.fields)]
-    return fan_out(typed, [F.lit(feed.name).alias("feed"), "batch_date"], *cells, duration)
-
-
-def _given(feed: Feed) -> Column:
-    return F.array(*map(F.isnotnull, feed.columns))
-
-
-def _stored_cells(rows: DataFrame, feed: Feed) -> DataFrame:
-    return _cells(rows.withColumns({"given": _given(feed), "batch_date": utc_date(feed.times[1])}), feed)
-
-
-def _staged_cells(rows: DataFrame, feed: Feed) -> DataFrame:
-    parsed = {field.name: parse_field(field) for field in feed.table.fields}
-    return _cells(rows.where(is_data_row(feed)).withColumns({**parsed, "given": _given(feed)}), feed)
-
-
-def _daily_measures(cells: DataFrame, ranges: DataFrame) -> DataFrame:
-    """For each day and expectation, the `n` values behind it, their mean (`observed`) and their `variance`."""
-    number, low, high = F.col("number"), F.col("range_low"), F.col("range_high")
-    per_row = {
-        "missing": F.col("missing").cast("double"),
-        "unreadable": F.col("unreadable").cast("double"),
-        "out_of_range": (~number.between(low, high)).cast("double"),
-        "mean": F.when((low < high) & number.isNotNull(), F.least(F.greatest(number, low), high)),
-    }
-    summaries = {name: (F.count(value), F.avg(value), F.var_pop(value)) for name, value in per_row.items()}
-    summaries["row_count"] = (F.max("is_key").cast("bigint"), F.count("*").cast("double"), F.lit(0.0))
-    measures = [
-        F.struct(F.lit(name).alias("expectation"), n.alias("n"), mean.alias("observed"), variance.alias("variance"))
-        for name, (n, mean, variance) in summaries.items()
-    ]
-    # `ranges` has one row per declared column.
-    days = cells.join(F.broadcast(ranges), _COLUMN).groupBy(*ranges.columns, "batch_date")
-    summarised = days.agg(F.array(*measures).alias("measures"))
-    return summarised.select(*ranges.columns, "batch_date", F.inline("measures")).where(F.col("n") > 0)
+_DURATION = "duration_minutes"
+_EXPECTATION = ["feed", "column_name", "expectation"]
+
+Ranges = Mapping[str, tuple[float, float]]
+
+
+def _numbers(feed: Feed) -> dict[str, Column]:
+    """What has a range in a typed row: the lengths of its texts, its decimals and its duration."""
+    numbers = {_DURATION: micros_between(*feed.times) / MINUTE}
+    for field in feed.table.fields:
+        if field.kind == "text":
+            numbers[field.name] = F.length(field.name).cast("double")
+        elif field.kind == "decimal":
+            numbers[field.name] = to_double(field.name)
+    return numbers
+
+
+def _readings(typed: DataFrame, feed: Feed) -> DataFrame:
+    """Typed rows as their `_numbers`, with a flag for every value that is missing or was given but not read."""
+    fields = feed.table.fields
+    unreadable = {f"{name}_unreadable": F.col(f"{name}_given") & F.isnull(name) for name in feed.columns}
+    known = {field.name: zero_as_null(F.col(field.name)) for field in fields if field.zero_is_missing}
+    missing = {f"{name}_missing": F.isnull(name) & ~F.col(f"{name}_unreadable") for name in feed.columns}
+    return typed.withColumns(_numbers(feed) | unreadable).withColumns(known).withColumns(missing)
+
+
+def _given(feed: Feed) -> dict[str, Column]:
+    return {f"{name}_given": F.isnotnull(name) for name in feed.columns}
+
+
+def _stored_readings(rows: DataFrame, feed: Feed) -> DataFrame:
+    return _readings(rows.withColumns({**_given(feed), "batch_date": utc_date(feed.times[1])}), feed)
+
+
+def _staged_readings(rows: DataFrame, feed: Feed) -> DataFrame:
+    parsed = F.struct(*(parse_field(field).alias(field.name) for field in feed.table.fields))
+    data_rows = computed_once(rows.where(is_data_row(feed)), parsed=parsed).withColumns(_given(feed))
+    return _readings(data_rows.select("batch_date", "parsed.*", *_given(feed)), feed)
+
+
+def _ranges(readings: DataFrame, feed: Feed) -> Ranges:
+    accuracy = int(1 / RANGE_RANK_ERROR)
+    ends = readings.agg(*(F.percentile_approx(name, RANGE_SHARES, accuracy).alias(name) for name in _numbers(feed)))
+    return {name: tuple(pair) for name, pair in ends.first().asDict().items() if pair}
+
+
+def _measures(feed: Feed, ranges: Ranges) -> Iterator[str]:
+    """An SQL aggregate for each expectation: the `n` values behind it, their mean (`observed`) and `variance`."""
+
+    def measure(column: str, expectation: str, n: str, mean: str, variance: str) -> str:
+        low, high = ranges.get(column, ("NULL", "NULL"))
+        return f"""struct('{column}' AS column_name, '{expectation}' AS expectation,
+            double({low}) AS range_low, double({high}) AS range_high,
+            bigint({n}) AS n, double({mean}) AS observed, double({variance}) AS variance)"""
+
+    def share(column: str, expectation: str, flag: str, n: str = "count(*)") -> str:
+        mean = f"try_divide(count_if({flag}), {n})"
+        return measure(column, expectation, n, mean, f"{mean} * (1 - {mean})")
+
+    yield measure(feed.key, "row_count", "1", "count(*)", "0")
+    for field in feed.table.fields:
+        yield share(field.name, "missing", f"{field.name}_missing")
+        if field.kind != "text":
+            yield share(field.name, "unreadable", f"{field.name}_unreadable")
+    for name, (low, high) in ranges.items():
+        yield share(name, "out_of_range", f"{name} < {low}D OR {name} > {high}D", f"count({name})")
+        if low < high:
+            pulled_in = f"CASE WHEN {name} < {low}D THEN {low}D WHEN {name} > {high}D THEN {high}D ELSE {name} END"
+            yield measure(name, "mean", f"count({name})", f"avg({pulled_in})", f"var_pop({pulled_in})")
+
+
+def _daily_measures(readings: DataFrame, feed: Feed, ranges: Ranges) -> DataFrame:
+    """One row per day and expectation."""
+    days = readings.groupBy("batch_date").agg(F.expr(f"array({', '.join(_measures(feed, ranges))})").alias("measures"))
+    return days.select(F.lit(feed.name).alias("feed"), "batch_date", F.inline("measures")).where(F.col("n") > 0)
 
 
 def learn_suite(stored: Mapping[Feed, DataFrame]) -> DataFrame:
     """One row per feed, column and expectation: the `expected` value, and its variance between rows and days."""
-    cells = stack(*(_stored_cells(rows, feed) for feed, rows in stored.items()))
-    ends = F.percentile_approx("number", list(RANGE_SHARES), 2000)
-    ranges = materialise(cells.groupBy(*_COLUMN).agg(ends[0].alias("range_low"), ends[1].alias("range_high")))
+
+    def history(feed: Feed) -> DataFrame:
+        readings = _stored_readings(stored[feed], feed)
+        return _daily_measures(readings, feed, _ranges(readings, feed))
 
     def over_all_rows(value: Column) -> Column:
         return F.sum(F.col("n") * value) / F.sum("n")
 
+    spark = next(iter(stored.values())).sparkSession
     observed = F.col("observed")
     expected, row_variance = over_all_rows(observed), over_all_rows(F.col("variance"))
     by_chance = row_variance * (F.count("*") - 1) / F.sum("n")
     day_variance = F.greatest(over_all_rows(observed * observed) - expected * expected - by_chance, F.lit(0.0))
     return (
-        _daily_measures(cells, ranges)
+        stack(*map_together(spark, history, stored).values())
         .groupBy(*_EXPECTATION, "range_low", "range_high")
         .agg(expected.alias("expected"), row_variance.alias("row_variance"), day_variance.alias("day_variance"))
     )
@@ -116,11 +133,20 @@ def check_deliveries(
     staged: Mapping[Feed, DataFrame], suite: DataFrame, deviations: float = DEFAULT_DEVIATIONS
 ) -> DataFrame:
     """Test each delivery's data rows against each expectation, allowing so many standard `deviations`."""
-    cells = stack(*(_staged_cells(rows, feed) for feed, rows in staged.items()))
-    measured = _daily_measures(cells, suite.select(*_COLUMN, "range_low", "range_high").distinct())
-    slack = deviations * F.sqrt(F.col("row_variance") / F.col("n") + F.col("day_variance"))
+    # At most one row per declared column.
+    learned = suite.where(F.col("expectation") == "out_of_range").collect()
+
+    def measured(feed: Feed) -> DataFrame:
+        ranges = {row.column_name: (row.range_low, row.range_high) for row in learned if row.feed == feed.name}
+        return _daily_measures(_staged_readings(staged[feed], feed), feed, ranges)
+
+    n, row_variance = F.col("n"), F.col("row_variance")
+    # Counts of rare flaws have a longer tail than a normal curve. This is the Cornish-Fisher allowance for it.
+    skew = F.when((F.col("expectation") != "mean") & (row_variance > 0), (deviations**2 - 1) / (6 * n)).otherwise(0)
+    slack = deviations * F.sqrt(row_variance / n + F.col("day_variance")) + skew
     lower, upper = F.col("expected") - slack, F.col("expected") + slack
-    return measured.join(suite.drop("range_low", "range_high"), _EXPECTATION).select(
+    compared = stack(*map(measured, staged)).join(suite.drop("range_low", "range_high"), _EXPECTATION)
+    return compared.select(
         "feed",
         "batch_date",
         "column_name",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.plans.quality import coverage, deliveries, expectations
+from kerbside.plans.quality import coverage, deliveries, expectations, stored_rides
 from kerbside.schemas import RIDE_FEED
 from kerbside.sources.tables import FleetTables
 from kerbside.sources.warehouse import Warehouse
@@ -49,3 +49,24 @@ def suggest_expectations(spark: SparkSession, folder: str) -> DataFrame:
     with Warehouse.scratch(spark, "expectations").transaction() as tables:
         suite = tables.replace("expectations", expectations.learn_suite(fleet.stored_feeds))
     return expectations.check_deliveries(fleet.staged_feeds, suite)
+
+
+def refused_record_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the valid records of each refused delivery that came again later, and those that are still lost."""
+    fleet = FleetTables(spark, folder)
+    return deliveries.held_back_records(fleet.staged_feeds, fleet.stored_feeds)
+
+
+def double_booked_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the rides that were stored again under another id, and so are counted twice."""
+    return stored_rides.double_bookings(FleetTables(spark, folder).rides)
+
+
+def placeholder_vehicles(spark: SparkSession, folder: str, min_rides_at_once: int = 5) -> DataFrame:
+    """Find the vehicle ids that were on too many rides at once to be a single vehicle."""
+    return stored_rides.concurrent_ids(FleetTables(spark, folder).rides, min_rides_at_once)
+
+
+def misplaced_ride_ends(spark: SparkSession, folder: str) -> DataFrame:
+    """Find ride starts and ends far from where the fleet operates, and say which have their axes swapped."""
+    return stored_rides.stray_positions(FleetTables(spark, folder).rides)

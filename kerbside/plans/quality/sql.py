@@ -3,12 +3,13 @@
 from kerbside.plans.exploration.sql import AFTER_SERVICE
 from kerbside.plans.ingest.sql_steps import STAGED_LOADS, each_feed, load_steps
 from kerbside.plans.sql import money
-from kerbside.schemas import COORDINATES, RIDE_FEED
+from kerbside.schemas import COORDINATES, RIDE_FEED, Feed
 
 KEY_AUDIT = each_feed(
     lambda feed: f"""
 SELECT '{feed.name}' AS feed, {feed.key} AS record_id, count(*) AS n_rows, count(DISTINCT batch_date) AS n_deliveries,
-    count(DISTINCT [{", ".join(feed.columns)}]) AS n_versions, min(batch_date) AS first_date, max(batch_date) AS last_date
+    count(DISTINCT [{", ".join(feed.columns)}]) AS n_versions, min(batch_date) AS first_date,
+    max(batch_date) AS last_date
 FROM {feed.staging_name} WHERE {feed.key} <> '{feed.key}' GROUP BY 2 HAVING count(*) > 1"""
 )
 
@@ -37,10 +38,12 @@ GROUP BY lag_days"""
 DELIVERY_DRIFT = f"""
 WITH {load_steps(RIDE_FEED)},
 amounts AS (SELECT DISTINCT gross_amount AS x FROM (FROM ride_valid UNION ALL BY NAME FROM rides) WHERE x IS NOT NULL),
-delivered AS (SELECT batch_date, x, avg((gross_amount <= x)::INTEGER) AS at_most FROM ride_valid, amounts GROUP BY 1, 2),
+delivered AS (SELECT batch_date, x, avg((gross_amount <= x)::INTEGER) AS at_most
+    FROM ride_valid, amounts GROUP BY 1, 2),
 history AS (SELECT x, avg((gross_amount <= x)::INTEGER) AS at_most FROM rides, amounts GROUP BY 1)
 SELECT batch_date, count(*) AS n_rows, avg((gross_amount IS NULL)::INTEGER) AS null_share,
-    avg(gross_amount::DOUBLE) AS mean_amount, (SELECT avg((gross_amount IS NULL)::INTEGER) FROM rides) AS base_null_share,
+    avg(gross_amount::DOUBLE) AS mean_amount,
+    (SELECT avg((gross_amount IS NULL)::INTEGER) FROM rides) AS base_null_share,
     (SELECT avg(gross_amount::DOUBLE) FROM rides) AS base_mean_amount,
     (SELECT max(abs(d.at_most - h.at_most)) FROM delivered d JOIN history h USING (x) WHERE d.batch_date = v.batch_date)
         AS ks_distance
@@ -56,7 +59,8 @@ FROM (
         {money()} AS revenue
     FROM (
         FROM rides UNION ALL BY NAME SELECT vehicle_id, 1 AS d FROM deployments
-        UNION ALL BY NAME SELECT vehicle_id, 1 AS p FROM pickups UNION ALL BY NAME SELECT vehicle_id, 1 AS q FROM qr_codes)
+        UNION ALL BY NAME SELECT vehicle_id, 1 AS p FROM pickups
+        UNION ALL BY NAME SELECT vehicle_id, 1 AS q FROM qr_codes)
     GROUP BY 1)
 WHERE missing <> ''"""
 
@@ -70,3 +74,50 @@ SELECT CASE
     {money()} AS revenue, count(status) AS n_offending
 FROM rides LEFT JOIN last_service USING (vehicle_id) LEFT JOIN (SELECT ride_id, status FROM later_rides) USING (ride_id)
 GROUP BY 1"""
+
+
+def _held_back(feed: Feed) -> str:
+    accepted = f"FROM {feed.name}_accepted a WHERE a.{feed.key} = v.{feed.key}"
+    return f"""
+    SELECT DISTINCT '{feed.name}' AS feed, batch_date, {feed.key} AS record_id,
+        {feed.key} IN (SELECT {feed.key} FROM {feed.table.name})
+            OR EXISTS ({accepted} AND a.batch_date < v.batch_date) AS known,
+        EXISTS ({accepted} AND a.batch_date > v.batch_date) AS sent_again
+    FROM {feed.name}_valid v WHERE batch_date IN (FROM {feed.name}_refused)"""
+
+
+REFUSED_RECORD_RECOVERY = f"""
+WITH {STAGED_LOADS}
+SELECT feed, batch_date, count(*) AS n_records, count(*) FILTER (known) AS n_known,
+    count(*) FILTER (NOT known AND sent_again) AS n_recovered, count(*) FILTER (NOT known AND NOT sent_again) AS n_lost
+FROM ({each_feed(_held_back)}) GROUP BY 1, 2"""
+
+DOUBLE_BOOKED_RIDES = """
+SELECT ride_id, min(ride_id) OVER booking AS original_ride_id, vehicle_id, time_ride_start, gross_amount,
+    count(*) OVER booking AS n_bookings
+FROM rides WINDOW booking AS (PARTITION BY vehicle_id, time_ride_start, time_ride_end)
+QUALIFY ride_id <> original_ride_id"""
+
+PLACEHOLDER_VEHICLES = """
+SELECT vehicle_id, count(*) AS n_rides, max(running) AS most_at_once
+FROM (
+    SELECT r.vehicle_id, count(*) AS running FROM rides r JOIN rides o
+        ON o.vehicle_id = r.vehicle_id AND o.time_ride_start <= r.time_ride_start
+        AND o.time_ride_end > r.time_ride_start
+    WHERE r.time_ride_end > r.time_ride_start GROUP BY r.vehicle_id, r.ride_id)
+GROUP BY 1 HAVING most_at_once >= 5"""
+
+MISPLACED_RIDE_ENDS = """
+WITH ends AS (
+    FROM (
+        SELECT ride_id, 'start' AS point, start_lat AS lat, start_lng AS lng FROM rides
+        UNION ALL SELECT ride_id, 'end', end_lat, end_lng FROM rides)
+    WHERE lat IS NOT NULL AND lng IS NOT NULL),
+served AS (
+    SELECT floor(lat) AS north, floor(lng) AS east FROM ends WHERE abs(lat) <= 90 AND abs(lng) <= 180
+    GROUP BY 1, 2 HAVING count(*) * 200 >= (SELECT count(*) FROM ends))
+SELECT *, CASE
+    WHEN abs(lng) <= 90 AND abs(lat) <= 180 AND EXISTS (FROM served WHERE north = floor(lng) AND east = floor(lat))
+    THEN 'swapped' ELSE 'far_off' END AS finding
+FROM ends
+WHERE abs(lat) > 90 OR abs(lng) > 180 OR NOT EXISTS (FROM served WHERE north = floor(lat) AND east = floor(lng))"""

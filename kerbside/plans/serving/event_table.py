@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import distance_meters
-from kerbside.functions.times import HOUR, ride_micros
+from kerbside.functions.times import ride_hours
 from kerbside.operators.frames import stack
 from kerbside.operators.skew import lookup_join
 from kerbside.operators.timeline import Running, latest
@@ -18,7 +18,9 @@ from kerbside.sources.scratch import materialise
 from kerbside.sources.warehouse import Snapshot, Transaction
 
 EVENT_TABLE = "dashboard_events"
-EVENT_KEY = ("event_type", "event_id")
+
+# An event is known by its type and id. With the vehicle in the key, a filter on it also narrows pending upserts.
+EVENT_KEY = ("vehicle_id", "event_type", "event_id")
 
 # Precedence on the timeline: a ride that starts at the instant of a deployment belongs to it.
 DEPLOYMENT, RIDE = 0, 1
@@ -29,7 +31,8 @@ _RIDE_DETAILS = (*COORDINATES, "gross_amount", "duration_hours", "distance_meter
 
 def cycle_points(rides: DataFrame, deployments: DataFrame, *ride_columns: Column | str) -> DataFrame:
     """Deployments and rides on one timeline, ready to be scanned for `last_deployment`."""
-    return stack(deployment_points(deployments, precedence=DEPLOYMENT), ride_points(rides, *ride_columns, precedence=RIDE))
+    ridden = ride_points(rides, *ride_columns, precedence=RIDE)
+    return stack(deployment_points(deployments, precedence=DEPLOYMENT), ridden)
 
 
 def is_deployment() -> Column:
@@ -48,7 +51,7 @@ def tagged_points(rides: DataFrame, deployments: DataFrame, *ride_columns: Colum
 
 
 def _ride_details() -> list[Column | str]:
-    duration = (ride_micros() / HOUR).alias("duration_hours")
+    duration = ride_hours().alias("duration_hours")
     return [*COORDINATES, "gross_amount", duration, F.floor(distance_meters() + 0.5).alias("distance_meters")]
 
 
@@ -88,8 +91,11 @@ def _events_in_question(written: DataFrame, new: DataFrame) -> DataFrame:
 def refresh_event_table(tables: Transaction) -> DataFrame:
     """Add the rides and deployments loaded since the table was last current, and re-tag the rides they affect.
 
-    Returns the changed rows, each with its `change_type` and `old_deployment_id`.
+    A missing table is built in full. Returns the changed rows, each with its `change_type` and `old_deployment_id`.
     """
+    if not tables.has(EVENT_TABLE):
+        built = publish_event_table(tables, tables.read(RIDES.name), tables.read(DEPLOYMENTS.name))
+        return built.withColumns({"change_type": F.lit("inserted"), "old_deployment_id": F.lit(None).cast("string")})
     added = (tables.added_after(table.name, tables.notes[_COVERS_NOTE]) for table in (RIDES, DEPLOYMENTS))
     new = cycle_points(*added, *_ride_details()).withColumn("change_type", F.lit("inserted"))
     old = _events_in_question(tables.read(EVENT_TABLE), new).withColumn("change_type", F.lit("updated"))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.frames import stack
-from kerbside.operators.skew import lookup_join
+from kerbside.operators.sizing import materialise_if_large
+from kerbside.operators.skew import lookup_join, salted_join
 from kerbside.plans.serving.recent_events import latest_events
 from kerbside.schemas import COORDINATES, DEPLOYMENTS, PICKUPS, RIDES
 from kerbside.sources.scratch import materialise
@@ -45,7 +46,7 @@ def _under_every_key(vehicles: DataFrame, deployments: DataFrame, pickups: DataF
         deployments.select("vehicle_id", F.col("vehicle_id").alias("lookup")),
         pickups.select("vehicle_id", F.col("qr_code").alias("lookup")),
     )
-    joined = lookup_join(keys.distinct(), vehicles, "vehicle_id", spread_by="lookup", sized_like=pickups)
+    joined = salted_join(keys.distinct(), vehicles, "vehicle_id", spread_by="lookup", sized_like=pickups)
     return joined.select("lookup", *vehicles.columns)
 
 
@@ -61,9 +62,13 @@ def lookup_rows(deployments: DataFrame, pickups: DataFrame, rides: DataFrame) ->
 
 def lookup_rows_of(touched: DataFrame, deployments: DataFrame, pickups: DataFrame, rides: DataFrame) -> DataFrame:
     """The `lookup_rows` of only the vehicles that occur in `touched`."""
-    vehicles = touched.select("vehicle_id").distinct()
-    tasks = (lookup_join(rows, vehicles, "vehicle_id", "left_semi", spread_by="task_id") for rows in (deployments, pickups))
-    return lookup_rows(*tasks, rides)
+    vehicles = materialise_if_large(touched.select("vehicle_id").distinct())
+
+    def of_touched(tasks: DataFrame) -> DataFrame:
+        return lookup_join(tasks, vehicles, "vehicle_id", "left_semi", spread_by="task_id")
+
+    # Rides need no filter of their own: they are joined to the tasks.
+    return lookup_rows(of_touched(deployments), of_touched(pickups), rides)
 
 
 def _by_lookup(rows: DataFrame) -> DataFrame:
@@ -89,9 +94,12 @@ def upsert_lookup_rows(tables: Transaction, rows: DataFrame) -> None:
 def refresh_lookup_table(tables: Transaction) -> DataFrame:
     """Recompute the vehicles that got a ride or task since the table was last current, and write what changed.
 
-    Returns the changed rows, each with its `change_type` and `old_event_ids`.
+    A missing table is built in full. Returns the changed rows, each with its `change_type` and `old_event_ids`.
     """
     sources = [table.name for table in (DEPLOYMENTS, PICKUPS, RIDES)]
+    if not tables.has(LOOKUP_TABLE):
+        built = publish_lookup_table(tables, *map(tables.read, sources))
+        return built.withColumns({"old_event_ids": F.lit(None).cast("string"), "change_type": F.lit("inserted")})
     touched = stack(*(tables.added_after(name, tables.notes.get(_COVERS_NOTE, 0)) for name in sources))
     fresh = lookup_rows_of(touched, *map(tables.read, sources))
     old = tables.read(LOOKUP_TABLE).select(*LOOKUP_KEY, F.col("event_ids").alias("old_event_ids"))

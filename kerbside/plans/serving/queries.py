@@ -95,3 +95,9 @@ def report_request_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute what the dashboard showed for every report request: the vehicle's rides in the week before."""
     fleet = FleetTables(spark, folder)
     return traffic.figures_shown(fleet.requests, fleet.qr_codes, fleet.rides)
+
+
+def lookup_near_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the failed lookups that differ from a known key only by padding or letter case."""
+    fleet = FleetTables(spark, folder)
+    return traffic.near_misses(fleet.requests, lookup_table.lookup_keys(fleet.deployments, fleet.pickups))

@@ -35,7 +35,7 @@ def current_rides(deployments: DataFrame, pickups: DataFrame, rides: DataFrame)
 def ranked_current_rides(deployments: DataFrame, pickups: DataFrame, rides: DataFrame) -> DataFrame:
     """All `current_rides`, numbered within their vehicle in `revenue_order`."""
     rides = rides.select("ride_id", "vehicle_id", "time_ride_start", "gross_amount")
-    current = materialise_if_large(current_rides(deployments, pickups, rides), sized_like=rides)
+    current = materialise_if_large(current_rides(deployments, pickups, rides))
     return Timeline(current, ["vehicle_id"], revenue_order()).scan(current, revenue_rank=row_number())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.keys import is_valid_lookup
 from kerbside.operators.frames import fan_out, stack
-from kerbside.operators.skew import lookup_join
+from kerbside.operators.skew import salted_join
 from kerbside.schemas import ID_LENGTH, QR_CODE_LENGTH
 
 API, REPORT = "api", "report"
@@ -34,7 +34,8 @@ def api_matches(lookups: DataFrame) -> DataFrame:
     details = [name for name in lookups.columns if name != "lookup"]
     count = F.count("*")
     only = F.when(count == 1, F.min(F.struct(*details)))
-    return lookups.groupBy("lookup").agg(count.alias("match_count"), only.alias("only")).select("*", "only.*").drop("only")
+    keys = lookups.groupBy("lookup").agg(count.alias("match_count"), only.alias("only"))
+    return keys.select("lookup", "match_count", "only.*")
 
 
 def report_matches(qr_codes: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def _status(of_known_key: Column) -> Column:
 
 def _match(requests: DataFrame, matches: DataFrame, on: list[str], log: DataFrame | None) -> DataFrame:
     """A few keys draw much of the traffic, so the join is salted for those that `log` shows to be hot."""
-    return lookup_join(requests, matches.where(is_valid_lookup()), on, "left", spread_by="request_id", sized_like=log)
+    return salted_join(requests, matches.where(is_valid_lookup()), on, "left", spread_by="request_id", sized_like=log)
 
 
 def answer_lookups(log: DataFrame, lookups: DataFrame) -> DataFrame:

@@ -26,8 +26,9 @@ def _last_events(deployments: str, pickups: str, rides: str) -> str:
     return f"""(
     SELECT *, (row_number() OVER (PARTITION BY vehicle_id ORDER BY ts DESC, event, event_id))::INTEGER AS recency
     FROM (
-        SELECT vehicle_id, 'ride' AS event, ride_id AS event_id, ride_id, time_ride_start AS ts, gross_amount AS revenue,
-            {great_circle("6378168")} AS distance_meters, start_lat, start_lng, end_lat, end_lng
+        SELECT vehicle_id, 'ride' AS event, ride_id AS event_id, ride_id, time_ride_start AS ts,
+            gross_amount AS revenue, {great_circle("6378168")} AS distance_meters,
+            start_lat, start_lng, end_lat, end_lng
         FROM {_current_rides(deployments, pickups, rides)} WHERE revenue_rank <= 5
         UNION ALL BY NAME
         SELECT vehicle_id, 'deployment' AS event, task_id AS event_id, task_id, time_task_created AS ts
@@ -76,7 +77,8 @@ SELECT vehicle_id, deployed AS last_deployed,
     (SELECT max(task_id) FROM deployments d WHERE d.vehicle_id = s.vehicle_id AND time_task_resolved = deployed)
         AS deployment_id,
     picked_up AS last_picked_up,
-    (SELECT max(task_id) FROM pickups p WHERE p.vehicle_id = s.vehicle_id AND time_task_created = picked_up) AS pickup_id,
+    (SELECT max(task_id) FROM pickups p
+        WHERE p.vehicle_id = s.vehicle_id AND time_task_created = picked_up) AS pickup_id,
     picked_up < deployed AS cycle_open
 FROM last_service s"""
 
@@ -131,7 +133,8 @@ FROM answered LEFT JOIN {lookup_table()} USING (lookup, vehicle_id) WHERE endpoi
 RESOLVE_REPORTS = f"""
 WITH {ANSWERED_REQUESTS}
 SELECT request_id, lookup, status, vehicle_id,
-    'https://reports.example/vehicle?standalone=true&preselect_filters={{"2": {{"vehicle_id": "' || vehicle_id || '"}}}}'
+    'https://reports.example/vehicle?standalone=true&preselect_filters={{"2": {{"vehicle_id": "'
+        || vehicle_id || '"}}}}'
         AS location
 FROM answered WHERE endpoint = 'report'"""
 
@@ -155,3 +158,13 @@ FROM answered a LEFT JOIN rides r
     ON r.vehicle_id = a.vehicle_id AND time_ride_start >= requested_at - INTERVAL 168 HOUR
     AND time_ride_start < requested_at
 WHERE status = 308 GROUP BY 1, 2"""
+
+_FOLDED = "translate(trim(lookup, E' \\t\\r\\n'), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+
+LOOKUP_NEAR_MISSES = f"""
+WITH {ANSWERED_REQUESTS},
+missed AS (
+    SELECT lookup, count(*) AS n_requests, {_FOLDED} AS folded
+    FROM answered WHERE endpoint = 'api' AND status IN (400, 404) GROUP BY 1)
+SELECT m.lookup, n_requests, min(k.lookup) AS suggested_key, count(*) AS n_candidates
+FROM missed m JOIN (SELECT lookup, {_FOLDED} AS folded FROM api_keys) k USING (folded) GROUP BY 1, 2"""

@@ -1,17 +1,20 @@
 """What the request log says about the endpoints' load, and about what their users were shown."""
 
 from http import HTTPStatus
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.amounts import total, total_amount
+from kerbside.functions.keys import is_valid_lookup
 from kerbside.functions.times import HOUR, MINUTE, SECOND, floor_time, shift_time, utc_date
 from kerbside.operators.frames import fan_out, stack
+from kerbside.operators.sizing import materialise_if_large
+from kerbside.operators.skew import salted_join
 from kerbside.operators.timeline import latest, running_sum
 from kerbside.plans.events import points, ride_points, vehicle_timeline
 from kerbside.plans.serving.requests import API, REPORT, reported_vehicles, requests_to, with_status
-from kerbside.sources.scratch import materialise
 
 
 def daily_traffic(log: DataFrame, matches: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def figures_shown(log: DataFrame, qr_codes: DataFrame, rides: DataFrame, hours:
     """
     answered = reported_vehicles(log, qr_codes).where(F.isnotnull("vehicle_id"))
     window_ends = fan_out(
-        materialise(answered.select("request_id", "vehicle_id", "requested_at")),
+        materialise_if_large(answered.select("request_id", "vehicle_id", "requested_at")),
         ["request_id", "vehicle_id"],
         {"edge": shift_time("requested_at", -hours * HOUR), "closes": F.lit(False)},
         {"edge": "requested_at", "closes": F.lit(True)},
@@ -56,7 +59,7 @@ def figures_shown(log: DataFrame, qr_codes: DataFrame, rides: DataFrame, hours:
         last_ride=latest(F.when(F.isnull("request_id"), F.col("ts"))),
     )
 
-    def signed(name: str):
+    def signed(name: str) -> Column:
         return F.when(F.col("closes"), F.col(name)).otherwise(-F.col(name))
 
     return (
@@ -69,3 +72,22 @@ def figures_shown(log: DataFrame, qr_codes: DataFrame, rides: DataFrame, hours:
             F.when(total(signed("rides")) > 0, F.max("last_ride")).alias("last_ride"),
         )
     )
+
+
+def _forgiving(key: str) -> Column:
+    """A key without the blanks around it and with its ASCII letters in upper case."""
+    return F.translate(F.btrim(key, F.lit(" \t\r\n")), ascii_lowercase, ascii_uppercase)
+
+
+def near_misses(log: DataFrame, known: DataFrame) -> DataFrame:
+    """The keys that the JSON endpoint turns away although they differ from `known` ones only by padding or case.
+
+    They show what a more forgiving endpoint would gain, and which scanners mangle what they read.
+    """
+    asked = requests_to(log, API).groupBy("lookup").agg(F.count("*").alias("n_requests"))
+    keys = known.where(is_valid_lookup()).select("lookup").distinct()
+    candidates = keys.groupBy(_forgiving("lookup").alias("folded")).agg(
+        F.min("lookup").alias("suggested_key"), F.count("*").alias("n_candidates")
+    )
+    missed = asked.join(keys, "lookup", "left_anti").withColumn("folded", _forgiving("lookup"))
+    return salted_join(materialise_if_large(missed), candidates, "folded", spread_by="lookup").drop("folded")

@@ -5,10 +5,13 @@ the same file cut into consecutive pieces named `part-00000...`, `part-00001...`
 lines, in the shape of the `csv_lines` table, and split into fields afterwards.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from kerbside.functions.times import date_literal
 from kerbside.operators.frames import local_frame
 from kerbside.schemas import CSV_LINES_SCHEMA, FEEDS, Feed
 from kerbside.sources.folders import Folder
@@ -24,18 +27,27 @@ def feed_folder(landing: str, feed: Feed) -> str:
     return f"{landing}/feed={feed.name}"
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed) -> DataFrame:
-    """The lines under a feed's folder with the block of the file that each came from, as a batch or a stream."""
-    lines = reader.schema("value string, batch_date date").option("lineSep", "\n").text(folder)
-    return lines.select(
+def is_single_file(source: str) -> bool:
+    """Whether a feed's source is one file that every delivery overwrites, rather than a folder of deliveries."""
+    return source.endswith((".csv", ".csv.gz", ".csv.bz2"))
+
+
+def _with_blocks(text: DataFrame, feed: Feed, batch_date: Column) -> DataFrame:
+    return text.select(
         F.lit(feed.name).alias("feed"),
-        "batch_date",
+        batch_date.alias("batch_date"),
         F.col("value").alias("line"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
     )
 
 
+def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed) -> DataFrame:
+    """The lines under a feed's folder with the block of the file that each came from, as a batch or a stream."""
+    text = reader.schema("value string, batch_date date").text(folder, lineSep="\n")
+    return _with_blocks(text, feed, F.col("batch_date"))
+
+
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Give the output of `scan_lines` a `line_id` that orders the lines of a delivery, without a shuffle.
 
@@ -56,6 +68,11 @@ def read_deliveries(spark: SparkSession, folder: str, feed: Feed, wanted: Column
     return number_lines(scanned if wanted is None else scanned.where(wanted))
 
 
+def read_single_file(spark: SparkSession, path: str, feed: Feed, day: date, wanted: Column) -> DataFrame:
+    """The lines of one file as the delivery of `day`, if that passes the condition `wanted`."""
+    return number_lines(_with_blocks(spark.read.text(path, lineSep="\n"), feed, date_literal(day)).where(wanted))
+
+
 def write_deliveries(lines: DataFrame, landing: str) -> None:
     """Add rows of `csv_lines` to a landing folder as the files they stand for, large ones in pieces."""
     order = ["feed", "batch_date", "line_id"]

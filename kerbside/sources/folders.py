@@ -13,6 +13,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def full_path(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def create(self) -> None:
         self._files.mkdirs(self._hadoop_path(self.path))
 

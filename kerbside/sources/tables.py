@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kerbside.operators.frames import stack
 from kerbside.schemas import (
     CSV_LINES,
     CSV_LINES_SCHEMA,
@@ -16,6 +17,8 @@ from kerbside.schemas import (
     Feed,
     Table,
 )
+from kerbside.sources.csv_files import feed_folder, read_deliveries
+from kerbside.sources.folders import Folder
 from kerbside.sources.warehouse import Warehouse
 
 
@@ -72,7 +75,10 @@ class FleetTables:
 
     @property
     def csv_lines(self) -> DataFrame:
-        """Delivered files that are not staged yet, one row per line."""
+        """Delivered files that are not staged yet, one row per line. A landing folder `csv_lines` serves as well."""
+        landing = f"{self.folder}/{CSV_LINES}"
+        if Folder(self.spark, landing).matches("feed=*"):
+            return stack(*(read_deliveries(self.spark, feed_folder(landing, feed), feed) for feed in FEEDS))
         return self._read(CSV_LINES, CSV_LINES_SCHEMA)
 
     @property

@@ -10,6 +10,7 @@ dies earlier leaves folders that no reader sees. A warehouse has one writer at a
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -28,17 +29,22 @@ MAX_PATCHES = 8
 
 # Spark's default timestamp encoding carries no min/max statistics, so filters on time could skip nothing.
 WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_FOLDER_NAME = re.compile(r"(?P<version>[0-9]{10})-[0-9a-f]{32}")
 _PATCH_FIELDS = [StructField("_patch", IntegerType()), StructField("_removed", BooleanType())]
 
 Layout = Callable[[DataFrame], DataFrame]
 
 
+class MissingTable(LookupError):
+    """No commit has created the table."""
+
+
 class Warehouse:
     """The tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = Folder(spark, str(root)).full_path
         self.commits = Folder(spark, f"{self.root}/_commits")
 
     @classmethod
@@ -55,6 +61,18 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced content and of failed commits. Once no reader is left on them, they can go."""
+        tables = self.snapshot()
+        used = {path for table in tables.names for path in tables.folders(table)}
+        return [
+            path
+            for table in Folder(self.spark, self.root).names()
+            for name in Folder(self.spark, f"{self.root}/{table}").names()
+            if (written := _FOLDER_NAME.fullmatch(name)) and int(written["version"]) <= tables.version
+            if (path := f"{self.root}/{table}/{name}") not in used
+        ]
+
 
 class Snapshot:
     """All tables as of the latest commit. `notes` holds small JSON values that were committed with them."""
@@ -67,19 +85,23 @@ class Snapshot:
         self.notes: dict = state.get("notes", {})
         self._tables: dict = state.get("tables", {})
 
+    @property
+    def names(self) -> list[str]:
+        return list(self._tables)
+
     def has(self, table: str) -> bool:
         return table in self._tables
 
     def schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._tables[table]["schema"])
+        return StructType.fromJson(self._entry(table)["schema"])
 
     def folders(self, table: str) -> list[str]:
         """Where a table's files are."""
-        entry = self._tables[table]
+        entry = self._entry(table)
         return [part["path"] for part in entry["parts"]] + entry["patches"]
 
     def read(self, table: str) -> DataFrame:
-        entry = self._tables[table]
+        entry = self._entry(table)
         base = self.added_after(table, 0)
         if not entry["patches"]:
             return base
@@ -90,7 +112,7 @@ class Snapshot:
 
     def added_after(self, table: str, version: int) -> DataFrame:
         """The rows that later commits appended to a table, or all if one of them replaced it."""
-        parts = self._tables[table]["parts"]
+        parts = self._entry(table)["parts"]
         return self._scan(self.schema(table), [part["path"] for part in parts if part["version"] > version])
 
     def register_views(self) -> None:
@@ -98,6 +120,11 @@ class Snapshot:
         for table in self._tables:
             self.read(table).createOrReplaceTempView(table)
 
+    def _entry(self, table: str) -> dict:
+        if not self.has(table):
+            raise MissingTable(f"The warehouse has no table {table}; it has {', '.join(self.names) or 'none'}.")
+        return self._tables[table]
+
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
 
@@ -171,6 +198,17 @@ class Transaction(Snapshot):
         if len(entry["patches"]) > MAX_PATCHES:
             self.replace(table, layout(self.read(table)))
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table as one folder. To `added_after`, its rows are as old as the newest of them."""
+        newest = max((part["version"] for part in self._entry(table)["parts"]), default=self.version)
+        self.replace(table, self.read(table))
+        self._tables[table]["parts"][0]["version"] = newest
+
+    def drop_all(self) -> None:
+        """Forget every table and note. Their files stay where they are."""
+        self._tables.clear()
+        self.notes.clear()
+
     def _write(self, table: str, rows: DataFrame) -> str:
         path = f"{self._warehouse.root}/{table}/{self.version:010d}-{uuid.uuid4().hex}"
         rows.write.parquet(path)

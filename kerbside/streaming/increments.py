@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.decimals import add_exactly
 from kerbside.operators.frames import overall
+from kerbside.operators.sizing import materialise_if_large
 from kerbside.operators.skew import lookup_join
 from kerbside.sources.warehouse import Transaction
 
@@ -41,6 +42,7 @@ def within_reach(history: DataFrame, reach: DataFrame, first: str, last: str, sp
 
     The earliest `since` is pushed down to the scan, which then skips the files of older arrivals.
     """
+    reach = materialise_if_large(reach)
     recent = history.where(F.col(last) >= overall(reach, F.min("since")))
     paired = lookup_join(recent, reach, "vehicle_id", spread_by=spread_by)
     not_after = F.isnull("until") | (F.col(first) <= F.col("until"))

@@ -6,10 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.plans.ingest.loading import working_copy
-from kerbside.plans.serving.lookup_table import LOOKUP_TABLE, lookup_keys
-from kerbside.plans.serving.requests import endpoint_matches
-from kerbside.schemas import CSV_LINES, DEPLOYMENT_FEED, FEEDS, PICKUP_FEED, REQUEST_LOG, RIDE_FEED, Feed
-from kerbside.sources.scratch import materialise
+from kerbside.plans.serving.lookup_table import LOOKUP_TABLE
+from kerbside.schemas import COORDINATES, CSV_LINES, DEPLOYMENT_FEED, FEEDS, PICKUP_FEED, REQUEST_LOG, RIDE_FEED, Feed
 from kerbside.sources.tables import FleetTables
 from kerbside.sources.warehouse import Warehouse
 from kerbside.streaming import ingestion, requests, rides, vehicles
@@ -20,8 +18,10 @@ from kerbside.streaming.replay import DEFAULT_WAVES, by_delivery, in_any_order,
 JobMaker = Callable[[Inbox], StreamJob]
 
 
-def _replay_records(fleet: FleetTables, job: JobMaker, waves: int, *feeds: Feed) -> Warehouse:
-    tables = {feed.table.name: fleet.stored(feed.table) for feed in feeds}
+def _replay_records(fleet: FleetTables, job: JobMaker, waves: int, *feeds: Feed, routes: bool = False) -> Warehouse:
+    """Coordinates are half of a ride's bytes, so they are copied to the inbox only for a job that needs `routes`."""
+    unused = () if routes else COORDINATES
+    tables = {feed.table.name: fleet.stored(feed.table).drop(*unused) for feed in feeds}
     return replay(Warehouse.scratch(fleet.spark, "stream"), job, in_any_order(tables, waves))
 
 
@@ -57,7 +57,8 @@ def stream_hourly_revenue(spark: SparkSession, folder: str, waves: int = DEFAULT
 
 def stream_performance_mart(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:
     """Keep the lookup table current while rides, deployments and pickups arrive in any order."""
-    return _replay_records(FleetTables(spark, folder), vehicles.lookup_table_job, waves, *FEEDS).read(LOOKUP_TABLE)
+    warehouse = _replay_records(FleetTables(spark, folder), vehicles.lookup_table_job, waves, *FEEDS, routes=True)
+    return warehouse.read(LOOKUP_TABLE)
 
 
 def stream_vehicle_status(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:
@@ -86,8 +87,7 @@ def stream_ride_sessions(spark: SparkSession, folder: str, waves: int = DEFAULT_
 def stream_resolve_requests(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:
     """Answer a live stream of requests to both endpoints from the stored tables, each request once."""
     fleet = FleetTables(spark, folder)
-    matches = materialise(endpoint_matches(lookup_keys(fleet.deployments, fleet.pickups), fleet.qr_codes))
-    return _replay_requests(fleet, partial(requests.answers_job, matches=matches), waves).read(requests.ANSWERS)
+    return _replay_requests(fleet, partial(requests.answers_job, stored=fleet), waves).read(requests.ANSWERS)
 
 
 def stream_request_rates(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:

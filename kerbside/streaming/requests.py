@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.keys import is_valid_lookup
 from kerbside.functions.times import MINUTE, floor_time
-from kerbside.plans.serving.requests import API, REPORT, with_status
+from kerbside.plans.serving.lookup_table import lookup_keys
+from kerbside.plans.serving.requests import API, REPORT, endpoint_matches, with_status
 from kerbside.sources.scratch import materialise
+from kerbside.sources.tables import FleetTables
 from kerbside.sources.warehouse import Snapshot, Transaction
 from kerbside.streaming.inbox import Inbox
 from kerbside.streaming.increments import add_to_totals, first_sightings
@@ -17,8 +19,9 @@ REQUEST_WINDOWS = "request_windows"
 WINDOW_SECONDS = 300
 
 
-def answers_job(inbox: Inbox, matches: DataFrame) -> StreamJob:
-    """Append each request's status and vehicle to `request_answers` once, going by stored `endpoint_matches`."""
+def answers_job(inbox: Inbox, stored: FleetTables) -> StreamJob:
+    """Append each request's status and vehicle to `request_answers` once, going by the tables as the job starts."""
+    matches = materialise(endpoint_matches(lookup_keys(stored.deployments, stored.pickups), stored.qr_codes))
     requests = inbox.requests().where(F.col("endpoint").isin(API, REPORT))
     # Junk keys can be very long, and all get the same answer, so they are not kept in the state.
     key = F.when(is_valid_lookup(), F.col("lookup")).alias("lookup")
@@ -39,7 +42,8 @@ def rates_job(inbox: Inbox) -> StreamJob:
             F.count("*").alias("n_requests"), F.count_if(~F.col("is_valid")).alias("n_invalid")
         )
         window_start = F.window("minute", f"{WINDOW_SECONDS} seconds", "1 minute")["start"].alias("window_start")
-        windows = minutes.groupBy("endpoint", window_start).agg(*(F.sum(n).alias(n) for n in ("n_requests", "n_invalid")))
+        sums = [F.sum(count).alias(count) for count in ("n_requests", "n_invalid")]
+        windows = minutes.groupBy("endpoint", window_start).agg(*sums)
         add_to_totals(tables, REQUEST_WINDOWS, windows, ["endpoint", "window_start"])
 
     return StreamJob("rates", first_sightings(inbox.requests(), ["request_id", *facts]), add)

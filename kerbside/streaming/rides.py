@@ -1,20 +1,21 @@
 """Jobs that relate live rides to each other and to service tasks, in whatever order they all arrive."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.functions.amounts import total, total_amount
 from kerbside.functions.times import MINUTE, floor_time, shift_time
 from kerbside.operators.frames import stack
+from kerbside.operators.sizing import materialise_if_large
 from kerbside.operators.skew import lookup_join
 from kerbside.operators.timeline import running_sum
-from kerbside.plans.events import deployment_points, points, ride_points, vehicle_timeline
+from kerbside.plans.events import pickup_points, points, ride_points, vehicle_timeline
 from kerbside.plans.serving.event_table import DEPLOYMENT, RIDE, cycle_points, is_deployment, last_deployment
 from kerbside.schemas import DEPLOYMENT_FEED, PICKUP_FEED, RIDE_FEED
 from kerbside.sources.scratch import materialise
 from kerbside.sources.warehouse import Transaction
-from kerbside.streaming.inbox import Inbox, of_feed
+from kerbside.streaming.inbox import Inbox
 from kerbside.streaming.increments import within_reach
 from kerbside.streaming.job import StreamJob
 
@@ -25,15 +26,15 @@ PICKUP_ALERTS = "pickup_alerts"
 _CYCLE_HISTORY = "cycle_history"
 _ALERT_HISTORY = "alert_history"
 _CYCLE_TOTALS_SCHEMA = (
-    "task_id string, vehicle_id string, cycle_start timestamp, n_rides bigint, revenue decimal(38,18), last_ride timestamp"
+    "task_id string, vehicle_id string, cycle_start timestamp, "
+    "n_rides bigint, revenue decimal(38,18), last_ride timestamp"
 )
 
+# A pickup opens, and closes, before a ride that starts at the same instant.
+_PICKUP = RIDE - 1
 
-def _rides_within(history: DataFrame, reach: DataFrame) -> DataFrame:
-    return within_reach(of_feed(history, RIDE_FEED), reach, "time_ride_start", "time_ride_start", "ride_id")
 
-
-def _session_figures() -> list:
+def _session_figures() -> list[Column]:
     return [
         F.min("first_start").alias("first_start"),
         F.max("last_start").alias("last_start"),
@@ -75,7 +76,8 @@ def sessions_job(inbox: Inbox, gap_minutes: int = 60) -> StreamJob:
         if tables.has(SESSIONS):
             pieces = materialise(pieces)
             reach = pieces.groupBy("vehicle_id").agg(
-                shift_time(F.min("first_start"), -gap).alias("since"), shift_time(F.max("last_start"), gap).alias("until")
+                shift_time(F.min("first_start"), -gap).alias("since"),
+                shift_time(F.max("last_start"), gap).alias("until"),
             )
             absorbed = within_reach(tables.read(SESSIONS), reach, "first_start", "last_start", "first_start")
             pieces = stack(pieces, absorbed)
@@ -98,30 +100,24 @@ def _update_cycle_totals(tables: Transaction, batch: DataFrame) -> None:
     if not tables.has(CYCLE_TOTALS):
         tables.create(CYCLE_TOTALS, StructType.fromDDL(_CYCLE_TOTALS_SCHEMA))
         tables.create(_CYCLE_HISTORY, batch.schema)
-    earlier = tables.read(_CYCLE_HISTORY)
+    earlier_rides = tables.read(_CYCLE_HISTORY).where(~is_deployment())
     arrived = tables.append(_CYCLE_HISTORY, batch)
 
-    touched = arrived.groupBy("vehicle_id").agg(F.min("time_task_resolved").alias("redeployed"))
+    touched = arrived.groupBy("vehicle_id").agg(F.min(F.when(is_deployment(), F.col("ts"))).alias("redeployed"))
     known = lookup_join(tables.read(CYCLE_TOTALS), touched, "vehicle_id", spread_by="task_id")
-    figures = ["n_rides", "revenue", "last_ride"]
-    cycles = materialise(
-        stack(
-            points(known, "cycle_start", "task_id", *figures, "redeployed", precedence=DEPLOYMENT),
-            deployment_points(of_feed(arrived, DEPLOYMENT_FEED), precedence=DEPLOYMENT),
-        )
-    )
-    reach = _cycles_to_recount(cycles)
+    figures = {"n_rides": F.lit(1), "revenue": F.col("gross_amount"), "last_ride": F.col("ts")}
+    written = points(known, "cycle_start", "task_id", *figures, "redeployed", precedence=DEPLOYMENT)
+    cycles = materialise_if_large(stack(written, arrived.where(is_deployment())))
+
+    reach = materialise_if_large(_cycles_to_recount(cycles))
     still_right = F.isnull("since") | (F.col("ts") < F.col("since"))
     carried = lookup_join(cycles, reach, "vehicle_id", "left", spread_by="record_id").withColumns(
         {name: F.when(still_right, F.col(name)) for name in figures}
     )
-    rides = ride_points(stack(of_feed(arrived, RIDE_FEED), _rides_within(earlier, reach)), "gross_amount", precedence=RIDE)
-    counted = rides.withColumns({"n_rides": F.lit(1), "revenue": F.col("gross_amount"), "last_ride": F.col("ts")})
-
-    history = tables.read(_CYCLE_HISTORY)
-    timeline = vehicle_timeline(cycle_points(of_feed(history, RIDE_FEED), of_feed(history, DEPLOYMENT_FEED)))
+    rides = stack(arrived.where(~is_deployment()), within_reach(earlier_rides, reach, "ts", "ts", "record_id"))
     totals = (
-        timeline.scan(stack(carried, counted), task_id=last_deployment())
+        vehicle_timeline(tables.read(_CYCLE_HISTORY))
+        .scan(stack(carried, rides.withColumns(figures)), task_id=last_deployment())
         .where(F.isnotnull("task_id"))
         .groupBy("task_id", "vehicle_id")
         .agg(
@@ -140,33 +136,30 @@ def cycle_totals_job(inbox: Inbox) -> StreamJob:
     New rides are added to the written totals. Old rides are counted again only where a late deployment
     takes some of them over.
     """
-    return StreamJob("cycle_totals", inbox.tagged_records(RIDE_FEED, DEPLOYMENT_FEED), _update_cycle_totals)
+    placed = cycle_points(inbox.records(RIDE_FEED), inbox.records(DEPLOYMENT_FEED), "gross_amount")
+    return StreamJob("cycle_totals", placed, _update_cycle_totals)
 
 
-def _pickup_edges(rides: DataFrame, pickups: DataFrame) -> DataFrame:
-    """Ride starts, and a `step` up where a pickup opens and down where it closes."""
+def _alert_spans(rides: DataFrame, pickups: DataFrame) -> DataFrame:
+    """Pickups from `ts` to when they `closed`, and rides as spans of no length at their start."""
     lasting = pickups.where(F.col("time_task_resolved") > F.col("time_task_created"))
     return stack(
-        points(lasting, "time_task_created", "task_id", F.lit(1).alias("step"), precedence=0),
-        points(lasting, "time_task_resolved", "task_id", F.lit(-1).alias("step"), precedence=0),
-        ride_points(rides, precedence=1),
+        pickup_points(lasting, F.col("time_task_resolved").alias("closed"), precedence=_PICKUP),
+        ride_points(rides, F.col("time_ride_start").alias("closed"), precedence=RIDE),
     )
 
 
 def _update_alerts(tables: Transaction, batch: DataFrame) -> None:
-    reach = (
-        tables.append(_ALERT_HISTORY, batch)
-        .groupBy("vehicle_id")
-        .agg(
-            F.min(F.coalesce("time_ride_start", "time_task_created")).alias("since"),
-            F.max(F.coalesce("time_ride_start", "time_task_resolved")).alias("until"),
-        )
+    arrived = tables.append(_ALERT_HISTORY, batch)
+    reach = arrived.groupBy("vehicle_id").agg(F.min("ts").alias("since"), F.max("closed").alias("until"))
+    spans = materialise_if_large(within_reach(tables.read(_ALERT_HISTORY), reach, "ts", "closed", "record_id"))
+    is_pickup = F.col("precedence") == _PICKUP
+    edges = stack(
+        spans.withColumn("step", F.when(is_pickup, 1)),
+        spans.where(is_pickup).withColumns({"ts": F.col("closed"), "step": F.lit(-1)}),
     )
-    history = tables.read(_ALERT_HISTORY)
-    pickups = within_reach(of_feed(history, PICKUP_FEED), reach, "time_task_created", "time_task_resolved", "task_id")
-    edges = materialise(_pickup_edges(_rides_within(history, reach), pickups))
     swept = vehicle_timeline(edges).scan(edges, n_open_pickups=running_sum("step"))
-    alerts = swept.where(F.isnull("step") & (F.col("n_open_pickups") > 0)).select(
+    alerts = swept.where(~is_pickup & (F.col("n_open_pickups") > 0)).select(
         F.col("record_id").alias("ride_id"), "vehicle_id", F.col("ts").alias("time_ride_start"), "n_open_pickups"
     )
     tables.upsert(PICKUP_ALERTS, alerts, ["ride_id"])
@@ -178,4 +171,5 @@ def pickup_alerts_job(inbox: Inbox) -> StreamJob:
     A stream-stream join would pair each ride with all pickups of its vehicle. Instead, open pickups are counted
     along the vehicle's timeline, over just the stretch of time that a micro-batch touches.
     """
-    return StreamJob("pickup_alerts", inbox.tagged_records(RIDE_FEED, PICKUP_FEED), _update_alerts)
+    spans = _alert_spans(inbox.records(RIDE_FEED), inbox.records(PICKUP_FEED))
+    return StreamJob("pickup_alerts", spans, _update_alerts)

@@ -33,7 +33,8 @@ STREAM_VEHICLE_STATUS = f"""
 WITH {SERVICE_EVENTS}
 SELECT vehicle_id, event AS status, ts AS status_since, task_id, event = 'deploy_end' AS on_street,
     count(*) FILTER (event LIKE '%_start') OVER (PARTITION BY vehicle_id) AS n_tasks
-FROM service_events QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY ts DESC, place DESC, task_id DESC) = 1"""
+FROM service_events
+QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY ts DESC, place DESC, task_id DESC) = 1"""
 
 STREAM_CYCLE_TOTALS = f"""
 SELECT task_id, d.vehicle_id, count(ride_id) AS n_rides, {money()} AS revenue, max(time_ride_start) AS last_ride
@@ -51,7 +52,8 @@ WITH marked AS (
     FROM rides)
 SELECT vehicle_id, min(time_ride_start) AS first_start, max(time_ride_start) AS last_start, count(*) AS n_rides,
     {money()} AS revenue
-FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY vehicle_id ORDER BY time_ride_start) AS spell FROM marked)
+FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY vehicle_id ORDER BY time_ride_start) AS spell
+    FROM marked)
 GROUP BY vehicle_id, spell"""
 
 STREAM_RESOLVE_REQUESTS = f"WITH {ANSWERED_REQUESTS} SELECT request_id, endpoint, status, vehicle_id FROM answered"

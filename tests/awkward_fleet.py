@@ -116,16 +116,20 @@ class AwkwardFleet:
         def field(value: str | None, always_quote: bool) -> str:
             if value is None:
                 return ""
-            return '"' + value.replace('"', '""') + '"' if always_quote or not value or set(value) & set('",') else value
+            needs_quotes = always_quote or not value or set(value) & set('",')
+            return '"' + value.replace('"', '""') + '"' if needs_quotes else value
+
+        def line(day: date, text: list) -> str:
+            return ",".join(field(value, always_quote=day.day % 4 == 0) for value in text) + "\r" * (day.day > 10)
 
         faulty_days = {"deployment": {1}, "pickup": {2}, "ride": {5}}[feed.name]
         lines = [
-            (line_id, day, feed.name, ",".join(field(value, day.day % 4 == 0) for value in text) + "\r" * (day.day > 10))
+            (line_id, day, feed.name, line(day, text))
             for line_id, day, *text in self._deliveries(feed, stored, faulty_days)
             if (feed.name, day) != ("pickup", date(2024, 4, 12))
         ]
         if feed.name != "ride":
-            lines += [(next(self.line_ids), date(2024, 4, 6), feed.name, line) for line in BAD_LINES]
+            lines += [(next(self.line_ids), date(2024, 4, 6), feed.name, bad) for bad in BAD_LINES]
         return lines
 
     def _requests(self) -> list[tuple]:

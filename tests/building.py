@@ -1,14 +1,17 @@
 """Writing small fleets for tests as folders of Parquet tables."""
 
 from collections.abc import Iterable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from kerbside.schemas import FEEDS, VALIDATED_TABLES
+from kerbside.operators.frames import local_frame
+from kerbside.schemas import FEEDS, VALIDATED_TABLES, Feed
 
 START = datetime(2024, 4, 1, tzinfo=UTC)
 
@@ -52,3 +55,52 @@ def ride(ride_id: str, vehicle_id: str, hours: float, amount=None, minutes: floa
     """A row of `rides` that starts so many hours after `START`."""
     numbers = [None if number is None else round(Decimal(str(number)), 18) for number in (*route, amount)]
     return (ride_id, vehicle_id, at(hours), at(hours + minutes / 60), *numbers)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of tuples."""
+    names = StructType.fromDDL(schema).names
+    return local_frame(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
+
+
+def day(number: int) -> date:
+    """The date of a delivery."""
+    return date(2024, 5, number)
+
+
+def text_record(feed: Feed, key: str, **changes: str | None) -> list[str | None]:
+    """A valid record of a feed as it is delivered, but for `changes`."""
+    valid = {
+        feed.key: padded(key),
+        "vehicle_id": padded("vehicle"),
+        "qr_code": "CODE01",
+        feed.times[0]: "2024-04-30 08:15:00.25 UTC",
+        feed.times[1]: "2024-04-30 08:45:00 UTC",
+        "start_lat": "48.5",
+        "start_lng": "-2.5",
+        "end_lat": "48.51",
+        "end_lng": "-2.5",
+        "gross_amount": "3.25",
+    }
+    return [(valid | changes)[name] for name in feed.columns]
+
+
+def staged(spark: SparkSession, feed: Feed, *deliveries: Iterable[Sequence]) -> DataFrame:
+    """Staged deliveries on `day` 1, 2 and so on, each starting with its header."""
+    rows = [
+        (line_id, day(number), *record, None)
+        for number, records in enumerate(deliveries, start=1)
+        for line_id, record in enumerate([feed.columns, *records], start=1)
+    ]
+    return frame(spark, feed.staging_schema.toDDL(), rows)
+
+
+def write_csv(path: Path, feed: Feed, *records: Sequence[str | None]) -> None:
+    """A delivered file with its header. Values are written as they are, without quoting."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(",".join(value or "" for value in record) + "\n" for record in (feed.columns, *records)))
+
+
+def deliver_csv(landing: Path, feed: Feed, number: int, *records: Sequence[str | None]) -> None:
+    """Put a feed's file for a `day` into a landing folder."""
+    write_csv(landing / f"feed={feed.name}" / f"batch_date={day(number)}" / "delivery.csv", feed, *records)

@@ -2,8 +2,10 @@
 
 import json
 import math
+from contextlib import redirect_stdout
 from importlib import import_module
 from importlib.util import find_spec
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -37,12 +39,16 @@ def run_sql(statement: str, folder: str | Path, **frames: DataFrame) -> pa.Table
         return connection.sql(statement).to_arrow_table()
 
 
+def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
+    return [(field.name, field.type) for field in table.schema]
+
+
 def _comparable_rows(table: pa.Table) -> list[dict]:
     """Rows in a fixed order, with times as numbers and JSON text parsed."""
-    exact = [field.name for field in table.schema if not pa.types.is_floating(field.type) and field.name not in _JSON_COLUMNS]
-    plain = pa.schema([(field.name, pa.int64() if pa.types.is_timestamp(field.type) else field.type) for field in table.schema])
+    exact = [name for name, kind in _columns(table) if not pa.types.is_floating(kind) and name not in _JSON_COLUMNS]
+    plain = pa.schema([(name, pa.int64() if pa.types.is_timestamp(kind) else kind) for name, kind in _columns(table)])
     rows = table.cast(plain).sort_by([(name, "ascending") for name in exact]).to_pylist()
-    return [{name: json.loads(value) if name in _JSON_COLUMNS else value for name, value in row.items()} for row in rows]
+    return [row | {name: json.loads(row[name]) for name in _JSON_COLUMNS if name in row} for row in rows]
 
 
 def _alike(left, right) -> bool:
@@ -56,7 +62,25 @@ def _alike(left, right) -> bool:
 
 
 def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert _columns(found) == _columns(expected), f"{_columns(found)} instead of {_columns(expected)}"
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows instead of {expected.num_rows}"
     for row, wanted in zip(_comparable_rows(found), _comparable_rows(expected), strict=True):
         assert _alike(row, wanted), f"found {row}\nexpected {wanted}"
+
+
+def assert_same_rows(found: DataFrame, expected: DataFrame) -> None:
+    assert_same_table(found.toArrow(), expected.toArrow())
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a frame as tuples, in ascending order with nulls last."""
+    table = frame.select(*columns or frame.columns).toArrow()
+    in_order = table.sort_by([(name, "ascending") for name in table.schema.names])
+    return [tuple(row.values()) for row in in_order.to_pylist()]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
