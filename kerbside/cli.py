@@ -12,7 +12,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.catalogue import STREAM_JOBS, Query, all_queries
-from kerbside.plans.ingest import catalog, daily_run, ledger
+from kerbside.plans.ingest import daily_run, ledger, table_setup
 from kerbside.plans.serving import event_table, lookup_table
 from kerbside.schemas import VALIDATED_TABLES
 from kerbside.session import build_session
@@ -28,9 +28,9 @@ def create(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse)
     if warehouse.snapshot().version and not options.replace:
         raise SystemExit(f"{warehouse.root} holds tables already; pass --replace to start anew.")
-    content = FleetTables(spark, options.history).as_found if options.history else partial(catalog.no_rows, spark)
-    catalog.create_tables(warehouse, {table: content(table) for table in VALIDATED_TABLES})
-    return catalog.audit_tables(warehouse.snapshot())
+    content = FleetTables(spark, options.history).as_found if options.history else partial(table_setup.no_rows, spark)
+    table_setup.create_tables(warehouse, {table: content(table) for table in VALIDATED_TABLES})
+    return table_setup.audit_tables(warehouse.snapshot())
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -162,7 +162,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("kerbside").setLevel(logging.INFO)
     try:
         rows = options.run(build_session(options.master), options)
-    except (MissingTable, catalog.SchemaMismatch, daily_run.InvalidConfig) as error:
+    except (MissingTable, table_setup.SchemaMismatch, daily_run.InvalidConfig) as error:
         raise SystemExit(str(error)) from error
     if rows is not None and options.output:
         rows.write.parquet(options.output)

@@ -15,6 +15,11 @@ def to_double(name: str) -> Column:
     return F.expr(f"coalesce({scaled} / 1e15, double({name}))")
 
 
+def negated(name: str) -> Column:
+    """Minus a decimal column, exact below 10^19. Spark's own minus sign rounds to 34 digits."""
+    return F.expr(f"coalesce(0BD - try_cast({name} AS decimal(37,18)), -{name})")
+
+
 def add_exactly(left: Column, right: Column, data_type: DataType) -> Column:
     """The sum of two numbers of `data_type`, or the one that is not null.
 

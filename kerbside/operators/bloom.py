@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEYS_PER_BLOCK = 20
+BYTES_PER_KEY_IN_MEMORY = 4
 
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _BITS_PER_WORD = 2
@@ -26,9 +27,9 @@ def _mask(key: str, word: str) -> Column:
     return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
 
 
-def build_filter(rows: DataFrame, key: str) -> DataFrame:
-    """The filter of a key column. It carries its number of blocks as column metadata, also through Parquet."""
-    n_blocks = max(1, math.ceil(rows.count() / KEYS_PER_BLOCK))
+def build_filter(rows: DataFrame, key: str, n_keys: int) -> DataFrame:
+    """The filter of up to `n_keys` keys. It carries its number of blocks as column metadata, also through Parquet."""
+    n_blocks = max(1, math.ceil(n_keys / KEYS_PER_BLOCK))
     blocks = rows.groupBy(_block(key, n_blocks).alias("block"))
     words = blocks.agg(*(F.bit_or(_mask(key, word)).alias(word) for word in _WORDS))
     return words.withMetadata("block", {"n_blocks": n_blocks})

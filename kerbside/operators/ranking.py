@@ -19,11 +19,3 @@ def top_per_key(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str
 def first_per_key(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One whole row per key, the first in `order`. Unlike `dropDuplicates`, the survivor is defined."""
     return top_per_key(rows, by, order, 1, "_rank").drop("_rank")
-
-
-def first_if_absent(rows: DataFrame, stored: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
-    """What an insert-if-absent adds: the first row of each key that `stored` does not hold.
-
-    Repeats are gone before the join, so no key can unbalance it, and only the key column of `stored` is read.
-    """
-    return first_per_key(rows, [key], order).join(stored.select(key), key, "left_anti")

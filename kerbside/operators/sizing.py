@@ -18,7 +18,7 @@ DEFAULT_MAX_BROADCAST_BYTES = 48 << 20
 
 # Upper bound on hot keys and on cut points, and so on everything that is fetched or broadcast on their account.
 MAX_SLICES = 32_768
-SLICES_PER_PARTITION = 2
+SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 
 _STORED_BYTES_PER_ROW = 48
@@ -30,7 +30,12 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
-def _stored_bytes(rows: DataFrame) -> int:
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The limit for broadcasting anything that grows with the data."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+
+
+def stored_bytes(rows: DataFrame) -> int:
     """The size of the files that a frame reads. Sources of unknown size, such as a micro-batch, count as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(sources.apply(place).computeStats().sizeInBytes() for place in range(sources.size()))
@@ -38,7 +43,7 @@ def _stored_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the size of its files shows, without running a job, that a frame fits in one slice."""
-    return _stored_bytes(rows) <= min_slice_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    return stored_bytes(rows) <= min_slice_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
 
 
 def materialise_if_large(rows: DataFrame) -> DataFrame:
@@ -48,8 +53,8 @@ def materialise_if_large(rows: DataFrame) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a frame is within the broadcast limit. Its rows are measured, since small files can hold much."""
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    if _stored_bytes(rows) > limit:
+    limit = max_broadcast_bytes(rows.sparkSession)
+    if stored_bytes(rows) > limit:
         return False
     row_bytes = F.lit(_BYTES_PER_FIELD * len(rows.columns))
     for field in rows.schema:

@@ -12,13 +12,15 @@ back. Other keys stay whole, all rows are shuffled once, and without hot keys th
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from kerbside.functions.decimals import add_exactly
-from kerbside.operators.frames import as_column
+from kerbside.operators.frames import as_column, stack
 from kerbside.operators.sizing import SAMPLES_PER_SLICE, sample_by_slice
 from kerbside.operators.skew import key_hash
 
@@ -98,8 +100,8 @@ class Timeline:
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]):
         self._by = list(by)
         self._order = [as_column(part) for part in order]
-        parts = (part.alias(f"part_{place}") for place, part in enumerate(self._order))
-        self._position = F.struct(key_hash(self._by).alias("key"), *parts)
+        parts = (part.alias(f"_part_{place}") for place, part in enumerate(self._order))
+        self._position = F.struct(key_hash(self._by).alias("_hash"), *self._by, *parts)
         self._cuts = _sample_cuts(rows.select(self._position.alias("position")))
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
@@ -123,13 +125,21 @@ class Timeline:
         return joined.withColumns(merged).drop("_slice", *inherited.columns)
 
     def _inherited(self, hot_rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        """For each slice of a hot key, the fold of every column over the other slices in its span."""
-        summaries = hot_rows.groupBy("_slice", *self._by).agg(
-            *(_summarise(running).alias(f"_summary_{name}") for name, running in columns.items())
+        """For each slice of a hot key, the fold of every column over the other slices in its span.
+
+        Rows without a value have nothing to hand on, so Spark need not scan a source that has only such rows.
+        """
+        values = [as_column(running.value).alias(name) for name, running in columns.items()]
+        has_value = reduce(or_, map(F.isnotnull, columns))
+        telling = hot_rows.select("_slice", *self._by, "_position", *values).where(has_value)
+        summaries = (
+            stack(telling, self._cuts.all_slices(hot_rows.sparkSession, self._by))
+            .groupBy("_slice", *self._by)
+            .agg(*(_summarise(F.col(name), running).alias(name) for name, running in columns.items()))
         )
         slices = Window.partitionBy(*self._by).orderBy("_slice")
         others = {
-            name: Running(f"_summary_{name}", own.fold, Span.BEFORE if own.span is Span.THROUGH else own.span)
+            name: Running(name, own.fold, Span.BEFORE if own.span is Span.THROUGH else own.span)
             for name, own in columns.items()
         }
         return summaries.select(
@@ -156,20 +166,31 @@ class _Cuts:
         """
         rows = rows.withColumn("_slice", F.lit(0))
         for bit in reversed(range(len(self.positions).bit_length())):
-            halving = ",".join(self.positions[(1 << bit) - 1 :: 2 << bit])
-            pivots = F.from_json(F.lit(f"[{halving}]"), ArrayType(self.position_type), _JSON_FORMATS)
+            pivots = self._constant(self.positions[(1 << bit) - 1 :: 2 << bit])
             is_past = F.get(pivots, "_slice") < F.col("_position")
             rows = rows.withColumn("_slice", 2 * F.col("_slice") + F.when(is_past, 1).otherwise(0))
         return rows
 
+    def all_slices(self, spark: SparkSession, by: Sequence[str]) -> DataFrame:
+        """The key and `_slice` on either side of every cut."""
+        cuts = spark.range(1, numPartitions=1).select(F.posexplode(self._constant(self.positions)).alias("n", "cut"))
+        either_side = F.explode(F.array(F.col("n"), F.col("n") + 1)).alias("_slice")
+        return cuts.select(either_side, *(f"cut.{name}" for name in by))
+
+    def _constant(self, positions: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(self.position_type), _JSON_FORMATS)
+
 
 def _sample_cuts(positions: DataFrame) -> _Cuts | None:
     """Cut each key after every slice's worth of a sample; None if no key has that much. Fetches a row per slice."""
     sample = sample_by_slice(positions)
     if sample is None:
         return None
-    place = F.row_number().over(Window.partitionBy("position.key").orderBy("position"))
-    numbered = sample.select("position.key", place.alias("place"), F.to_json("position", _JSON_FORMATS).alias("text"))
+    numbered = sample.select(
+        F.col("position._hash").alias("key"),
+        F.row_number().over(Window.partitionBy("position._hash").orderBy("position")).alias("place"),
+        F.to_json("position", _JSON_FORMATS).alias("text"),
+    )
     cuts = sorted(numbered.where(F.col("place") % SAMPLES_PER_SLICE == 0).collect())
     if not cuts:
         return None
@@ -192,11 +213,10 @@ def _over(window: WindowSpec, running: Running) -> Column:
     return _AGGREGATES[running.fold](running.value).over(frame)
 
 
-def _summarise(running: Running) -> Column:
+def _summarise(value: Column, running: Running) -> Column:
     """The aggregate that stands for a whole slice in the eyes of the others."""
     if running.fold is not Fold.NEAREST:
-        return _AGGREGATES[running.fold](running.value)
-    value = as_column(running.value)
+        return _AGGREGATES[running.fold](value)
     at_edge = F.min_by if running.span is Span.NEXT else F.max_by
     return at_edge(value, F.when(value.isNotNull(), F.col("_position")))
 

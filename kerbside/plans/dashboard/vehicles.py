@@ -55,7 +55,7 @@ def vehicle_figures(
 
 def cycle_figures(rides: DataFrame, deployments: DataFrame) -> DataFrame:
     """The totals of the rides that belong to each deployment, and how long its first ride was in coming."""
-    events = tagged_points(rides, deployments, *ride_figures(), cycle_no=running_sum(is_deployment().cast("int")))
+    events = tagged_points(rides, deployments, *ride_figures(), cycle_no=running_sum(F.when(is_deployment(), 1)))
     deployed, first_ride = (F.min(F.when(kind, F.col("ts"))) for kind in (is_deployment(), ~is_deployment()))
     return (
         events.where(F.isnotnull("last_deployment_id"))

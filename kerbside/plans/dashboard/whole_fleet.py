@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.amounts import total_amount
+from kerbside.functions.decimals import negated
 from kerbside.functions.times import utc_date
 from kerbside.operators.frames import stack
 from kerbside.operators.sizing import materialise_if_large
@@ -51,7 +52,7 @@ def revenue_ranking(rides: DataFrame) -> DataFrame:
         rides.groupBy("vehicle_id").agg(F.count("*").alias("n_rides"), total_amount().alias("revenue"))
     )
     levels = vehicles.groupBy("revenue").agg(F.count("*").alias("n_tied"), F.sum("revenue").alias("earned"))
-    from_the_top = Timeline(vehicles, [], [-F.col("revenue")]).scan(
+    from_the_top = Timeline(vehicles, [], [negated("revenue")]).scan(
         levels, n_through=running_sum("n_tied"), cumulative_revenue=running_sum("earned"), total=key_total("earned")
     )
     return salted_join(vehicles, from_the_top, "revenue", spread_by="vehicle_id").select(

@@ -37,7 +37,7 @@ def approx_known_ride_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Store a Bloom filter of the stored ride ids, and use it to prove most delivered ids new."""
     fleet = FleetTables(spark, folder)
     with Warehouse.scratch(spark, "ride-filter").transaction() as tables:
-        known = tables.replace("ride_id_filter", bloom.build_filter(fleet.rides, "ride_id"))
+        known = tables.replace("ride_id_filter", bloom.build_filter(fleet.rides, "ride_id", fleet.rides.count()))
     delivered = fleet.staged(RIDE_FEED).where(is_data_row(RIDE_FEED))
     keys = delivered.groupBy("ride_id").agg(F.count("*").alias("n_rows"))
     return bloom.screen(keys, "ride_id", known, "maybe_stored")

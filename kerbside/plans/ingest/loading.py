@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
 from kerbside.functions.geo import distance_meters
-from kerbside.operators.ranking import first_if_absent
+from kerbside.operators.new_keys import first_if_absent
 from kerbside.operators.skew import salted_join
 from kerbside.plans.ingest.ledger import Run, delivered_in, finished_runs, name_runs, record_runs, run_id_of
 from kerbside.plans.ingest.validation import ARRIVAL_ORDER, is_data_row, typed_columns, verdicts
@@ -63,10 +63,13 @@ def with_all_distances(rides: DataFrame) -> DataFrame:
     return rides.withColumn("distance_meters", F.coalesce("distance_meters", distance_meters()))
 
 
-def as_stored(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Valid staged rows as the feed's validated table holds them."""
-    typed = rows.select(*typed_columns(feed), "batch_date")
-    return typed.select(*feed.columns, *load_columns(feed.table, F.col("batch_date")))
+def add_new_keys(tables: Transaction, feed: Feed, valid: DataFrame) -> DataFrame:
+    """Append the first of the `valid` staged rows of each new key, typed. Returns those keys with their delivery."""
+    new = first_if_absent(valid, tables.read(feed.table.name), feed.key, ARRIVAL_ORDER)
+    typed = new.select(*typed_columns(feed), "batch_date")
+    stored = typed.select(*feed.columns, *load_columns(feed.table, F.col("batch_date")))
+    added = tables.append(feed.table.name, stored.sortWithinPartitions(feed.table.event_time))
+    return added.select(feed.key, F.col("loaded_on").alias("batch_date"))
 
 
 def as_log_entries(rows: DataFrame, feed: Feed, run_id: Column) -> DataFrame:
@@ -95,10 +98,8 @@ def load_feed(tables: Transaction, feed: Feed, staged: DataFrame, again: bool =
     runs = judge(tables, feed, staged, again)
     if any(run.accepted for run in runs):
         rows = accepted_rows(staged, feed, runs)
-        new = first_if_absent(rows, tables.read(feed.table.name), feed.key, ARRIVAL_ORDER)
-        added = tables.append(feed.table.name, as_stored(new, feed).sortWithinPartitions(feed.table.event_time))
+        additions = add_new_keys(tables, feed, rows)
         # A key that a delivery did not add was there before it, so the history need not be read a second time.
-        additions = added.select(feed.key, F.col("loaded_on").alias("batch_date"))
         known = salted_join(rows, additions, additions.columns, "left_anti", spread_by="line_id")
         tables.append(DUPLICATE_LOG.name, as_log_entries(known, feed, run_id_of(runs)))
     record_runs(tables, runs)

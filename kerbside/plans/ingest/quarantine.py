@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.frames import stack
-from kerbside.operators.ranking import first_if_absent
-from kerbside.operators.skew import salted_join
-from kerbside.plans.ingest.loading import as_log_entries, as_stored, ensure_tables
+from kerbside.operators.skew import lookup_join, salted_join
+from kerbside.plans.ingest.loading import add_new_keys, as_log_entries, ensure_tables
 from kerbside.plans.ingest.staging import with_common_names
-from kerbside.plans.ingest.validation import ARRIVAL_ORDER, first_fault, is_header, valid_rows
+from kerbside.plans.ingest.validation import ARRIVAL_ORDER, first_fault, is_data_row, is_header
 from kerbside.schemas import DUPLICATE_LOG, Feed
 from kerbside.session import run_together
 from kerbside.sources.scratch import materialise
@@ -22,43 +21,39 @@ def quarantine_name(feed: Feed) -> str:
     return f"quarantined_{feed.table.name}"
 
 
-def set_aside(tables: Transaction, feed: Feed, checked: DataFrame) -> None:
-    """Add the staged rows that have a `fault` to the feed's quarantine, unchanged and with the rule they broke."""
+def set_aside(tables: Transaction, feed: Feed, checked: DataFrame) -> DataFrame:
+    """Quarantine the staged rows that have a `fault`, unchanged and with the rule they broke. Returns them."""
     columns = [*feed.staging_schema.names, "fault.violation", "fault.column_name"]
-    tables.append(quarantine_name(feed), checked.where(F.isnotnull("fault")).select(*columns))
+    return tables.append(quarantine_name(feed), checked.where(F.isnotnull("fault")).select(*columns))
 
 
-def with_outcome(staged: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
-    """Every staged row with its `fault` and its `outcome`.
+def _with_outcome(marked: DataFrame, feed: Feed, first_lines: DataFrame) -> DataFrame:
+    """Name what became of each row, given the `first_line` of every added key in the delivery that added it.
 
     Rows that are not loaded are `no_key`, `header` or `quarantined`. Of a new key's valid rows, the first is
     `inserted` and the others in its delivery are a `repeat`. All remaining valid rows are a `duplicate`.
     """
-    arrivals = valid_rows(staged, feed).select(feed.key, *ARRIVAL_ORDER)
-    firsts = first_if_absent(arrivals, stored, feed.key, ARRIVAL_ORDER).toDF(feed.key, "first_date", "first_line")
     outcome = (
-        F.when(F.isnotnull("fault"), "quarantined")
+        F.when(F.isnotnull("violation"), "quarantined")
         .when(F.isnull(feed.key), "no_key")
         .when(is_header(feed), "header")
-        .when(~F.col("batch_date").eqNullSafe(F.col("first_date")), "duplicate")
+        .when(F.isnull("first_line"), "duplicate")
         .when(F.col("line_id") != F.col("first_line"), "repeat")
         .otherwise("inserted")
     )
-    matched = salted_join(staged, firsts, feed.key, "left", spread_by="line_id").withColumn("fault", first_fault(feed))
-    return matched.select(*staged.columns, "fault", outcome.alias("outcome"))
+    matched = salted_join(marked, first_lines, [feed.key, "batch_date"], "left", spread_by="line_id")
+    return matched.select("line_id", "batch_date", feed.key, outcome.alias("outcome"))
 
 
 def _load_rows(tables: Transaction, feed: Feed, staged: DataFrame) -> DataFrame:
-    rows = materialise(with_outcome(staged, tables.read(feed.table.name), feed))
-    inserted = as_stored(rows.where(F.col("outcome") == "inserted"), feed)
+    faults = set_aside(tables, feed, staged.withColumn("fault", first_fault(feed))).select(*ARRIVAL_ORDER, "violation")
+    marked = lookup_join(staged, faults, list(ARRIVAL_ORDER), "left", spread_by="line_id")
+    valid = marked.where(is_data_row(feed) & F.isnull("violation"))
+    added = add_new_keys(tables, feed, valid)
+    first_lines = valid.groupBy(*added.columns).agg(F.min("line_id").alias("first_line")).join(added, added.columns)
+    rows = materialise(_with_outcome(marked, feed, first_lines))
     run_id = F.concat_ws("_", F.lit(feed.name), F.col("batch_date").cast("string"))
-    logged = as_log_entries(rows.where(F.col("outcome") == "duplicate"), feed, run_id)
-    run_together(
-        tables.spark,
-        partial(tables.append, feed.table.name, inserted.sortWithinPartitions(feed.table.event_time)),
-        partial(tables.append, DUPLICATE_LOG.name, logged),
-        partial(set_aside, tables, feed, rows),
-    )
+    tables.append(DUPLICATE_LOG.name, as_log_entries(rows.where(F.col("outcome") == "duplicate"), feed, run_id))
     return with_common_names(rows, feed).select("feed", "line_id", "batch_date", "record_id", "outcome")
 
 

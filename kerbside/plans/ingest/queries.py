@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.frames import local_frame
-from kerbside.plans.ingest import catalog, daily_run, drills, loading, quarantine, staging, validation
+from kerbside.plans.ingest import daily_run, drills, loading, quarantine, staging, table_setup, validation
 from kerbside.plans.serving.lookup_table import LOOKUP_SCHEMA, LOOKUP_TABLE
 from kerbside.schemas import (
     DEPLOYMENT_FEED,
@@ -124,5 +124,5 @@ def create_validated_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create and fill the validated tables, then check their columns and content against the declarations."""
     fleet = FleetTables(spark, folder)
     warehouse = Warehouse.scratch(spark, "created")
-    catalog.create_tables(warehouse, map_together(spark, fleet.as_found, VALIDATED_TABLES))
-    return catalog.audit_tables(warehouse.snapshot())
+    table_setup.create_tables(warehouse, map_together(spark, fleet.as_found, VALIDATED_TABLES))
+    return table_setup.audit_tables(warehouse.snapshot())

@@ -1,6 +1,6 @@
 """Which rides go unbilled."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import has_coordinates
@@ -30,12 +30,12 @@ def ride_kinds(deployments: DataFrame, pickups: DataFrame, rides: DataFrame) ->
         F.isnull("gross_amount").alias("no_amount"),
         (ride_minutes() < 1).alias("is_aborted"),
         has_coordinates().alias("has_route"),
-        n_tasks=key_total(F.isnull("no_amount").cast("int")),
+        n_tasks=key_total(F.when(F.isnull("no_amount"), 1)),
     )
     return states.withColumns(
         {
             "service_state": F.coalesce("reason", F.lit("on_street")),
-            "task_load": F.floor(F.log(4.0, F.col("n_tasks") + 1)),
+            "task_load": F.floor(F.log(4.0, F.zeroifnull("n_tasks") + 1)),
         }
     )
 
@@ -72,7 +72,7 @@ def unbilled_risk(deployments: DataFrame, pickups: DataFrame, rides: DataFrame)
         .count()
     )
 
-    def rides_that(are_held_out: bool, lack_amount: bool):
+    def rides_that(are_held_out: bool, lack_amount: bool) -> Column:
         chosen = (F.col("held_out") == are_held_out) & (F.col("no_amount") == lack_amount)
         return F.sum(F.when(chosen, F.col("count")).otherwise(0))
 

@@ -22,6 +22,11 @@ _COLLINEARITY_TOLERANCE = 1e-12
 _SCOPE = ["duration_class", "area"]
 
 
+def _variance(name: str) -> Column:
+    """Exactly 0 for a constant column, where merging the tasks' partial results would leave a rounding error."""
+    return F.when(F.min(name) < F.max(name), F.var_pop(name)).otherwise(0.0)
+
+
 def least_squares_tariff(rides: DataFrame) -> DataFrame:
     """One row with the base fee and the prices per minute and kilometre that fit the plausible billed rides best.
 
@@ -34,7 +39,8 @@ def least_squares_tariff(rides: DataFrame) -> DataFrame:
     moments = used.agg(
         F.count("*").alias("n_rides"),
         *(F.avg(name).alias(name) for name in "ymk"),
-        *(F.covar_pop(*pair).alias(pair) for pair in ("mm", "kk", "yy", "mk", "my", "ky")),
+        *(_variance(name).alias(name * 2) for name in "mky"),
+        *(F.covar_pop(*pair).alias(pair) for pair in ("mk", "my", "ky")),
     )
     y, m, k, mm, kk, yy, mk, my, ky = map(F.col, moments.columns[1:])
     determinant = F.when(mm * kk - mk * mk > _COLLINEARITY_TOLERANCE * mm * kk, mm * kk - mk * mk)

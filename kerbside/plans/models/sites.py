@@ -2,14 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from kerbside.functions.decimals import to_double
-from kerbside.functions.geo import MAX_PLAUSIBLE_KM, distance_km
 from kerbside.operators.clustering import k_means
-from kerbside.operators.frames import computed_once, local_frame
-from kerbside.schemas import COORDINATES
+from kerbside.operators.frames import local_frame
+from kerbside.plans.exploration.ride_statistics import of_plausible_length
 from kerbside.sources.scratch import materialise
 
-_ROUTE = ("x", "y", "end_x", "end_y")
 _SITE_SCHEMA = "site_no int, site_lat double, site_lng double, n_rides bigint, cost double"
 
 
@@ -18,8 +15,7 @@ def choose_sites(rides: DataFrame, n_sites: int) -> DataFrame:
 
     Cost is the sum of squared distances in degrees. Sites are numbered from south to north.
     """
-    routes = computed_once(rides, **dict(zip(_ROUTE, map(to_double, COORDINATES), strict=True)))
-    starts = routes.where(distance_km(*_ROUTE) < MAX_PLAUSIBLE_KM).select("x", "y")
+    starts = of_plausible_length(rides).selectExpr("double(start_lat) AS x", "double(start_lng) AS y")
     clusters = k_means(materialise(starts), n_sites)
     sites = [
         {"site_no": site_no, "site_lat": site.x, "site_lng": site.y, "n_rides": site.size, "cost": site.cost}

@@ -9,8 +9,8 @@ from kerbside.functions.amounts import total
 from kerbside.functions.parsing import zero_as_null
 from kerbside.functions.times import date_literal, utc_date
 from kerbside.operators.frames import stack
+from kerbside.operators.new_keys import first_if_absent
 from kerbside.operators.quantiles import mean_value, ranked_values
-from kerbside.operators.ranking import first_if_absent
 from kerbside.operators.skew import salted_join
 from kerbside.plans.ingest.validation import ARRIVAL_ORDER, first_fault, is_data_row, valid_rows
 from kerbside.schemas import RIDE_FEED, RIDES, Feed, Field
@@ -33,7 +33,7 @@ def repeated_keys(staged: Mapping[Feed, DataFrame]) -> DataFrame:
     )
     keys = records.groupBy("feed", "record_id").agg(
         F.count("*").alias("n_rows"),
-        F.size(F.collect_set("batch_date")).cast("bigint").alias("n_deliveries"),
+        F.count_distinct("batch_date").alias("n_deliveries"),
         F.count_distinct("version").alias("n_versions"),
         F.min("batch_date").alias("first_date"),
         F.max("batch_date").alias("last_date"),

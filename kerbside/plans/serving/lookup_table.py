@@ -57,7 +57,8 @@ def lookup_keys(deployments: DataFrame, pickups: DataFrame) -> DataFrame:
 
 def lookup_rows(deployments: DataFrame, pickups: DataFrame, rides: DataFrame) -> DataFrame:
     """The content of the lookup table. A code that several vehicles have carried has a row for each."""
-    return _under_every_key(vehicle_answers(latest_events(deployments, pickups, rides)), deployments, pickups)
+    answers = materialise_if_large(vehicle_answers(latest_events(deployments, pickups, rides)))
+    return _under_every_key(answers, deployments, pickups)
 
 
 def lookup_rows_of(touched: DataFrame, deployments: DataFrame, pickups: DataFrame, rides: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.decimals import negated
 from kerbside.functions.geo import distance_meters
 from kerbside.operators.frames import stack
 from kerbside.operators.ranking import top_per_key
@@ -17,7 +18,7 @@ EVENTS_SHOWN = 5
 
 def revenue_order() -> list[Column]:
     """Rides from best to worst: unbilled ones first, then by amount; ties go to the later start, then the lower id."""
-    return [-F.col("gross_amount"), -F.unix_micros("time_ride_start"), F.col("ride_id")]
+    return [negated("gross_amount"), -F.unix_micros("time_ride_start"), F.col("ride_id")]
 
 
 def in_current_cycle() -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.amounts import total, total_amount
+from kerbside.functions.decimals import negated
 from kerbside.functions.keys import is_valid_lookup
 from kerbside.functions.times import HOUR, MINUTE, SECOND, floor_time, shift_time, utc_date
 from kerbside.operators.frames import fan_out, stack
@@ -59,17 +60,17 @@ def figures_shown(log: DataFrame, qr_codes: DataFrame, rides: DataFrame, hours:
         last_ride=latest(F.when(F.isnull("request_id"), F.col("ts"))),
     )
 
-    def signed(name: str) -> Column:
-        return F.when(F.col("closes"), F.col(name)).otherwise(-F.col(name))
-
+    sign = F.when(F.col("closes"), 1).otherwise(-1)
+    n_rides = total(sign * F.col("rides"))
+    signed_amount = F.when(F.col("closes"), F.col("gross_amount")).otherwise(negated("gross_amount"))
     return (
         readings.where(F.isnotnull("request_id"))
         .groupBy("request_id", "vehicle_id")
         .agg(
-            total(signed("rides")).alias("n_rides"),
-            total_amount(signed("gross_amount")).alias("revenue"),
-            (total(signed("micros")).cast("double") / HOUR).alias("ride_hours"),
-            F.when(total(signed("rides")) > 0, F.max("last_ride")).alias("last_ride"),
+            n_rides.alias("n_rides"),
+            total_amount(signed_amount).alias("revenue"),
+            (total(sign * F.col("micros")).cast("double") / HOUR).alias("ride_hours"),
+            F.when(n_rides > 0, F.max("last_ride")).alias("last_ride"),
         )
     )
 

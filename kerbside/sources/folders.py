@@ -1,12 +1,14 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that need not exist yet. Nothing here overwrites or deletes."""
+    """A folder that need not exist yet. Nothing that it already holds is ever overwritten or deleted."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -53,5 +55,15 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """The path of a new subfolder that lasts for a block."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -1,31 +1,45 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
+import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A local property, so that it holds for one thread and for the steps that this starts side by side.
+_STEP_FOLDER_PROPERTY = "kerbside.stepFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbside-"))
+        temporary = tempfile.TemporaryDirectory(prefix="kerbside-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        context.setCheckpointDir(temporary.name)
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/kerbside-{spark.sparkContext.applicationId}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that no other run uses. All of one application's are under `kerbside-<application id>`."""
-    return f"{shared_folder(spark)}/kerbside-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialise(frame: DataFrame) -> DataFrame:
@@ -33,6 +47,21 @@ def materialise(frame: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a Parquet table gives later plans its true size and lets them read single columns.
     """
-    path = new_folder(frame.sparkSession, "step")
+    spark = frame.sparkSession
+    parent = spark.sparkContext.getLocalProperty(_STEP_FOLDER_PROPERTY) or _application_folder(spark)
+    path = f"{parent}/step-{uuid.uuid4().hex}"
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """Discard what is materialised within a block at its end, so that a job which runs for months leaves no pile."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_STEP_FOLDER_PROPERTY)
+    with Folder(spark, _application_folder(spark)).temporary_subfolder() as folder:
+        context.setLocalProperty(_STEP_FOLDER_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_STEP_FOLDER_PROPERTY, outer)

@@ -24,8 +24,10 @@ from kerbside.session import session_settings
 from kerbside.sources.folders import Folder
 from kerbside.sources.scratch import new_folder
 
-# An upsert writes only the changed rows, as a patch. After this many, the next one rewrites the table.
+# An upsert writes only the changed rows, as a patch. Beyond this many, they are merged into one, or into the
+# table itself once they hold this share of its rows.
 MAX_PATCHES = 8
+MAX_PATCHED_SHARE = 0.25
 
 # Spark's default timestamp encoding carries no min/max statistics, so filters on time could skip nothing.
 WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -35,6 +37,10 @@ _PATCH_FIELDS = [StructField("_patch", IntegerType()), StructField("_removed", B
 Layout = Callable[[DataFrame], DataFrame]
 
 
+def _newest(patches: DataFrame, key: Sequence[str]) -> DataFrame:
+    return first_per_key(patches, key, [F.desc("_patch"), "_removed"])
+
+
 class MissingTable(LookupError):
     """No commit has created the table."""
 
@@ -105,10 +111,9 @@ class Snapshot:
         base = self.added_after(table, 0)
         if not entry["patches"]:
             return base
-        patches = self._scan(StructType([*base.schema, *_PATCH_FIELDS]), entry["patches"])
-        newest = first_per_key(patches, entry["key"], [F.desc("_patch"), "_removed"]).where(~F.col("_removed"))
+        patches = self._patches(table)
         untouched = base.join(patches.select(*entry["key"]), entry["key"], "left_anti")
-        return stack(untouched, newest).select(*base.columns)
+        return stack(untouched, _newest(patches, entry["key"]).where(~F.col("_removed"))).select(*base.columns)
 
     def added_after(self, table: str, version: int) -> DataFrame:
         """The rows that later commits appended to a table, or all if one of them replaced it."""
@@ -125,6 +130,9 @@ class Snapshot:
             raise MissingTable(f"The warehouse has no table {table}; it has {', '.join(self.names) or 'none'}.")
         return self._tables[table]
 
+    def _patches(self, table: str) -> DataFrame:
+        return self._scan(StructType([*self.schema(table), *_PATCH_FIELDS]), self._entry(table)["patches"])
+
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
 
@@ -196,7 +204,7 @@ class Transaction(Snapshot):
         entry["key"] = list(key)
         entry["patches"].append(self._write(table, layout(patch.withColumn("_patch", F.lit(len(entry["patches"]))))))
         if len(entry["patches"]) > MAX_PATCHES:
-            self.replace(table, layout(self.read(table)))
+            self._merge_patches(table, layout)
 
     def compact(self, table: str) -> None:
         """Rewrite a table as one folder. To `added_after`, its rows are as old as the newest of them."""
@@ -209,6 +217,14 @@ class Transaction(Snapshot):
         self._tables.clear()
         self.notes.clear()
 
+    def _merge_patches(self, table: str, layout: Layout) -> None:
+        entry, patches = self._entry(table), self._patches(table)
+        if patches.count() >= MAX_PATCHED_SHARE * self.added_after(table, 0).count():
+            self.replace(table, layout(self.read(table)))
+        else:
+            merged = _newest(patches, entry["key"]).withColumn("_patch", F.lit(0))
+            entry["patches"] = [self._write(table, layout(merged))]
+
     def _write(self, table: str, rows: DataFrame) -> str:
         path = f"{self._warehouse.root}/{table}/{self.version:010d}-{uuid.uuid4().hex}"
         rows.write.parquet(path)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.amounts import total_amount
 from kerbside.functions.times import HOUR, floor_time, utc_date
 from kerbside.operators.frames import stack
+from kerbside.operators.new_keys import absent
 from kerbside.plans.ingest.daily_run import load_files
 from kerbside.plans.ingest.quarantine import set_aside
 from kerbside.plans.ingest.staging import with_common_names
@@ -57,7 +58,7 @@ def new_rides_job(inbox: Inbox, stored_rides: DataFrame) -> StreamJob:
 
     def append(tables: Transaction, batch: DataFrame) -> None:
         rows = materialise(batch)
-        new = rows.where(~is_faulty).join(stored_rides.select("ride_id"), "ride_id", "left_anti")
+        new = absent(rows.where(~is_faulty), stored_rides, "ride_id")
         run_together(
             tables.spark,
             lambda: tables.append(NEW_RIDES, new.select(*ARRIVAL_ORDER, *typed_columns(RIDE_FEED))),

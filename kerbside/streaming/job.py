@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.session import session_settings
+from kerbside.sources.scratch import short_lived_steps
 from kerbside.sources.warehouse import WRITE_SETTINGS, Transaction, Warehouse
 
 # State that is never evicted must not live on the heap. A cluster's own choice of store takes precedence.
@@ -55,6 +56,6 @@ class StreamJob:
             # The tables have it already, but Spark's own state only advances if the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        with pending as tables:
+        with short_lived_steps(warehouse.spark), pending as tables:
             self.apply(tables, batch)
             tables.notes[note] = batch_id

@@ -125,9 +125,10 @@ def _update_cycle_totals(tables: Transaction, batch: DataFrame) -> None:
             total("n_rides").alias("n_rides"),
             total_amount("revenue").alias("revenue"),
             F.max("last_ride").alias("last_ride"),
+            F.bool_or(~is_deployment() | F.isnull("n_rides")).alias("is_affected"),
         )
     )
-    tables.upsert(CYCLE_TOTALS, totals, ["task_id"])
+    tables.upsert(CYCLE_TOTALS, totals.where("is_affected").drop("is_affected"), ["task_id"])
 
 
 def cycle_totals_job(inbox: Inbox) -> StreamJob:

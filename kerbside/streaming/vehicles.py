@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.frames import stack
+from kerbside.operators.ranking import first_per_key
+from kerbside.operators.skew import lookup_join
 from kerbside.plans.events import event_name, service_events
 from kerbside.plans.serving.lookup_table import lookup_rows_of, upsert_lookup_rows
+from kerbside.plans.serving.recent_events import latest_deployments
 from kerbside.schemas import DEPLOYMENT_FEED, FEEDS, PICKUP_FEED
 from kerbside.sources.warehouse import Transaction
 from kerbside.streaming.inbox import Inbox, of_feed
 from kerbside.streaming.job import StreamJob
 
 VEHICLE_STATUS = "vehicle_status"
-
-_LOOKUP_HISTORY = "lookup_history"
+LOOKUP_HISTORY = "lookup_history"
 
 
 def status_job(inbox: Inbox) -> StreamJob:
@@ -36,15 +39,36 @@ def status_job(inbox: Inbox) -> StreamJob:
     return StreamJob("status", statuses, lambda tables, batch: tables.upsert(VEHICLE_STATUS, batch, ["vehicle_id"]))
 
 
-def lookup_table_job(inbox: Inbox) -> StreamJob:
+def _still_relevant(history: DataFrame) -> DataFrame:
+    """The records that can shape an answer, now or after any late arrival.
+
+    These are each vehicle's latest deployments, its last pickup under each code, and the rides since its last
+    deployment, which can only ever move later.
+    """
+    deployments, pickups, rides = (history.where(F.col("feed") == feed.name) for feed in FEEDS)
+    last_resolved = first_per_key(deployments, ["vehicle_id"], [F.desc("time_task_resolved"), "task_id"])
+    shown = latest_deployments(deployments).withColumn("feed", F.lit(DEPLOYMENT_FEED.name))
+    cycles = last_resolved.select("vehicle_id", F.col("time_task_resolved").alias("deployed"))
+    not_superseded = F.isnull("deployed") | (F.col("time_ride_start") > F.col("deployed"))
+    return stack(
+        stack(last_resolved, shown).select(*history.columns).distinct(),
+        first_per_key(pickups, ["vehicle_id", "qr_code"], [F.desc("time_task_created"), "task_id"]),
+        lookup_join(rides, cycles, "vehicle_id", "left", spread_by="ride_id").where(not_superseded).drop("deployed"),
+    )
+
+
+def lookup_table_job(inbox: Inbox, batches_per_pruning: int = 16) -> StreamJob:
     """Keep the lookup table, by recomputing the vehicles that each micro-batch touches.
 
-    A late task can bring back rides that were passed over, so all records are kept in a history table.
+    A late task can bring back rides that were passed over, so records are kept in a history table. That is
+    pruned now and then to what is still relevant, and so grows with the fleet but not with time.
     """
 
     def update(tables: Transaction, batch: DataFrame) -> None:
-        arrived = tables.append(_LOOKUP_HISTORY, batch)
-        history = tables.read(_LOOKUP_HISTORY)
+        arrived = tables.append(LOOKUP_HISTORY, batch)
+        history = tables.read(LOOKUP_HISTORY)
+        if len(tables.folders(LOOKUP_HISTORY)) > batches_per_pruning:
+            history = tables.replace(LOOKUP_HISTORY, _still_relevant(history))
         upsert_lookup_rows(tables, lookup_rows_of(arrived, *(of_feed(history, feed) for feed in FEEDS)))
 
     return StreamJob("lookup_table", inbox.tagged_records(*FEEDS), update)

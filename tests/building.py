@@ -1,4 +1,4 @@
-"""Writing small fleets for tests as folders of Parquet tables."""
+"""Building small fleets for tests: as folders of Parquet tables, as DataFrames and as CSV files."""
 
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
@@ -11,10 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbside.operators.frames import local_frame
+from kerbside.operators.sizing import MAX_BROADCAST_BYTES_SETTING, MIN_SLICE_ROWS_SETTING
 from kerbside.schemas import FEEDS, VALIDATED_TABLES, Feed
 
 START = datetime(2024, 4, 1, tzinfo=UTC)
 
+# Settings that make a few hundred rows take the paths meant for billions. No result may depend on any of them.
+AS_IF_LARGE = {
+    MIN_SLICE_ROWS_SETTING: "20",
+    MAX_BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+}
+
 _TYPES = {"text": pa.string(), "timestamp": pa.timestamp("us", "UTC"), "decimal": pa.decimal128(38, 18)}
 _DELIVERY = [("line_id", pa.int64()), ("batch_date", pa.date32())]
 SCHEMAS = {

@@ -2,10 +2,8 @@
 
 import json
 import math
-from contextlib import redirect_stdout
 from importlib import import_module
 from importlib.util import find_spec
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -81,6 +79,4 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as `explain` prints it."""
-    with redirect_stdout(StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")

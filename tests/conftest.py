@@ -7,12 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from kerbside.operators.sizing import MAX_BROADCAST_BYTES_SETTING, MIN_SLICE_ROWS_SETTING
 from kerbside.session import build_session, session_settings
 from kerbside.sources.scratch import CHECKPOINT_SETTING
 from kerbside.sources.warehouse import Warehouse
 from tests.awkward_fleet import AwkwardFleet
-from tests.building import write_fleet
+from tests.building import AS_IF_LARGE, write_fleet
 
 
 @pytest.fixture(scope="session")
@@ -26,14 +25,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make a few hundred rows take the paths meant for billions, under settings that no result may depend on."""
-    settings = {
-        MIN_SLICE_ROWS_SETTING: "20",
-        MAX_BROADCAST_BYTES_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "Pacific/Chatham",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -1,27 +1,45 @@
 """Every query whose result SQL can state, against that SQL run by DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from kerbside.catalogue import all_queries
-from tests.comparing import assert_same_table, run_sql, stated_in_sql
+from kerbside.session import session_settings
+from tests.building import AS_IF_LARGE
+from tests.comparing import assert_same_table, plan_of, run_sql, stated_in_sql
 
 QUERIES = all_queries()
 STATEMENTS = stated_in_sql()
 
-pytestmark = pytest.mark.parametrize("name", STATEMENTS)
-
-
-def assert_matches_sql(spark, name: str, folder: str) -> None:
-    assert_same_table(QUERIES[name](spark, folder).toArrow(), run_sql(STATEMENTS[name], folder))
+# For each scenario: its fleet, the session's settings, and the number of waves in which streams get their rows.
+SCENARIOS = {
+    "realistic": ("sample_fleet", {}, 2),
+    "awkward": ("awkward_fleet", {}, 4),
+    "hot_keys_split": ("awkward_fleet", AS_IF_LARGE, 2),
+    "empty": ("empty_fleet", {}, 1),
+}
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def test_realistic_fleet(spark, name, sample_fleet):
-    assert_matches_sql(spark, name, sample_fleet)
+@pytest.fixture(scope="module", params=SCENARIOS)
+def outcomes(request, spark) -> dict[str, Future]:
+    """The outcome of each selected query. Jobs this small spend their time in planning, so several run at once."""
+    fleet, settings, waves = SCENARIOS[request.param]
+    folder = request.getfixturevalue(fleet)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    def outcome(name: str) -> tuple[str, pa.Table, pa.Table]:
+        rows = QUERIES[name](spark, folder, **({"waves": waves} if name.startswith("stream_") else {}))
+        return plan_of(rows), rows.toArrow(), run_sql(STATEMENTS[name], folder)
 
-def test_awkward_fleet_with_hot_keys_split(spark, name, awkward_fleet, as_if_large):
-    assert_matches_sql(spark, name, awkward_fleet)
+    with session_settings(spark, settings), ThreadPoolExecutor(5) as pool:
+        return {case["name"]: pool.submit(outcome, case["name"]) for case in cases if case["outcomes"] == request.param}
 
 
-def test_empty_fleet(spark, name, empty_fleet):
-    assert_matches_sql(spark, name, empty_fleet)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(outcomes, name):
+    plan, found, expected = outcomes[name].result()
+    assert_same_table(found, expected)
+    assert [step for step in UNSCALABLE_STEPS if step in plan] == []

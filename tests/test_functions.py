@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.functions import geo, parsing, times
-from kerbside.functions.decimals import add_exactly, to_double
+from kerbside.functions.decimals import add_exactly, negated, to_double
 from kerbside.functions.keys import is_valid_lookup
 from kerbside.schemas import COORDINATES, DECIMAL
 from tests.awkward_fleet import BAD_LINES, BAD_TEXT
@@ -86,6 +86,12 @@ def test_adding_decimals_keeps_the_last_place(spark):
     assert evaluate(spark, total, "a decimal(38,18), b decimal(38,18)", pairs) == [2 * tiny, tiny, tiny, None]
 
 
+def test_negating_a_wide_decimal_keeps_all_its_digits(spark):
+    wide = Decimal("1234567890123456789.123456789012345678")
+    found = evaluate(spark, negated("x"), "x decimal(38,18)", [(wide,), (Decimal("5e19"),), (None,)])
+    assert found == [wide.copy_negate(), Decimal("-5e19"), None]
+
+
 def test_clock_minutes_drop_whole_days_and_wrap_below_zero(spark):
     rides = [(at(0), at(seconds / 3600)) for seconds in (90.9, 86_400 + 60, -30, -0.5)]
     found = evaluate(spark, times.ride_clock_minutes(), "time_ride_start timestamp, time_ride_end timestamp", rides)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.operators import timeline
-from kerbside.operators.ranking import first_if_absent, top_per_key
+from kerbside.operators.new_keys import absent, first_if_absent
+from kerbside.operators.ranking import top_per_key
 from kerbside.operators.sizing import MAX_BROADCAST_BYTES_SETTING, fits_broadcast
 from kerbside.operators.skew import lookup_join, salted_join
 from kerbside.operators.timeline import Timeline
@@ -135,3 +136,14 @@ def test_top_rows_are_cut_before_the_shuffle(rows):
 def test_only_the_first_row_of_an_absent_key_is_new(spark):
     rows = frame(spark, "key string, line int", [("a", 3), ("a", 2), ("b", 1), ("c", 4)])
     assert rows_of(first_if_absent(rows, rows.where("key = 'b'"), "key", ["line"])) == [("a", 2), ("c", 4)]
+
+
+@pytest.mark.parametrize("limit, is_screened", [("100000", True), ("100", False)])
+def test_a_long_history_is_screened_only_within_the_broadcast_limit(spark, limit, is_screened):
+    def keys(start: int, end: int):
+        return materialise(spark.range(start, end, numPartitions=1).select("id", F.md5(F.hex("id")).alias("key")))
+
+    with session_settings(spark, {MAX_BROADCAST_BYTES_SETTING: limit}):
+        new = absent(keys(9_900, 10_100), keys(0, 10_000), "key")
+    assert ("BroadcastExchange" in plan_of(new)) == is_screened
+    assert rows_of(new, "id") == [(number,) for number in range(10_000, 10_100)]

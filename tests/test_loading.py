@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.plans.ingest import catalog, drills
+from kerbside.plans.ingest import drills, table_setup
 from kerbside.plans.ingest.ledger import finished_runs
 from kerbside.plans.ingest.loading import load_feeds
 from kerbside.plans.ingest.quarantine import load_with_quarantine, quarantine_name
@@ -130,7 +130,7 @@ def test_quarantine_keeps_faulty_rows_unchanged_and_loads_the_rest(spark, wareho
 
 def test_recreated_tables_start_empty_and_carry_their_rules(spark, load, warehouse):
     load(RIDE_FEED, [text_record(RIDE_FEED, "a")], [text_record(RIDE_FEED, "a")])
-    catalog.create_tables(warehouse, {table: catalog.no_rows(spark, table) for table in VALIDATED_TABLES})
+    table_setup.create_tables(warehouse, {table: table_setup.no_rows(spark, table) for table in VALIDATED_TABLES})
     tables = warehouse.snapshot()
     expected = [table.name for table in (*VALIDATED_TABLES, DUPLICATE_LOG)] + [feed.staging_name for feed in FEEDS]
     assert {name: tables.read(name).count() for name in tables.names} == dict.fromkeys(expected, 0)
@@ -141,7 +141,7 @@ def test_recreated_tables_start_empty_and_carry_their_rules(spark, load, warehou
 
 def test_each_file_of_a_created_table_holds_its_own_stretch_of_time(spark, warehouse, sample_fleet):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        catalog.create_tables(warehouse, {RIDES: FleetTables(spark, sample_fleet).rides})
+        table_setup.create_tables(warehouse, {RIDES: FleetTables(spark, sample_fleet).rides})
     files = warehouse.read(RIDES.name).groupBy(F.input_file_name())
     spans = rows_of(files.agg(F.min(RIDES.event_time).alias("a"), F.max(RIDES.event_time).alias("b")), "a", "b")
     edges = [edge for span in spans for edge in span]
@@ -157,6 +157,6 @@ def test_each_file_of_a_created_table_holds_its_own_stretch_of_time(spark, wareh
     ],
 )
 def test_a_missing_or_mistyped_column_stops_the_creation(spark, warehouse, spoil, complaint):
-    with pytest.raises(catalog.SchemaMismatch, match=complaint):
-        catalog.create_tables(warehouse, {RIDES: spoil(catalog.no_rows(spark, RIDES))})
+    with pytest.raises(table_setup.SchemaMismatch, match=complaint):
+        table_setup.create_tables(warehouse, {RIDES: spoil(table_setup.no_rows(spark, RIDES))})
     assert warehouse.snapshot().names == []

@@ -69,7 +69,7 @@ def test_components_of_chains_stars_and_strays(spark, request, contracted):
 
 def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark):
     keys = spark.range(40_000).select("id", F.col("id").cast("string").alias("key"))
-    written = materialise(bloom.build_filter(keys.where("id < 20000"), "key"))
+    written = materialise(bloom.build_filter(keys.where("id < 20000"), "key", 20_000))
     passed = bloom.screen(keys, "key", written, "passes").where("passes")
     assert passed.where("id < 20000").count() == 20_000
     assert passed.where("id >= 20000").count() < 150

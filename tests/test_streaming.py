@@ -5,23 +5,22 @@ All records, the corrupted ones included, are made up for the tests.
 
 from dataclasses import replace
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kerbside.catalogue import queries_of
 from kerbside.plans.ingest.ledger import finished_runs
 from kerbside.plans.ingest.quarantine import quarantine_name
-from kerbside.plans.serving.lookup_table import LOOKUP_TABLE
+from kerbside.plans.serving.lookup_table import LOOKUP_TABLE, lookup_rows
 from kerbside.schemas import DEPLOYMENTS, DUPLICATE_LOG, PICKUPS, REQUEST_LOG, REQUESTS_SCHEMA, RIDE_FEED, RIDES
 from kerbside.sources.tables import FleetTables
 from kerbside.streaming import ingestion, requests, rides, vehicles
 from kerbside.streaming.inbox import Inbox
 from kerbside.streaming.job import StreamJob
+from kerbside.streaming.replay import in_any_order, replay
 from tests.building import at, day, deliver_csv, frame, padded, ride, staged, text_record
-from tests.comparing import assert_same_table, rows_of, run_sql, stated_in_sql
-
-STREAMS = queries_of("kerbside.streaming")
+from tests.comparing import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -63,12 +62,6 @@ def dying_after_committing(job: StreamJob) -> StreamJob:
 crashes = pytest.mark.parametrize("dying", [dying_before_committing, dying_after_committing])
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_more_waves_give_the_same_table(spark, awkward_fleet, name):
-    found = STREAMS[name](spark, awkward_fleet, waves=3)
-    assert_same_table(found.toArrow(), run_sql(stated_in_sql()[name], awkward_fleet))
-
-
 @crashes
 def test_a_request_counts_once_across_late_repeats_and_a_crash(spark, inbox, warehouse, dying):
     job = requests.rates_job(inbox)
@@ -162,6 +155,13 @@ def test_a_late_pickup_brings_back_a_ride_under_its_code(spark, inbox, warehouse
     assert rows_of(warehouse.read(LOOKUP_TABLE), "lookup", "event_ids") == [("CODE01", "r,d"), ("v", "r,d")]
 
 
+def test_pruning_the_lookup_history_changes_no_answer(spark, warehouse, sample_fleet):
+    records = {feed.table.name: rows for feed, rows in FleetTables(spark, sample_fleet).stored_feeds.items()}
+    replay(warehouse, partial(vehicles.lookup_table_job, batches_per_pruning=1), in_any_order(records, 3))
+    assert_same_rows(warehouse.read(LOOKUP_TABLE), lookup_rows(*records.values()))
+    assert warehouse.read(vehicles.LOOKUP_HISTORY).count() < sum(rows.count() for rows in records.values()) / 3
+
+
 def test_a_running_job_picks_up_files_as_they_land(spark, inbox, warehouse):
     running = vehicles.status_job(inbox).start(warehouse, every="100 milliseconds")
     try:

@@ -1,13 +1,14 @@
 """Tables change together or not at all, and working files go where the cluster says."""
 
+from collections.abc import Iterator
 from contextlib import suppress
 from pathlib import Path
 
 import pytest
 
-from kerbside.session import session_settings
+from kerbside.session import run_together, session_settings
 from kerbside.sources import warehouse as storage
-from kerbside.sources.scratch import CHECKPOINT_SETTING, materialise, shared_folder
+from kerbside.sources.scratch import CHECKPOINT_SETTING, materialise, shared_folder, short_lived_steps
 from tests.building import frame
 from tests.comparing import rows_of
 
@@ -55,8 +56,12 @@ def test_of_two_writers_the_slower_one_fails(warehouse, counts):
     assert rows_of(warehouse.read("counts")) == [("faster", 1)]
 
 
-def test_upserts_match_a_dictionary_across_rewrites(warehouse, counts):
-    expected = {}
+@pytest.mark.parametrize("n_untouched, is_rewritten", [(1, True), (500, False)])
+def test_upserts_match_a_dictionary_and_spare_a_large_table(warehouse, counts, n_untouched, is_rewritten):
+    expected = {f"untouched{number}": number for number in range(n_untouched)} | {"e": 0}
+    with warehouse.transaction() as tables:
+        tables.upsert("counts", counts(**expected), ["key"])
+    (first_folder,) = tables.folders("counts")
     for step in range(storage.MAX_PATCHES + 4):
         changed, dropped = {"abcd"[step % 4]: step}, "abcde"[step * 2 % 5]
         expected = {key: n for key, n in expected.items() if key != dropped} | changed
@@ -64,6 +69,7 @@ def test_upserts_match_a_dictionary_across_rewrites(warehouse, counts):
             tables.upsert("counts", counts(**changed), ["key"], removed=counts(**{dropped: 0}))
         assert rows_of(warehouse.read("counts")) == sorted(expected.items())
         assert len(warehouse.snapshot().folders("counts")) <= storage.MAX_PATCHES + 1
+    assert (first_folder not in tables.folders("counts")) == is_rewritten
 
 
 def test_rows_of_another_shape_are_refused(warehouse, counts):
@@ -102,13 +108,27 @@ def test_folders_of_a_commit_in_the_making_are_not_called_unused(warehouse, coun
     assert warehouse.unused_folders() == failed.folders("counts")
 
 
-def test_working_files_go_to_the_folder_that_the_session_names(spark, counts, tmp_path):
+@pytest.fixture
+def named_folder(spark, tmp_path) -> Iterator[Path]:
     with (
         session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
         session_settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}),
     ):
-        assert rows_of(materialise(counts(a=1))) == [("a", 1)]
-    assert list(Path(tmp_path).rglob("*.parquet"))
+        yield tmp_path
+
+
+def test_working_files_go_to_the_folder_that_the_session_names(counts, named_folder):
+    assert rows_of(materialise(counts(a=1))) == [("a", 1)]
+    assert len(list(named_folder.rglob("step-*"))) == 1
+
+
+def test_only_short_lived_steps_are_discarded(spark, counts, named_folder):
+    before = materialise(counts(a=1))
+    with short_lived_steps(spark):
+        run_together(spark, lambda: materialise(before), lambda: materialise(before))
+        assert len(list(named_folder.rglob("step-*"))) == 3
+    assert rows_of(materialise(before)) == [("a", 1)]
+    assert len(list(named_folder.rglob("step-*"))) == 2
 
 
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
