@@ -7,7 +7,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from kerbside.sources.tables import FleetTables
-from kerbside.streaming import ingestion, requests, rides, vehicles
+from kerbside.streaming import alerts, cycles, ingestion, requests, sessions, vehicles
 from kerbside.streaming.inbox import Inbox
 from kerbside.streaming.job import StreamJob
 
@@ -29,9 +29,9 @@ STREAM_JOBS: dict[str, Callable[[Inbox, FleetTables], StreamJob]] = {
     "hourly_revenue": lambda inbox, stored: ingestion.hourly_revenue_job(inbox),
     "lookup_table": lambda inbox, stored: vehicles.lookup_table_job(inbox),
     "status": lambda inbox, stored: vehicles.status_job(inbox),
-    "cycle_totals": lambda inbox, stored: rides.cycle_totals_job(inbox),
-    "pickup_alerts": lambda inbox, stored: rides.pickup_alerts_job(inbox),
-    "sessions": lambda inbox, stored: rides.sessions_job(inbox),
+    "cycle_totals": lambda inbox, stored: cycles.cycle_totals_job(inbox),
+    "pickup_alerts": lambda inbox, stored: alerts.pickup_alerts_job(inbox),
+    "sessions": lambda inbox, stored: sessions.sessions_job(inbox),
     "answers": requests.answers_job,
     "rates": lambda inbox, stored: requests.rates_job(inbox),
 }

@@ -35,11 +35,11 @@ def create(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the CSV deliveries that are due and rebuild the lookup table. Fails if any file is refused."""
-    config = daily_run.LoadConfig.from_json(options.config.read_text())
-    runs = daily_run.run_load(spark, config, options.day, options.again)
-    print("\n".join(map(str, runs)) or "Nothing to load.")
-    if not all(run.accepted for run in runs):
-        raise SystemExit(1)
+    finished = daily_run.run_load(spark, options.config, options.day, options.again)
+    n_accepted = sum(run.accepted for run in finished)
+    print(f"Loaded {n_accepted} of {len(finished)} deliveries.")
+    if n_accepted < len(finished):
+        raise SystemExit(f"The faults of the refused ones are in the table {daily_run.REFUSED_LINES}.")
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -92,6 +92,18 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _load_config(path: str) -> daily_run.LoadConfig:
+    try:
+        return daily_run.LoadConfig.from_json(Path(path).read_text())
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _add_output_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="write all rows as Parquet to this new folder instead of showing some")
     parser.add_argument("--rows", type=int, default=20, help="how many rows to show (default: %(default)s)")
@@ -116,6 +128,7 @@ def _add_query(parser: argparse.ArgumentParser, query: Query) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbside", description="Load, serve and analyse a fleet's events on Spark.")
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting as name=value")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def on_warehouse(run: Command) -> argparse.ArgumentParser:
@@ -131,7 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--replace", action="store_true", help="drop the tables that the warehouse holds")
 
     command = commands.add_parser("load", help=load.__doc__, description=load.__doc__)
-    command.add_argument("config", type=Path, help="a JSON file that names the warehouse and each feed's source")
+    command.add_argument("config", type=_load_config, help="a JSON file with the warehouse and each feed's source")
     command.add_argument("--day", type=date.fromisoformat, help="load only this day's deliveries")
     command.add_argument("--again", action="store_true", help="also load deliveries that are finished")
     command.set_defaults(run=load)
@@ -161,8 +174,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
     try:
-        rows = options.run(build_session(options.master), options)
-    except (MissingTable, table_setup.SchemaMismatch, daily_run.InvalidConfig) as error:
+        rows = options.run(build_session(options.master, dict(options.conf)), options)
+    except (MissingTable, table_setup.SchemaMismatch) as error:
         raise SystemExit(str(error)) from error
     if rows is not None and options.output:
         rows.write.parquet(options.output)

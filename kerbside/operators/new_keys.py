@@ -1,4 +1,4 @@
-"""Picking out the rows whose key a large table does not hold yet."""
+"""Comparing arriving rows by key with a stored table that is much larger."""
 
 from collections.abc import Sequence
 
@@ -9,33 +9,30 @@ from kerbside.operators import bloom
 from kerbside.operators.ranking import first_per_key
 from kerbside.operators.sizing import is_small, max_broadcast_bytes, stored_bytes
 
-# Screening the stored keys pays when their table is this many times the size of the arriving rows.
+# Bare keys are cheap to shuffle. Screening them pays when their table is this many times the size of the arrivals.
 MIN_SIZE_RATIO = 16
 
 
-def _possible_matches(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The keys of `stored`, less most of those that `rows` lacks, so that a long history is read but not shuffled.
+def possible_matches(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """`stored`, less most rows whose key `rows` lacks, so that a join reads a long history but does not shuffle it.
 
-    The row count fixes the size of the Bloom filter that does this. If it is too large to broadcast, all keys stay.
+    The row count fixes the size of the Bloom filter that does this. If it is too large to broadcast, all rows stay.
     """
-    keys = stored.select(key)
-    if is_small(stored) or stored_bytes(stored) < MIN_SIZE_RATIO * stored_bytes(rows):
-        return keys
+    if is_small(stored):
+        return stored
     n_rows = rows.count()
     if n_rows * bloom.BYTES_PER_KEY_IN_MEMORY > max_broadcast_bytes(rows.sparkSession):
-        return keys
+        return stored
     arriving = F.broadcast(bloom.build_filter(rows, key, n_rows))
-    return bloom.screen(keys, key, arriving, "_possible").where("_possible").select(key)
-
-
-def absent(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows, of which no two may share a key, whose key `stored` does not hold. Only its key column is read."""
-    return rows.join(_possible_matches(stored, rows, key), key, "left_anti")
+    return bloom.screen(stored, key, arriving, "_possible").where("_possible").drop("_possible")
 
 
 def first_if_absent(rows: DataFrame, stored: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
     """What an insert-if-absent adds: the first row of each key that `stored` does not hold.
 
-    Repeats are gone before the join, so no key can unbalance it.
+    Repeats are gone before the join, so no key can unbalance it, and only the key column of `stored` is read.
     """
-    return first_per_key(rows, [key], order).join(_possible_matches(stored, rows, key), key, "left_anti")
+    keys = stored.select(key)
+    if stored_bytes(stored) >= MIN_SIZE_RATIO * stored_bytes(rows):
+        keys = possible_matches(keys, rows, key)
+    return first_per_key(rows, [key], order).join(keys, key, "left_anti")

@@ -4,10 +4,13 @@ Work is measured in *slices*, each of which one task handles with ease. Sizes an
 are spread over tasks, never which rows come out.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from kerbside.session import PARTITIONS_SETTING
 from kerbside.sources.scratch import materialise
 
 MIN_SLICE_ROWS_SETTING = "spark.kerbside.minSliceRows"
@@ -21,6 +24,10 @@ MAX_SLICES = 32_768
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 
+# Executors may still be starting up when a job is planned.
+_FEWEST_CORES = 8
+
+_SLICES_OF_A_LARGE_KEY = 16
 _STORED_BYTES_PER_ROW = 48
 _BYTES_PER_FIELD = 16
 
@@ -36,7 +43,7 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 
 def stored_bytes(rows: DataFrame) -> int:
-    """The size of the files that a frame reads. Sources of unknown size, such as a micro-batch, count as huge."""
+    """The size of the files that a frame reads. Sources of unknown size count as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(sources.apply(place).computeStats().sizeInBytes() for place in range(sources.size()))
 
@@ -63,16 +70,28 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
 
 
-def sample_by_slice(rows: DataFrame) -> DataFrame | None:
-    """About `SAMPLES_PER_SLICE` rows per slice of the input, or None if all of it fits in one slice.
+@dataclass(frozen=True)
+class Sample:
+    """About `SAMPLES_PER_SLICE` rows per slice of an input. A key with at least `hot_from` of them is *hot*."""
+
+    rows: DataFrame
+    hot_from: float
+
+
+def sample_by_slice(rows: DataFrame) -> Sample | None:
+    """A sample that shows the hot keys, or None if all of the input fits in one slice.
 
-    An input is worth a few slices per shuffle partition. For stored rows, the count reads no column and the
-    sample only those of `rows`.
+    An input is worth a few slices per shuffle partition. Splitting has its price, so a key that overflows a slice
+    is hot only if it would hold up its stage, with more than one core's share of the rows, or is large by any
+    measure. For stored rows, the count reads no column and the sample only those of `rows`.
     """
     spark = rows.sparkSession
     smallest = min_slice_rows(spark)
     if is_small(rows) or (n_rows := rows.count()) <= smallest:
         return None
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    cores = max(spark.sparkContext.defaultParallelism, _FEWEST_CORES)
+    partitions = max(int(spark.conf.get(PARTITIONS_SETTING)), cores)
     slice_rows = max(smallest, n_rows / min(SLICES_PER_PARTITION * partitions, MAX_SLICES))
-    return rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
+    hot_rows = max(slice_rows, min(n_rows / cores, _SLICES_OF_A_LARGE_KEY * smallest))
+    share = min(1.0, SAMPLES_PER_SLICE / slice_rows)
+    return Sample(rows.sample(share, seed=0), share * hot_rows)

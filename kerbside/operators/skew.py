@@ -1,7 +1,4 @@
-"""Joining many rows per key to at most one, whatever share of them a single key holds.
-
-A key is *hot* if its rows fill more than one slice (see `sizing`).
-"""
+"""Joining many rows per key to at most one, whatever share of them a single key holds."""
 
 from collections.abc import Sequence
 
@@ -21,13 +18,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     sample = sample_by_slice(rows.select(*keys))
     if sample is None:
         return None
-    # A hot key takes more than one slice's share of the sample, so there are fewer of them than slices.
-    found = (
-        sample.groupBy(key_hash(keys).alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias("_slices"))
-        .where("_slices > 1")
-        .toArrow()
-    )
+    # A hot key takes at least one slice's share of the sample, so there are no more of them than slices.
+    counts = sample.rows.groupBy(key_hash(keys).alias("_key_hash")).count().where(F.col("count") >= sample.hot_from)
+    found = counts.select("_key_hash", F.ceil(F.col("count") / SAMPLES_PER_SLICE).alias("_slices")).toArrow()
     return rows.sparkSession.createDataFrame(found) if found.num_rows else None
 
 

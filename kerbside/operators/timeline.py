@@ -105,7 +105,7 @@ class Timeline:
         self._cuts = _sample_cuts(rows.select(self._position.alias("position")))
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """`rows` with the given running columns added."""
+        """`rows` with the given running columns added. Hot keys are read twice, so `rows` must be deterministic."""
         groups = self._by if self._cuts is None else [*self._by, "_slice"]
         in_order = Window.partitionBy(*groups).orderBy(*self._order)
         within = {name: _over(in_order, running) for name, running in columns.items()}
@@ -182,19 +182,20 @@ class _Cuts:
 
 
 def _sample_cuts(positions: DataFrame) -> _Cuts | None:
-    """Cut each key after every slice's worth of a sample; None if no key has that much. Fetches a row per slice."""
+    """Cut each hot key after every slice's worth of a sample; None if no key is hot. Fetches a row per slice."""
     sample = sample_by_slice(positions)
     if sample is None:
         return None
-    numbered = sample.select(
+    numbered = sample.rows.select(
         F.col("position._hash").alias("key"),
         F.row_number().over(Window.partitionBy("position._hash").orderBy("position")).alias("place"),
         F.to_json("position", _JSON_FORMATS).alias("text"),
     )
     cuts = sorted(numbered.where(F.col("place") % SAMPLES_PER_SLICE == 0).collect())
-    if not cuts:
+    hot = {cut.key for cut in cuts if cut.place >= sample.hot_from}
+    if not hot:
         return None
-    return _Cuts(sorted({cut.key for cut in cuts}), [cut.text for cut in cuts], sample.schema["position"].dataType)
+    return _Cuts(sorted(hot), [cut.text for cut in cuts if cut.key in hot], positions.schema["position"].dataType)
 
 
 _FRAME_END = {Span.THROUGH: Window.currentRow, Span.BEFORE: -1, Span.WHOLE: Window.unboundedFollowing}

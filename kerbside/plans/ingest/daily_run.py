@@ -8,17 +8,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbside.functions.times import date_literal
-from kerbside.plans.ingest.ledger import Run, delivered_in, finished_runs
+from kerbside.plans.ingest.ledger import Run, delivered_in, finished_runs, refused_days, run_id_of
 from kerbside.plans.ingest.loading import accepted_rows, ensure_tables, extend_qr_codes, load_feed
-from kerbside.plans.ingest.staging import report_malformed_lines, stage
+from kerbside.plans.ingest.staging import stage
+from kerbside.plans.ingest.validation import first_fault
 from kerbside.plans.serving.lookup_table import publish_lookup_table
 from kerbside.schemas import FEEDS, PICKUP_FEED, QR_CODES, Feed
 from kerbside.session import run_together
 from kerbside.sources.csv_files import feed_folder, is_single_file, read_deliveries, read_single_file
 from kerbside.sources.warehouse import Snapshot, Transaction, Warehouse
 
+REFUSED_LINES = "refused_lines"
+
+_REFUSED_LINES_SCHEMA = (
+    "run_id string, line_id bigint, record_id string, violation string, column_name string, bad_value string"
+)
 _BUILT_ON_NOTE = "lookup_table.built_on"
 
 
@@ -51,30 +58,38 @@ class LoadConfig:
         return cls(settings["warehouse"], {feed: routes[feed.name]["source"] for feed in feeds})
 
 
+def _report_faults(tables: Transaction, feed: Feed, staged: DataFrame, refused: list[Run]) -> None:
+    """Keep the faults of refused files, which the next load's staging would otherwise wipe out."""
+    checked = staged.where(delivered_in(refused)).withColumn("fault", first_fault(feed))
+    columns = [run_id_of(refused).alias("run_id"), "line_id", F.col(feed.key).alias("record_id"), "fault.*"]
+    tables.append(REFUSED_LINES, checked.where(F.isnotnull("fault")).select(*columns))
+
+
 def _load_lines(tables: Transaction, feed: Feed, lines: DataFrame) -> list[Run]:
     staged = stage(tables, lines, feed)
     runs = load_feed(tables, feed, staged, again=True)
     if feed.name == PICKUP_FEED.name and any(run.accepted for run in runs):
         extend_qr_codes(tables, accepted_rows(staged, feed, runs))
+    if refused := [run for run in runs if not run.accepted]:
+        _report_faults(tables, feed, staged, refused)
     return runs
 
 
 def load_files(tables: Transaction, lines: Mapping[Feed, DataFrame]) -> list[Run]:
     """Stage, validate and load the given files of all feeds side by side, and extend the QR table.
 
-    A malformed line or a faulty row refuses its file and nothing else.
+    A malformed line or a faulty row refuses its file and nothing else, and is added to `refused_lines`.
     """
     ensure_tables(tables, [*(feed.table for feed in lines), QR_CODES])
+    if not tables.has(REFUSED_LINES):
+        tables.create(REFUSED_LINES, StructType.fromDDL(_REFUSED_LINES_SCHEMA))
     loads = [partial(_load_lines, tables, feed, feed_lines) for feed, feed_lines in lines.items()]
-    runs = [run for feed_runs in run_together(tables.spark, *loads) for run in feed_runs]
-    if not all(run.accepted for run in runs):
-        report_malformed_lines(tables, {feed: tables.read(feed.staging_name) for feed in lines})
-    return runs
+    return [run for feed_runs in run_together(tables.spark, *loads) for run in feed_runs]
 
 
 def _rebuild_lookup_table(tables: Transaction, feeds: list[Feed], runs: list[Run]) -> None:
     """Each day without a refused file replaces the whole table, so only the last such day's build is made."""
-    clean_days = {run.batch_date for run in runs} - {run.batch_date for run in runs if not run.accepted}
+    clean_days = {run.batch_date for run in runs} - refused_days(tables)
     if not clean_days:
         return
     built_on = max(clean_days)

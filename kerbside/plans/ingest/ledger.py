@@ -47,6 +47,12 @@ def finished_runs(tables: Snapshot, feed: Feed) -> list[Run]:
     return [Run(**{**entry, "batch_date": date.fromisoformat(entry["batch_date"])}) for entry in entries]
 
 
+def refused_days(tables: Snapshot) -> set[date]:
+    """The days on which some feed's latest attempt was refused."""
+    latest = {(run.feed, run.batch_date): run for feed in FEEDS for run in finished_runs(tables, feed)}
+    return {run.batch_date for run in latest.values() if not run.accepted}
+
+
 def delivered_in(runs: Iterable[Run], batch_date: str = "batch_date") -> Column:
     """Whether a row belongs to the delivery of one of `runs`."""
     return F.col(batch_date).isin([date_literal(run.batch_date) for run in runs])
@@ -84,8 +90,7 @@ def record_runs(tables: Transaction, runs: Iterable[Run]) -> None:
     for run in runs:
         entry = {**asdict(run), "batch_date": run.batch_date.isoformat()}
         tables.notes.setdefault(f"runs.{run.feed}", []).append(entry)
-        if not run.accepted:
-            log.warning("%s", run)
+        log.log(logging.INFO if run.accepted else logging.WARNING, "%s", run)
 
 
 def run_history(tables: Snapshot) -> DataFrame:

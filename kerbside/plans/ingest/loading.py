@@ -77,7 +77,7 @@ def as_log_entries(rows: DataFrame, feed: Feed, run_id: Column) -> DataFrame:
     return rows.select(F.col(feed.key).alias("id"), F.lit(feed.name).alias("table_name"), run_id.alias("run_id"))
 
 
-def judge(tables: Transaction, feed: Feed, staged: DataFrame, again: bool = False) -> list[Run]:
+def validate_deliveries(tables: Transaction, feed: Feed, staged: DataFrame, again: bool = False) -> list[Run]:
     """Validate the deliveries that are not finished yet, or all of them `again`. One row per delivery is fetched."""
     pending = staged if again else staged.where(~delivered_in(finished_runs(tables, feed)))
     return name_runs(tables, feed, verdicts({feed: pending}).collect())
@@ -95,7 +95,7 @@ def load_feed(tables: Transaction, feed: Feed, staged: DataFrame, again: bool =
     the delivery that adds it are dropped without a log entry. Returns the runs, refused ones included.
     """
     ensure_tables(tables, [feed.table])
-    runs = judge(tables, feed, staged, again)
+    runs = validate_deliveries(tables, feed, staged, again)
     if any(run.accepted for run in runs):
         rows = accepted_rows(staged, feed, runs)
         additions = add_new_keys(tables, feed, rows)

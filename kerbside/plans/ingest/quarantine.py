@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.frames import stack
@@ -21,10 +21,20 @@ def quarantine_name(feed: Feed) -> str:
     return f"quarantined_{feed.table.name}"
 
 
-def set_aside(tables: Transaction, feed: Feed, checked: DataFrame) -> DataFrame:
-    """Quarantine the staged rows that have a `fault`, unchanged and with the rule they broke. Returns them."""
-    columns = [*feed.staging_schema.names, "fault.violation", "fault.column_name"]
-    return tables.append(quarantine_name(feed), checked.where(F.isnotnull("fault")).select(*columns))
+def set_aside(tables: Transaction, feed: Feed, staged: DataFrame) -> DataFrame:
+    """Quarantine the faulty rows, unchanged and with the rule they broke. Returns all rows with `is_quarantined`.
+
+    The mark comes from what was written, so the costly validation runs once, however often the rows are read.
+    """
+    faulty = staged.withColumn("fault", first_fault(feed)).where(F.isnotnull("fault"))
+    named = faulty.select(*feed.staging_schema.names, "fault.violation", "fault.column_name")
+    places = tables.append(quarantine_name(feed), named).select(*ARRIVAL_ORDER, F.lit(True).alias("is_quarantined"))
+    return lookup_join(staged, places, list(ARRIVAL_ORDER), "left", spread_by="line_id").fillna(False, "is_quarantined")
+
+
+def is_valid(feed: Feed) -> Column:
+    """On a row that `set_aside` returned."""
+    return is_data_row(feed) & ~F.col("is_quarantined")
 
 
 def _with_outcome(marked: DataFrame, feed: Feed, first_lines: DataFrame) -> DataFrame:
@@ -34,7 +44,7 @@ def _with_outcome(marked: DataFrame, feed: Feed, first_lines: DataFrame) -> Data
     `inserted` and the others in its delivery are a `repeat`. All remaining valid rows are a `duplicate`.
     """
     outcome = (
-        F.when(F.isnotnull("violation"), "quarantined")
+        F.when(F.col("is_quarantined"), "quarantined")
         .when(F.isnull(feed.key), "no_key")
         .when(is_header(feed), "header")
         .when(F.isnull("first_line"), "duplicate")
@@ -46,9 +56,8 @@ def _with_outcome(marked: DataFrame, feed: Feed, first_lines: DataFrame) -> Data
 
 
 def _load_rows(tables: Transaction, feed: Feed, staged: DataFrame) -> DataFrame:
-    faults = set_aside(tables, feed, staged.withColumn("fault", first_fault(feed))).select(*ARRIVAL_ORDER, "violation")
-    marked = lookup_join(staged, faults, list(ARRIVAL_ORDER), "left", spread_by="line_id")
-    valid = marked.where(is_data_row(feed) & F.isnull("violation"))
+    marked = set_aside(tables, feed, staged)
+    valid = marked.where(is_valid(feed))
     added = add_new_keys(tables, feed, valid)
     first_lines = valid.groupBy(*added.columns).agg(F.min("line_id").alias("first_line")).join(added, added.columns)
     rows = materialise(_with_outcome(marked, feed, first_lines))

@@ -6,16 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.operators.frames import local_frame
 from kerbside.plans.ingest import daily_run, drills, loading, quarantine, staging, table_setup, validation
 from kerbside.plans.serving.lookup_table import LOOKUP_SCHEMA, LOOKUP_TABLE
-from kerbside.schemas import (
-    DEPLOYMENT_FEED,
-    DUPLICATE_LOG,
-    FEEDS,
-    PICKUP_FEED,
-    QR_CODES,
-    RIDE_FEED,
-    VALIDATED_TABLES,
-    Feed,
-)
+from kerbside.schemas import DEPLOYMENT_FEED, DUPLICATE_LOG, PICKUP_FEED, QR_CODES, RIDE_FEED, VALIDATED_TABLES, Feed
 from kerbside.session import map_together
 from kerbside.sources.csv_files import write_deliveries
 from kerbside.sources.scratch import new_folder
@@ -39,9 +30,7 @@ def load_csv_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Split the delivered CSV files into one all-text staging table per feed, flagging malformed lines."""
     lines = FleetTables(spark, folder).csv_lines
     with Warehouse.scratch(spark, "staging").transaction() as tables:
-        staged = map_together(spark, lambda feed: staging.stage(tables, lines, feed), FEEDS)
-        staging.report_malformed_lines(tables, staged)
-    return staging.staged_lines(staged)
+        return staging.staged_lines(staging.stage_feeds(tables, lines))
 
 
 def classify_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +79,7 @@ def merge_qr_codes(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = loading.working_copy(fleet, "qr-codes")
     staged = fleet.staged(PICKUP_FEED)
     with warehouse.transaction() as tables:
-        runs = loading.judge(tables, PICKUP_FEED, staged)
+        runs = loading.validate_deliveries(tables, PICKUP_FEED, staged)
         loading.extend_qr_codes(tables, loading.accepted_rows(staged, PICKUP_FEED, runs))
     return warehouse.read(QR_CODES.name)
 

@@ -1,13 +1,15 @@
 """Splitting delivered lines into all-text staging tables. Nothing is trimmed, typed or left out here."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.parsing import split_csv_line, unquote_csv_field
 from kerbside.operators.frames import computed_once, stack
-from kerbside.schemas import COORDINATES, Feed
+from kerbside.schemas import COORDINATES, FEEDS, Feed
+from kerbside.session import map_together
 from kerbside.sources.warehouse import Transaction
 
 MALFORMED_LINES = "malformed_lines"
@@ -30,13 +32,13 @@ def stage(tables: Transaction, lines: DataFrame, feed: Feed) -> DataFrame:
     return tables.replace(feed.staging_name, split_lines(lines, feed))
 
 
-def report_malformed_lines(tables: Transaction, staged: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Add the lines that could not be split, each with its file, to the table `malformed_lines`."""
-    lines = [
-        rows.select(F.lit(feed.name).alias("feed"), "batch_date", "line_id", F.col("malformed_line").alias("line"))
-        for feed, rows in staged.items()
-    ]
-    return tables.append(MALFORMED_LINES, stack(*lines).where(F.isnotnull("line")))
+def stage_feeds(tables: Transaction, lines: DataFrame) -> dict[Feed, DataFrame]:
+    """`stage` all feeds, and add the lines that could not be split, each with its file, to `malformed_lines`."""
+    staged = map_together(tables.spark, partial(stage, tables, lines), FEEDS)
+    all_lines = stack(*(rows.withColumn("feed", F.lit(feed.name)) for feed, rows in staged.items()))
+    unsplit = all_lines.select("feed", "batch_date", "line_id", F.col("malformed_line").alias("line"))
+    tables.append(MALFORMED_LINES, unsplit.where(F.isnotnull("line")))
+    return staged
 
 
 def with_common_names(rows: DataFrame, feed: Feed) -> DataFrame:

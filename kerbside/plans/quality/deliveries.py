@@ -9,7 +9,7 @@ from kerbside.functions.amounts import total
 from kerbside.functions.parsing import zero_as_null
 from kerbside.functions.times import date_literal, utc_date
 from kerbside.operators.frames import stack
-from kerbside.operators.new_keys import first_if_absent
+from kerbside.operators.new_keys import first_if_absent, possible_matches
 from kerbside.operators.quantiles import mean_value, ranked_values
 from kerbside.operators.skew import salted_join
 from kerbside.plans.ingest.validation import ARRIVAL_ORDER, first_fault, is_data_row, valid_rows
@@ -43,7 +43,7 @@ def repeated_keys(staged: Mapping[Feed, DataFrame]) -> DataFrame:
 
 def dropped_corrections(staged: DataFrame, rides: DataFrame) -> DataFrame:
     """The valid staged rides that differ in value from the stored ride of their id, which the load would keep."""
-    stored = rides.select("ride_id", F.struct(*RIDES.columns[1:]).alias("stored"))
+    stored = possible_matches(rides, staged, "ride_id").select("ride_id", F.struct(*RIDES.columns[1:]).alias("stored"))
     paired = salted_join(valid_rows(staged, RIDE_FEED), stored, "ride_id", spread_by="line_id", sized_like=staged)
 
     def name_if_changed(field: Field) -> Column:

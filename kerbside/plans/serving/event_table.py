@@ -104,7 +104,7 @@ def refresh_event_table(tables: Transaction) -> DataFrame:
     retagged = ~F.col("last_deployment_id").eqNullSafe(F.col("old_deployment_id"))
     differing = tagged.where((F.col("change_type") == "inserted") | retagged)
     changes = materialise(_as_events(differing, "change_type", "old_deployment_id"))
-    tables.upsert(EVENT_TABLE, changes.drop("change_type", "old_deployment_id"), EVENT_KEY, layout=_by_vehicle)
+    tables.upsert(EVENT_TABLE, changes.drop("change_type", "old_deployment_id"), EVENT_KEY)
     tables.notes[_COVERS_NOTE] = tables.version
     return changes
 

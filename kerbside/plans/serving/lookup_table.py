@@ -89,7 +89,7 @@ def publish_lookup_table(
 
 
 def upsert_lookup_rows(tables: Transaction, rows: DataFrame) -> None:
-    tables.upsert(LOOKUP_TABLE, rows.select(*LOOKUP_KEY, "event_ids", "response"), LOOKUP_KEY, layout=_by_lookup)
+    tables.upsert(LOOKUP_TABLE, rows.select(*LOOKUP_KEY, "event_ids", "response"), LOOKUP_KEY)
 
 
 def refresh_lookup_table(tables: Transaction) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.util import inheritable_thread_target
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 # No result depends on these settings; they only make jobs faster or their output easier to read.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

@@ -5,6 +5,7 @@ the same file cut into consecutive pieces named `part-00000...`, `part-00001...`
 lines, in the shape of the `csv_lines` table, and split into fields afterwards.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -16,6 +17,8 @@ from kerbside.operators.frames import local_frame
 from kerbside.schemas import CSV_LINES_SCHEMA, FEEDS, Feed
 from kerbside.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 _MAX_PIECE_BYTES = 1 << 40
 
 # The lower 33 bits of `monotonically_increasing_id` count the rows of a task.
@@ -63,6 +66,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 def read_deliveries(spark: SparkSession, folder: str, feed: Feed, wanted: Column | None = None) -> DataFrame:
     """The lines in a feed's folder. Deliveries whose `batch_date` fails the condition `wanted` are not opened."""
     if not Folder(spark, folder).matches("batch_date=*/[^._]*"):
+        log.warning("The %s feed has no deliveries under %s", feed.name, folder)
         return local_frame(spark, [], CSV_LINES_SCHEMA)
     scanned = scan_lines(spark.read, folder, feed)
     return number_lines(scanned if wanted is None else scanned.where(wanted))

@@ -19,7 +19,7 @@ from kerbside.schemas import (
 )
 from kerbside.sources.csv_files import feed_folder, read_deliveries
 from kerbside.sources.folders import Folder
-from kerbside.sources.warehouse import Warehouse
+from kerbside.sources.warehouse import MissingTable, Warehouse
 
 
 class FleetTables:
@@ -32,10 +32,16 @@ class FleetTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._files = Folder(spark, self.folder)
         self._committed = Warehouse(spark, self.folder).snapshot()
 
     def paths(self, name: str) -> list[str]:
-        return self._committed.folders(name) if self._committed.has(name) else [f"{self.folder}/{name}.parquet"]
+        """Where a table's files are. Raises MissingTable if the folder lacks it."""
+        if self._committed.has(name):
+            return self._committed.folders(name)
+        if not self._files.has(f"{name}.parquet"):
+            raise MissingTable(f"{self.folder} has no table {name}.")
+        return [f"{self._files.full_path}/{name}.parquet"]
 
     def stored(self, table: Table) -> DataFrame:
         """Validated history."""
@@ -77,7 +83,7 @@ class FleetTables:
     def csv_lines(self) -> DataFrame:
         """Delivered files that are not staged yet, one row per line. A landing folder `csv_lines` serves as well."""
         landing = f"{self.folder}/{CSV_LINES}"
-        if Folder(self.spark, landing).matches("feed=*"):
+        if self._files.matches(f"{CSV_LINES}/feed=*"):
             return stack(*(read_deliveries(self.spark, feed_folder(landing, feed), feed) for feed in FEEDS))
         return self._read(CSV_LINES, CSV_LINES_SCHEMA)
 

@@ -12,7 +12,7 @@ dies earlier leaves folders that no reader sees. A warehouse has one writer at a
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,15 +34,13 @@ WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _FOLDER_NAME = re.compile(r"(?P<version>[0-9]{10})-[0-9a-f]{32}")
 _PATCH_FIELDS = [StructField("_patch", IntegerType()), StructField("_removed", BooleanType())]
 
-Layout = Callable[[DataFrame], DataFrame]
-
 
 def _newest(patches: DataFrame, key: Sequence[str]) -> DataFrame:
     return first_per_key(patches, key, [F.desc("_patch"), "_removed"])
 
 
 class MissingTable(LookupError):
-    """No commit has created the table."""
+    """A table that a job needs does not exist."""
 
 
 class Warehouse:
@@ -87,6 +85,7 @@ class Snapshot:
         newest = max((name for name in warehouse.commits.names() if name.endswith(".json")), default=None)
         state = json.loads(warehouse.commits.read_text(newest)) if newest else {}
         self.spark = warehouse.spark
+        self._warehouse = warehouse
         self.version: int = state.get("version", 0)
         self.notes: dict = state.get("notes", {})
         self._tables: dict = state.get("tables", {})
@@ -104,7 +103,7 @@ class Snapshot:
     def folders(self, table: str) -> list[str]:
         """Where a table's files are."""
         entry = self._entry(table)
-        return [part["path"] for part in entry["parts"]] + entry["patches"]
+        return [self._resolve(path) for path in (*(part["path"] for part in entry["parts"]), *entry["patches"])]
 
     def read(self, table: str) -> DataFrame:
         entry = self._entry(table)
@@ -134,7 +133,11 @@ class Snapshot:
         return self._scan(StructType([*self.schema(table), *_PATCH_FIELDS]), self._entry(table)["patches"])
 
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*map(self._resolve, paths))
+
+    def _resolve(self, path: str) -> str:
+        """The warehouse's own folders are listed relative to its root, so that it can be moved or copied."""
+        return self._warehouse.root + path[1:] if path.startswith("./") else path
 
 
 class Transaction(Snapshot):
@@ -147,7 +150,6 @@ class Transaction(Snapshot):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.version += 1
-        self._warehouse = warehouse
         self._settings = session_settings(self.spark, WRITE_SETTINGS)
 
     def __enter__(self) -> "Transaction":
@@ -181,53 +183,49 @@ class Transaction(Snapshot):
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table's content, which `rows` may be derived from. Returns the rows as written."""
-        self.create(table, rows.schema, [self._write(table, rows)])
-        return self.read(table)
-
-    def upsert(
-        self,
-        table: str,
-        rows: DataFrame,
-        key: Sequence[str],
-        removed: DataFrame | None = None,
-        layout: Layout = lambda rows: rows,
-    ) -> None:
+        self.create(table, rows.schema)
+        return self.append(table, rows)
+
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> None:
         """Insert or replace rows by their unique, non-null key, and drop the keys in `removed` that `rows` lacks."""
         if not self.has(table):
-            self.replace(table, layout(rows))
+            self.create(table, rows.schema)
+        entry = self._entry(table)
+        entry["key"] = list(key)
+        if not self.folders(table):
+            self.append(table, rows)
             return
         self._require_columns(table, rows)
-        entry = self._tables[table]
         patch = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             patch = stack(patch, removed.select(*key, F.lit(True).alias("_removed")))
-        entry["key"] = list(key)
-        entry["patches"].append(self._write(table, layout(patch.withColumn("_patch", F.lit(len(entry["patches"]))))))
+        entry["patches"].append(self._write(table, patch.withColumn("_patch", F.lit(len(entry["patches"])))))
         if len(entry["patches"]) > MAX_PATCHES:
-            self._merge_patches(table, layout)
+            self._merge_patches(table)
 
     def compact(self, table: str) -> None:
         """Rewrite a table as one folder. To `added_after`, its rows are as old as the newest of them."""
-        newest = max((part["version"] for part in self._entry(table)["parts"]), default=self.version)
-        self.replace(table, self.read(table))
-        self._tables[table]["parts"][0]["version"] = newest
+        entry = self._entry(table)
+        newest = max((part["version"] for part in entry["parts"]), default=self.version)
+        entry.update(parts=[{"path": self._write(table, self.read(table)), "version": newest}], patches=[])
 
     def drop_all(self) -> None:
         """Forget every table and note. Their files stay where they are."""
         self._tables.clear()
         self.notes.clear()
 
-    def _merge_patches(self, table: str, layout: Layout) -> None:
+    def _merge_patches(self, table: str) -> None:
         entry, patches = self._entry(table), self._patches(table)
         if patches.count() >= MAX_PATCHED_SHARE * self.added_after(table, 0).count():
-            self.replace(table, layout(self.read(table)))
+            self.compact(table)
         else:
-            merged = _newest(patches, entry["key"]).withColumn("_patch", F.lit(0))
-            entry["patches"] = [self._write(table, layout(merged))]
+            entry["patches"] = [self._write(table, _newest(patches, entry["key"]).withColumn("_patch", F.lit(0)))]
 
     def _write(self, table: str, rows: DataFrame) -> str:
-        path = f"{self._warehouse.root}/{table}/{self.version:010d}-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        """Write a new folder. Where the table has a key, files are sorted by it, so that a filter skips most pages."""
+        key = self._entry(table)["key"]
+        path = f"./{table}/{self.version:010d}-{uuid.uuid4().hex}"
+        (rows.sortWithinPartitions(*key) if key else rows).write.parquet(self._resolve(path))
         return path
 
     def _require_columns(self, table: str, rows: DataFrame) -> None:

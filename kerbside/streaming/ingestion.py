@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from kerbside.functions.amounts import total_amount
 from kerbside.functions.times import HOUR, floor_time, utc_date
 from kerbside.operators.frames import stack
-from kerbside.operators.new_keys import absent
+from kerbside.operators.new_keys import first_if_absent
 from kerbside.plans.ingest.daily_run import load_files
-from kerbside.plans.ingest.quarantine import set_aside
+from kerbside.plans.ingest.quarantine import is_valid, set_aside
 from kerbside.plans.ingest.staging import with_common_names
-from kerbside.plans.ingest.validation import ARRIVAL_ORDER, first_fault, is_data_row, typed_columns, valid_rows
+from kerbside.plans.ingest.validation import ARRIVAL_ORDER, typed_columns, valid_rows
 from kerbside.schemas import DUPLICATE_LOG, FEEDS, RIDE_FEED
 from kerbside.session import run_together
 from kerbside.sources.csv_files import number_lines
@@ -47,25 +47,18 @@ def delivered_records(tables: Snapshot) -> DataFrame:
 
 
 def new_rides_job(inbox: Inbox, stored_rides: DataFrame) -> StreamJob:
-    """Append the first valid row of each ride that is not stored yet to `new_rides`, and quarantine faulty rows."""
-    checked = inbox.staged(RIDE_FEED).withColumn("fault", first_fault(RIDE_FEED))
-    is_faulty = F.isnotnull("fault")
-    # A faulty row is a group of its own, so it neither reserves its key nor hides behind a valid row.
-    own_group = F.when(is_faulty, F.concat_ws(":", *ARRIVAL_ORDER)).alias("faulty_line")
-    details = [name for name in checked.columns if name not in ("ride_id", *ARRIVAL_ORDER)]
-    first = F.min(F.struct(*ARRIVAL_ORDER, *details)).alias("first")
-    firsts = first_sightings(checked.where(is_data_row(RIDE_FEED) | is_faulty), ["ride_id", own_group], first)
+    """Append the first valid row of each ride that is not stored yet to `new_rides`, and quarantine faulty rows.
+
+    The job needs no state of its own: the rides that it has emitted count as stored.
+    """
 
     def append(tables: Transaction, batch: DataFrame) -> None:
-        rows = materialise(batch)
-        new = absent(rows.where(~is_faulty), stored_rides, "ride_id")
-        run_together(
-            tables.spark,
-            lambda: tables.append(NEW_RIDES, new.select(*ARRIVAL_ORDER, *typed_columns(RIDE_FEED))),
-            lambda: set_aside(tables, RIDE_FEED, rows),
-        )
+        valid = set_aside(tables, RIDE_FEED, batch).where(is_valid(RIDE_FEED))
+        known = stack(stored_rides, tables.read(NEW_RIDES)) if tables.has(NEW_RIDES) else stored_rides
+        new = first_if_absent(valid, known, RIDE_FEED.key, ARRIVAL_ORDER)
+        tables.append(NEW_RIDES, new.select(*ARRIVAL_ORDER, *typed_columns(RIDE_FEED)))
 
-    return StreamJob("new_rides", firsts.select("ride_id", "first.*"), append)
+    return StreamJob("new_rides", inbox.staged(RIDE_FEED), append)
 
 
 def hourly_revenue_job(inbox: Inbox, days_allowed: int = 2) -> StreamJob:

@@ -3,11 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.session import session_settings
+from kerbside.session import PARTITIONS_SETTING, session_settings
 from kerbside.sources.scratch import short_lived_steps
 from kerbside.sources.warehouse import WRITE_SETTINGS, Transaction, Warehouse
 
@@ -20,6 +21,9 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so two must not start at once.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -33,16 +37,21 @@ class StreamJob:
     rows: DataFrame
     apply: Callable[[Transaction, DataFrame], None]
 
-    def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-        """Start or resume. With an interval such as `1 minute`, keep watching; without, stop when caught up."""
+    def start(self, warehouse: Warehouse, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start or resume. With an interval such as `1 minute`, keep watching; without, stop when caught up.
+
+        `partitions` stands in for the session's number of shuffle partitions. Spark keeps that of the first start.
+        """
         spark = self.rows.sparkSession
         writer = (
             self.rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{warehouse.root}/_progress/{self.name}")
             .foreachBatch(partial(self.commit_batch, warehouse))
         )
-        state_store = {name: spark.conf.get(name, default) for name, default in STATE_STORE_DEFAULTS.items()}
-        with session_settings(spark, state_store | WRITE_SETTINGS):
+        settings = {name: spark.conf.get(name, default) for name, default in STATE_STORE_DEFAULTS.items()}
+        if partitions:
+            settings[PARTITIONS_SETTING] = str(partitions)
+        with _STARTING, session_settings(spark, settings | WRITE_SETTINGS):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, warehouse: Warehouse) -> None:

@@ -10,7 +10,7 @@ from kerbside.plans.serving.lookup_table import LOOKUP_TABLE
 from kerbside.schemas import COORDINATES, CSV_LINES, DEPLOYMENT_FEED, FEEDS, PICKUP_FEED, REQUEST_LOG, RIDE_FEED, Feed
 from kerbside.sources.tables import FleetTables
 from kerbside.sources.warehouse import Warehouse
-from kerbside.streaming import ingestion, requests, rides, vehicles
+from kerbside.streaming import alerts, cycles, ingestion, requests, sessions, vehicles
 from kerbside.streaming.inbox import Inbox
 from kerbside.streaming.job import StreamJob
 from kerbside.streaming.replay import DEFAULT_WAVES, by_delivery, in_any_order, replay
@@ -69,19 +69,19 @@ def stream_vehicle_status(spark: SparkSession, folder: str, waves: int = DEFAULT
 
 def stream_cycle_totals(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:
     """Keep ride and revenue totals per deployment, also when a deployment arrives after its rides."""
-    warehouse = _replay_records(FleetTables(spark, folder), rides.cycle_totals_job, waves, RIDE_FEED, DEPLOYMENT_FEED)
-    return warehouse.read(rides.CYCLE_TOTALS).drop("cycle_start")
+    warehouse = _replay_records(FleetTables(spark, folder), cycles.cycle_totals_job, waves, RIDE_FEED, DEPLOYMENT_FEED)
+    return warehouse.read(cycles.CYCLE_TOTALS).drop("cycle_start")
 
 
 def stream_rides_during_pickup(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:
     """Raise an alert for each ride that starts while a pickup of its vehicle is open."""
-    warehouse = _replay_records(FleetTables(spark, folder), rides.pickup_alerts_job, waves, RIDE_FEED, PICKUP_FEED)
-    return warehouse.read(rides.PICKUP_ALERTS)
+    warehouse = _replay_records(FleetTables(spark, folder), alerts.pickup_alerts_job, waves, RIDE_FEED, PICKUP_FEED)
+    return warehouse.read(alerts.PICKUP_ALERTS)
 
 
 def stream_ride_sessions(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:
     """Group each vehicle's live rides into spells of continuous use, which a late ride can join up."""
-    return _replay_records(FleetTables(spark, folder), rides.sessions_job, waves, RIDE_FEED).read(rides.SESSIONS)
+    return _replay_records(FleetTables(spark, folder), sessions.sessions_job, waves, RIDE_FEED).read(sessions.SESSIONS)
 
 
 def stream_resolve_requests(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:

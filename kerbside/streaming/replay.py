@@ -10,7 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.session import run_together
+from kerbside.operators.sizing import stored_bytes
+from kerbside.session import PARTITIONS_SETTING, run_together
 from kerbside.sources.scratch import new_folder
 from kerbside.sources.warehouse import Warehouse
 from kerbside.streaming.inbox import Inbox
@@ -18,6 +19,8 @@ from kerbside.streaming.job import StreamJob
 
 DEFAULT_WAVES = 2
 
+_BYTES_PER_PARTITION = 16 << 20
+
 Wave = Mapping[str, DataFrame]
 
 
@@ -35,12 +38,18 @@ def by_delivery(name: str, rows: DataFrame, n_waves: int) -> list[Wave]:
     return [{name: rows.where(dealt == wave)} for wave in range(n_waves)]
 
 
+def _partitions_for(spark: SparkSession, wave: Wave) -> int:
+    """No more partitions than the rows need. Spark never merges those of a state store, and each is costly to open."""
+    needed = sum(map(stored_bytes, wave.values())) // _BYTES_PER_PARTITION
+    return min(int(spark.conf.get(PARTITIONS_SETTING)), max(needed, spark.sparkContext.defaultParallelism))
+
+
 def replay(warehouse: Warehouse, job: Callable[[Inbox], StreamJob], waves: Sequence[Wave]) -> Warehouse:
     """Deliver each wave to a new inbox and let the job catch up with it. Returns the warehouse."""
-    spark: SparkSession = warehouse.spark
+    spark = warehouse.spark
     inbox = Inbox(spark, new_folder(spark, "inbox"))
     watching = job(inbox)
     for wave in waves:
         run_together(spark, *(partial(inbox.deliver, name, rows) for name, rows in wave.items()))
-        watching.catch_up(warehouse)
+        watching.start(warehouse, partitions=_partitions_for(spark, wave)).awaitTermination()
     return warehouse

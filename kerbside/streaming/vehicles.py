@@ -36,7 +36,11 @@ def status_job(inbox: Inbox) -> StreamJob:
         (status == "deploy_end").alias("on_street"),
         (F.col("n_events") / 2).cast("bigint").alias("n_tasks"),
     )
-    return StreamJob("status", statuses, lambda tables, batch: tables.upsert(VEHICLE_STATUS, batch, ["vehicle_id"]))
+
+    def upsert(tables: Transaction, batch: DataFrame) -> None:
+        tables.upsert(VEHICLE_STATUS, batch, ["vehicle_id"])
+
+    return StreamJob("status", statuses, upsert)
 
 
 def _still_relevant(history: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The command line, from an empty warehouse to an answer. All records are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -33,7 +34,7 @@ def test_from_delivered_files_to_answers(run, warehouse, config, tmp_path):
     for feed in FEEDS:
         deliver_csv(tmp_path, feed, 1, text_record(feed, feed.name))
     run("create", warehouse.root)
-    assert "Accepted ride_2024-05-01" in run("load", config)
+    assert "Loaded 3 of 3 deliveries" in run("load", config)
     assert "0 lookup rows and 2 dashboard events" in run("refresh", warehouse.root)
     assert "/rides/" in run("compact", warehouse.root, "rides")
     assert "pickup_2024-05-01" in run("runs", warehouse.root)
@@ -45,15 +46,18 @@ def test_from_delivered_files_to_answers(run, warehouse, config, tmp_path):
         run("create", warehouse.root)
 
 
-def test_a_refused_file_fails_the_command(run, config, tmp_path):
+def test_a_refused_file_fails_the_command(run, warehouse, config, tmp_path):
     deliver_csv(tmp_path, RIDE_FEED, 1, text_record(RIDE_FEED, "a", vehicle_id="short"))
-    with pytest.raises(SystemExit, match="1"):
+    with pytest.raises(SystemExit, match="refused_lines"):
         run("load", config)
+    assert "short" in run("sql", warehouse.root, "SELECT bad_value FROM refused_lines")
 
 
 def test_a_missing_table_is_a_message_not_a_traceback(run, warehouse):
     with pytest.raises(SystemExit, match="no table vehicle_lookups"):
         run("lookup", warehouse.root, "CODE01")
+    with pytest.raises(SystemExit, match="no table rides"):
+        run("query", "ride_measures", warehouse.root)
 
 
 def test_a_querys_parameters_are_options(spark, run, sample_fleet, tmp_path):
@@ -63,7 +67,8 @@ def test_a_querys_parameters_are_options(spark, run, sample_fleet, tmp_path):
 
 
 def test_every_query_says_what_it_does():
-    assert all(query.__doc__ for query in all_queries().values())
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name, query in all_queries().items() if not query.__doc__ or f"`{name}`" not in listing] == []
 
 
 def test_every_stream_job_saves_its_progress_under_its_own_name(spark, empty_fleet, tmp_path):

@@ -4,9 +4,9 @@ import json
 
 import pytest
 
-from kerbside.plans.ingest.daily_run import InvalidConfig, LoadConfig, lookup_built_on, run_load
+from kerbside.plans.ingest.daily_run import REFUSED_LINES, InvalidConfig, LoadConfig, lookup_built_on, run_load
 from kerbside.plans.ingest.queries import load_csv_staging
-from kerbside.plans.ingest.staging import MALFORMED_LINES
+from kerbside.plans.ingest.staging import MALFORMED_LINES, stage_feeds
 from kerbside.plans.serving.lookup_table import LOOKUP_TABLE, refresh_lookup_table
 from kerbside.schemas import DEPLOYMENT_FEED, DUPLICATE_LOG, FEEDS, PICKUP_FEED, RIDE_FEED, VALIDATED_TABLES
 from kerbside.session import session_settings
@@ -42,7 +42,7 @@ def served_codes(warehouse) -> list[str]:
 def test_a_refused_file_holds_back_only_itself_and_the_lookup_table(spark, warehouse, config):
     runs = run_load(spark, config)
     assert [(run.run_id, run.violation) for run in runs if not run.accepted] == [("ride_2024-05-03", "line_syntax")]
-    assert rows_of(warehouse.read(MALFORMED_LINES), "feed", "batch_date", "line") == [("ride", day(3), "cut,off")]
+    assert rows_of(warehouse.read(REFUSED_LINES), "run_id", "bad_value") == [("ride_2024-05-03", "cut,off")]
     assert [warehouse.read(table.name).count() for table in VALIDATED_TABLES] == [3, 3, 1, 3]
     assert (lookup_built_on(warehouse.snapshot()), served_codes(warehouse)) == ("2024-05-02", ["CODE01", "CODE02"])
     with warehouse.transaction() as tables:
@@ -59,6 +59,14 @@ def test_a_corrected_file_loads_when_asked_for_again(spark, warehouse, landing,
     assert lookup_built_on(warehouse.snapshot()) == "2024-05-03"
 
 
+def test_a_file_that_comes_late_does_not_clear_its_days_refusal(spark, warehouse, landing, config):
+    deliver_csv(landing, RIDE_FEED, 4, ["cut", "off"])
+    run_load(spark, config)
+    deliver_csv(landing, PICKUP_FEED, 4, text_record(PICKUP_FEED, "task4"))
+    assert [run.accepted for run in run_load(spark, config)] == [True]
+    assert lookup_built_on(warehouse.snapshot()) == "2024-05-02"
+
+
 def test_catching_up_ends_like_running_day_by_day(spark, warehouse, landing, config, tmp_path):
     daily = Warehouse(spark, str(tmp_path / "daily"))
     for number in (1, 2, 3):
@@ -99,6 +107,15 @@ def test_a_folder_of_tables_may_hold_its_deliveries_as_files(spark, landing):
     assert rows_of(lines, "batch_date", "record_id") == [*expected, (day(3), None)]
 
 
+def test_staging_replaces_its_tables_and_reports_malformed_lines_with_their_file(spark, warehouse, landing):
+    lines = FleetTables(spark, str(landing.parent)).csv_lines
+    for number in (3, 1):
+        with warehouse.transaction() as tables:
+            stage_feeds(tables, lines.where(lines.batch_date == day(number)))
+    assert rows_of(warehouse.read(RIDE_FEED.staging_name), "ride_id") == [(padded("ride1"),), ("ride_id",)]
+    assert rows_of(warehouse.read(MALFORMED_LINES), "feed", "batch_date", "line") == [("ride", day(3), "cut,off")]
+
+
 @pytest.mark.parametrize("block_bytes", ["700", "128m"])
 def test_lines_keep_their_order_through_pieces_and_blocks(spark, awkward_fleet, tmp_path, block_bytes):
     def in_order(lines) -> list[tuple]:

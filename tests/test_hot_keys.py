@@ -5,10 +5,11 @@ from itertools import groupby
 from random import Random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kerbside.operators import timeline
-from kerbside.operators.new_keys import absent, first_if_absent
+from kerbside.operators.new_keys import first_if_absent
 from kerbside.operators.ranking import top_per_key
 from kerbside.operators.sizing import MAX_BROADCAST_BYTES_SETTING, fits_broadcast
 from kerbside.operators.skew import lookup_join, salted_join
@@ -96,6 +97,34 @@ def test_a_timeline_spreads_a_hot_key_over_many_tasks(rows, many_tasks, by):
     assert largest_task_share(scanned, "place") < 0.1
 
 
+@pytest.mark.parametrize(
+    "values",
+    [
+        "'', ' ', '\"', '😀', NULL",
+        "double('nan'), double('-inf'), 0.1D, 1e300, NULL",
+        "timestamp_seconds(-7e10), timestamp_micros(-1), TIMESTAMP '1582-10-10', timestamp_seconds(3e11), NULL",
+        "DATE '0001-01-01', DATE '1582-10-10', DATE '1970-01-01', DATE '9999-12-31', NULL",
+        "0BD, 1e-18BD, -1e19BD, 99999999999999999999.999999999999999999BD, NULL",
+    ],
+    ids=["text", "double", "timestamp", "date", "decimal"],
+)
+def test_extreme_values_serve_as_keys_and_cut_points(spark, values):
+    picks = (f"array({values})[int(id {place} % 5)] AS {name}" for name, place in (("key", ""), ("at", "DIV 5")))
+    rows = materialise(spark.range(2500).selectExpr("id", *picks))
+    plain = rows.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("at", "id")))
+    sliced = Timeline(rows, ["key"], ["at", "id"]).scan(rows, place=timeline.row_number())
+    assert "_slice" in plan_of(sliced)
+    assert rows_of(sliced, "id", "place") == rows_of(plain, "id", "place")
+
+
+@pytest.mark.parametrize("cores, is_split", [(8, False), (100, True)])
+def test_a_key_is_split_only_if_it_exceeds_one_cores_share(spark, monkeypatch, cores, is_split):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    tenths = materialise(spark.range(3000).selectExpr("id", "id % 10 AS key"))
+    scanned = Timeline(tenths, ["key"], ["id"]).scan(tenths, place=timeline.row_number())
+    assert ("_slice" in plan_of(scanned)) == is_split
+
+
 def test_cut_points_from_other_rows_change_no_result(rows):
     def numbered(sampled):
         return Timeline(sampled, ["key"], ["ts", "id"]).scan(rows, place=timeline.row_number())
@@ -144,6 +173,6 @@ def test_a_long_history_is_screened_only_within_the_broadcast_limit(spark, limit
         return materialise(spark.range(start, end, numPartitions=1).select("id", F.md5(F.hex("id")).alias("key")))
 
     with session_settings(spark, {MAX_BROADCAST_BYTES_SETTING: limit}):
-        new = absent(keys(9_900, 10_100), keys(0, 10_000), "key")
+        new = first_if_absent(keys(9_900, 10_100), keys(0, 10_000), "key", ["id"])
     assert ("BroadcastExchange" in plan_of(new)) == is_screened
     assert rows_of(new, "id") == [(number,) for number in range(10_000, 10_100)]

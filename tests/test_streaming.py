@@ -15,7 +15,7 @@ from kerbside.plans.ingest.quarantine import quarantine_name
 from kerbside.plans.serving.lookup_table import LOOKUP_TABLE, lookup_rows
 from kerbside.schemas import DEPLOYMENTS, DUPLICATE_LOG, PICKUPS, REQUEST_LOG, REQUESTS_SCHEMA, RIDE_FEED, RIDES
 from kerbside.sources.tables import FleetTables
-from kerbside.streaming import ingestion, requests, rides, vehicles
+from kerbside.streaming import alerts, cycles, ingestion, requests, sessions, vehicles
 from kerbside.streaming.inbox import Inbox
 from kerbside.streaming.job import StreamJob
 from kerbside.streaming.replay import in_any_order, replay
@@ -122,28 +122,28 @@ def test_late_rides_are_counted_apart_and_written_aside(spark, inbox, warehouse)
 
 
 def test_a_late_ride_joins_two_sessions(inbox, warehouse, arrive):
-    job = rides.sessions_job(inbox)
+    job = sessions.sessions_job(inbox)
     arrive(job, RIDES, ride("a", "v", 0, 1), ride("c", "v", 2, 1), ride("d", "v", 3.001))
-    assert warehouse.read(rides.SESSIONS).count() == 3
+    assert warehouse.read(sessions.SESSIONS).count() == 3
     arrive(job, RIDES, ride("b", "v", 1, 1))
-    assert rows_of(warehouse.read(rides.SESSIONS)) == [("v", at(0), at(2), 3, 3), ("v", at(3.001), at(3.001), 1, 0)]
+    assert rows_of(warehouse.read(sessions.SESSIONS)) == [("v", at(0), at(2), 3, 3), ("v", at(3.001), at(3.001), 1, 0)]
 
 
 def test_a_late_deployment_takes_over_its_rides(inbox, warehouse, arrive):
-    job = rides.cycle_totals_job(inbox)
+    job = cycles.cycle_totals_job(inbox)
     arrive(job, RIDES, *(ride(str(hour), "v", hour, hour) for hour in (1, 3, 5, 7)))
     for task, hour in (("first", 2), ("second", 5)):
         arrive(job, DEPLOYMENTS, (task, "v", at(0), at(hour)))
-    totals = rows_of(warehouse.read(rides.CYCLE_TOTALS), "task_id", "n_rides", "revenue", "last_ride")
+    totals = rows_of(warehouse.read(cycles.CYCLE_TOTALS), "task_id", "n_rides", "revenue", "last_ride")
     assert totals == [("first", 1, 3, at(3)), ("second", 2, 12, at(7))]
 
 
 def test_late_pickups_raise_one_alert_for_an_old_ride(inbox, warehouse, arrive):
-    job = rides.pickup_alerts_job(inbox)
+    job = alerts.pickup_alerts_job(inbox)
     arrive(job, RIDES, ride("during", "v", 1), ride("after", "v", 2))
     for task, hour in (("first", 0), ("second", 1)):
         arrive(job, PICKUPS, (task, "v", "CODE01", at(hour), at(2)))
-    assert rows_of(warehouse.read(rides.PICKUP_ALERTS), "ride_id", "n_open_pickups") == [("during", 2)]
+    assert rows_of(warehouse.read(alerts.PICKUP_ALERTS), "ride_id", "n_open_pickups") == [("during", 2)]
 
 
 def test_a_late_pickup_brings_back_a_ride_under_its_code(spark, inbox, warehouse, arrive):

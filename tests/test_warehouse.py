@@ -1,9 +1,11 @@
 """Tables change together or not at all, and working files go where the cluster says."""
 
+import shutil
 from collections.abc import Iterator
 from contextlib import suppress
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from kerbside.session import run_together, session_settings
@@ -98,6 +100,25 @@ def test_compacting_keeps_the_rows_and_does_not_make_them_new(warehouse, counts)
     assert warehouse.unused_folders() == before.folders("counts")
 
 
+def test_a_keyed_table_is_sorted_after_compacting(warehouse, counts):
+    with warehouse.transaction() as tables:
+        for keys in ("zebra", "quick"):
+            tables.upsert("counts", counts(**dict.fromkeys(keys, 1)).coalesce(1), ["key"])
+        tables.compact("counts")
+    files = [pq.read_table(file)["key"].to_pylist() for file in warehouse.read("counts").inputFiles()]
+    assert sum(map(len, files)) == 10
+    assert all(keys == sorted(keys) for keys in files)
+
+
+def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, counts, tmp_path):
+    with warehouse.transaction() as tables:
+        tables.append("counts", counts(a=1))
+    copy = storage.Warehouse(spark, shutil.copytree(tmp_path / "warehouse", tmp_path / "copy"))
+    assert rows_of(copy.read("counts")) == [("a", 1)]
+    assert all("/copy/" in file for file in copy.read("counts").inputFiles())
+    assert copy.unused_folders() == []
+
+
 def test_folders_of_a_commit_in_the_making_are_not_called_unused(warehouse, counts):
     with suppress(ConnectionError), warehouse.transaction() as failed:
         failed.append("counts", counts(a=1))
