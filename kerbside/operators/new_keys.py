@@ -9,16 +9,14 @@ from kerbside.operators import bloom
 from kerbside.operators.ranking import first_per_key
 from kerbside.operators.sizing import is_small, max_broadcast_bytes, stored_bytes
 
-# Bare keys are cheap to shuffle. Screening them pays when their table is this many times the size of the arrivals.
-MIN_SIZE_RATIO = 16
 
-
-def possible_matches(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+def possible_matches(stored: DataFrame, rows: DataFrame, key: str, min_size_ratio: int = 16) -> DataFrame:
     """`stored`, less most rows whose key `rows` lacks, so that a join reads a long history but does not shuffle it.
 
     The row count fixes the size of the Bloom filter that does this. If it is too large to broadcast, all rows stay.
+    They also stay unless `stored` is `min_size_ratio` times the size of `rows`; the wider it is, the sooner it pays.
     """
-    if is_small(stored):
+    if is_small(stored) or stored_bytes(stored) < min_size_ratio * stored_bytes(rows):
         return stored
     n_rows = rows.count()
     if n_rows * bloom.BYTES_PER_KEY_IN_MEMORY > max_broadcast_bytes(rows.sparkSession):
@@ -32,7 +30,4 @@ def first_if_absent(rows: DataFrame, stored: DataFrame, key: str, order: Sequenc
 
     Repeats are gone before the join, so no key can unbalance it, and only the key column of `stored` is read.
     """
-    keys = stored.select(key)
-    if stored_bytes(stored) >= MIN_SIZE_RATIO * stored_bytes(rows):
-        keys = possible_matches(keys, rows, key)
-    return first_per_key(rows, [key], order).join(keys, key, "left_anti")
+    return first_per_key(rows, [key], order).join(possible_matches(stored.select(key), rows, key), key, "left_anti")

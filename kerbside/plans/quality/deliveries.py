@@ -43,7 +43,8 @@ def repeated_keys(staged: Mapping[Feed, DataFrame]) -> DataFrame:
 
 def dropped_corrections(staged: DataFrame, rides: DataFrame) -> DataFrame:
     """The valid staged rides that differ in value from the stored ride of their id, which the load would keep."""
-    stored = possible_matches(rides, staged, "ride_id").select("ride_id", F.struct(*RIDES.columns[1:]).alias("stored"))
+    candidates = possible_matches(rides, staged, "ride_id", min_size_ratio=1)
+    stored = candidates.select("ride_id", F.struct(*RIDES.columns[1:]).alias("stored"))
     paired = salted_join(valid_rows(staged, RIDE_FEED), stored, "ride_id", spread_by="line_id", sized_like=staged)
 
     def name_if_changed(field: Field) -> Column:

@@ -62,9 +62,9 @@ def double_booked_rides(spark: SparkSession, folder: str) -> DataFrame:
     return stored_rides.double_bookings(FleetTables(spark, folder).rides)
 
 
-def placeholder_vehicles(spark: SparkSession, folder: str, min_rides_at_once: int = 5) -> DataFrame:
-    """Find the vehicle ids that were on too many rides at once to be a single vehicle."""
-    return stored_rides.concurrent_ids(FleetTables(spark, folder).rides, min_rides_at_once)
+def placeholder_vehicles(spark: SparkSession, folder: str, min_days: int = 3) -> DataFrame:
+    """Find the vehicle ids that are ridden in too many towns at once to be a single vehicle."""
+    return stored_rides.scattered_ids(FleetTables(spark, folder).rides, min_days)
 
 
 def misplaced_ride_ends(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,13 +99,13 @@ FROM rides WINDOW booking AS (PARTITION BY vehicle_id, time_ride_start, time_rid
 QUALIFY ride_id <> original_ride_id"""
 
 PLACEHOLDER_VEHICLES = """
-SELECT vehicle_id, count(*) AS n_rides, max(running) AS most_at_once
+SELECT vehicle_id, count(*) AS n_rides, count(DISTINCT day) AS n_days,
+    count(DISTINCT day) FILTER (far_north OR far_east) AS n_scattered_days
 FROM (
-    SELECT r.vehicle_id, count(*) AS running FROM rides r JOIN rides o
-        ON o.vehicle_id = r.vehicle_id AND o.time_ride_start <= r.time_ride_start
-        AND o.time_ride_end > r.time_ride_start
-    WHERE r.time_ride_end > r.time_ride_start GROUP BY r.vehicle_id, r.ride_id)
-GROUP BY 1 HAVING most_at_once >= 5"""
+    SELECT vehicle_id, time_ride_start::DATE AS day, start_lat > min(start_lat) OVER that_day + 1 AS far_north,
+        start_lng > min(start_lng) OVER that_day + 1 AS far_east
+    FROM rides WINDOW that_day AS (PARTITION BY vehicle_id, time_ride_start::DATE))
+GROUP BY 1 HAVING n_scattered_days >= greatest(3, n_days / 3)"""
 
 MISPLACED_RIDE_ENDS = """
 WITH ends AS (

@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import degree_square
+from kerbside.functions.times import utc_date
 from kerbside.operators.frames import fan_out
 from kerbside.operators.skew import lookup_join
-from kerbside.operators.timeline import running_sum
-from kerbside.plans.events import vehicle_timeline
 
 # A square degree is served if it holds at least one ride end in this many.
 SERVED_SQUARE_ONE_IN = 200
@@ -29,23 +28,23 @@ def double_bookings(rides: DataFrame) -> DataFrame:
     )
 
 
-def concurrent_ids(rides: DataFrame, min_rides_at_once: int) -> DataFrame:
-    """The vehicle ids that were on at least so many rides at one instant.
+def scattered_ids(rides: DataFrame, min_days: int) -> DataFrame:
+    """The vehicle ids that keep being ridden in distant towns on one day, and so must stand for several vehicles.
 
-    A ride that was never closed and a double booking can put a real vehicle on three or four; an id with more
-    stands for several. Rides count up at their start and down at their end, unless they have no length.
+    A UTC day is *scattered* if its starts span more than a degree of latitude or longitude. One wrong position
+    does that too, so an id is listed only if `min_days`, and a third of the days it was ridden on, are scattered.
     """
-    edges = fan_out(
-        rides.where(F.col("time_ride_end") > F.col("time_ride_start")),
-        ["vehicle_id", F.col("ride_id").alias("record_id")],
-        {"ts": "time_ride_end", "precedence": F.lit(-1)},
-        {"ts": "time_ride_start", "precedence": F.lit(1)},
+    lat_span, lng_span = (F.max(axis) - F.min(axis) for axis in ("start_lat", "start_lng"))
+    days = rides.groupBy("vehicle_id", utc_date("time_ride_start")).agg(
+        F.count("*").alias("n_rides"), (F.greatest(lat_span, lng_span) > 1).alias("is_scattered")
     )
-    swept = vehicle_timeline(edges).scan(edges, running=running_sum("precedence"))
-    vehicles = swept.groupBy("vehicle_id").agg(
-        F.count_if(F.col("precedence") == 1).alias("n_rides"), F.max("running").alias("most_at_once")
+    vehicles = days.groupBy("vehicle_id").agg(
+        F.sum("n_rides").alias("n_rides"),
+        F.count("*").alias("n_days"),
+        F.count_if("is_scattered").alias("n_scattered_days"),
     )
-    return vehicles.where(F.col("most_at_once") >= min_rides_at_once)
+    scattered = F.col("n_scattered_days")
+    return vehicles.where((scattered >= min_days) & (3 * scattered >= F.col("n_days")))
 
 
 def stray_positions(rides: DataFrame) -> DataFrame:

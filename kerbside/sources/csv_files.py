@@ -8,9 +8,8 @@ lines, in the shape of the `csv_lines` table, and split into fields afterwards.
 import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from kerbside.functions.times import date_literal
 from kerbside.operators.frames import local_frame
@@ -36,6 +35,7 @@ def is_single_file(source: str) -> bool:
 
 
 def _with_blocks(text: DataFrame, feed: Feed, batch_date: Column) -> DataFrame:
+    """Lines of text with the file, and the block of it, that each came from."""
     return text.select(
         F.lit(feed.name).alias("feed"),
         batch_date.alias("batch_date"),
@@ -45,14 +45,18 @@ def _with_blocks(text: DataFrame, feed: Feed, batch_date: Column) -> DataFrame:
     )
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed) -> DataFrame:
-    """The lines under a feed's folder with the block of the file that each came from, as a batch or a stream."""
-    text = reader.schema("value string, batch_date date").text(folder, lineSep="\n")
-    return _with_blocks(text, feed, F.col("batch_date"))
+def watch_deliveries(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """The stream of the lines that land in a feed's folder, for `number_lines` to number in each micro-batch.
+
+    The date is taken from the path, since Spark cannot know it for a partition column while the folder is empty.
+    """
+    text = spark.readStream.text(f"{folder}/batch_date=*", lineSep="\n", recursiveFileLookup=True)
+    day = F.substring_index(F.substring_index("_metadata.file_path", "batch_date=", -1), "/", 1)
+    return _with_blocks(text, feed, day.cast("date"))
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give the output of `scan_lines` a `line_id` that orders the lines of a delivery, without a shuffle.
+    """Give lines that were just read a `line_id` that orders them within their delivery, without a shuffle.
 
     Each task counts its lines on from the byte offset of their block. It reads at most one block's worth of
     bytes, and so fewer lines than lie between the offsets of two blocks. The ids are not line numbers.
@@ -68,7 +72,8 @@ def read_deliveries(spark: SparkSession, folder: str, feed: Feed, wanted: Column
     if not Folder(spark, folder).matches("batch_date=*/[^._]*"):
         log.warning("The %s feed has no deliveries under %s", feed.name, folder)
         return local_frame(spark, [], CSV_LINES_SCHEMA)
-    scanned = scan_lines(spark.read, folder, feed)
+    text = spark.read.schema("value string, batch_date date").text(folder, lineSep="\n")
+    scanned = _with_blocks(text, feed, F.col("batch_date"))
     return number_lines(scanned if wanted is None else scanned.where(wanted))
 
 

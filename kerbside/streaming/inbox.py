@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from kerbside.operators.frames import stack
 from kerbside.schemas import CSV_LINES, FEEDS, REQUEST_LOG, REQUESTS_SCHEMA, Feed
-from kerbside.sources.csv_files import feed_folder, scan_lines, write_deliveries
+from kerbside.sources.csv_files import feed_folder, watch_deliveries, write_deliveries
 from kerbside.sources.folders import Folder
 
 
@@ -44,15 +44,13 @@ class Inbox:
 
     def csv_lines(self) -> DataFrame:
         """The stream of the lines of all feeds' CSV files, not yet numbered."""
-        folders = {feed: self._existing(feed_folder(f"{self.folder}/{CSV_LINES}", feed)) for feed in FEEDS}
-        return stack(*(scan_lines(self.spark.readStream, folder, feed) for feed, folder in folders.items()))
+        landing = f"{self.folder}/{CSV_LINES}"
+        return stack(*(watch_deliveries(self.spark, feed_folder(landing, feed), feed) for feed in FEEDS))
 
     def _watch(self, table: str, schema: StructType | str) -> DataFrame:
-        return self.spark.readStream.schema(schema).parquet(self._existing(f"{self.folder}/{table}"))
-
-    def _existing(self, path: str) -> str:
-        Folder(self.spark, path).create()
-        return path
+        folder = Folder(self.spark, f"{self.folder}/{table}")
+        folder.create()
+        return self.spark.readStream.schema(schema).parquet(folder.path)
 
 
 def of_feed(tagged: DataFrame, feed: Feed) -> DataFrame:

@@ -7,6 +7,7 @@ from kerbside.functions.amounts import total_amount
 from kerbside.functions.times import HOUR, floor_time, utc_date
 from kerbside.operators.frames import stack
 from kerbside.operators.new_keys import first_if_absent
+from kerbside.operators.skew import lookup_join
 from kerbside.plans.ingest.daily_run import load_files
 from kerbside.plans.ingest.quarantine import is_valid, set_aside
 from kerbside.plans.ingest.staging import with_common_names
@@ -38,8 +39,9 @@ def delivered_records(tables: Snapshot) -> DataFrame:
     """The stored records that a load added or logged, with the delivery that added them and their log entries."""
     records = stack(*(with_common_names(tables.read(feed.table.name), feed) for feed in FEEDS))
     log = tables.read(DUPLICATE_LOG.name).withColumnsRenamed({"table_name": "feed", "id": "record_id"})
+    record = ["feed", "record_id"]
     return (
-        records.join(log.groupBy("feed", "record_id").count(), ["feed", "record_id"], "left")
+        lookup_join(records, log.groupBy(*record).count(), record, "left", spread_by="record_id")
         .where(F.isnotnull("loaded_on") | F.isnotnull("count"))
         .withColumn("times_logged", F.zeroifnull("count"))
         .select("feed", "record_id", "vehicle_id", "time_from", "time_to", "loaded_on", "times_logged")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.keys import is_valid_lookup
 from kerbside.functions.times import MINUTE, floor_time
+from kerbside.operators.new_keys import possible_matches
 from kerbside.plans.serving.lookup_table import lookup_keys
 from kerbside.plans.serving.requests import API, REPORT, endpoint_matches, with_status
 from kerbside.sources.scratch import materialise
@@ -27,7 +28,8 @@ def answers_job(inbox: Inbox, stored: FleetTables) -> StreamJob:
     key = F.when(is_valid_lookup(), F.col("lookup")).alias("lookup")
 
     def answer(tables: Transaction, batch: DataFrame) -> None:
-        tables.append(ANSWERS, with_status(materialise(batch), matches).drop("lookup"))
+        new = materialise(batch)
+        tables.append(ANSWERS, with_status(new, possible_matches(matches, new, "lookup")).drop("lookup"))
 
     return StreamJob("answers", first_sightings(requests, ["request_id", "endpoint", key]), answer)
 

@@ -13,7 +13,16 @@ from pyspark.errors import StreamingQueryException
 from kerbside.plans.ingest.ledger import finished_runs
 from kerbside.plans.ingest.quarantine import quarantine_name
 from kerbside.plans.serving.lookup_table import LOOKUP_TABLE, lookup_rows
-from kerbside.schemas import DEPLOYMENTS, DUPLICATE_LOG, PICKUPS, REQUEST_LOG, REQUESTS_SCHEMA, RIDE_FEED, RIDES
+from kerbside.schemas import (
+    DEPLOYMENTS,
+    DUPLICATE_LOG,
+    PICKUP_FEED,
+    PICKUPS,
+    REQUEST_LOG,
+    REQUESTS_SCHEMA,
+    RIDE_FEED,
+    RIDES,
+)
 from kerbside.sources.tables import FleetTables
 from kerbside.streaming import alerts, cycles, ingestion, requests, sessions, vehicles
 from kerbside.streaming.inbox import Inbox
@@ -103,6 +112,15 @@ def test_a_retried_file_is_neither_stored_nor_logged_twice(inbox, warehouse, tmp
     assert [run.accepted for run in finished_runs(warehouse.snapshot(), RIDE_FEED)] == [True, True, False]
 
 
+def test_a_csv_load_defined_on_an_empty_inbox_resumes_again_and_again(inbox, warehouse, tmp_path):
+    job = ingestion.csv_load_job(inbox)
+    for number, feed in enumerate((RIDE_FEED, PICKUP_FEED, RIDE_FEED), start=1):
+        deliver_csv(tmp_path / "inbox" / "csv_lines", feed, number, text_record(feed, str(number)))
+        job.catch_up(warehouse)
+    job.catch_up(warehouse)
+    assert rows_of(warehouse.read(RIDES.name), "ride_id", "loaded_on") == [(padded("1"), day(1)), (padded("3"), day(3))]
+
+
 def test_a_faulty_row_is_quarantined_and_leaves_its_key_free(spark, inbox, warehouse, empty_fleet):
     job = ingestion.new_rides_job(inbox, FleetTables(spark, empty_fleet).rides)
     rows = staged(spark, RIDE_FEED, *([text_record(RIDE_FEED, "a", gross_amount=text)] for text in ("1,5", "2", "3")))
