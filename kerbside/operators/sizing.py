@@ -55,7 +55,8 @@ def is_small(rows: DataFrame) -> bool:
 
 def materialise_if_large(rows: DataFrame) -> DataFrame:
     """Prepare a frame for being read several times. A small one is cheaper to compute again than to write."""
-    return rows if is_small(rows) else materialise(rows)
+    is_stored = rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
+    return rows if is_stored or is_small(rows) else materialise(rows)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

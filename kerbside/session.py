@@ -4,8 +4,10 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 from typing import Any, TypeVar
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
 
@@ -32,6 +34,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def share_library(spark: SparkSession) -> None:
+    """Let a local session's Python workers import Kerbside from any directory. Clusters get it by `--py-files`."""
+    package = Path(__file__).parent
+    if is_local(spark) and package.is_dir() and not Path(SparkFiles.get(package.name)).exists():
+        spark.sparkContext.addFile(str(package), recursive=True)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, then put the earlier values back."""

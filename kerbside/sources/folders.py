@@ -20,6 +20,11 @@ class Folder:
         """The path with its file system, which means the same from any working directory."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toString()
 
+    @property
+    def uri(self) -> str:
+        """`full_path` with special characters percent-encoded, for libraries that take URIs."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def create(self) -> None:
         self._files.mkdirs(self._hadoop_path(self.path))
 

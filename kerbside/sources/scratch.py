@@ -3,11 +3,12 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.session import is_local
 from kerbside.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         temporary = tempfile.TemporaryDirectory(prefix="kerbside-", ignore_cleanup_errors=True)
         atexit.register(temporary.cleanup)
@@ -42,16 +43,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def _step_path(spark: SparkSession) -> str:
+    parent = spark.sparkContext.getLocalProperty(_STEP_FOLDER_PROPERTY) or _application_folder(spark)
+    return f"{parent}/step-{uuid.uuid4().hex}"
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, cutting its lineage.
 
     Unlike a checkpoint, a Parquet table gives later plans its true size and lets them read single columns.
     """
-    spark = frame.sparkSession
-    parent = spark.sparkContext.getLocalProperty(_STEP_FOLDER_PROPERTY) or _application_folder(spark)
-    path = f"{parent}/step-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stored(frame, _step_path(frame.sparkSession))
 
 
 @contextmanager
@@ -65,3 +72,10 @@ def short_lived_steps(spark: SparkSession) -> Iterator[None]:
             yield
         finally:
             context.setLocalProperty(_STEP_FOLDER_PROPERTY, outer)
+
+
+def materialise_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise the frame that `build` returns, and discard every step that it materialised on the way."""
+    path = _step_path(spark)
+    with short_lived_steps(spark):
+        return _stored(build(), path)
