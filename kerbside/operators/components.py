@@ -1,45 +1,40 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, 2020).
 
-In each step, every node takes the name of the neighbour, or itself, with the least hash. Edges within one name
-vanish, so the graph shrinks by a constant factor however long its chains are, and a node with a huge number
-of neighbours costs only a partial aggregate and a salted join. Every step is written to the shared folder, so a
-lost executor repeats part of one step. What is left once it is counted to fit one slice is finished in one task.
+In each step, every node points at its neighbour with the least hash, and takes the name of that neighbour or of the
+node which that one points at, whichever has the lesser hash. Edges within one name vanish: a star goes in one step,
+and a chain shrinks by a constant factor however long it is. A node with a huge number of neighbours costs only a
+partial aggregate and a salted join. Every step is written to the shared folder, so a lost executor repeats part of one.
 """
 
-from collections.abc import Iterator
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kerbside.operators.frames import fan_out
-from kerbside.operators.sizing import min_slice_rows
+from kerbside.operators.sizing import materialise_if_large
 from kerbside.operators.skew import salted_join
-from kerbside.sources.scratch import materialise
+from kerbside.sources.scratch import materialise, materialise_outcome
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Every `node` that has an edge to another, with its `component`: the name of some node connected to it.
 
-    Nodes may be of any type that can be ordered, and must not be null. `edges` is read more than once.
+    Nodes may be of any type that can be ordered, and must not be null. `edges` is read once.
     """
-    edges = _simple(edges.select(F.col(left).alias("a"), F.col(right).alias("b")))
+    pairs = edges.select(F.col(left).alias("a"), F.col(right).alias("b"))
+    return materialise_outcome(edges.sparkSession, lambda: _components(pairs))
+
+
+def _components(pairs: DataFrame) -> DataFrame:
+    edges = materialise(_simple(pairs))
     renamings = []
-    for step in count():
-        if edges.count() <= min_slice_rows(edges.sparkSession):
-            break
-        edges = edges if step else materialise(edges)
-        renamings.append(materialise(_least_neighbours(edges, seed=step)))
+    while not edges.isEmpty():
+        renamings.append(materialise(_new_names(edges, seed=len(renamings))))
         edges = materialise(_contracted(edges, renamings[-1]))
 
-    components = _finish(edges)
+    components = (renamings.pop() if renamings else edges).toDF("node", "component")
     for renaming in reversed(renamings):
-        later = components.toDF("name", "component")
-        resolved = salted_join(renaming, later, "name", "left", spread_by="node")
-        components = materialise(resolved.select("node", F.coalesce("component", "name").alias("component")))
+        resolved = salted_join(renaming, components.toDF("name", "component"), "name", "left", spread_by="node")
+        components = resolved.select("node", F.coalesce("component", "name").alias("component"))
     return components
 
 
@@ -49,39 +44,17 @@ def _simple(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in ("a", "b"))
-    offers = fan_out(edges, [F.least(*ends).alias("offer")], {"node": "a"}, {"node": "b"})
-    return offers.groupBy("node").agg(F.min("offer")["name"].alias("name"))
+def _new_names(edges: DataFrame, seed: int) -> DataFrame:
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("name"))
+
+    both_ways = fan_out(edges, [], {"node": "a", "neighbour": "b"}, {"node": "b", "neighbour": "a"})
+    pointers = materialise_if_large(both_ways.groupBy("node").agg(F.min(ranked("neighbour"))["name"].alias("next")))
+    two_hops = salted_join(pointers, pointers.toDF("next", "after_next"), "next", spread_by="node")
+    return two_hops.select("node", F.least(ranked("next"), ranked("after_next"))["name"].alias("name"))
 
 
 def _contracted(edges: DataFrame, renaming: DataFrame) -> DataFrame:
     half = salted_join(edges, renaming.toDF("a", "new_a"), "a", spread_by="b")
     both = salted_join(half, renaming.toDF("b", "new_b"), "b", spread_by="a", sized_like=edges)
     return _simple(both.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """The components of at most one slice of edges."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends, texts = (
-            pa.concat_arrays([batch[name] for name in names for batch in batches])
-            for names in (("a", "b"), ("a_text", "b_text"))
-        )
-        numbers = texts.dictionary_encode().indices.to_numpy()
-        first_seen = np.unique(numbers, return_index=True)[1]
-        a, b = numbers.reshape(2, -1)
-        root = np.arange(len(first_seen))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch([ends.take(first_seen), ends.take(first_seen[root])], ["node", "component"])
-
-    node_type = edges.schema["a"].dataType
-    with_texts = edges.select("a", "b", *(F.to_json(F.array(end)).alias(f"{end}_text") for end in ("a", "b")))
-    return with_texts.coalesce(1).mapInArrow(label, StructType().add("node", node_type).add("component", node_type))
