@@ -1,8 +1,8 @@
-"""k-means for points in the plane, in a handful of scans.
+"""k-means for points in the plane. Every point takes part in every step.
 
-Started blindly, Lloyd's iterations need dozens of scans and can stay far from the optimum when the points lie in
-distant towns. Here Spark first merges the points on the finest grid that has only a few thousand occupied cells.
-Good centres for those cells are cheap to find, and Lloyd's iterations over all points then have little left to do.
+Spark's k-means|| chooses the first centres, and Lloyd's iterations move them. Those alone can get stuck with two
+centres in one town and one between two others. So whenever they settle, the two clusters that are cheapest to merge
+give up a centre if it would gain more elsewhere.
 """
 
 from collections.abc import Iterator
@@ -10,20 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.sources.scratch import materialise
-
-MAX_SUMMARY_CELLS = 4096
-
-# A grid's cells are 2^-level units wide. On the coarsest, the clamped plane has fewer than 600 of them.
-_PLANE_EDGE = 180.0
-_GRID_LEVELS = range(-4, 12)
-
-_SEEDINGS = 4
-_CANDIDATES_PER_CENTRE = 16
-_SUMMARY_ITERATIONS = 15
+SEEDING_PASSES = 5
 
 
 @dataclass(frozen=True)
@@ -36,85 +27,61 @@ class Cluster:
     cost: float
 
 
+@dataclass(frozen=True)
+class _Quarters:
+    """For each centre and quadrant around it: its points' number, cost and summed offsets, and the farthest of them."""
+
+    sizes: np.ndarray
+    costs: np.ndarray
+    offsets: np.ndarray
+    farthest: np.ndarray
+
+
 def k_means(points: DataFrame, k: int, tolerance: float = 0.005, seed: int = 0) -> list[Cluster]:
     """`k` clusters, none empty, of stored points (`x`, `y`); one per distinct point if those are fewer.
 
     They are ordered by centre, and a point halfway between two belongs to the first. Moving every centre to the
     mean of its points would lower the total cost by no more than the share `tolerance`.
     """
-    summary = _summary(points, k)
-    if not len(summary):
+    if points.isEmpty():
         return []
-    centres = _best_centres(summary[:, :2], summary[:, 2], min(k, len(summary)), np.random.default_rng(seed))
+    seeding = KMeans(k=max(k, 2), initMode="k-means||", initSteps=SEEDING_PASSES, maxIter=0, seed=seed)
+    centres = np.array(seeding.fit(points.select(F.array("x", "y").alias("features"))).clusterCenters()[:k])
     while True:
-        centres = centres[np.lexsort(centres.T[::-1])]
+        centres = np.unique(centres, axis=0)
         found = _assign(points, centres)
-        if len(found) < len(centres):
-            unused = min(set(range(len(centres))) - {row.centre for row in found})
-            centres[unused] = max(row.farthest for row in found)[1:]
+        sizes, costs, offsets = (values.sum(axis=1) for values in (found.sizes, found.costs, found.offsets))
+        if not sizes.all() or (len(centres) < k and costs.any()):
+            costliest = np.argsort(-found.costs, axis=None)[: np.count_nonzero(found.costs)]
+            centres = np.vstack([centres[sizes > 0], found.farthest.reshape(-1, 2)[costliest]])[:k]
             continue
-        shifts = np.array([(row.dx / row.size, row.dy / row.size) for row in found])
-        gain = sum(row.size * shift @ shift for row, shift in zip(found, shifts, strict=True))
-        if gain <= tolerance * sum(row.cost for row in found) or np.array_equal(centres + shifts, centres):
-            return [Cluster(*map(float, centres[row.centre]), row.size, row.cost) for row in found]
-        centres = centres + shifts
-
-
-def _cell(level: Column) -> list[Column]:
-    clamped = (F.least(F.greatest(axis, F.lit(-_PLANE_EDGE)), F.lit(_PLANE_EDGE)) for axis in "xy")
-    return [F.floor(value * F.pow(2.0, level)) for value in clamped]
-
-
-def _merged(weighted: DataFrame, level: int) -> DataFrame:
-    means = [(F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in "xy"]
-    cells = weighted.groupBy(*_cell(F.lit(level))).agg(*means, F.sum("weight").alias("weight"))
-    return cells.select("x", "y", "weight")
-
-
-def _summary(points: DataFrame, k: int) -> np.ndarray:
-    """Mean x, mean y and weight of at most `MAX_SUMMARY_CELLS` grid cells, in order.
-
-    Where the grid cannot tell `k` of the points apart, the most repeated points stand in for its cells.
-    """
-    fine = materialise(_merged(points.withColumn("weight", F.lit(1)), max(_GRID_LEVELS)))
-    levels = fine.withColumn("level", F.explode(F.lit(list(_GRID_LEVELS))))
-    occupied = levels.groupBy("level").agg(F.count_distinct(*_cell(F.col("level"))).alias("n_cells"))
-    finest = occupied.where(F.col("n_cells") <= MAX_SUMMARY_CELLS).orderBy(F.desc("level")).first()
-    if finest and finest.n_cells > k:
-        cells = _merged(fine, finest.level)
-    else:
-        cells = points.groupBy("x", "y").count().orderBy(F.desc("count"), F.xxhash64("x", "y")).limit(MAX_SUMMARY_CELLS)
-    summary = np.column_stack([column.to_numpy() for column in cells.toArrow().columns])
-    return summary[np.lexsort(summary.T[::-1])]
-
-
-def _best_centres(xy: np.ndarray, weight: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """The best of a few runs of greedy k-means++ and Lloyd's iterations on the summary."""
-    if k == len(xy):
-        return xy.copy()
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return (xy[:, :1] - centres[:, 0]) ** 2 + (xy[:, 1:] - centres[:, 1]) ** 2
-
-    def run() -> np.ndarray:
-        centres = xy[random.choice(len(xy), 1, p=weight / weight.sum())]
-        gaps = squared_distances(centres)[:, 0]
-        while len(centres) < k:
-            candidates = xy[random.choice(len(xy), _CANDIDATES_PER_CENTRE, p=weight * gaps / (weight @ gaps))]
-            left = np.minimum(gaps[:, None], squared_distances(candidates))
-            best = (weight @ left).argmin()
-            centres, gaps = np.vstack([centres, candidates[best]]), left[:, best]
-        for _ in range(_SUMMARY_ITERATIONS):
-            nearest = squared_distances(centres).argmin(axis=1)
-            pull = np.column_stack([np.bincount(nearest, weight * offset, k) for offset in (xy - centres[nearest]).T])
-            centres = centres + pull / np.maximum(np.bincount(nearest, weight, k), 1)[:, None]
-        return centres
-
-    return min((run() for _ in range(_SEEDINGS)), key=lambda centres: weight @ squared_distances(centres).min(axis=1))
-
-
-def _assign(points: DataFrame, centres: np.ndarray) -> list[Row]:
-    """For each centre with points, in order: their number, cost, summed offsets from it, and the farthest of them."""
+        means, worthwhile = centres + offsets / sizes[:, None], tolerance * costs.sum()
+        if ((offsets**2).sum(axis=1) / sizes).sum() > worthwhile and not np.array_equal(means, centres):
+            centres = means
+        elif (relocated := _relocated(centres, found, worthwhile)) is not None:
+            centres = relocated
+        else:
+            return list(map(Cluster, *centres.T.tolist(), sizes.tolist(), costs.tolist()))
+
+
+def _relocated(centres: np.ndarray, found: _Quarters, worthwhile: float) -> np.ndarray | None:
+    """Merge two clusters and give one quarter of a third its own centre, if that is sure to be `worthwhile`."""
+    gains = (found.offsets**2).sum(axis=2) / np.maximum(found.sizes, 1)
+    split, quarter = np.unravel_index(gains.argmax(), gains.shape)
+    sizes = found.sizes.sum(axis=1).astype(float)
+    means = centres + found.offsets.sum(axis=1) / sizes[:, None]
+    losses = np.outer(sizes, sizes) / np.add.outer(sizes, sizes) * ((means[:, None] - means) ** 2).sum(axis=2)
+    losses[split] = losses[:, split] = losses[np.diag_indices_from(losses)] = np.inf
+    if gains.max() - losses.min() <= worthwhile:
+        return None
+    pair = list(np.unravel_index(losses.argmin(), losses.shape))
+    merged = np.average(means[pair], axis=0, weights=sizes[pair])
+    freed = centres[split] + found.offsets[split, quarter] / found.sizes[split, quarter]
+    return np.vstack([np.delete(centres, pair, axis=0), merged, freed])
+
+
+def _assign(points: DataFrame, centres: np.ndarray) -> _Quarters:
+    """One scan that gives every point to its nearest centre."""
 
     def with_nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,11 +92,10 @@ def _assign(points: DataFrame, centres: np.ndarray) -> list[Row]:
 
     assigned = points.select("x", "y").mapInArrow(with_nearest, "x double, y double, centre long, dx double, dy double")
     squared = F.col("dx") * F.col("dx") + F.col("dy") * F.col("dy")
-    clusters = assigned.groupBy("centre").agg(
-        F.count("*").alias("size"),
-        F.sum(squared).alias("cost"),
-        F.sum("dx").alias("dx"),
-        F.sum("dy").alias("dy"),
-        F.struct(F.max(squared), *(F.max_by(axis, squared) for axis in "xy")).alias("farthest"),
+    quarters = assigned.groupBy("centre", F.expr("2 * int(dx > 0) + int(dy > 0)")).agg(
+        F.count("*"), F.sum(squared), F.sum("dx"), F.sum("dy"), *(F.max_by(axis, squared) for axis in "xy")
     )
-    return sorted(clusters.collect())
+    figures = np.zeros((len(centres), 4, 6))
+    for centre, quarter, *values in quarters.collect():
+        figures[centre, quarter] = values
+    return _Quarters(figures[..., 0].astype(np.int64), figures[..., 1], figures[..., 2:4], figures[..., 4:])
