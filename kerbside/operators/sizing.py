@@ -6,7 +6,7 @@ are spread over tasks, never which rows come out.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -24,12 +24,17 @@ MAX_SLICES = 32_768
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 
+# How many tasks' sketches one task merges, and the most groups of tasks that this may make.
+SKETCHES_PER_MERGE = 256
+MAX_MERGE_GROUPS = 4096
+
 # Executors may still be starting up when a job is planned.
 _FEWEST_CORES = 8
 
 _SLICES_OF_A_LARGE_KEY = 16
 _STORED_BYTES_PER_ROW = 48
 _BYTES_PER_FIELD = 16
+_STORED_BYTES_PER_TASK = 128 << 20
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -71,6 +76,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
 
 
+def merge_group(rows: DataFrame) -> Column:
+    """A grouping that deals a frame's tasks, in turn, into groups whose sketches one task can merge."""
+    spark = rows.sparkSession
+    task_bytes = _STORED_BYTES_PER_TASK * min_slice_rows(spark) / DEFAULT_MIN_SLICE_ROWS
+    n_tasks = max(stored_bytes(rows) / task_bytes, int(spark.conf.get(PARTITIONS_SETTING)))
+    n_groups = min(int(n_tasks // SKETCHES_PER_MERGE) + 1, MAX_MERGE_GROUPS)
+    return (F.spark_partition_id() % n_groups).alias("merge_group")
+
+
 @dataclass(frozen=True)
 class Sample:
     """About `SAMPLES_PER_SLICE` rows per slice of an input. A key with at least `hot_from` of them is *hot*."""

@@ -3,20 +3,25 @@
 A first scan takes each column's moments and, from a quantile sketch with a guaranteed rank error, a narrow bracket
 that must hold each quartile. In a second scan, every value outside the brackets is moved to the edge of one. That
 changes no quartile, and leaves only the few values inside the brackets to be shuffled and ranked.
+
+Sketches are merged only within groups of tasks. A quartile of all values lies between the groups' own, so the hull
+of their brackets holds it.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbside.operators.frames import local_frame
 from kerbside.operators.quantiles import QUARTILES, quartiles, ranked_values
+from kerbside.operators.sizing import merge_group
 
 SKETCH_RANK_ERROR = 0.001
 BRACKET_HALF_WIDTH = 0.003
 
-# From this many values on, a bracket reaches at least four ranks beyond the sketch's error on either side.
+# From this many values per sketch on, a bracket reaches at least four ranks beyond each one's error on either side.
 MIN_BRACKETED_VALUES = 2000
 
 _MOMENTS_SCHEMA = "measure string, n bigint, mean double, std double, min_value double, max_value double"
@@ -25,16 +30,35 @@ _MOMENTS_SCHEMA = "measure string, n bigint, mean double, std double, min_value
 def _moments_and_brackets(name: str) -> Column:
     edges = [share + side * BRACKET_HALF_WIDTH for share in QUARTILES.values() for side in (-1, 1)]
     return F.struct(
-        F.lit(name).alias("measure"),
         F.count(name).alias("n"),
         F.avg(name).alias("mean"),
-        F.stddev_samp(name).alias("std"),
+        F.var_pop(name).alias("variance"),
         F.min(name).alias("min_value"),
         F.max(name).alias("max_value"),
         F.percentile_approx(name, edges, int(1 / SKETCH_RANK_ERROR)).alias("edges"),
     )
 
 
+def _combined(name: str, groups: Sequence[Row]) -> dict:
+    """A column's moments from those of its groups, and its `edges` if it has enough values to be bracketed."""
+    groups = [group for group in groups if group.n]
+    n = sum(group.n for group in groups)
+    if not n:
+        return {"measure": name, "n": 0}
+    mean = math.fsum(group.n / n * group.mean for group in groups)
+    squares = math.fsum(group.n * (group.variance + (group.mean - mean) ** 2) for group in groups)
+    edges = [(max if place % 2 else min)(group.edges[place] for group in groups) for place in range(2 * len(QUARTILES))]
+    return {
+        "measure": name,
+        "n": n,
+        "mean": mean,
+        "std": math.sqrt(squares / (n - 1)) if n > 1 else None,
+        "min_value": min(group.min_value for group in groups),
+        "max_value": max(group.max_value for group in groups),
+        "edges": edges if n >= MIN_BRACKETED_VALUES * len(groups) else None,
+    }
+
+
 def _moved_to_brackets(value: Column, edges: Sequence[float]) -> Column:
     """A value as it is if a bracket holds it, else the top of the bracket below it or the bottom of the first."""
     moved = F.when(value < edges[0], edges[0])
@@ -45,15 +69,13 @@ def _moved_to_brackets(value: Column, edges: Sequence[float]) -> Column:
 
 def describe_columns(numbers: DataFrame) -> DataFrame:
     """For each column of doubles, as its `measure`: count, mean, sample deviation, extremes and exact quartiles."""
-    columns = numbers.agg(*map(_moments_and_brackets, numbers.columns)).first()
-    bracketed = numbers.withColumns(
-        {
-            column.measure: _moved_to_brackets(F.col(column.measure), column.edges)
-            for column in columns
-            if column.n >= MIN_BRACKETED_VALUES
-        }
-    )
+    figures = [_moments_and_brackets(name).alias(name) for name in numbers.columns]
+    # At most MAX_MERGE_GROUPS rows.
+    groups = numbers.select("*", merge_group(numbers)).groupBy("merge_group").agg(*figures).collect()
+    columns = [_combined(name, [group[name] for group in groups]) for name in numbers.columns]
+    edges = {column["measure"]: column["edges"] for column in columns if column.get("edges")}
+    bracketed = numbers.withColumns({name: _moved_to_brackets(F.col(name), edges[name]) for name in edges})
     ranked = ranked_values(bracketed.unpivot([], numbers.columns, "measure", "value"), ["measure"], "value")
-    moments = local_frame(numbers.sparkSession, [column.asDict() for column in columns], _MOMENTS_SCHEMA)
+    moments = local_frame(numbers.sparkSession, columns, _MOMENTS_SCHEMA)
     described = moments.join(ranked.groupBy("measure").agg(*quartiles("value")), "measure", "left")
     return described.select("measure", "n", "mean", "std", "min_value", *QUARTILES, "max_value")

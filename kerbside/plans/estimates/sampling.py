@@ -3,20 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.geo import MAX_PLAUSIBLE_KM
 from kerbside.functions.times import ride_minutes
 from kerbside.operators.ranking import top_per_key
 from kerbside.plans.exploration.ride_statistics import of_plausible_length
+from kerbside.sources.scratch import materialise
+
+# Twice as many rides as are wanted pass the first cut, so that hardly ever too few do.
+_FIRST_MARGIN = 2
 
 
 def sample_by_distance(rides: DataFrame, per_band: int = 500, seed: int = 0) -> DataFrame:
     """Up to `per_band` billed rides from each band of one kilometre, each with the `weight` that it stands for.
 
-    The rides whose ids have the least hashes are drawn. That is uniform, and the same whatever the row order.
+    The rides whose ids have the least hashes are drawn. That is uniform, and the same whatever the row order. A band's
+    size tells how small those hashes must be, so only a few times `per_band` rides are ever shuffled.
     """
     eligible = of_plausible_length(rides.where(F.isnotnull("gross_amount")))
-    banded = eligible.withColumns({"km_band": F.floor("kms").cast("int"), "minutes": ride_minutes()})
-    drawn = top_per_key(banded, ["km_band"], [F.xxhash64(F.lit(seed), "ride_id"), "ride_id"], per_band, "draw")
+    banded = eligible.select(
+        "ride_id", F.floor("kms").cast("int").alias("km_band"), "gross_amount", "kms", ride_minutes().alias("minutes")
+    )
     # One row per kilometre of plausible length.
-    band_sizes = F.broadcast(banded.groupBy("km_band").count())
-    weight = (F.col("count") / F.least("count", F.lit(per_band))).alias("weight")
-    return drawn.join(band_sizes, "km_band").select("ride_id", "km_band", "gross_amount", "kms", "minutes", weight)
+    sizes = dict(banded.groupBy("km_band").count().collect())
+    size = F.lit([sizes.get(band, 0) for band in range(MAX_PLAUSIBLE_KM)])[F.col("km_band")]
+    lot = F.xxhash64(F.lit(seed), "ride_id")
+    margin = _FIRST_MARGIN
+    while True:
+        shortlist = materialise(banded.where((lot / 2.0**64 + 0.5) * size <= margin * per_band))
+        listed = dict(shortlist.groupBy("km_band").count().collect())
+        if all(listed.get(band, 0) >= min(n_rides, per_band) for band, n_rides in sizes.items()):
+            break
+        margin *= 4
+    drawn = top_per_key(shortlist, ["km_band"], [lot, "ride_id"], per_band, "draw")
+    return drawn.select(*banded.columns, (size / F.least(size, F.lit(per_band))).alias("weight"))

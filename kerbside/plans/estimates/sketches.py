@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.amounts import total
 from kerbside.functions.geo import distance_km
 from kerbside.functions.times import ride_minutes, utc_date
 from kerbside.operators.frames import fan_out, overall
+from kerbside.operators.sizing import merge_group
 from kerbside.sources.scratch import materialise
 
 # 2^14 entries give both kinds of distinct-count sketch a standard error below 1%.
@@ -14,19 +16,26 @@ QUANTILE_SHARES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 QUANTILE_RANK_ERROR = 0.001
 
 _BUCKETS_PER_HOT_KEY = 16
+_SECOND_LEVEL_GROUPS = 64
 
 
 def column_cardinalities(rows: DataFrame) -> DataFrame:
     """For each column, its exact number of non-null values and an estimate of the distinct ones, in one scan.
 
-    A theta sketch keeps the least hashes that it has seen, so its estimate does not depend on the order of rows.
+    A theta sketch keeps the least hashes that it has seen, so its estimate does not depend on the order of rows. The
+    tasks' sketches are merged in a tree of three levels.
     """
-    figures = []
-    for name in rows.columns:
-        sketch = F.theta_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_SIZE_LOG2)
-        distinct = F.least(F.theta_sketch_estimate(sketch), F.count(name)).alias("approx_distinct")
-        figures.append(F.struct(F.lit(name).alias("column_name"), F.count(name).alias("n_non_null"), distinct))
-    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    names = rows.columns
+    sketched, merged, figures = [], [], []
+    for name in names:
+        count, hashed = f"{name}_count", F.when(F.isnotnull(name), F.xxhash64(name))
+        sketched += [F.count(name).alias(count), F.theta_sketch_agg(hashed, SKETCH_SIZE_LOG2).alias(name)]
+        merged += [total(count).alias(count), F.theta_union_agg(name, SKETCH_SIZE_LOG2).alias(name)]
+        distinct = F.least(F.theta_sketch_estimate(name), count)
+        figures.append({"column_name": F.lit(name), "n_non_null": count, "approx_distinct": distinct})
+    groups = rows.select("*", merge_group(rows)).groupBy("merge_group").agg(*sketched)
+    fewer = groups.groupBy(F.col("merge_group") % _SECOND_LEVEL_GROUPS).agg(*merged)
+    return fan_out(fewer.agg(*merged), [], *figures)
 
 
 def daily_quantiles(rides: DataFrame) -> DataFrame:

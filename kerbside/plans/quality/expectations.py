@@ -1,35 +1,44 @@
 """Expectations learned from the stored history, and deliveries tested against them.
 
-Every expectation is about the mean of some measure over one delivery:
+Most expectations are about the mean of some measure over one delivery:
 
 - `missing`: the share of a column's values that are null;
 - `unreadable`: the share that cannot be read as the column's type;
 - `out_of_range`: the share outside the range that holds 99% of the history; for text, that is a range of lengths;
-- `mean`: the mean of the values, with those outside that range pulled to its ends;
-- `row_count`: the number of rows.
+- `mean`: the mean of the values, with those outside that range pulled to its ends.
 
 The history is cut into days, as it would have been delivered. That shows how much each measure varies from row
 to row and from day to day, and so how far a delivery of a given size may stray. A measure that never varied is
 a `rule` and allows no deviation; any other is a `statistic`. No rows are shuffled, only each day's aggregates.
+
+`row_count` is judged by its ratio to the usual count for its weekday. Both that and its spread are medians, in which
+a day weighs as much as it has rows, so the thin days of a ramp-up move neither.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.decimals import to_double
 from kerbside.functions.parsing import parse_field, zero_as_null
 from kerbside.functions.times import MINUTE, micros_between, utc_date
 from kerbside.operators.frames import computed_once, stack
+from kerbside.operators.sizing import merge_group
 from kerbside.plans.ingest.validation import is_data_row
 from kerbside.schemas import Feed
 from kerbside.session import map_together
+from kerbside.sources.scratch import materialise
 
 RANGE_SHARES = (0.005, 0.995)
 RANGE_RANK_ERROR = 0.001
 DEFAULT_DEVIATIONS = 4.0
 
+# Fleets grow and deliveries hold repeats, so a row count within this factor of the usual one always passes.
+MIN_VOLUME_FACTOR = 2
+
+_DEVIATIONS_PER_MEDIAN_DEVIATION = 1.4826
 _DURATION = "duration_minutes"
 _EXPECTATION = ["feed", "column_name", "expectation"]
 
@@ -71,9 +80,12 @@ def _staged_readings(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _ranges(readings: DataFrame, feed: Feed) -> Ranges:
+    """Sketches are merged within groups of tasks, and the range takes in those of all groups."""
     accuracy = int(1 / RANGE_RANK_ERROR)
-    ends = readings.agg(*(F.percentile_approx(name, RANGE_SHARES, accuracy).alias(name) for name in _numbers(feed)))
-    return {name: tuple(pair) for name, pair in ends.first().asDict().items() if pair}
+    groups = readings.select(*_numbers(feed), merge_group(readings)).groupBy("merge_group")
+    ends = groups.agg(*(F.percentile_approx(name, RANGE_SHARES, accuracy).alias(name) for name in _numbers(feed)))
+    hulls = ends.agg(*(F.array(F.min(F.col(name)[0]), F.max(F.col(name)[1])).alias(name) for name in _numbers(feed)))
+    return {name: (low, high) for name, (low, high) in hulls.first().asDict().items() if low is not None}
 
 
 def _measures(feed: Feed, ranges: Ranges) -> Iterator[str]:
@@ -107,8 +119,40 @@ def _daily_measures(readings: DataFrame, feed: Feed, ranges: Ranges) -> DataFram
     return days.select(F.lit(feed.name).alias("feed"), "batch_date", F.inline("measures")).where(F.col("n") > 0)
 
 
+def _usual_volumes(days: DataFrame) -> DataFrame:
+    """For each feed and weekday, the `expected` row count and the `day_variance` of its logarithm."""
+
+    def median(value: Column) -> Column:
+        return F.percentile(value, 0.5, F.col("observed").cast("bigint"))
+
+    level, weekday = F.log("observed"), F.weekday("batch_date")
+    # One row per feed and day.
+    compared = days.withColumn("usual", median(level).over(Window.partitionBy("feed", weekday)))
+    by_weekday = (F.coalesce(F.max(F.when(weekday == number, F.col("usual"))), median(level)) for number in range(7))
+    feeds = compared.groupBy(*_EXPECTATION).agg(
+        F.array(*map(F.exp, by_weekday)).alias("counts"),
+        F.pow(_DEVIATIONS_PER_MEDIAN_DEVIATION * median(F.abs(level - F.col("usual"))), 2).alias("day_variance"),
+    )
+    return feeds.select(*_EXPECTATION, "day_variance", F.posexplode("counts").alias("weekday", "expected"))
+
+
+def _volume_checks(staged: Mapping[Feed, DataFrame], suite: DataFrame, deviations: float) -> DataFrame:
+    """The bounds on every delivery's number of data rows, even if it has none."""
+    counts = [
+        rows.groupBy(F.lit(feed.name).alias("feed"), "batch_date").agg(F.count_if(is_data_row(feed)).alias("observed"))
+        for feed, rows in staged.items()
+    ]
+    expected = F.col("expected")
+    slack = F.greatest(deviations * F.sqrt(F.col("day_variance") + 1 / expected), F.lit(math.log(MIN_VOLUME_FACTOR)))
+    compared = stack(*counts).withColumn("weekday", F.weekday("batch_date")).join(suite, ["feed", "weekday"])
+    return compared.withColumns({"lower_bound": expected / F.exp(slack), "upper_bound": expected * F.exp(slack)})
+
+
 def learn_suite(stored: Mapping[Feed, DataFrame]) -> DataFrame:
-    """One row per feed, column and expectation: the `expected` value, and its variance between rows and days."""
+    """One row per feed, column and expectation: the `expected` value, and its variance between rows and days.
+
+    `row_count` has a row for each `weekday`.
+    """
 
     def history(feed: Feed) -> DataFrame:
         readings = _stored_readings(stored[feed], feed)
@@ -122,11 +166,14 @@ def learn_suite(stored: Mapping[Feed, DataFrame]) -> DataFrame:
     expected, row_variance = over_all_rows(observed), over_all_rows(F.col("variance"))
     by_chance = row_variance * (F.count("*") - 1) / F.sum("n")
     day_variance = F.greatest(over_all_rows(observed * observed) - expected * expected - by_chance, F.lit(0.0))
-    return (
-        stack(*map_together(spark, history, stored).values())
+    days = materialise(stack(*map_together(spark, history, stored).values()))
+    is_volume = F.col("expectation") == "row_count"
+    means = (
+        days.where(~is_volume)
         .groupBy(*_EXPECTATION, "range_low", "range_high")
         .agg(expected.alias("expected"), row_variance.alias("row_variance"), day_variance.alias("day_variance"))
     )
+    return stack(means, _usual_volumes(days.where(is_volume)))
 
 
 def check_deliveries(
@@ -144,18 +191,20 @@ def check_deliveries(
     # Counts of rare flaws have a longer tail than a normal curve. This is the Cornish-Fisher allowance for it.
     skew = F.when((F.col("expectation") != "mean") & (row_variance > 0), (deviations**2 - 1) / (6 * n)).otherwise(0)
     slack = deviations * F.sqrt(row_variance / n + F.col("day_variance")) + skew
-    lower, upper = F.col("expected") - slack, F.col("expected") + slack
     compared = stack(*map(measured, staged)).join(suite.drop("range_low", "range_high"), _EXPECTATION)
-    return compared.select(
+    bounds = {"lower_bound": F.col("expected") - slack, "upper_bound": F.col("expected") + slack}
+    mean_checks = compared.where(F.col("expectation") != "row_count").withColumns(bounds)
+    lower, upper = F.col("lower_bound"), F.col("upper_bound")
+    return stack(mean_checks, _volume_checks(staged, suite, deviations)).select(
         "feed",
         "batch_date",
         "column_name",
         "expectation",
-        F.when(slack == 0, "rule").otherwise("statistic").alias("kind"),
+        F.when(lower == upper, "rule").otherwise("statistic").alias("kind"),
         "range_low",
         "range_high",
         "observed",
-        lower.alias("lower_bound"),
-        upper.alias("upper_bound"),
+        lower,
+        upper,
         F.col("observed").between(lower, upper).alias("passed"),
     )

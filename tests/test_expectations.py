@@ -74,6 +74,24 @@ def test_a_delivery_fails_just_the_expectations_that_its_flaw_breaks(failures, n
     assert [row[1:] for row in failures if row[0] == day(number)] == expected
 
 
+def test_volumes_are_judged_by_weekday_and_not_by_the_ramp_up(spark, tmp_path):
+    def usual(number: int) -> int:
+        return 100 if number % 7 > 4 else 400
+
+    def delivery(number: int, size: int) -> list[tuple]:
+        records = (map(as_text, record) for record in rides_of_day(random, 29 + number, size))
+        return [(day(number), *record) for record in (RIDES.columns, *records)]
+
+    random = Random(0)
+    sizes = [usual(number) * min(number + 1, 12) // 12 for number in range(28)]
+    history = [record for number, size in enumerate(sizes) for record in rides_of_day(random, number, size)]
+    # From Wednesday to Monday: ordinary, cut to a tenth, only a header, an ordinary weekend, and as thin as one.
+    rows = [row for number, size in enumerate((400, 40, -10, 100, 100, 100), start=1) for row in delivery(number, size)]
+    folder = write_fleet(tmp_path, rides=history, staged_rides=[(n, *row) for n, row in enumerate(rows)])
+    volumes = rows_of(suggest_expectations(spark, folder).where("expectation = 'row_count'"), "batch_date", "passed")
+    assert [passed for _, passed in volumes] == [True, False, False, True, True, False]
+
+
 def test_every_check_of_odd_deliveries_has_a_verdict(spark, awkward_fleet):
     checks = suggest_expectations(spark, awkward_fleet)
     assert rows_of(checks.select("passed").distinct()) == [(False,), (True,)]

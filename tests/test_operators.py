@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.operators import bloom
+from kerbside.operators import bloom, sizing
 from kerbside.operators.clustering import k_means
 from kerbside.operators.components import connected_components
 from kerbside.operators.quantiles import mean_value, quantile, ranked_values, sample_deviation
@@ -45,6 +45,14 @@ def test_described_quartiles_are_exact_for_any_distribution(spark, size):
         assert quantiles == pytest.approx(np.quantile(values, [0, 0.25, 0.5, 0.75, 1]), rel=1e-14), name
 
 
+def test_quartiles_stay_exact_when_unlike_groups_of_tasks_are_sketched_apart(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "SKETCHES_PER_MERGE", 3)
+    values = np.arange(40_001) ** 2.0
+    ((_, n, mean, std, *quantiles),) = rows_of(describe_columns(spark.range(0, 40_001, 1, 7).selectExpr("pow(id, 2) x")))
+    assert (n, mean, std) == pytest.approx((40_001, values.mean(), values.std(ddof=1)))
+    assert quantiles == np.quantile(values, [0, 0.25, 0.5, 0.75, 1]).tolist()
+
+
 def groups_by_hand(edges) -> set[frozenset]:
     groups = set()
     for edge in (frozenset(edge) for edge in edges if edge[0] != edge[1]):
@@ -53,9 +61,9 @@ def groups_by_hand(edges) -> set[frozenset]:
     return groups
 
 
-@pytest.mark.parametrize("contracted", [False, True])
-def test_components_of_chains_stars_and_strays(spark, request, contracted):
-    if contracted:
+@pytest.mark.parametrize("salted", [False, True])
+def test_components_of_chains_stars_and_strays(spark, request, salted):
+    if salted:
         request.getfixturevalue("as_if_large")
     random = Random(0)
     chain = [(node, node + 1) for node in range(300)]
@@ -90,6 +98,20 @@ def test_k_means_finds_distant_towns_and_a_lone_outlier(spark):
     assert sum(cluster.cost for cluster in found) == pytest.approx(best, rel=0.01)
 
 
+def test_k_means_gives_lone_points_beside_a_dense_block_their_own_centres(spark):
+    block = np.random.default_rng(0).uniform(48, 48.0009, (5000, 2))
+    lone = [(48 + 0.1 * step, 48) for step in range(1, 41)]
+    by_hand = 48 + 0.0009 * np.array([((row + 0.5) / 4, (column + 0.5) / 5) for row in range(4) for column in range(5)])
+    cost_by_hand = 2 * ((block[:, None] - by_hand) ** 2).sum(axis=2).min(axis=1).sum()
+    assert sum(cluster.cost for cluster in clusters_of(spark, np.vstack([block, block, lone]), 60)) < 1.2 * cost_by_hand
+
+
+def test_k_means_gives_each_of_many_close_towns_a_centre(spark):
+    towns = np.repeat([(row, column) for row in range(6) for column in range(6)], 100, axis=0)
+    found = clusters_of(spark, towns + np.random.default_rng(0).normal(0, 0.08, towns.shape), 36)
+    assert [cluster.size for cluster in found] == [100] * 36
+
+
 @pytest.mark.parametrize("spread", [1.0, 1e-7])
 def test_k_means_reports_its_own_assignment_and_has_converged(spark, spread):
     points = np.random.default_rng(0).normal(20, spread, (6000, 2))
