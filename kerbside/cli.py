@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.catalogue import STREAM_JOBS, Query, all_queries
 from kerbside.plans.ingest import daily_run, ledger, table_setup
-from kerbside.plans.serving import event_table, lookup_table
+from kerbside.plans.serving import by_key, event_table, requests
 from kerbside.schemas import VALIDATED_TABLES
 from kerbside.session import build_session
 from kerbside.sources.tables import FleetTables
@@ -44,9 +44,8 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the lookup table and the dashboard's event table up to date, building them if they are missing."""
-    with Warehouse(spark, options.warehouse).transaction() as tables:
-        lookups, events = lookup_table.refresh_lookup_table(tables), event_table.refresh_event_table(tables)
-    print(f"Changed {lookups.count()} lookup rows and {events.count()} dashboard events.")
+    n_lookups, n_events = daily_run.run_refresh(Warehouse(spark, options.warehouse), options.despite_refusals)
+    print(f"Changed {n_lookups} lookup rows and {n_events} dashboard events.")
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -71,8 +70,8 @@ def runs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def lookup(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Show the stored JSON answer for a vehicle id or QR code."""
-    return lookup_table.look_up(Warehouse(spark, options.warehouse).snapshot(), options.key)
+    """Show what both endpoints answer for one key: their statuses, the JSON body and the link to the dashboard."""
+    return by_key.answer_key(Warehouse(spark, options.warehouse).snapshot(), options.key, options.dashboard_url)
 
 
 def events(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -92,6 +91,9 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+_PARSERS = {datetime: _instant, date: date.fromisoformat}
+
+
 def _load_config(path: str) -> daily_run.LoadConfig:
     try:
         return daily_run.LoadConfig.from_json(Path(path).read_text())
@@ -116,7 +118,7 @@ def _add_query(parser: argparse.ArgumentParser, query: Query) -> None:
     for parameter in parameters:
         kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
         flag = "--" + parameter.name.replace("_", "-")
-        parser.add_argument(flag, type=_instant if kind is datetime else kind, default=parameter.default)
+        parser.add_argument(flag, type=_PARSERS.get(kind, kind), default=parameter.default)
 
     def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         return query(spark, options.folder, *(getattr(options, parameter.name) for parameter in parameters))
@@ -155,10 +157,15 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help="keep watching at an interval such as '1 minute'; else stop when caught up")
     command.add_argument("--tables", help="where the stored tables are, if not in the warehouse")
 
-    on_warehouse(refresh)
+    command = on_warehouse(lookup)
+    command.add_argument("key", help="a vehicle id or QR code")
+    command.add_argument("--dashboard-url", default=requests.DEFAULT_DASHBOARD_URL, help="what the link starts with")
+
+    command = on_warehouse(refresh)
+    command.add_argument("--despite-refusals", action="store_true", help="also publish a half-loaded newest day")
+
     on_warehouse(compact).add_argument("tables", nargs="*")
     on_warehouse(runs)
-    on_warehouse(lookup).add_argument("key")
     on_warehouse(events).add_argument("vehicle_id")
     on_warehouse(sql).add_argument("statement")
 
@@ -175,7 +182,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("kerbside").setLevel(logging.INFO)
     try:
         rows = options.run(build_session(options.master, dict(options.conf)), options)
-    except (MissingTable, table_setup.SchemaMismatch) as error:
+    except (MissingTable, table_setup.SchemaMismatch, daily_run.HalfLoadedDay) as error:
         raise SystemExit(str(error)) from error
     if rows is not None and options.output:
         rows.write.parquet(options.output)

@@ -94,11 +94,13 @@ class Timeline:
     The cut points are sampled from `rows` once. They suit any frame with the same key and order columns, so
     pass stored rows here and scan what is derived from them. They are constants of the plan, so a task that is
     run again puts every row in the same slice. Rows that tie in `order` stay in one slice: end it with a unique
-    column, or aggregate ties first. An empty `by` orders the whole frame.
+    column, or aggregate ties first. An empty `by` orders the whole frame. With `in_ranges`, each task gets a range
+    of keys instead of a hashed share, which suits rows that are to be written and then read by key.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]):
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], in_ranges: bool = False):
         self._by = list(by)
+        self._in_ranges = in_ranges
         self._order = [as_column(part) for part in order]
         parts = (part.alias(f"_part_{place}") for place, part in enumerate(self._order))
         self._position = F.struct(key_hash(self._by).alias("_hash"), *self._by, *parts)
@@ -109,12 +111,16 @@ class Timeline:
         groups = self._by if self._cuts is None else [*self._by, "_slice"]
         in_order = Window.partitionBy(*groups).orderBy(*self._order)
         within = {name: _over(in_order, running) for name, running in columns.items()}
+
+        def scan_groups(frame: DataFrame) -> DataFrame:
+            return (frame.repartitionByRange(*groups) if self._in_ranges else frame).withColumns(within)
+
         if self._cuts is None:
-            return rows.withColumns(within)
+            return scan_groups(rows)
 
         is_hot = key_hash(self._by).isin(self._cuts.hot_keys)
         sliced = self._cuts.number_slices(rows.withColumn("_position", F.when(is_hot, self._position)))
-        scanned = sliced.drop("_position").withColumns(within)
+        scanned = scan_groups(sliced.drop("_position"))
         inherited = self._inherited(sliced.where(is_hot), columns)
         merged = {
             name: _merge(running, F.col(f"_inherited_{name}"), F.col(name), scanned.schema[name].dataType)

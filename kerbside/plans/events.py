@@ -44,9 +44,9 @@ def pickup_points(pickups: DataFrame, *columns: Column | str, precedence: int) -
     return points(pickups, "time_task_created", "task_id", *columns, precedence=precedence)
 
 
-def vehicle_timeline(placed: DataFrame) -> Timeline:
+def vehicle_timeline(placed: DataFrame, in_ranges: bool = False) -> Timeline:
     """The order of `points` within each vehicle: by time, precedence and id."""
-    return Timeline(placed, ["vehicle_id"], ["ts", "precedence", "record_id"])
+    return Timeline(placed, ["vehicle_id"], ["ts", "precedence", "record_id"], in_ranges)
 
 
 def start_and_end(rows: DataFrame, feed: Feed, *columns: Column | str) -> DataFrame:

@@ -15,10 +15,12 @@ from kerbside.plans.ingest.ledger import Run, delivered_in, finished_runs, refus
 from kerbside.plans.ingest.loading import accepted_rows, ensure_tables, extend_qr_codes, load_feed
 from kerbside.plans.ingest.staging import stage
 from kerbside.plans.ingest.validation import first_fault
-from kerbside.plans.serving.lookup_table import publish_lookup_table
+from kerbside.plans.serving.event_table import refresh_event_table
+from kerbside.plans.serving.lookup_table import publish_lookup_table, refresh_lookup_table
 from kerbside.schemas import FEEDS, PICKUP_FEED, QR_CODES, Feed
-from kerbside.session import run_together
+from kerbside.session import map_together, run_together
 from kerbside.sources.csv_files import feed_folder, is_single_file, read_deliveries, read_single_file
+from kerbside.sources.scratch import short_lived_steps
 from kerbside.sources.warehouse import Snapshot, Transaction, Warehouse
 
 REFUSED_LINES = "refused_lines"
@@ -33,6 +35,10 @@ class InvalidConfig(ValueError):
     """The load's configuration lacks something or names something unknown."""
 
 
+class HalfLoadedDay(RuntimeError):
+    """The newest day has a refused file, so publishing now would show only part of it."""
+
+
 @dataclass(frozen=True)
 class LoadConfig:
     """Where the warehouse is, and for each feed, which names its target table, the folder or file it delivers."""
@@ -78,13 +84,22 @@ def _load_lines(tables: Transaction, feed: Feed, lines: DataFrame) -> list[Run]:
 def load_files(tables: Transaction, lines: Mapping[Feed, DataFrame]) -> list[Run]:
     """Stage, validate and load the given files of all feeds side by side, and extend the QR table.
 
-    A malformed line or a faulty row refuses its file and nothing else, and is added to `refused_lines`.
+    A malformed line or a faulty row refuses its file and nothing else, and is added to `refused_lines`. After a
+    backlog, the staging tables hold its last day, as if the days had run one by one.
     """
     ensure_tables(tables, [*(feed.table for feed in lines), QR_CODES])
     if not tables.has(REFUSED_LINES):
         tables.create(REFUSED_LINES, StructType.fromDDL(_REFUSED_LINES_SCHEMA))
     loads = [partial(_load_lines, tables, feed, feed_lines) for feed, feed_lines in lines.items()]
-    return [run for feed_runs in run_together(tables.spark, *loads) for run in feed_runs]
+    runs = [run for feed_runs in run_together(tables.spark, *loads) for run in feed_runs]
+    last_day = max((run.batch_date for run in runs), default=None)
+
+    def keep_last_day(name: str) -> None:
+        tables.replace(name, tables.read(name).where(F.col("batch_date") == date_literal(last_day)))
+
+    behind = {run.feed for run in runs if run.batch_date < last_day}
+    map_together(tables.spark, keep_last_day, (feed.staging_name for feed in lines if feed.name in behind))
+    return runs
 
 
 def _rebuild_lookup_table(tables: Transaction, feeds: list[Feed], runs: list[Run]) -> None:
@@ -107,12 +122,12 @@ def _rebuild_lookup_table(tables: Transaction, feeds: list[Feed], runs: list[Run
 def run_load(spark: SparkSession, config: LoadConfig, only: date | None = None, again: bool = False) -> list[Run]:
     """Load every delivered file that is not finished yet, and rebuild the lookup table, all in one commit.
 
-    A day with a refused file leaves the lookup table as it was, so that the endpoint never serves a day
-    that is half loaded. Catching up on several days ends exactly as running them one by one would.
+    A day with a refused file leaves the lookup table as it was, until the file is corrected or a later day loads
+    in full. Catching up on several days ends exactly as running them one by one would.
     `only` restricts the load to one day. `again` also loads finished files, such as a corrected one.
     A source that is a single file counts as the delivery of that day, or of today.
     """
-    with Warehouse(spark, config.warehouse).transaction() as tables:
+    with short_lived_steps(spark), Warehouse(spark, config.warehouse).transaction() as tables:
 
         def due(feed: Feed, source: str) -> DataFrame:
             wanted = ~delivered_in([] if again else finished_runs(tables, feed))
@@ -127,6 +142,18 @@ def run_load(spark: SparkSession, config: LoadConfig, only: date | None = None,
     return runs
 
 
+def run_refresh(warehouse: Warehouse, despite_refusals: bool = False) -> tuple[int, int]:
+    """Bring the lookup and event tables up to date in one commit, and count the changed rows of each.
+
+    Like the load, it publishes nothing while the newest day has a refused file: it raises HalfLoadedDay instead.
+    """
+    with short_lived_steps(warehouse.spark), warehouse.transaction() as tables:
+        newest = max((run.batch_date for feed in FEEDS for run in finished_runs(tables, feed)), default=None)
+        if newest in refused_days(tables) and not despite_refusals:
+            raise HalfLoadedDay(f"A file of {newest} was refused, so nothing was published.")
+        return refresh_lookup_table(tables).count(), refresh_event_table(tables).count()
+
+
 def lookup_built_on(tables: Snapshot) -> str | None:
     """The day, as `YYYY-MM-DD`, whose run last rebuilt the lookup table."""
     return tables.notes.get(_BUILT_ON_NOTE)

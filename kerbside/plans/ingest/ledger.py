@@ -18,13 +18,13 @@ log = logging.getLogger(__name__)
 
 _LEDGER_SCHEMA = (
     "run_id string, feed string, batch_date date, accepted boolean, n_rows bigint, n_faulty bigint, "
-    "first_line_id bigint, violation string, column_name string"
+    "first_line_id bigint, violation string, column_name string, withdrawn boolean"
 )
 
 
 @dataclass(frozen=True)
 class Run:
-    """One finished attempt to load one delivery. A refused one names the fault on its lowest line."""
+    """One finished attempt to load one delivery, in the commit `version`. A refused one names its first fault."""
 
     run_id: str
     feed: str
@@ -35,6 +35,8 @@ class Run:
     first_line_id: int | None
     violation: str | None
     column_name: str | None
+    version: int = 0
+    withdrawn: bool = False
 
     def __str__(self) -> str:
         if self.accepted:
@@ -80,6 +82,7 @@ def name_runs(tables: Snapshot, feed: Feed, verdicts: Iterable[Row]) -> list[Run
             first_line_id=verdict.first_line_id,
             violation=verdict.violation,
             column_name=verdict.column_name,
+            version=tables.version,
         )
 
     return [run(verdict) for verdict in sorted(verdicts, key=lambda verdict: verdict.batch_date)]
@@ -93,6 +96,14 @@ def record_runs(tables: Transaction, runs: Iterable[Run]) -> None:
         log.log(logging.INFO if run.accepted else logging.WARNING, "%s", run)
 
 
+def mark_withdrawn(tables: Transaction, runs: Iterable[Run]) -> None:
+    """Note that runs were undone. They still count as finished, so that their files are not loaded again."""
+    for run in runs:
+        for entry in tables.notes[f"runs.{run.feed}"]:
+            if entry["run_id"] == run.run_id:
+                entry["withdrawn"] = True
+
+
 def run_history(tables: Snapshot) -> DataFrame:
     """All finished runs of all feeds, one row per delivery and attempt."""
     runs = [asdict(run) for feed in FEEDS for run in finished_runs(tables, feed)]

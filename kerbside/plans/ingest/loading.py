@@ -11,16 +11,17 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, StructField
 
 from kerbside.functions.geo import distance_meters
 from kerbside.operators.new_keys import first_if_absent
 from kerbside.operators.skew import salted_join
+from kerbside.plans.ingest.key_index import claim_new_keys
 from kerbside.plans.ingest.ledger import Run, delivered_in, finished_runs, name_runs, record_runs, run_id_of
-from kerbside.plans.ingest.validation import ARRIVAL_ORDER, is_data_row, typed_columns, verdicts
+from kerbside.plans.ingest.validation import is_data_row, typed_columns, verdicts
 from kerbside.schemas import COORDINATES, DUPLICATE_LOG, QR_CODES, VALIDATED_TABLES, Feed, Table
 from kerbside.session import run_together
-from kerbside.sources.tables import FleetTables
+from kerbside.sources.tables import FleetTables, record_target
 from kerbside.sources.warehouse import Transaction, Warehouse
 
 
@@ -41,11 +42,14 @@ def load_columns(table: Table, loaded_on: Column) -> list[Column]:
 
 
 def ensure_tables(tables: Transaction, validated: Iterable[Table], history: FleetTables | None = None) -> None:
-    """Create the duplicate log and the `validated` tables where they are missing, empty or as copies of `history`."""
+    """Create the duplicate log and the `validated` tables where they are missing, empty or as copies of `history`.
+
+    Each of the tables gets its `load_fields`.
+    """
     for table in validated:
         if not tables.has(table.name):
-            schema = StructType([*table.schema, *load_fields(table)])
-            tables.create(table.name, schema, history.paths(table.name) if history else [])
+            tables.create(table.name, table.schema, history.paths(table.name) if history else [])
+        tables.add_columns(table.name, load_fields(table))
     if not tables.has(DUPLICATE_LOG.name):
         tables.create(DUPLICATE_LOG.name, DUPLICATE_LOG.schema)
 
@@ -63,12 +67,17 @@ def with_all_distances(rides: DataFrame) -> DataFrame:
     return rides.withColumn("distance_meters", F.coalesce("distance_meters", distance_meters()))
 
 
+def as_stored(valid: DataFrame, feed: Feed) -> DataFrame:
+    """Valid staged rows as their table holds them, each task's in order of time."""
+    typed = valid.select(*typed_columns(feed), "batch_date")
+    stored = typed.select(*feed.columns, *load_columns(feed.table, F.col("batch_date")))
+    return stored.sortWithinPartitions(feed.table.event_time)
+
+
 def add_new_keys(tables: Transaction, feed: Feed, valid: DataFrame) -> DataFrame:
     """Append the first of the `valid` staged rows of each new key, typed. Returns those keys with their delivery."""
-    new = first_if_absent(valid, tables.read(feed.table.name), feed.key, ARRIVAL_ORDER)
-    typed = new.select(*typed_columns(feed), "batch_date")
-    stored = typed.select(*feed.columns, *load_columns(feed.table, F.col("batch_date")))
-    added = tables.append(feed.table.name, stored.sortWithinPartitions(feed.table.event_time))
+    new = claim_new_keys(tables, feed, valid, tables.read(feed.table.name))
+    added = tables.append(feed.table.name, as_stored(new, feed))
     return added.select(feed.key, F.col("loaded_on").alias("batch_date"))
 
 
@@ -95,6 +104,7 @@ def load_feed(tables: Transaction, feed: Feed, staged: DataFrame, again: bool =
     the delivery that adds it are dropped without a log entry. Returns the runs, refused ones included.
     """
     ensure_tables(tables, [feed.table])
+    record_target(tables, feed)
     runs = validate_deliveries(tables, feed, staged, again)
     if any(run.accepted for run in runs):
         rows = accepted_rows(staged, feed, runs)

@@ -1,10 +1,23 @@
 """The load, run on a folder of tables. The folder is only read; all writes go to a working copy of it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.frames import local_frame
-from kerbside.plans.ingest import daily_run, drills, loading, quarantine, staging, table_setup, validation
+from kerbside.plans.ingest import (
+    corrections,
+    daily_run,
+    drills,
+    key_index,
+    loading,
+    quarantine,
+    retraction,
+    staging,
+    table_setup,
+    validation,
+)
 from kerbside.plans.serving.lookup_table import LOOKUP_SCHEMA, LOOKUP_TABLE
 from kerbside.schemas import DEPLOYMENT_FEED, DUPLICATE_LOG, PICKUP_FEED, QR_CODES, RIDE_FEED, VALIDATED_TABLES, Feed
 from kerbside.session import map_together
@@ -73,6 +86,22 @@ def duplicate_log(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(DUPLICATE_LOG.name)
 
 
+def maintain_key_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the stored keys, check every accepted delivery against the index alone, and add its new keys."""
+    fleet = FleetTables(spark, folder)
+    warehouse = Warehouse.scratch(spark, "key-index")
+    stored, staged = fleet.stored_feeds, fleet.staged_feeds
+    with warehouse.transaction() as tables:
+
+        def extend(feed: Feed) -> None:
+            key_index.start_index(tables, feed, stored[feed])
+            runs = loading.validate_deliveries(tables, feed, staged[feed])
+            key_index.claim_new_keys(tables, feed, loading.accepted_rows(staged[feed], feed, runs), stored[feed])
+
+        map_together(spark, extend, staged)
+    return key_index.index_entries(warehouse.snapshot(), staged)
+
+
 def merge_qr_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Extend the QR table with the new codes of the accepted pickup deliveries."""
     fleet = FleetTables(spark, folder)
@@ -109,6 +138,26 @@ def ingest_replay(spark: SparkSession, folder: str) -> DataFrame:
     return drills.replay(loading.working_copy(fleet, "replay"), fleet.staged_feeds)
 
 
+def retract_delivery(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    """Load all ride deliveries, withdraw one (by default the dearest), and say what became of the rides it added."""
+    fleet = FleetTables(spark, folder)
+    warehouse, staged = loading.working_copy(fleet, "retraction"), fleet.staged(RIDE_FEED)
+    runs = loading.load_feeds(warehouse, {RIDE_FEED: staged})
+    with warehouse.transaction() as tables:
+        withdrawn = retraction.withdraw(tables, RIDE_FEED, staged, day or retraction.dearest_delivery(staged, runs))
+    return retraction.fates_of_rides(warehouse.snapshot(), withdrawn)
+
+
+def apply_ride_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the changes in re-delivered rides to a ride table that keeps every earlier version."""
+    fleet = FleetTables(spark, folder)
+    warehouse = Warehouse.scratch(spark, "versions")
+    with warehouse.transaction() as tables:
+        corrections.start_versions(tables, fleet.rides)
+        corrections.apply_corrections(tables, fleet.staged(RIDE_FEED))
+    return warehouse.read(corrections.RIDE_VERSIONS)
+
+
 def create_validated_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create and fill the validated tables, then check their columns and content against the declarations."""
     fleet = FleetTables(spark, folder)

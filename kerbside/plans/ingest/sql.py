@@ -3,7 +3,7 @@
 from kerbside.plans.ingest.sql_steps import FILE_LOADS, LOADED_TABLES, STAGED_LOADS, each_feed, load_steps, split_file
 from kerbside.plans.serving.sql import lookup_table
 from kerbside.plans.sql import great_circle
-from kerbside.schemas import DEPLOYMENT_FEED, PICKUP_FEED, RIDE_FEED, VALIDATED_TABLES, Feed, Field, Table
+from kerbside.schemas import COORDINATES, DEPLOYMENT_FEED, PICKUP_FEED, RIDE_FEED, VALIDATED_TABLES, Feed, Field, Table
 
 INGEST_FULL_RUN = f"""
 WITH {FILE_LOADS},
@@ -51,6 +51,13 @@ SELECT * EXCLUDE (loaded_on), {great_circle("6378168")} AS distance_meters, load
 
 DUPLICATE_LOG = f"WITH {STAGED_LOADS} " + each_feed(lambda feed: f"SELECT id, table_name, run_id FROM {feed.name}_log")
 
+MAINTAIN_KEY_INDEX = f"WITH {STAGED_LOADS} " + each_feed(
+    lambda feed: f"""
+SELECT '{feed.name}' AS feed, l.{feed.key} AS record_id, loaded_on, min(line_id) AS line_id
+FROM {feed.name}_loaded l LEFT JOIN {feed.name}_accepted a ON a.{feed.key} = l.{feed.key} AND batch_date = loaded_on
+GROUP BY 1, 2, 3"""
+)
+
 MERGE_QR_CODES = f"""
 WITH {load_steps(PICKUP_FEED)}
 SELECT *, NULL::DATE AS loaded_on FROM qr_codes
@@ -92,6 +99,32 @@ SELECT '{feed.name}' AS feed, pass_no,
 FROM (VALUES (1), (2)) passes(pass_no)"""
 )
 
+RETRACT_DELIVERY = f"""
+WITH {load_steps(RIDE_FEED)},
+dearest AS (
+    SELECT batch_date FROM ride_accepted WHERE gross_amount IS NOT NULL
+    GROUP BY 1 ORDER BY avg(gross_amount) DESC, 1 LIMIT 1),
+others AS (FROM ride_accepted WHERE batch_date <> (FROM dearest)),
+heirs AS (SELECT DISTINCT ON (ride_id) * FROM others ORDER BY batch_date, line_id)
+SELECT ride_id, l.loaded_on AS retracted_batch, l.gross_amount AS old_amount,
+    if(h.batch_date IS NULL, 'deleted', 'replaced') AS outcome, h.batch_date AS loaded_on, h.gross_amount AS new_amount,
+    (SELECT count(*) FROM others o WHERE o.ride_id = l.ride_id AND o.batch_date > h.batch_date) AS times_logged
+FROM ride_loaded l LEFT JOIN heirs h USING (ride_id) WHERE l.loaded_on = (FROM dearest)"""
+
+_RIDE_VALUES = ", ".join(RIDE_FEED.columns[1:])
+
+APPLY_RIDE_CORRECTIONS = f"""
+WITH {load_steps(RIDE_FEED)},
+copies AS (
+    SELECT * REPLACE ({", ".join(f"nullif({name}, 0) AS {name}" for name in COORDINATES)}) FROM rides
+    UNION ALL BY NAME FROM ride_accepted),
+versions AS (
+    FROM copies QUALIFY row({_RIDE_VALUES}) IS DISTINCT FROM lag(row({_RIDE_VALUES}))
+        OVER (PARTITION BY ride_id ORDER BY batch_date NULLS FIRST, line_id))
+SELECT ride_id, row_number() OVER w AS version_no, {_RIDE_VALUES}, batch_date AS valid_from,
+    lead(batch_date) OVER w AS valid_to, valid_to IS NULL AS is_current
+FROM versions WINDOW w AS (PARTITION BY ride_id ORDER BY batch_date NULLS FIRST, line_id)"""
+
 
 def _column_audit(table: Table, column_no: int, field: Field) -> str:
     length = f"{field.length or 'NULL'}::INTEGER"

@@ -13,14 +13,14 @@ from pyspark.sql.types import StructType
 
 from kerbside.functions.amounts import total
 from kerbside.operators.frames import fan_out, local_frame, stack
-from kerbside.plans.ingest.loading import load_columns
+from kerbside.plans.ingest.loading import load_fields
 from kerbside.schemas import DUPLICATE_LOG, FEEDS, KIND_TYPES, VALIDATED_TABLES, Field, Table
 from kerbside.session import run_together
 from kerbside.sources.warehouse import Snapshot, Transaction, Warehouse
 
 
 class SchemaMismatch(ValueError):
-    """A declared column is missing or has another type."""
+    """A declared column is missing or has another type, or a column is neither declared nor one of the load's."""
 
 
 def require_declared_columns(table: Table, schema: StructType) -> None:
@@ -30,6 +30,8 @@ def require_declared_columns(table: Table, schema: StructType) -> None:
         for field in table.fields
         if found.get(field.name) != field.data_type.simpleString()
     ]
+    expected = {field.name for field in (*table.fields, *load_fields(table))}
+    problems += [f"{name} is not declared" for name in found if name not in expected]
     if problems:
         raise SchemaMismatch(f"{table.name}: {'; '.join(problems)}")
 
@@ -43,7 +45,7 @@ def _fill(tables: Transaction, table: Table, rows: DataFrame) -> None:
     declared = [F.col(field.name).alias(field.name, metadata=_rules(table, field)) for field in table.fields]
     # Each file gets its own range of times, so a filter on time skips the others. The key spreads equal times.
     order = [table.event_time, table.key] if table.event_time else [table.key]
-    tables.replace(table.name, rows.orderBy(*order).select(*declared, *load_columns(table, F.lit(None).cast("date"))))
+    tables.replace(table.name, rows.orderBy(*order).select(*declared))
 
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
@@ -67,7 +69,7 @@ def create_tables(warehouse: Warehouse, content: Mapping[Table, DataFrame]) -> N
 
 
 def _audit(tables: Snapshot, table: Table) -> DataFrame:
-    rows = tables.spark.read.parquet(*tables.folders(table.name))
+    rows = tables.spark.read.parquet(*tables.folders(table.name), mergeSchema=True)
     require_declared_columns(table, rows.schema)
     declared = {field.name: field for field in table.fields}
     kinds = {data_type: kind for kind, data_type in KIND_TYPES.items()}
@@ -102,6 +104,6 @@ def _audit(tables: Snapshot, table: Table) -> DataFrame:
 def audit_tables(tables: Snapshot) -> DataFrame:
     """One row per declared column: its place and type as the files give them, its rules, and how often they break.
 
-    Raises SchemaMismatch if the files lack a declared column or hold it in another type.
+    Raises SchemaMismatch if the files lack a declared column, hold it in another type, or hold an undeclared one.
     """
     return stack(*run_together(tables.spark, *(partial(_audit, tables, table) for table in VALIDATED_TABLES)))

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.geo import distance_meters
 from kerbside.functions.times import ride_hours
-from kerbside.operators.frames import stack
+from kerbside.operators.frames import overall, stack
+from kerbside.operators.sizing import materialise_if_large
 from kerbside.operators.skew import lookup_join
 from kerbside.operators.timeline import Running, latest
 from kerbside.plans.events import deployment_points, ride_points, vehicle_timeline
 from kerbside.schemas import COORDINATES, DEPLOYMENTS, RIDES
 from kerbside.sources.scratch import materialise
+from kerbside.sources.tables import target_of
 from kerbside.sources.warehouse import Snapshot, Transaction
 
 EVENT_TABLE = "dashboard_events"
@@ -25,7 +27,6 @@ EVENT_KEY = ("vehicle_id", "event_type", "event_id")
 # Precedence on the timeline: a ride that starts at the instant of a deployment belongs to it.
 DEPLOYMENT, RIDE = 0, 1
 
-_COVERS_NOTE = "event_table.covers_version"
 _RIDE_DETAILS = (*COORDINATES, "gross_amount", "duration_hours", "distance_meters")
 
 
@@ -62,50 +63,59 @@ def _as_events(tagged: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def event_rows(rides: DataFrame, deployments: DataFrame) -> DataFrame:
-    """The content of the event table. Used as a view, a filter on `vehicle_id` reaches both scans."""
-    return _as_events(tagged_points(rides, deployments, *_ride_details()))
+    """The content of the event table, in sorted ranges of vehicles, so that one vehicle's rows end up in few files.
 
-
-def _by_vehicle(rows: DataFrame) -> DataFrame:
-    """The order that the window leaves anyway. A filter on one vehicle then skips nearly all pages of every file."""
-    return rows.sortWithinPartitions("vehicle_id")
+    Used as a view, a filter on `vehicle_id` reaches both scans.
+    """
+    placed = cycle_points(rides, deployments, *_ride_details())
+    tagged = vehicle_timeline(placed, in_ranges=True).scan(placed, last_deployment_id=last_deployment())
+    return _as_events(tagged).sortWithinPartitions("vehicle_id")
 
 
 def publish_event_table(tables: Transaction, rides: DataFrame, deployments: DataFrame) -> DataFrame:
     """Replace the event table as a whole. Until the commit, readers see the old one."""
-    tables.notes[_COVERS_NOTE] = tables.version
-    return tables.replace(EVENT_TABLE, _by_vehicle(event_rows(rides, deployments)))
+    tables.bookmarks[EVENT_TABLE] = tables.version
+    return tables.replace(EVENT_TABLE, event_rows(rides, deployments))
 
 
-def _events_in_question(written: DataFrame, new: DataFrame) -> DataFrame:
-    """For the vehicles with `new` points: all written deployments, and the rides that a new one may take over."""
-    touched = new.groupBy("vehicle_id").agg(F.min(F.when(is_deployment(), F.col("ts"))).alias("redeployed"))
-    precedence = F.when(F.col("event_type") == "deployment", DEPLOYMENT).otherwise(RIDE)
-    old = written.withColumn("precedence", precedence).withColumnsRenamed(
-        {"event_id": "record_id", "last_deployment_id": "old_deployment_id"}
-    )
-    of_touched = lookup_join(old, touched, "vehicle_id", spread_by="record_id")
-    return of_touched.where(is_deployment() | (F.col("ts") >= F.col("redeployed")))
+def points_in_question(rides: DataFrame, deployments: DataFrame, new: DataFrame) -> DataFrame:
+    """For the vehicles with `new` points: their earlier deployments, and the rides that a new one may take over.
+
+    The scan skips the rides from before the earliest new deployment, as the ride table is laid out by time.
+    """
+    redeployed = F.min(F.when(is_deployment(), F.col("ts"))).alias("redeployed")
+    touched = materialise_if_large(new.groupBy("vehicle_id").agg(redeployed))
+    recent = rides.where(F.col("time_ride_start") >= overall(touched, F.min("redeployed")))
+    old = lookup_join(cycle_points(recent, deployments, *_ride_details()), touched, "vehicle_id", spread_by="record_id")
+    return old.where(is_deployment() | (F.col("ts") >= F.col("redeployed"))).drop("redeployed")
 
 
 def refresh_event_table(tables: Transaction) -> DataFrame:
     """Add the rides and deployments loaded since the table was last current, and re-tag the rides they affect.
 
-    A missing table is built in full. Returns the changed rows, each with its `change_type` and `old_deployment_id`.
+    The event table itself is not read. If it is missing, or its sources were exchanged, it is built in full. Returns
+    the changed rows, each with its `change_type` and `old_deployment_id`.
     """
-    if not tables.has(EVENT_TABLE):
-        built = publish_event_table(tables, tables.read(RIDES.name), tables.read(DEPLOYMENTS.name))
+    sources = [target_of(tables, table.name) for table in (RIDES, DEPLOYMENTS)]
+    covered = tables.bookmarks.get(EVENT_TABLE)
+    if covered is None:
+        built = publish_event_table(tables, *map(tables.read, sources))
         return built.withColumns({"change_type": F.lit("inserted"), "old_deployment_id": F.lit(None).cast("string")})
-    added = (tables.added_after(table.name, tables.notes[_COVERS_NOTE]) for table in (RIDES, DEPLOYMENTS))
-    new = cycle_points(*added, *_ride_details()).withColumn("change_type", F.lit("inserted"))
-    old = _events_in_question(tables.read(EVENT_TABLE), new).withColumn("change_type", F.lit("updated"))
-    timeline = vehicle_timeline(cycle_points(tables.read(RIDES.name), tables.read(DEPLOYMENTS.name)))
-    tagged = timeline.scan(stack(new, old), last_deployment_id=last_deployment())
-    retagged = ~F.col("last_deployment_id").eqNullSafe(F.col("old_deployment_id"))
-    differing = tagged.where((F.col("change_type") == "inserted") | retagged)
-    changes = materialise(_as_events(differing, "change_type", "old_deployment_id"))
+    new = cycle_points(*(tables.added_after(name, covered) for name in sources), *_ride_details())
+    old = points_in_question(*(tables.added_until(name, covered) for name in sources), new)
+    placed = materialise_if_large(stack(new, old.withColumn("was_written", F.lit(True))))
+    is_old = F.isnotnull("was_written")
+    tagged = vehicle_timeline(placed).scan(
+        placed,
+        last_deployment_id=last_deployment(),
+        written_id=latest(F.when(is_deployment() & is_old, F.col("record_id"))),
+    )
+    differing = tagged.where(~is_old | ~F.col("last_deployment_id").eqNullSafe(F.col("written_id")))
+    change_type = F.when(is_old, "updated").otherwise("inserted").alias("change_type")
+    old_deployment = F.when(is_old, F.col("written_id")).alias("old_deployment_id")
+    changes = materialise(_as_events(differing, change_type, old_deployment))
     tables.upsert(EVENT_TABLE, changes.drop("change_type", "old_deployment_id"), EVENT_KEY)
-    tables.notes[_COVERS_NOTE] = tables.version
+    tables.bookmarks[EVENT_TABLE] = tables.version
     return changes
 
 

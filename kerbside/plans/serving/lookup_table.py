@@ -9,14 +9,13 @@ from kerbside.operators.skew import lookup_join, salted_join
 from kerbside.plans.serving.recent_events import latest_events
 from kerbside.schemas import COORDINATES, DEPLOYMENTS, PICKUPS, RIDES
 from kerbside.sources.scratch import materialise
+from kerbside.sources.tables import target_of
 from kerbside.sources.warehouse import Snapshot, Transaction
 
 LOOKUP_TABLE = "vehicle_lookups"
 LOOKUP_KEY = ("lookup", "vehicle_id")
 LOOKUP_SCHEMA = "lookup string, vehicle_id string, event_ids string, response string"
 
-_COVERS_NOTE = "lookup_table.covers_version"
-
 
 def vehicle_answers(events: DataFrame) -> DataFrame:
     """Turn each vehicle's few `latest_events` into its `event_ids` and its JSON `response`, without null members."""
@@ -84,7 +83,7 @@ def publish_lookup_table(
 
     Unset `complete` if the frames leave out rows that `tables` holds; the next refresh then checks every vehicle.
     """
-    tables.notes[_COVERS_NOTE] = tables.version if complete else 0
+    tables.bookmarks[LOOKUP_TABLE] = tables.version if complete else 0
     return tables.replace(LOOKUP_TABLE, _by_lookup(lookup_rows(deployments, pickups, rides)))
 
 
@@ -95,19 +94,20 @@ def upsert_lookup_rows(tables: Transaction, rows: DataFrame) -> None:
 def refresh_lookup_table(tables: Transaction) -> DataFrame:
     """Recompute the vehicles that got a ride or task since the table was last current, and write what changed.
 
-    A missing table is built in full. Returns the changed rows, each with its `change_type` and `old_event_ids`.
+    A table that is missing, or whose sources were exchanged, is built in full. Returns the changed rows, each with its
+    `change_type` and `old_event_ids`.
     """
-    sources = [table.name for table in (DEPLOYMENTS, PICKUPS, RIDES)]
-    if not tables.has(LOOKUP_TABLE):
+    sources = [target_of(tables, table.name) for table in (DEPLOYMENTS, PICKUPS, RIDES)]
+    if LOOKUP_TABLE not in tables.bookmarks:
         built = publish_lookup_table(tables, *map(tables.read, sources))
         return built.withColumns({"old_event_ids": F.lit(None).cast("string"), "change_type": F.lit("inserted")})
-    touched = stack(*(tables.added_after(name, tables.notes.get(_COVERS_NOTE, 0)) for name in sources))
+    touched = stack(*(tables.added_after(name, tables.bookmarks[LOOKUP_TABLE]) for name in sources))
     fresh = lookup_rows_of(touched, *map(tables.read, sources))
     old = tables.read(LOOKUP_TABLE).select(*LOOKUP_KEY, F.col("event_ids").alias("old_event_ids"))
     differing = fresh.join(old, list(LOOKUP_KEY), "left").where(~F.col("event_ids").eqNullSafe(F.col("old_event_ids")))
     changes = materialise(differing)
     upsert_lookup_rows(tables, changes)
-    tables.notes[_COVERS_NOTE] = tables.version
+    tables.bookmarks[LOOKUP_TABLE] = tables.version
     return changes.withColumn("change_type", F.when(F.isnull("old_event_ids"), "inserted").otherwise("updated"))
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.plans.events import last_service
 from kerbside.plans.ingest.loading import load_feeds, working_copy
-from kerbside.plans.serving import event_table, lookup_table, recent_events, requests, traffic
-from kerbside.schemas import COORDINATES, DEPLOYMENT_FEED, RIDE_FEED
+from kerbside.plans.serving import answer_history, by_key, event_table, lookup_table, recent_events, requests, traffic
+from kerbside.schemas import COORDINATES, DEPLOYMENT_FEED, QR_CODES, RIDE_FEED
+from kerbside.session import run_together
 from kerbside.sources.tables import FleetTables
 from kerbside.sources.warehouse import Warehouse
 
@@ -52,6 +53,13 @@ def refresh_performance_mart(spark: SparkSession, folder: str) -> DataFrame:
     return changes.select("lookup", "vehicle_id", "change_type", "old_event_ids", "event_ids")
 
 
+def backfill_lookup_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write what each vehicle's answer was on every past day, as periods of validity."""
+    fleet = FleetTables(spark, folder)
+    with Warehouse.scratch(spark, "answer-history").transaction() as tables:
+        return answer_history.publish_answer_history(tables, fleet.deployments, fleet.pickups, fleet.rides)
+
+
 def build_bi_events(spark: SparkSession, folder: str) -> DataFrame:
     """Write the dashboard's event table: every ride and deployment with the vehicle's last deployment."""
     fleet = FleetTables(spark, folder)
@@ -84,11 +92,30 @@ def resolve_reports(spark: SparkSession, folder: str, dashboard_url: str = reque
     return requests.answer_reports(fleet.requests, fleet.qr_codes, dashboard_url)
 
 
+def serve_by_key(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Publish the serving tables, and follow every requested key, or just one, to both answers and its dashboard."""
+    fleet = FleetTables(spark, folder)
+    warehouse = Warehouse.scratch(spark, "serving")
+    with warehouse.transaction() as tables:
+        run_together(
+            spark,
+            lambda: lookup_table.publish_lookup_table(tables, fleet.deployments, fleet.pickups, fleet.rides),
+            lambda: event_table.publish_event_table(tables, fleet.rides, fleet.deployments),
+            lambda: tables.replace(QR_CODES.name, fleet.qr_codes.orderBy(QR_CODES.key)),
+        )
+    published = warehouse.snapshot()
+    answers = by_key.serve_keys(published, fleet.requests) if key is None else by_key.serve_key(published, key)
+    return answers.drop("body")
+
+
+def _known_keys(fleet: FleetTables) -> DataFrame:
+    return requests.endpoint_matches(lookup_table.lookup_keys(fleet.deployments, fleet.pickups), fleet.qr_codes)
+
+
 def request_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Report each endpoint's daily load, its peaks and its mix of known, unknown and invalid keys."""
     fleet = FleetTables(spark, folder)
-    matches = requests.endpoint_matches(lookup_table.lookup_keys(fleet.deployments, fleet.pickups), fleet.qr_codes)
-    return traffic.daily_traffic(fleet.requests, matches)
+    return traffic.daily_traffic(fleet.requests, _known_keys(fleet))
 
 
 def report_request_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +125,6 @@ def report_request_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_near_misses(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the failed lookups that differ from a known key only by padding or letter case."""
+    """Find the failed requests to either endpoint that differ from a known key only by padding or letter case."""
     fleet = FleetTables(spark, folder)
-    return traffic.near_misses(fleet.requests, lookup_table.lookup_keys(fleet.deployments, fleet.pickups))
+    return traffic.near_misses(fleet.requests, _known_keys(fleet))

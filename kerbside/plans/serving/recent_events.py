@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.decimals import negated
 from kerbside.functions.geo import distance_meters
-from kerbside.operators.frames import stack
+from kerbside.operators.frames import overall, stack
 from kerbside.operators.ranking import top_per_key
-from kerbside.operators.sizing import materialise_if_large
+from kerbside.operators.sizing import is_small, materialise_if_large
 from kerbside.operators.skew import lookup_join
 from kerbside.operators.timeline import Timeline, row_number
 from kerbside.plans.events import last_service_times
@@ -28,8 +28,15 @@ def in_current_cycle() -> Column:
 
 
 def current_rides(deployments: DataFrame, pickups: DataFrame, rides: DataFrame) -> DataFrame:
-    """The rides of each vehicle's current cycle, with its `cycle_start`. A vehicle never picked up has none."""
-    serviced = lookup_join(rides, last_service_times(deployments, pickups), "vehicle_id", spread_by="ride_id")
+    """The rides of each vehicle's current cycle, with its `cycle_start`. A vehicle never picked up has none.
+
+    In a long history, the scan skips the rides from before the earliest of these cycles.
+    """
+    service_times = last_service_times(deployments, pickups)
+    if not is_small(rides):
+        service_times = materialise_if_large(service_times)
+        rides = rides.where(F.col("time_ride_start") > overall(service_times, F.min("last_deployed")))
+    serviced = lookup_join(rides, service_times, "vehicle_id", spread_by="ride_id")
     return serviced.where(in_current_cycle()).select(*rides.columns, F.col("last_deployed").alias("cycle_start"))
 
 

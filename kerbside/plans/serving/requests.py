@@ -72,6 +72,19 @@ def _status(of_known_key: Column) -> Column:
     return F.when(is_valid_lookup(), known_or_not).otherwise(HTTPStatus.BAD_REQUEST.value).alias("status")
 
 
+def _body(status: str) -> Column:
+    body = F.when(F.col(status) == HTTPStatus.OK.value, F.col("response"))
+    for error, reason in _ERRORS.items():
+        message = f"{error.value} {error.phrase}: {reason}."
+        body = body.when(F.col(status) == error.value, json.dumps({"error": message}))
+    return body.alias("body")
+
+
+def _location(dashboard_url: str) -> Column:
+    before, after = DASHBOARD_FILTER.split("%s")
+    return F.concat(F.lit(dashboard_url + before), "vehicle_id", F.lit(after)).alias("location")
+
+
 def _match(requests: DataFrame, matches: DataFrame, on: list[str], log: DataFrame | None) -> DataFrame:
     """A few keys draw much of the traffic, so the join is salted for those that `log` shows to be hot."""
     return salted_join(requests, matches.where(is_valid_lookup()), on, "left", spread_by="request_id", sized_like=log)
@@ -84,10 +97,6 @@ def answer_lookups(log: DataFrame, lookups: DataFrame) -> DataFrame:
     one vehicle, and 500 for a code that several have carried.
     """
     matched = _match(requests_to(log, API), api_matches(lookups), ["lookup"], log)
-    body = F.when(F.col("status") == HTTPStatus.OK.value, F.col("response"))
-    for status, reason in _ERRORS.items():
-        error = json.dumps({"error": f"{status.value} {status.phrase}: {reason}."})
-        body = body.when(F.col("status") == status.value, error)
     return matched.select("*", _status(_api_status())).select(
         "request_id",
         "lookup",
@@ -95,7 +104,7 @@ def answer_lookups(log: DataFrame, lookups: DataFrame) -> DataFrame:
         F.coalesce("match_count", F.lit(0)).alias("match_count"),
         "vehicle_id",
         "event_ids",
-        body.alias("body"),
+        _body("status"),
     )
 
 
@@ -106,10 +115,24 @@ def reported_vehicles(log: DataFrame, qr_codes: DataFrame) -> DataFrame:
 
 def answer_reports(log: DataFrame, qr_codes: DataFrame, dashboard_url: str = DEFAULT_DASHBOARD_URL) -> DataFrame:
     """The report endpoint's answer to each of its requests: 308 with a link to the vehicle's dashboard, 404 or 400."""
-    before, after = DASHBOARD_FILTER.split("%s")
-    location = F.concat(F.lit(dashboard_url + before), "vehicle_id", F.lit(after)).alias("location")
     matched = reported_vehicles(log, qr_codes)
-    return matched.select("request_id", "lookup", _status(_report_status()), "vehicle_id", location)
+    return matched.select("request_id", "lookup", _status(_report_status()), "vehicle_id", _location(dashboard_url))
+
+
+def answer_keys(keys: DataFrame, lookups: DataFrame, qr_codes: DataFrame, dashboard_url: str) -> DataFrame:
+    """What `answer_lookups` and `answer_reports` give for each distinct `lookup` that is not null."""
+    api = api_matches(lookups).drop("vehicle_id").where(is_valid_lookup())
+    asked = keys.select("lookup").dropna().distinct()
+    matched = asked.join(api, "lookup", "left").join(report_matches(qr_codes), "lookup", "left")
+    return matched.withColumn("api_status", _status(_api_status())).select(
+        "lookup",
+        "api_status",
+        "event_ids",
+        _body("api_status"),
+        _status(_report_status()).alias("report_status"),
+        "vehicle_id",
+        _location(dashboard_url),
+    )
 
 
 def with_status(requests: DataFrame, matches: DataFrame, log: DataFrame | None = None) -> DataFrame:

@@ -99,6 +99,29 @@ SELECT lookup, vehicle_id, if(o.event_ids IS NULL, 'inserted', 'updated') AS cha
 FROM {lookup_table(*LOADED_TABLES)} n LEFT JOIN {lookup_table()} o USING (lookup, vehicle_id)
 WHERE n.event_ids IS DISTINCT FROM o.event_ids"""
 
+
+def _on_every_day(table: str, finished: str) -> str:
+    """A table's rows once per day from when they finished. Each day's copy of a vehicle is a vehicle of its own."""
+    return f"""(
+    SELECT t.* REPLACE ({{'id': t.vehicle_id, 'day': day}} AS vehicle_id)
+    FROM {table} t JOIN days d ON d.vehicle_id = t.vehicle_id AND {finished}::DATE <= day)"""
+
+
+_AS_OF_EACH_DAY = map(_on_every_day, _STORED, ("time_task_resolved", "time_task_resolved", "time_ride_end"))
+
+BACKFILL_LOOKUP_HISTORY = f"""
+WITH days AS (
+    SELECT vehicle_id, time_task_resolved::DATE AS day FROM deployments
+    UNION SELECT vehicle_id, time_task_resolved::DATE FROM pickups
+    UNION SELECT vehicle_id, time_ride_end::DATE FROM rides),
+answers AS (
+    SELECT vehicle_id['id'] AS vehicle, vehicle_id['day'] AS day,
+        string_agg(event_id, ',' ORDER BY recency) AS event_ids
+    FROM {_last_events(*_AS_OF_EACH_DAY)} GROUP BY 1, 2)
+SELECT vehicle AS vehicle_id, day AS valid_from, lead(day) OVER (PARTITION BY vehicle ORDER BY day) AS valid_to,
+    event_ids
+FROM (FROM answers QUALIFY event_ids IS DISTINCT FROM lag(event_ids) OVER (PARTITION BY vehicle ORDER BY day))"""
+
 BUILD_BI_EVENTS = f"""
 WITH {MEASURED_RIDES}
 SELECT 'ride' AS event_type, ride_id AS event_id, vehicle_id, task_id AS last_deployment_id, time_ride_start AS ts,
@@ -164,7 +187,21 @@ _FOLDED = "translate(trim(lookup, E' \\t\\r\\n'), 'abcdefghijklmnopqrstuvwxyz',
 LOOKUP_NEAR_MISSES = f"""
 WITH {ANSWERED_REQUESTS},
 missed AS (
-    SELECT lookup, count(*) AS n_requests, {_FOLDED} AS folded
-    FROM answered WHERE endpoint = 'api' AND status IN (400, 404) GROUP BY 1)
-SELECT m.lookup, n_requests, min(k.lookup) AS suggested_key, count(*) AS n_candidates
-FROM missed m JOIN (SELECT lookup, {_FOLDED} AS folded FROM api_keys) k USING (folded) GROUP BY 1, 2"""
+    SELECT endpoint, lookup, count(*) AS n_requests, {_FOLDED} AS folded
+    FROM answered WHERE status IN (400, 404) GROUP BY 1, 2),
+known AS (
+    SELECT *, {_FOLDED} AS folded
+    FROM (SELECT 'api' AS endpoint, lookup FROM api_keys UNION ALL SELECT 'report', lookup FROM report_keys))
+SELECT endpoint, m.lookup, n_requests, min(k.lookup) AS suggested_key, count(*) AS n_candidates
+FROM missed m JOIN known k USING (endpoint, folded) GROUP BY 1, 2, 3"""
+
+SERVE_BY_KEY = f"""
+WITH keys AS (SELECT DISTINCT lookup FROM lookup_requests WHERE lookup IS NOT NULL),
+dashboard AS ({BUILD_BI_EVENTS})
+FROM (
+    WITH lookup_requests AS (SELECT 0 AS request_id, lookup, unnest(['api', 'report']) AS endpoint FROM keys)
+    SELECT lookup, a.status AS api_status, event_ids, r.status AS report_status, r.vehicle_id, location,
+        if(r.status = 308, (SELECT count(*) FROM dashboard d WHERE d.vehicle_id = r.vehicle_id), NULL) AS n_events,
+        (SELECT last(event_id ORDER BY ts, event_id) FROM dashboard d WHERE d.vehicle_id = r.vehicle_id)
+            AS newest_event_id
+    FROM ({RESOLVE_LOOKUPS}) a JOIN ({RESOLVE_REPORTS}) r USING (lookup))"""

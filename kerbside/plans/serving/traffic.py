@@ -80,15 +80,16 @@ def _forgiving(key: str) -> Column:
     return F.translate(F.btrim(key, F.lit(" \t\r\n")), ascii_lowercase, ascii_uppercase)
 
 
-def near_misses(log: DataFrame, known: DataFrame) -> DataFrame:
-    """The keys that the JSON endpoint turns away although they differ from `known` ones only by padding or case.
+def near_misses(log: DataFrame, matches: DataFrame) -> DataFrame:
+    """The keys that an endpoint turns away although they differ from its `endpoint_matches` only by padding or case.
 
-    They show what a more forgiving endpoint would gain, and which scanners mangle what they read.
+    They show what more forgiving endpoints would gain, and which scanners mangle what they read.
     """
-    asked = requests_to(log, API).groupBy("lookup").agg(F.count("*").alias("n_requests"))
-    keys = known.where(is_valid_lookup()).select("lookup").distinct()
-    candidates = keys.groupBy(_forgiving("lookup").alias("folded")).agg(
+    asked = requests_to(log, API, REPORT).groupBy("endpoint", "lookup").agg(F.count("*").alias("n_requests"))
+    keys = materialise_if_large(matches.where(is_valid_lookup()).select("endpoint", "lookup"))
+    candidates = keys.groupBy("endpoint", _forgiving("lookup").alias("folded")).agg(
         F.min("lookup").alias("suggested_key"), F.count("*").alias("n_candidates")
     )
-    missed = asked.join(keys, "lookup", "left_anti").withColumn("folded", _forgiving("lookup"))
-    return salted_join(materialise_if_large(missed), candidates, "folded", spread_by="lookup").drop("folded")
+    missed = asked.join(keys, keys.columns, "left_anti").withColumn("folded", _forgiving("lookup"))
+    matched = salted_join(materialise_if_large(missed), candidates, ["endpoint", "folded"], spread_by="lookup")
+    return matched.drop("folded")

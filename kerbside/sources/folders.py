@@ -50,7 +50,10 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a file appear whole or not at all. Raises FileExistsError if the name is taken."""
+        """Make a file appear whole or not at all. Raises FileExistsError if the name is taken.
+
+        Of two writers at the very same moment one is sure to fail only where a rename refuses to overwrite, as on HDFS.
+        """
         draft = self._child(f".{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:

@@ -19,7 +19,22 @@ from kerbside.schemas import (
 )
 from kerbside.sources.csv_files import feed_folder, read_deliveries
 from kerbside.sources.folders import Folder
-from kerbside.sources.warehouse import MissingTable, Warehouse
+from kerbside.sources.warehouse import MissingTable, Snapshot, Transaction, Warehouse
+
+_TARGETS_NOTE = "targets"
+
+
+def target_of(tables: Snapshot, name: str) -> str:
+    """The table that holds the rows of a standard table: the one that its feed was last loaded into."""
+    return tables.notes.get(_TARGETS_NOTE, {}).get(name, name)
+
+
+def record_target(tables: Transaction, feed: Feed) -> None:
+    """Note which table a feed is loaded into. If that changes, derived tables are built anew at their next refresh."""
+    standard = next(other.table.name for other in FEEDS if other.name == feed.name)
+    if target_of(tables, standard) != feed.table.name:
+        tables.notes.setdefault(_TARGETS_NOTE, {})[standard] = feed.table.name
+        tables.bookmarks.clear()
 
 
 class FleetTables:
@@ -37,8 +52,8 @@ class FleetTables:
 
     def paths(self, name: str) -> list[str]:
         """Where a table's files are. Raises MissingTable if the folder lacks it."""
-        if self._committed.has(name):
-            return self._committed.folders(name)
+        if self._committed.has(target := target_of(self._committed, name)):
+            return self._committed.folders(target)
         if not self._files.has(f"{name}.parquet"):
             raise MissingTable(f"{self.folder} has no table {name}.")
         return [f"{self._files.full_path}/{name}.parquet"]

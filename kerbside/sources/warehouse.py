@@ -12,7 +12,9 @@ dies earlier leaves folders that no reader sees. A warehouse has one writer at a
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +22,21 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from kerbside.operators.frames import stack
 from kerbside.operators.ranking import first_per_key
+from kerbside.operators.sizing import stored_bytes
 from kerbside.session import session_settings
+from kerbside.sources.buckets import Buckets
 from kerbside.sources.folders import Folder
-from kerbside.sources.scratch import new_folder
+from kerbside.sources.scratch import materialise, new_folder
 
 # An upsert writes only the changed rows, as a patch. Beyond this many, they are merged into one, or into the
 # table itself once they hold this share of its rows.
 MAX_PATCHES = 8
 MAX_PATCHED_SHARE = 0.25
 
+# A bucketed table gets a bucket per core, and more if its source has more than this many bytes per bucket.
+BYTES_PER_BUCKET = 1 << 30
+MAX_BUCKETS = 65_536
+
 # Spark's default timestamp encoding carries no min/max statistics, so filters on time could skip nothing.
 WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _FOLDER_NAME = re.compile(r"(?P<version>[0-9]{10})-[0-9a-f]{32}")
@@ -39,6 +47,10 @@ def _newest(patches: DataFrame, key: Sequence[str]) -> DataFrame:
     return first_per_key(patches, key, [F.desc("_patch"), "_removed"])
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 class MissingTable(LookupError):
     """A table that a job needs does not exist."""
 
@@ -56,6 +68,17 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, new_folder(spark, label))
 
+    def latest_version(self) -> int:
+        """The number of the newest commit. Commits have no gaps, so a few probes find it however many there are."""
+
+        def is_missing(version: int) -> bool:
+            return not self.commits.has(_commit_name(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
     def snapshot(self) -> "Snapshot":
         return Snapshot(self)
 
@@ -79,15 +102,19 @@ class Warehouse:
 
 
 class Snapshot:
-    """All tables as of the latest commit. `notes` holds small JSON values that were committed with them."""
+    """All tables as of the latest commit.
+
+    `notes` holds small JSON values that were committed with them. `bookmarks` has, for each table that is derived
+    from others, the version up to which it has taken in their rows.
+    """
 
     def __init__(self, warehouse: Warehouse):
-        newest = max((name for name in warehouse.commits.names() if name.endswith(".json")), default=None)
-        state = json.loads(warehouse.commits.read_text(newest)) if newest else {}
+        self.version = warehouse.latest_version()
+        state = json.loads(warehouse.commits.read_text(_commit_name(self.version))) if self.version else {}
         self.spark = warehouse.spark
         self._warehouse = warehouse
-        self.version: int = state.get("version", 0)
         self.notes: dict = state.get("notes", {})
+        self.bookmarks: dict[str, int] = state.get("bookmarks", {})
         self._tables: dict = state.get("tables", {})
 
     @property
@@ -119,6 +146,20 @@ class Snapshot:
         parts = self._entry(table)["parts"]
         return self._scan(self.schema(table), [part["path"] for part in parts if part["version"] > version])
 
+    def added_until(self, table: str, version: int) -> DataFrame:
+        """The rows of an appended table that are not `added_after` a version."""
+        parts = self._entry(table)["parts"]
+        return self._scan(self.schema(table), [part["path"] for part in parts if part["version"] <= version])
+
+    def buckets(self, table: str) -> Buckets | None:
+        layout = self._entry(table).get("buckets")
+        return Buckets(**layout) if layout else None
+
+    def matching(self, table: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a bucketed table whose key occurs in `wanted`. The table is not shuffled."""
+        with self.buckets(table).matching(self.folders(table), self.schema(table), wanted) as rows:
+            return materialise(rows)
+
     def register_views(self) -> None:
         """Make every table available to `spark.sql` under its name."""
         for table in self._tables:
@@ -159,8 +200,8 @@ class Transaction(Snapshot):
     def __exit__(self, error_type, error, traceback) -> None:
         self._settings.__exit__(None, None, None)
         if error is None:
-            state = {"version": self.version, "tables": self._tables, "notes": self.notes}
-            self._warehouse.commits.publish_text(f"{self.version:010d}.json", json.dumps(state))
+            state = {"version": self.version, "tables": self._tables, "notes": self.notes, "bookmarks": self.bookmarks}
+            self._warehouse.commits.publish_text(_commit_name(self.version), json.dumps(state))
 
     def create(self, table: str, schema: StructType, copy_of: Sequence[str] = ()) -> None:
         """Drop and recreate a table, empty or as a copy of the Parquet data at the paths `copy_of`.
@@ -170,6 +211,12 @@ class Transaction(Snapshot):
         parts = [{"path": path, "version": self.version} for path in copy_of]
         self._tables[table] = {"schema": schema.jsonValue(), "parts": parts, "key": [], "patches": []}
 
+    def add_columns(self, table: str, fields: Sequence[StructField]) -> None:
+        """Give a table those of the fields that it lacks. They are null in the rows that it has."""
+        schema = self.schema(table)
+        missing = [field for field in fields if field.name not in schema.names]
+        self._tables[table]["schema"] = StructType([*schema, *missing]).jsonValue()
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be. Returns the rows as written."""
         if not self.has(table):
@@ -181,11 +228,20 @@ class Transaction(Snapshot):
         self._tables[table]["parts"].append({"path": path, "version": self.version})
         return self._scan(self.schema(table), [path])
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, bucketed_by: str | None = None) -> DataFrame:
         """Replace a table's content, which `rows` may be derived from. Returns the rows as written."""
         self.create(table, rows.schema)
+        if bucketed_by:
+            count = max(self.spark.sparkContext.defaultParallelism, stored_bytes(rows) // BYTES_PER_BUCKET)
+            self._tables[table]["buckets"] = {"key": bucketed_by, "count": min(count, MAX_BUCKETS)}
         return self.append(table, rows)
 
+    def replace_after(self, table: str, version: int, rows: DataFrame) -> None:
+        """Replace the rows that were `added_after` a version. Earlier folders stay as they are."""
+        entry = self._entry(table)
+        entry["parts"] = [part for part in entry["parts"] if part["version"] <= version]
+        self.append(table, rows)
+
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> None:
         """Insert or replace rows by their unique, non-null key, and drop the keys in `removed` that `rows` lacks."""
         if not self.has(table):
@@ -204,15 +260,26 @@ class Transaction(Snapshot):
             self._merge_patches(table)
 
     def compact(self, table: str) -> None:
-        """Rewrite a table as one folder. To `added_after`, its rows are as old as the newest of them."""
+        """Rewrite a table in as few folders as can be. Rows on either side of a bookmark stay apart."""
         entry = self._entry(table)
-        newest = max((part["version"] for part in entry["parts"]), default=self.version)
-        entry.update(parts=[{"path": self._write(table, self.read(table)), "version": newest}], patches=[])
+        if buckets := self.buckets(table):
+            self.replace(table, self.read(table), bucketed_by=buckets.key)
+        elif entry["patches"]:
+            entry.update(parts=[{"path": self._write(table, self.read(table)), "version": self.version}], patches=[])
+        else:
+            marks = sorted(self.bookmarks.values())
+            runs = groupby(entry["parts"], key=lambda part: bisect_left(marks, part["version"]))
+            entry["parts"] = [self._merged(table, list(parts)) for _, parts in runs]
 
     def drop_all(self) -> None:
         """Forget every table and note. Their files stay where they are."""
         self._tables.clear()
         self.notes.clear()
+        self.bookmarks.clear()
+
+    def _merged(self, table: str, parts: list[dict]) -> dict:
+        rows = self._scan(self.schema(table), [part["path"] for part in parts])
+        return {"path": self._write(table, rows), "version": parts[-1]["version"]}
 
     def _merge_patches(self, table: str) -> None:
         entry, patches = self._entry(table), self._patches(table)
@@ -225,7 +292,10 @@ class Transaction(Snapshot):
         """Write a new folder. Where the table has a key, files are sorted by it, so that a filter skips most pages."""
         key = self._entry(table)["key"]
         path = f"./{table}/{self.version:010d}-{uuid.uuid4().hex}"
-        (rows.sortWithinPartitions(*key) if key else rows).write.parquet(self._resolve(path))
+        if buckets := self.buckets(table):
+            buckets.write(rows, self._resolve(path))
+        else:
+            (rows.sortWithinPartitions(*key) if key else rows).write.parquet(self._resolve(path))
         return path
 
     def _require_columns(self, table: str, rows: DataFrame) -> None:

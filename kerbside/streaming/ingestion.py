@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from kerbside.functions.amounts import total_amount
 from kerbside.functions.times import HOUR, floor_time, utc_date
 from kerbside.operators.frames import stack
-from kerbside.operators.new_keys import first_if_absent
 from kerbside.operators.skew import lookup_join
 from kerbside.plans.ingest.daily_run import load_files
+from kerbside.plans.ingest.key_index import claim_new_keys
 from kerbside.plans.ingest.quarantine import is_valid, set_aside
 from kerbside.plans.ingest.staging import with_common_names
 from kerbside.plans.ingest.validation import ARRIVAL_ORDER, typed_columns, valid_rows
@@ -57,7 +57,7 @@ def new_rides_job(inbox: Inbox, stored_rides: DataFrame) -> StreamJob:
     def append(tables: Transaction, batch: DataFrame) -> None:
         valid = set_aside(tables, RIDE_FEED, batch).where(is_valid(RIDE_FEED))
         known = stack(stored_rides, tables.read(NEW_RIDES)) if tables.has(NEW_RIDES) else stored_rides
-        new = first_if_absent(valid, known, RIDE_FEED.key, ARRIVAL_ORDER)
+        new = claim_new_keys(tables, RIDE_FEED.into(NEW_RIDES), valid, known)
         tables.append(NEW_RIDES, new.select(*ARRIVAL_ORDER, *typed_columns(RIDE_FEED)))
 
     return StreamJob("new_rides", inbox.staged(RIDE_FEED), append)

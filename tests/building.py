@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from kerbside.operators.frames import local_frame
 from kerbside.operators.sizing import MAX_BROADCAST_BYTES_SETTING, MIN_SLICE_ROWS_SETTING
-from kerbside.schemas import FEEDS, VALIDATED_TABLES, Feed
+from kerbside.schemas import FEEDS, RIDE_FEED, VALIDATED_TABLES, Feed
 
 START = datetime(2024, 4, 1, tzinfo=UTC)
 
@@ -66,6 +66,16 @@ def ride(ride_id: str, vehicle_id: str, hours: float, amount=None, minutes: floa
     return (ride_id, vehicle_id, at(hours), at(hours + minutes / 60), *numbers)
 
 
+def deployment(task_id: str, vehicle_id: str, created: float, resolved: float) -> tuple:
+    """A row of `deployments`, with its times in hours after `START`."""
+    return (task_id, vehicle_id, at(created), at(resolved))
+
+
+def pickup(task_id: str, vehicle_id: str, created: float, resolved: float, code: str = "CODE01") -> tuple:
+    """A row of `pickups`, with its times in hours after `START`."""
+    return (task_id, vehicle_id, code, at(created), at(resolved))
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of tuples."""
     names = StructType.fromDDL(schema).names
@@ -94,6 +104,19 @@ def text_record(feed: Feed, key: str, **changes: str | None) -> list[str | None]
     return [(valid | changes)[name] for name in feed.columns]
 
 
+def stored_ride(key: str) -> tuple:
+    """The row of `rides` that the `text_record` of a key becomes."""
+    ride_id, vehicle_id, start, end, *numbers = text_record(RIDE_FEED, key)
+    times = (datetime.fromisoformat(text.replace(" UTC", "Z")) for text in (start, end))
+    return (ride_id, vehicle_id, *times, *map(Decimal, numbers))
+
+
+def staged_rows(*deliveries: Iterable[Sequence]) -> list[tuple]:
+    """The rows of a staged table with deliveries on `day` 1, 2 and so on. Lines are numbered through from 0."""
+    dated = ((day(number), *record) for number, records in enumerate(deliveries, start=1) for record in records)
+    return [(line_id, *row) for line_id, row in enumerate(dated)]
+
+
 def staged(spark: SparkSession, feed: Feed, *deliveries: Iterable[Sequence]) -> DataFrame:
     """Staged deliveries on `day` 1, 2 and so on, each starting with its header."""
     rows = [

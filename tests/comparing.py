@@ -2,6 +2,8 @@
 
 import json
 import math
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -11,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbside.catalogue import PACKAGES, queries_of
+from kerbside.session import session_settings
+from tests.building import START
 
 _JSON_COLUMNS = ("response", "body")
 
@@ -77,6 +81,31 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in in_order.to_pylist()]
 
 
+def plain(frame: DataFrame, columns: str = "") -> list[tuple]:
+    """`rows_of` in short: times as hours after `START`, dates as MM-DD, three decimals, and ids without padding."""
+
+    def short(value):
+        if isinstance(value, datetime):
+            value = (value - START) / timedelta(hours=1)
+        if isinstance(value, date):
+            return f"{value:%m-%d}"
+        if isinstance(value, float | Decimal):
+            return round(float(value), 3)
+        return value.rstrip("_") if isinstance(value, str) else value
+
+    return [tuple(map(short, row)) for row in rows_of(frame, *columns.split())]
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a frame, and count the rows that its scans could not skip."""
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        planned = frame.select("*")
+        planned.collect()
+    leaves = planned._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as `explain` prints it."""
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")

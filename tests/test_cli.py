@@ -38,7 +38,10 @@ def test_from_delivered_files_to_answers(run, warehouse, config, tmp_path):
     assert "0 lookup rows and 2 dashboard events" in run("refresh", warehouse.root)
     assert "/rides/" in run("compact", warehouse.root, "rides")
     assert "pickup_2024-05-01" in run("runs", warehouse.root)
-    assert '"event":"deployment"' in run("lookup", warehouse.root, "CODE01")
+    known = run("lookup", warehouse.root, "CODE01", "--dashboard-url", "https://bi.example/d")
+    assert all(part in known for part in ("|200", '"event":"deployment"', "|308", "https://bi.example/d?"))
+    assert "404 Not Found" in run("lookup", warehouse.root, "CODE02")
+    assert "400 Bad Request" in run("lookup", warehouse.root, "CODE")
     assert padded("ride") in run("events", warehouse.root, padded("vehicle"))
     assert "1113" in run("sql", warehouse.root, "SELECT sum(distance_meters) FROM dashboard_events")
     assert "3.25" in run("query", "vehicle_dashboard", warehouse.root)

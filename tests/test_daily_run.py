@@ -4,10 +4,20 @@ import json
 
 import pytest
 
-from kerbside.plans.ingest.daily_run import REFUSED_LINES, InvalidConfig, LoadConfig, lookup_built_on, run_load
+from kerbside.plans.ingest import table_setup
+from kerbside.plans.ingest.daily_run import (
+    REFUSED_LINES,
+    HalfLoadedDay,
+    InvalidConfig,
+    LoadConfig,
+    lookup_built_on,
+    run_load,
+    run_refresh,
+)
 from kerbside.plans.ingest.queries import load_csv_staging
 from kerbside.plans.ingest.staging import MALFORMED_LINES, stage_feeds
-from kerbside.plans.serving.lookup_table import LOOKUP_TABLE, refresh_lookup_table
+from kerbside.plans.serving.event_table import EVENT_TABLE
+from kerbside.plans.serving.lookup_table import LOOKUP_TABLE
 from kerbside.schemas import DEPLOYMENT_FEED, DUPLICATE_LOG, FEEDS, PICKUP_FEED, RIDE_FEED, VALIDATED_TABLES
 from kerbside.session import session_settings
 from kerbside.sources.csv_files import feed_folder, read_deliveries, write_deliveries
@@ -45,8 +55,10 @@ def test_a_refused_file_holds_back_only_itself_and_the_lookup_table(spark, wareh
     assert rows_of(warehouse.read(REFUSED_LINES), "run_id", "bad_value") == [("ride_2024-05-03", "cut,off")]
     assert [warehouse.read(table.name).count() for table in VALIDATED_TABLES] == [3, 3, 1, 3]
     assert (lookup_built_on(warehouse.snapshot()), served_codes(warehouse)) == ("2024-05-02", ["CODE01", "CODE02"])
-    with warehouse.transaction() as tables:
-        refresh_lookup_table(tables)
+    with pytest.raises(HalfLoadedDay, match="2024-05-03"):
+        run_refresh(warehouse)
+    assert served_codes(warehouse) == ["CODE01", "CODE02"]
+    run_refresh(warehouse, despite_refusals=True)
     assert served_codes(warehouse) == ["CODE01", "CODE02", "CODE03"]
 
 
@@ -72,7 +84,7 @@ def test_catching_up_ends_like_running_day_by_day(spark, warehouse, landing, con
     for number in (1, 2, 3):
         run_load(spark, LoadConfig.for_landing(daily.root, str(landing)), only=day(number))
     run_load(spark, config)
-    for name in (*(table.name for table in VALIDATED_TABLES), DUPLICATE_LOG.name, LOOKUP_TABLE):
+    for name in daily.snapshot().names:
         assert_same_rows(warehouse.read(name), daily.read(name))
     assert set(rows_of(daily.read(PICKUP_FEED.staging_name), "batch_date")) == {(day(3),)}
 
@@ -88,11 +100,25 @@ def test_single_files_load_into_tables_of_other_names(spark, warehouse, tmp_path
         write_csv(tmp_path / f"{feed.name}.csv", feed, text_record(feed, "a"))
     routes = {feed.name: {"source": f"{tmp_path}/{feed.name}.csv", "target": f"all_{feed.name}"} for feed in FEEDS}
     config = LoadConfig.from_json(json.dumps({"warehouse": warehouse.root, "feeds": routes}))
+    table_setup.create_tables(warehouse, {table: table_setup.no_rows(spark, table) for table in VALIDATED_TABLES})
+    assert run_refresh(warehouse) == (0, 0)
     for number in (7, 8):
         run_load(spark, config, only=day(number))
     assert rows_of(warehouse.read("all_ride"), "ride_id", "loaded_on") == [(padded("a"), day(7))]
     assert rows_of(warehouse.read(DUPLICATE_LOG.name), "run_id") == [(f"{feed.name}_2024-05-08",) for feed in FEEDS]
+    assert run_refresh(warehouse) == (0, 2)
     assert served_codes(warehouse) == ["CODE01"]
+    assert rows_of(warehouse.read(EVENT_TABLE), "event_type") == [("deployment",), ("ride",)]
+    assert FleetTables(spark, warehouse.root).rides.count() == 1
+
+
+def test_compacting_before_a_refresh_makes_no_row_new(spark, warehouse, config):
+    run_load(spark, config, only=day(1))
+    run_refresh(warehouse)
+    run_load(spark, config, only=day(2))
+    with warehouse.transaction() as tables:
+        tables.compact("deployments")
+    assert run_refresh(warehouse) == (0, 1)
 
 
 @pytest.mark.parametrize("settings", [{}, {"warehouse": "w", "feeds": {"ride": {"source": "rides"}}}])

@@ -135,6 +135,7 @@ def test_recreated_tables_start_empty_and_carry_their_rules(spark, load, warehou
     expected = [table.name for table in (*VALIDATED_TABLES, DUPLICATE_LOG)] + [feed.staging_name for feed in FEEDS]
     assert {name: tables.read(name).count() for name in tables.names} == dict.fromkeys(expected, 0)
     assert finished_runs(tables, RIDE_FEED) == []
+    assert [tables.read(table.name).columns for table in VALIDATED_TABLES] == [t.columns for t in VALIDATED_TABLES]
     assert tables.schema(RIDES.name)["ride_id"].metadata == {"required": True, "is_key": True, "length": 20}
     assert tables.schema(RIDES.name)["gross_amount"].metadata == {"required": False, "is_key": False}
 
@@ -154,9 +155,20 @@ def test_each_file_of_a_created_table_holds_its_own_stretch_of_time(spark, wareh
     [
         (lambda rides: rides.drop("vehicle_id"), "vehicle_id should be string but is missing"),
         (lambda rides: rides.withColumn("end_lat", F.lit(1.5)), r"end_lat should be decimal\(38,18\) but is double"),
+        (lambda rides: rides.withColumn("colour", F.lit("red")), "colour is not declared"),
     ],
 )
-def test_a_missing_or_mistyped_column_stops_the_creation(spark, warehouse, spoil, complaint):
+def test_a_missing_mistyped_or_undeclared_column_stops_the_creation(spark, warehouse, spoil, complaint):
     with pytest.raises(table_setup.SchemaMismatch, match=complaint):
         table_setup.create_tables(warehouse, {RIDES: spoil(table_setup.no_rows(spark, RIDES))})
     assert warehouse.snapshot().names == []
+
+
+def test_the_audit_accepts_the_loads_columns_and_no_others(spark, load, warehouse):
+    table_setup.create_tables(warehouse, {table: table_setup.no_rows(spark, table) for table in VALIDATED_TABLES})
+    load(RIDE_FEED, [text_record(RIDE_FEED, "a")])
+    assert table_setup.audit_tables(warehouse.snapshot()).count() == 20
+    with warehouse.transaction() as tables:
+        tables.replace(RIDES.name, tables.read(RIDES.name).withColumn("colour", F.lit("red")))
+    with pytest.raises(table_setup.SchemaMismatch, match="colour is not declared"):
+        table_setup.audit_tables(warehouse.snapshot())

@@ -14,14 +14,30 @@ from pyspark.sql import functions as F
 
 from kerbside.plans.dashboard.queries import vehicle_daily_performance, vehicle_dashboard
 from kerbside.plans.ingest.loading import load_feeds, working_copy
-from kerbside.plans.serving import event_table, lookup_table, queries, requests
-from kerbside.schemas import REQUESTS_SCHEMA
+from kerbside.plans.ingest.table_setup import create_tables
+from kerbside.plans.serving import answer_history, event_table, lookup_table, queries, requests
+from kerbside.plans.serving.recent_events import current_rides
+from kerbside.schemas import REQUESTS_SCHEMA, RIDES
+from kerbside.session import session_settings
 from kerbside.sources.tables import FleetTables
 from tests.building import at, frame, padded, ride, write_fleet
-from tests.comparing import assert_same_rows, plan_of, rows_of
+from tests.comparing import assert_same_rows, plain, plan_of, rows_of, rows_scanned
 
 CLOSED, OPEN, BUSY, FRESH, STRAY = map(padded, ("closed", "open", "busy", "fresh", "stray"))
 
+REQUESTS = [
+    (84, "report", "SHARED"),
+    (252, "report", OPEN),
+    (252.01, "report", "OPENED"),
+    (252.5, "report", " astray"),
+    (252, "api", "ASTRAY"),
+    (252, "api", " astray"),
+    (252, "api", "closed"),
+    (253, "api", "CLOSED"),
+    (253, "api", None),
+]
+ONE_FILE_PER_TASK = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture(scope="module")
 def fleet(spark, tmp_path_factory) -> FleetTables:
@@ -42,6 +58,7 @@ def fleet(spark, tmp_path_factory) -> FleetTables:
             ride("r8", STRAY, 60, 4),
         ],
         qr_codes=[("SHARED", OPEN), ("OPENED", OPEN), ("ASTRAY", STRAY)],
+        lookup_requests=[(number, at(hour), *asked) for number, (hour, *asked) in enumerate(REQUESTS)] * 2,
     )
     return FleetTables(spark, folder)
 
@@ -117,6 +134,74 @@ def test_as_a_view_the_event_table_pushes_a_vehicle_filter_to_both_scans(fleet):
     assert plan_of(one).count(f"EqualTo(vehicle_id,{OPEN})") == 2
 
 
+def test_one_vehicles_events_lie_in_one_file_and_the_others_are_skipped(spark, sample_fleet, warehouse):
+    history = FleetTables(spark, sample_fleet)
+    with session_settings(spark, ONE_FILE_PER_TASK), warehouse.transaction() as tables:
+        events = event_table.publish_event_table(tables, history.rides, history.deployments)
+    vehicles = events.select("vehicle_id", F.input_file_name()).distinct().groupBy("vehicle_id").count()
+    assert len(events.inputFiles()) > 4 and rows_of(vehicles.select("count").distinct()) == [(1,)]
+    assert rows_scanned(event_table.vehicle_events(tables, vehicles.first().vehicle_id).limit(999)) < events.count() / 4
+
+
+def test_refreshes_skip_the_rides_from_before_their_news(spark, sample_fleet, warehouse, as_if_large):
+    history = FleetTables(spark, sample_fleet)
+    with session_settings(spark, ONE_FILE_PER_TASK):
+        create_tables(warehouse, {RIDES: history.rides})
+    rides, news = warehouse.read(RIDES.name), history.deployments.where(F.col("time_task_resolved") > at(24 * 40))
+    in_question = event_table.points_in_question(rides, news, event_table.cycle_points(rides.limit(0), news))
+    assert rows_scanned(in_question) - 2 * history.deployments.count() < rides.count() / 4
+    assert 0 < rows_scanned(current_rides(news, history.pickups, rides)) < rides.count() / 4
+
+
+def test_traffic_counts_each_request_once(spark, fleet):
+    assert plain(queries.request_traffic(spark, fleet.folder)) == [
+        ("api", "04-11", 5, 1, 2, 2, 3, 3),
+        ("report", "04-04", 1, 1, 0, 0, 1, 1),
+        ("report", "04-11", 3, 2, 0, 1, 1, 2),
+    ]
+
+
+def test_a_reports_week_includes_its_start_but_not_its_end(spark, fleet):
+    expected = [(0, "open", 0, 0, 0, None), (1, "open", 1, 1.5, 0.167, 84), (2, "open", 0, 0, 0, None)]
+    assert plain(queries.report_request_metrics(spark, fleet.folder)) == expected
+
+
+def test_near_misses_are_those_of_each_endpoints_own_keys(spark, fleet):
+    expected = [("api", "closed", 1, "CLOSED", 1), ("report", " astray", 1, "ASTRAY", 1)]
+    assert plain(queries.lookup_near_misses(spark, fleet.folder)) == expected
+
+
+def test_keys_are_followed_to_their_dashboards_one_by_one_as_in_bulk(spark, fleet):
+    served = queries.serve_by_key(spark, fleet.folder)
+    assert plain(served.drop("location")) == [
+        (" astray", 400, None, 400, None, None, None),
+        ("ASTRAY", 404, None, 308, "stray", 1, "r8"),
+        ("CLOSED", 200, "r4,r3,r2,d2,d1", 404, None, None, None),
+        ("OPENED", 200, "r6,d3", 308, "open", 2, "r6"),
+        ("SHARED", 500, None, 308, "open", 2, "r6"),
+        ("closed", 404, None, 404, None, None, None),
+        ("open", 200, "r6,d3", 308, "open", 2, "r6"),
+    ]
+    for key in ("SHARED", "CLOSED"):
+        assert_same_rows(queries.serve_by_key(spark, fleet.folder, key), served.where(F.col("lookup") == key))
+
+
+def test_past_answers_know_only_what_had_finished_by_then(fleet, warehouse):
+    with warehouse.transaction() as tables:
+        history = answer_history.publish_answer_history(tables, fleet.deployments, fleet.pickups, fleet.rides)
+    assert plain(history) == [
+        ("busy", "04-01", "04-09", "e6,e5,e4,e3,e2"),
+        ("busy", "04-09", None, "s6,s5,s4,s3,s2"),
+        ("closed", "04-01", "04-02", "d1"),
+        ("closed", "04-02", "04-03", "r0,d1"),
+        ("closed", "04-03", "04-04", "r3,r2,d2,d1"),
+        ("closed", "04-04", None, "r4,r3,r2,d2,d1"),
+        ("fresh", "04-02", None, "d4"),
+        ("open", "04-04", None, "r6,d3"),
+    ]
+    assert plain(answer_history.answers_on(tables, at(24).date()), "event_ids")[1:] == [("e6,e5,e4,e3,e2",), ("r0,d1",)]
+
+
 def test_refreshed_tables_equal_a_rebuild_and_then_stay_as_they_are(spark, awkward_fleet):
     history = FleetTables(spark, awkward_fleet)
     warehouse = working_copy(history, "refresh")
@@ -151,6 +236,11 @@ def test_dashboard_filters(spark, fleet, filters, expected):
     assert rows_of(figures, "vehicle_id", "n_deployments", "n_rides", "revenue") == expected
 
 
+def test_a_deployment_filter_reaches_both_scans_as_its_vehicle(spark, fleet):
+    assert plan_of(vehicle_dashboard(spark, fleet.folder, deployment_id="d2")).count(f"EqualTo(vehicle_id,{CLOSED})") == 2
+    assert vehicle_dashboard(spark, fleet.folder, deployment_id="unknown").isEmpty()
+
+
 def test_days_without_rides_use_up_a_trailing_window(spark, fleet):
     days = vehicle_daily_performance(spark, fleet.folder, window_days=2).where(F.col("vehicle_id") == CLOSED)
     assert [n for _, n in rows_of(days, "ride_date", "window_rides")] == [1, 3, 4, 2]

@@ -100,6 +100,16 @@ def test_compacting_keeps_the_rows_and_does_not_make_them_new(warehouse, counts)
     assert warehouse.unused_folders() == before.folders("counts")
 
 
+@pytest.mark.parametrize("n_commits", [0, 1, 2, 3, 8, 1000])
+def test_the_newest_commit_is_found_without_listing_all(warehouse, tmp_path, monkeypatch, n_commits):
+    commits = tmp_path / "warehouse" / "_commits"
+    commits.mkdir(parents=True)
+    for version in range(1, n_commits + 1):
+        (commits / f"{version:010d}.json").write_text("{}")
+    monkeypatch.setattr(warehouse.commits, "names", None)
+    assert warehouse.snapshot().version == n_commits
+
+
 def test_a_keyed_table_is_sorted_after_compacting(warehouse, counts):
     with warehouse.transaction() as tables:
         for keys in ("zebra", "quick"):
