@@ -46,7 +46,7 @@ def _alerts(spans: DataFrame) -> DataFrame:
 
 
 def _update(tables: Transaction, batch: DataFrame) -> None:
-    arrived = tables.append(ALERT_HISTORY, batch)
+    arrived = tables.append(ALERT_HISTORY, batch.sortWithinPartitions("ts"))
     reach = arrived.groupBy("vehicle_id").agg(F.min("ts").alias("since"), F.max("closed").alias("until"))
     touched = within_reach(tables.read(ALERT_HISTORY), reach, "ts", "closed", "record_id")
     tables.upsert(PICKUP_ALERTS, _alerts(materialise_if_large(touched)), ["ride_id"])

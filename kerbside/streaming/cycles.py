@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.functions.amounts import total, total_amount
+from kerbside.functions.times import shift_time
 from kerbside.operators.frames import stack
 from kerbside.operators.sizing import materialise_if_large
 from kerbside.operators.skew import lookup_join
@@ -33,29 +34,34 @@ _TOTALS_SCHEMA = (
 def _cycles_of_touched_vehicles(written: DataFrame, arrived: DataFrame) -> DataFrame:
     """As points: the written cycles with their figures, and the new ones without.
 
-    On the written ones, `redeployed` is the time of the vehicle's earliest new deployment.
+    On the written ones, `first_new` and `last_new` are the times of the vehicle's earliest and latest new deployment.
     """
-    touched = arrived.groupBy("vehicle_id").agg(F.min(F.when(is_deployment(), F.col("ts"))).alias("redeployed"))
+    deployed = F.when(is_deployment(), F.col("ts"))
+    touched = arrived.groupBy("vehicle_id").agg(F.min(deployed).alias("first_new"), F.max(deployed).alias("last_new"))
     known = lookup_join(written, touched, "vehicle_id", spread_by="task_id")
-    placed = points(known, "cycle_start", "task_id", *_FIGURES, "redeployed", precedence=DEPLOYMENT)
+    placed = points(known, "cycle_start", "task_id", *_FIGURES, "first_new", "last_new", precedence=DEPLOYMENT)
     return materialise_if_large(stack(placed, arrived.where(is_deployment())))
 
 
 def _stretches_to_recount(cycles: DataFrame) -> DataFrame:
-    """For each vehicle with a new deployment, from when its rides must be counted again.
+    """For each vehicle with new deployments, from when until when its rides must be counted again.
 
-    That is the time of the deployment, or the start of an older cycle that has rides from then on.
+    It is from the first of them, or from the start of an older cycle that has rides from then on, until just before
+    the next written cycle after the last.
     """
-    is_split = F.isnull("n_rides") | (F.col("last_ride") >= F.col("redeployed"))
-    since = cycles.where(is_split).groupBy("vehicle_id").agg(F.min("ts").alias("since"))
-    return materialise_if_large(since.withColumn("until", F.lit(None).cast("timestamp")))
+    is_split = F.isnull("n_rides") | (F.col("last_ride") >= F.col("first_new"))
+    stretches = cycles.groupBy("vehicle_id").agg(
+        F.min(F.when(is_split, F.col("ts"))).alias("since"),
+        shift_time(F.min(F.when(F.col("ts") > F.col("last_new"), F.col("ts"))), -1).alias("until"),
+    )
+    return materialise_if_large(stretches.where(F.isnotnull("since")))
 
 
 def _contributions(written: DataFrame, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """Points whose figures add up to the new totals: cycles with what still holds of theirs, and rides to count."""
     cycles = _cycles_of_touched_vehicles(written, arrived)
     stretches = _stretches_to_recount(cycles)
-    still_holds = F.isnull("since") | (F.col("ts") < F.col("since"))
+    still_holds = F.isnull("since") | (F.col("ts") < F.col("since")) | (F.col("ts") > F.col("until"))
     carried = lookup_join(cycles, stretches, "vehicle_id", "left", spread_by="record_id").withColumns(
         {name: F.when(still_holds, F.col(name)) for name in _FIGURES}
     )
@@ -86,7 +92,7 @@ def _update(tables: Transaction, batch: DataFrame) -> None:
         tables.create(CYCLE_TOTALS, StructType.fromDDL(_TOTALS_SCHEMA))
         tables.create(CYCLE_HISTORY, batch.schema)
     earlier = tables.read(CYCLE_HISTORY)
-    arrived = tables.append(CYCLE_HISTORY, batch)
+    arrived = tables.append(CYCLE_HISTORY, batch.sortWithinPartitions("ts"))
     contributions = _contributions(tables.read(CYCLE_TOTALS), earlier, arrived)
     tables.upsert(CYCLE_TOTALS, _changed_totals(contributions), ["task_id"])
 

@@ -1,16 +1,22 @@
 """Building blocks for jobs whose work per micro-batch follows the size of the batch, not of the history."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.decimals import add_exactly
-from kerbside.operators.frames import overall
+from kerbside.functions.times import DAY
 from kerbside.operators.sizing import materialise_if_large
 from kerbside.operators.skew import lookup_join
 from kerbside.sources.warehouse import Transaction
 
+# A scan's filter names at most this many stretches of time. Beyond that, the oldest are read as one.
+MAX_STRETCHES = 32
+
 
 def first_sightings(stream: DataFrame, by: Sequence[Column | str], *aggregates: Column) -> DataFrame:
     """In update mode, each group of a stream once, in the micro-batch that first holds it, however late its repeats.
@@ -37,13 +43,36 @@ def add_to_totals(tables: Transaction, table: str, increments: DataFrame, key: S
     tables.upsert(table, increments, key)
 
 
+def touched_days(reach: DataFrame, first: str, last: str) -> Column:
+    """Whether a span `first`..`last` meets a day of any span `since`..`until` in `reach`, as a filter for a scan."""
+    since, until = (F.floor(F.unix_micros(edge) / DAY) for edge in ("since", "until"))
+    # One row per day of the calendar.
+    spans = reach.groupBy(since).agg(F.max(F.coalesce(until + 1, F.lit(math.inf)))).collect()
+    stretches = []
+    for start, stop in sorted(spans):
+        if stretches and start <= stretches[-1][1]:
+            stretches[-1][1] = max(stretches[-1][1], stop)
+        else:
+            stretches.append([start, stop])
+    if len(stretches) > MAX_STRETCHES:
+        stretches[: 1 - MAX_STRETCHES] = [[stretches[0][0], stretches[-MAX_STRETCHES][1]]]
+
+    def midnight(day: float) -> Column:
+        return F.timestamp_micros(F.lit(int(day) * DAY))
+
+    def meets(start: int, stop: float) -> Column:
+        return (F.col(last) >= midnight(start)) & (F.lit(True) if math.isinf(stop) else F.col(first) < midnight(stop))
+
+    return reduce(or_, (meets(*stretch) for stretch in stretches), F.lit(False))
+
+
 def within_reach(history: DataFrame, reach: DataFrame, first: str, last: str, spread_by: str) -> DataFrame:
     """The rows of `history` whose span `first`..`last` meets their vehicle's span `since`..`until` in `reach`.
 
-    The earliest `since` is pushed down to the scan, which then skips the files of older arrivals.
+    Only the `touched_days` are read from a history whose files are sorted by time, so a late row costs its own day.
     """
     reach = materialise_if_large(reach)
-    recent = history.where(F.col(last) >= overall(reach, F.min("since")))
+    recent = history.where(touched_days(reach, first, last))
     paired = lookup_join(recent, reach, "vehicle_id", spread_by=spread_by)
     not_after = F.isnull("until") | (F.col(first) <= F.col("until"))
     return paired.where((F.col(last) >= F.col("since")) & not_after).select(*history.columns)

@@ -63,6 +63,6 @@ def sessions_job(inbox: Inbox, gap_minutes: int = 60) -> StreamJob:
             )
             absorbed = within_reach(tables.read(SESSIONS), reach, "first_start", "last_start", "first_start")
             pieces = stack(pieces, absorbed)
-        tables.upsert(SESSIONS, merge_sessions(pieces, gap), ["vehicle_id", "first_start"], removed=absorbed)
+        tables.upsert(SESSIONS, merge_sessions(pieces, gap), ["first_start", "vehicle_id"], removed=absorbed)
 
     return StreamJob("sessions", single_rides, update)

@@ -26,10 +26,11 @@ from kerbside.schemas import (
 from kerbside.sources.tables import FleetTables
 from kerbside.streaming import alerts, cycles, ingestion, requests, sessions, vehicles
 from kerbside.streaming.inbox import Inbox
+from kerbside.streaming.increments import MAX_STRETCHES, within_reach
 from kerbside.streaming.job import StreamJob
 from kerbside.streaming.replay import in_any_order, replay
 from tests.building import at, day, deliver_csv, frame, padded, ride, staged, text_record
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, rows_scanned
 
 
 @pytest.fixture
@@ -156,6 +157,26 @@ def test_a_late_deployment_takes_over_its_rides(inbox, warehouse, arrive):
     assert totals == [("first", 1, 3, at(3)), ("second", 2, 12, at(7))]
 
 
+def test_a_late_deployment_leaves_later_cycles_as_they_are(inbox, warehouse, arrive):
+    job = cycles.cycle_totals_job(inbox)
+    arrive(job, RIDES, *(ride(str(hour), "v", hour, hour) for hour in (1, 3, 5, 7)))
+    arrive(job, DEPLOYMENTS, ("first", "v", at(0), at(0)), ("third", "v", at(0), at(5)))
+    arrive(job, DEPLOYMENTS, ("second", "v", at(0), at(2)))
+    revenues = rows_of(warehouse.read(cycles.CYCLE_TOTALS), "task_id", "revenue")
+    assert revenues == [("first", 1), ("second", 3), ("third", 12)]
+
+
+@pytest.mark.parametrize("days, n_days_read", [((0, 99), 2), (range(0, 2 * MAX_STRETCHES + 1, 2), MAX_STRETCHES + 2)])
+def test_a_late_ride_costs_its_own_day_of_the_history(spark, warehouse, days, n_days_read):
+    hours = spark.range(0, 2400, 1, 100).selectExpr("'v' AS vehicle_id", f"timestampadd(HOUR, id, '{at(0)}') AS ts")
+    with warehouse.transaction() as tables:
+        history = tables.append("history", hours)
+    spans = [("v", at(24 * number + 3), at(24 * number + 4)) for number in days]
+    reach = frame(spark, "vehicle_id string, since timestamp, until timestamp", spans)
+    reached = within_reach(history, reach, "ts", "ts", "ts")
+    assert (reached.count(), rows_scanned(reached)) == (2 * len(days), 24 * n_days_read)
+
+
 def test_late_pickups_raise_one_alert_for_an_old_ride(inbox, warehouse, arrive):
     job = alerts.pickup_alerts_job(inbox)
     arrive(job, RIDES, ride("during", "v", 1), ride("after", "v", 2))
