@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.amounts import total, total_amount
 from kerbside.functions.geo import grid_index, has_coordinates
-from kerbside.functions.times import HOUR, floor_time, ride_minutes, utc_date
+from kerbside.functions.times import ride_minutes, utc_date
 from kerbside.operators.components import connected_components
 from kerbside.operators.frames import fan_out, overall
 from kerbside.operators.quantiles import quantile, ranked_values
 from kerbside.operators.sizing import materialise_if_large
 from kerbside.operators.skew import lookup_join
-from kerbside.operators.timeline import Timeline, key_total
+from kerbside.operators.timeline import Timeline, key_total, running_sum
 from kerbside.sources.scratch import materialise
 
 MAP_CELLS_PER_DEGREE = 100
@@ -99,19 +99,15 @@ def hotspots(rides: DataFrame) -> DataFrame:
     ]
     others = busy.select(F.col("node").alias("other"))
     touching = fan_out(busy, ["node"], *directions).join(others, "other", "left_semi")
-    members = busy.join(connected_components(touching, "node", "other"), "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
-    totals = members.groupBy("component").agg(
-        F.min("node").alias("least"), F.count("*").alias("hotspot_cells"), F.sum("n_rides").alias("hotspot_rides")
-    )
-    return members.join(totals, "component").select(
+    members = busy.join(connected_components(touching, "node", "other"), "node", "left")
+    hotspot = Window.partitionBy(F.coalesce("component", "node"))
+    return members.withColumn("least", F.min("node").over(hotspot)).select(
         "node.*",
         "n_rides",
         F.col("least.cell_lat").alias("hotspot_lat"),
         F.col("least.cell_lng").alias("hotspot_lng"),
-        "hotspot_cells",
-        "hotspot_rides",
+        F.count("*").over(hotspot).alias("hotspot_cells"),
+        F.sum("n_rides").over(hotspot).alias("hotspot_rides"),
     )
 
 
@@ -145,19 +141,18 @@ def drift(rides: DataFrame, steps: int = 10) -> DataFrame:
 def morning_needs(rides: DataFrame) -> DataFrame:
     """How many vehicles each cell must hold at midnight UTC so that it does not run dry during the day.
 
-    A day's need is the furthest that the cell's starts get ahead of its ends, looked at hour by hour. Cells that
-    never run short are left out.
+    A day's need is the furthest that the cell's starts get ahead of its ends at any instant. A vehicle that arrives
+    just as a ride starts does not serve it, and no ride ends before it starts. Cells that never run short are left out.
     """
     moves = fan_out(
         rides,
-        [],
-        {**_cell_of("start", _CELL), "hour": floor_time("time_ride_start", HOUR), "outflow": F.lit(1)},
-        {**_cell_of("end", _CELL), "hour": floor_time("time_ride_end", HOUR), "outflow": F.lit(-1)},
+        ["ride_id"],
+        {**_cell_of("start", _CELL), "ts": "time_ride_start", "outflow": F.lit(1)},
+        {**_cell_of("end", _CELL), "ts": F.greatest("time_ride_start", "time_ride_end"), "outflow": F.lit(-1)},
     )
-    hours = moves.dropna().groupBy(*_CELL, "hour").agg(F.sum("outflow").alias("outflow"))
-    # A cell's day has at most 24 rows.
-    deficit = F.sum("outflow").over(Window.partitionBy(*_CELL, "day").orderBy("hour"))
-    deficits = hours.withColumn("day", utc_date("hour")).withColumn("deficit", deficit)
+    moves = moves.dropna().withColumn("day", utc_date("ts"))
+    in_order = Timeline(moves, [*_CELL, "day"], ["ts", -F.col("outflow"), "ride_id"])
+    deficits = in_order.scan(moves, deficit=running_sum("outflow"))
     days = deficits.groupBy(*_CELL, "day").agg(F.greatest(F.max("deficit"), F.lit(0)).alias("need"))
     cells = days.groupBy(*_CELL).agg(
         F.count("*").alias("n_active_days"),

@@ -51,6 +51,12 @@ def vehicle_revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return whole_fleet.revenue_ranking(FleetTables(spark, folder).rides)
 
 
+def vehicle_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the vehicles first deployed in each week: how many stay in use, and what each has earned so far."""
+    fleet = FleetTables(spark, folder)
+    return whole_fleet.cohort_figures(fleet.deployments, fleet.rides)
+
+
 def ride_map_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Count ride starts and ends in each map cell of a hundredth of a degree."""
     return maps.cell_figures(FleetTables(spark, folder).rides)

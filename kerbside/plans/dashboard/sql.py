@@ -111,11 +111,24 @@ FROM shares GROUP BY 1, 2"""
 REBALANCING_NEEDS = f"""
 WITH moves AS (
     SELECT {cell("start_lat")} AS cell_lat, {cell("start_lng")} AS cell_lng, time_ride_start AS ts, 1 AS n FROM rides
-    UNION ALL SELECT {cell("end_lat")}, {cell("end_lng")}, time_ride_end, -1 FROM rides),
+    UNION ALL SELECT {cell("end_lat")}, {cell("end_lng")}, greatest(time_ride_start, time_ride_end), -1 FROM rides),
 deficits AS (
-    SELECT *, sum(n) OVER (PARTITION BY cell_lat, cell_lng, ts::DATE ORDER BY hour(ts)) AS deficit
+    SELECT *, sum(n) OVER (PARTITION BY cell_lat, cell_lng, ts::DATE ORDER BY ts, n DESC) AS deficit
     FROM moves WHERE cell_lat IS NOT NULL AND cell_lng IS NOT NULL)
 SELECT cell_lat, cell_lng, count(*) AS n_active_days, count(*) FILTER (need > 0) AS n_short_days,
     avg(need) AS mean_need, max(need)::BIGINT AS peak_need
 FROM (SELECT cell_lat, cell_lng, greatest(max(deficit), 0) AS need FROM deficits GROUP BY 1, 2, ts::DATE)
 GROUP BY 1, 2 HAVING max(need) > 0"""
+
+VEHICLE_COHORTS = f"""
+WITH vehicles AS (
+    SELECT *, count(*) OVER (PARTITION BY cohort_week) AS cohort_size
+    FROM (
+        SELECT vehicle_id, min(time_task_resolved) AS entered, date_trunc('week', entered)::DATE AS cohort_week
+        FROM deployments GROUP BY 1))
+SELECT *, (sum(revenue) OVER (PARTITION BY cohort_week ORDER BY age_weeks))::DOUBLE / cohort_size AS earned_per_vehicle
+FROM (
+    SELECT cohort_week, ((time_ride_start::DATE - cohort_week) // 7)::INTEGER AS age_weeks, cohort_size,
+        count(DISTINCT vehicle_id) AS n_active, n_active / cohort_size AS active_share, count(*) AS n_rides,
+        {money()} AS revenue
+    FROM rides JOIN vehicles USING (vehicle_id) WHERE time_ride_start >= entered GROUP BY 1, 2, 3)"""

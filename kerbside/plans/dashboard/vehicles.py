@@ -25,8 +25,12 @@ def vehicle_figures(
     """Counts, revenue, riding time and distance of each vehicle, under the dashboard's optional filters.
 
     The time window holds rides by their start and deployments by their resolution, from `since` up to but
-    not including `until`. `deployment_id` keeps one deployment and the rides that belong to it.
+    not including `until`. `deployment_id` keeps one deployment and the rides that belong to it. Its vehicle is
+    looked up first, so that both scans skip all others.
     """
+    if vehicle_id is None and deployment_id is not None:
+        named = deployments.where(F.col("task_id") == deployment_id).first()
+        vehicle_id = named.vehicle_id if named else ""
     if vehicle_id is not None:
         rides, deployments = (rows.where(F.col("vehicle_id") == vehicle_id) for rows in (rides, deployments))
     if deployment_id is None:

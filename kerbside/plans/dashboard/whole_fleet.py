@@ -8,7 +8,7 @@ from kerbside.functions.decimals import negated
 from kerbside.functions.times import utc_date
 from kerbside.operators.frames import stack
 from kerbside.operators.sizing import materialise_if_large
-from kerbside.operators.skew import salted_join
+from kerbside.operators.skew import lookup_join, salted_join
 from kerbside.operators.timeline import Timeline, key_total, running_sum
 from kerbside.schemas import DEPLOYMENTS, PICKUPS, RIDES
 
@@ -61,3 +61,37 @@ def revenue_ranking(rides: DataFrame) -> DataFrame:
         "cumulative_revenue",
         F.try_divide(F.col("cumulative_revenue").cast("double"), "total").alias("cumulative_share"),
     )
+
+
+def cohort_figures(deployments: DataFrame, rides: DataFrame) -> DataFrame:
+    """For the vehicles first deployed in one week, and each week of their life: how many were ridden, and earnings.
+
+    Weeks begin on Monday. Rides from before their vehicle's first deployment are left out.
+    """
+    entered = utc_date("entered")
+    firsts = deployments.groupBy("vehicle_id").agg(F.min("time_task_resolved").alias("entered"))
+    vehicles = materialise_if_large(firsts.withColumn("cohort_week", F.date_sub(entered, F.weekday(entered))))
+    age = F.floor(F.datediff(utc_date("time_ride_start"), "cohort_week") / 7).cast("int")
+    weeks = (
+        lookup_join(rides, vehicles, "vehicle_id", spread_by="ride_id")
+        .where(F.col("time_ride_start") >= F.col("entered"))
+        .groupBy("cohort_week", age.alias("age_weeks"))
+        .agg(
+            F.count_distinct("vehicle_id").alias("n_active"),
+            F.count("*").alias("n_rides"),
+            total_amount().alias("revenue"),
+        )
+    )
+    # A cohort has one row per week of the calendar.
+    sized = weeks.join(vehicles.groupBy("cohort_week").agg(F.count("*").alias("cohort_size")), "cohort_week")
+    earned = F.sum("revenue").over(Window.partitionBy("cohort_week").orderBy("age_weeks")).cast("double")
+    return sized.select(
+        "cohort_week",
+        "age_weeks",
+        "cohort_size",
+        "n_active",
+        (F.col("n_active") / F.col("cohort_size")).alias("active_share"),
+        "n_rides",
+        "revenue",
+        (earned / F.col("cohort_size")).alias("earned_per_vehicle"),
+    )

@@ -2,10 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.plans.exploration import event_logs, raw_feeds, ride_statistics
+from kerbside.plans.exploration import event_logs, full_run, raw_feeds, ride_statistics
 from kerbside.plans.ingest.staging import split_lines
 from kerbside.schemas import FEEDS, RIDE_FEED
+from kerbside.sources.scratch import short_lived_steps
 from kerbside.sources.tables import FleetTables
+from kerbside.sources.warehouse import Warehouse
+
+
+def explore_full_run(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """Run the whole exploration on the raw CSV files, write its tables to a `report` warehouse and give a summary."""
+    warehouse = Warehouse(spark, report) if report else Warehouse.scratch(spark, "exploration")
+    with short_lived_steps(spark), warehouse.transaction() as tables:
+        return full_run.explore(tables, FleetTables(spark, folder).csv_lines)
 
 
 def feed_preview(spark: SparkSession, folder: str) -> DataFrame:

@@ -152,3 +152,26 @@ SELECT CASE WHEN kms IS NULL THEN -1 WHEN kms < 20 THEN floor(kms)::INTEGER ELSE
     count(*) - count(gross_amount) AS n_no_amount, n_no_amount / n_rides AS no_amount_share,
     no_amount_share / nullif((SELECT avg((gross_amount IS NULL)::INTEGER) FROM rides), 0) AS lift
 FROM measured GROUP BY 1"""
+
+
+def _raw_table(feed: Feed) -> str:
+    """A feed's readable values under its table's name. Each line gets a key of its own, so that repeats stay."""
+    values = ", ".join(f"{parsed(field)} AS {field.name}" for field in feed.table.fields[1:])
+    return f"""{feed.table.name} AS (
+    SELECT line_id::TEXT AS {feed.key}, {feed.key} AS raw_id, {values}
+    FROM {split_file(feed)} f WHERE f.{feed.key} <> '{feed.key}')"""
+
+
+EXPLORE_FULL_RUN = f"""
+WITH {", ".join(map(_raw_table, FEEDS))}, {AFTER_SERVICE},
+offending AS (SELECT raw_id FROM later_rides WHERE status IS NOT NULL),
+unbilled AS (SELECT raw_id FROM later_rides WHERE gross_amount IS NULL)
+SELECT {", ".join(f"(SELECT count(*) FROM {feed.table.name}) AS n_{feed.name}_rows" for feed in FEEDS)},
+    (SELECT count(*) FROM later_rides) + (SELECT count(*) FROM marks) AS n_events,
+    (SELECT count(*) FROM offending) AS n_offending_events,
+    (SELECT count(DISTINCT raw_id) FROM offending) AS n_offending,
+    (SELECT count(DISTINCT raw_id) FROM unbilled) AS n_no_amount,
+    (SELECT count(*) FROM (FROM offending INTERSECT FROM unbilled)) AS n_both,
+    (SELECT count(DISTINCT raw_id) FROM later_rides WHERE kms < 20) AS n_pricing_points,
+    (SELECT count(vehicle_id) FROM (SELECT vehicle_id FROM pickups GROUP BY 1 HAVING count(DISTINCT qr_code) > 1))
+        AS n_multi_code_vehicles"""

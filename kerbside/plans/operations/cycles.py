@@ -3,17 +3,23 @@
 A deployment counts from its resolution and a pickup from its creation. At equal times, deployments come first.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.amounts import total, total_amount
-from kerbside.functions.times import HOUR, micros_between, ride_micros
-from kerbside.operators.frames import overall, stack
+from kerbside.functions.times import HOUR, micros_between, ride_micros, utc_date
+from kerbside.operators.frames import stack
 from kerbside.operators.ranking import first_per_key
 from kerbside.operators.sizing import materialise_if_large
+from kerbside.operators.skew import lookup_join
 from kerbside.operators.timeline import Running, following, latest, previous
 from kerbside.plans.events import deployment_points, last_service, pickup_points, points, ride_points, vehicle_timeline
 
+# A day with less than one ride for every so many of the busiest day holds only misdated ones.
+STRAY_DAY_ONE_IN = 100
+
 
 def _tasks(deployments: DataFrame, pickups: DataFrame) -> DataFrame:
     return stack(
@@ -118,22 +124,40 @@ def rides_off_street(deployments: DataFrame, pickups: DataFrame, rides: DataFram
     )
 
 
-def standing_idle(deployments: DataFrame, pickups: DataFrame, rides: DataFrame, min_hours: float) -> DataFrame:
-    """The vehicles on the street that were neither deployed nor ridden in the `min_hours` before the latest ride.
+def latest_activity(rides: DataFrame) -> Column:
+    """The latest start of a ride, leaving aside the stray days that rides dated in the future make."""
+    days = rides.groupBy(utc_date("time_ride_start")).agg(F.count("*"), F.unix_micros(F.max("time_ride_start")))
+    # One row per day of the calendar.
+    counted = [(n_rides, last_start) for _, n_rides, last_start in days.collect()]
+    busiest = max(counted, default=(0,))[0]
+    micros = max((last_start for n_rides, last_start in counted if n_rides * STRAY_DAY_ONE_IN >= busiest), default=None)
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
+def standing_idle(
+    deployments: DataFrame, pickups: DataFrame, rides: DataFrame, min_hours: float, as_of: datetime | None = None
+) -> DataFrame:
+    """The vehicles on the street that were neither deployed nor ridden in the `min_hours` before `as_of`.
 
-    They may be broken, hidden or out of charge. The position is where the last ride since the deployment ended.
+    They may be broken, hidden or out of charge. `as_of` defaults to the `latest_activity`, and nothing that begins
+    after it counts. The position is that of the ride that ended last, if that was after the deployment.
     """
-    tasks = last_service(deployments, pickups)
-    on_street = tasks.where(F.isnotnull("last_deployed") & F.coalesce("cycle_open", F.lit(True)))
-    last_rides = first_per_key(rides, ["vehicle_id"], [F.desc("time_ride_start"), F.desc("ride_id")])
-    ridden_since = F.col("time_ride_start") > F.col("last_deployed")
-    idle_since = F.when(ridden_since, F.greatest("time_ride_start", "time_ride_end")).otherwise(F.col("last_deployed"))
-    vehicles = on_street.join(last_rides, "vehicle_id", "left").select(
+    now = latest_activity(rides) if as_of is None else F.lit(as_of)
+    tasks = last_service(
+        deployments.where(F.col("time_task_resolved") <= now), pickups.where(F.col("time_task_created") <= now)
+    )
+    on_street = materialise_if_large(tasks.where(F.isnotnull("last_deployed") & F.coalesce("cycle_open", F.lit(True))))
+    ridden = lookup_join(rides.where(F.col("time_ride_start") <= now), on_street, "vehicle_id", spread_by="ride_id")
+    uses = stack(
+        on_street.withColumn("idle_since", F.col("last_deployed")),
+        ridden.withColumn("idle_since", F.greatest("time_ride_start", "time_ride_end")),
+    )
+    last_uses = first_per_key(uses, ["vehicle_id"], [F.desc("idle_since"), F.desc_nulls_first("ride_id")])
+    return last_uses.select(
         "vehicle_id",
         "deployment_id",
-        idle_since.alias("idle_since"),
-        (micros_between(idle_since, overall(rides, F.max("time_ride_start"))) / HOUR).alias("idle_hours"),
-        F.when(ridden_since, F.col("end_lat")).alias("last_lat"),
-        F.when(ridden_since, F.col("end_lng")).alias("last_lng"),
-    )
-    return vehicles.where(F.col("idle_hours") >= min_hours)
+        "idle_since",
+        (micros_between("idle_since", now) / HOUR).alias("idle_hours"),
+        F.col("end_lat").alias("last_lat"),
+        F.col("end_lng").alias("last_lng"),
+    ).where(F.col("idle_hours") >= min_hours)

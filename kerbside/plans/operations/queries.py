@@ -1,8 +1,10 @@
 """The operational histories, computed from a folder of tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.plans.operations import cycles, qr_codes, ride_sequences, status
+from kerbside.plans.operations import cycles, parking, qr_codes, ride_sequences, status
 from kerbside.sources.tables import FleetTables
 
 
@@ -87,7 +89,13 @@ def qr_code_repairs(spark: SparkSession, folder: str) -> DataFrame:
     return qr_codes.code_repairs(fleet.pickups, fleet.qr_codes)
 
 
-def idle_vehicles(spark: SparkSession, folder: str, min_hours: float = 24) -> DataFrame:
+def idle_vehicles(spark: SparkSession, folder: str, min_hours: float = 24, as_of: datetime | None = None) -> DataFrame:
     """List the vehicles that have stood on the street unused for a day, with where to look for them."""
     fleet = FleetTables(spark, folder)
-    return cycles.standing_idle(fleet.deployments, fleet.pickups, fleet.rides, min_hours)
+    return cycles.standing_idle(fleet.deployments, fleet.pickups, fleet.rides, min_hours, as_of)
+
+
+def passed_over_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """Count how often riders took another vehicle nearby while one stood parked."""
+    fleet = FleetTables(spark, folder)
+    return parking.times_passed_over(fleet.deployments, fleet.pickups, fleet.rides)

@@ -156,16 +156,38 @@ LEFT JOIN qr_codes q USING (qr_code)
 WHERE p.vehicle_id IS DISTINCT FROM q.vehicle_id"""
 
 IDLE_VEHICLES = f"""
-WITH on_street AS (
-    FROM (SELECT DISTINCT ON (vehicle_id) * FROM deployments ORDER BY time_task_resolved DESC, task_id DESC) d
+WITH days AS (SELECT count(*) AS n, max(time_ride_start) AS last_start FROM rides GROUP BY time_ride_start::DATE),
+as_of AS (SELECT max(last_start) FROM days WHERE n * 100 >= (SELECT max(n) FROM days)),
+on_street AS (
+    FROM (
+        SELECT DISTINCT ON (vehicle_id) * FROM deployments WHERE time_task_resolved <= (FROM as_of)
+        ORDER BY time_task_resolved DESC, task_id DESC) d
     WHERE NOT EXISTS (
-        FROM pickups p WHERE p.vehicle_id = d.vehicle_id AND p.time_task_created >= d.time_task_resolved)),
+        FROM pickups p
+        WHERE p.vehicle_id = d.vehicle_id AND p.time_task_created BETWEEN d.time_task_resolved AND (FROM as_of))),
 last_used AS (
     SELECT DISTINCT ON (d.vehicle_id) d.vehicle_id, task_id, end_lat, end_lng,
         greatest(time_task_resolved, time_ride_start, time_ride_end) AS idle_since
-    FROM on_street d LEFT JOIN rides r ON r.vehicle_id = d.vehicle_id AND time_ride_start > time_task_resolved
-    ORDER BY time_ride_start DESC, ride_id DESC)
-SELECT vehicle_id, task_id AS deployment_id, idle_since,
-    {micros("idle_since", "(SELECT max(time_ride_start) FROM rides)")} / 3600e6 AS idle_hours,
+    FROM on_street d LEFT JOIN (FROM rides WHERE time_ride_start <= (FROM as_of)) r
+        ON r.vehicle_id = d.vehicle_id AND greatest(time_ride_start, time_ride_end) > time_task_resolved
+    ORDER BY idle_since DESC, ride_id DESC)
+SELECT vehicle_id, task_id AS deployment_id, idle_since, {micros("idle_since", "(FROM as_of)")} / 3600e6 AS idle_hours,
     end_lat AS last_lat, end_lng AS last_lng
 FROM last_used WHERE idle_hours >= 24"""
+
+PASSED_OVER_VEHICLES = """
+WITH tasks AS (
+    SELECT vehicle_id, time_task_resolved AS ts FROM deployments
+    UNION ALL SELECT vehicle_id, time_task_created FROM pickups),
+spells AS (
+    SELECT *, greatest(time_ride_start, time_ride_end) AS parked_from, coalesce(
+        least(lead(time_ride_start) OVER (PARTITION BY vehicle_id ORDER BY time_ride_start, ride_id),
+            (SELECT min(ts) FROM tasks t WHERE t.vehicle_id = r.vehicle_id AND ts > time_ride_start)),
+        max(time_ride_start) OVER ()) AS parked_until
+    FROM rides r)
+SELECT ride_id, vehicle_id, parked_from, parked_until, (
+    SELECT count(*) FROM rides o
+    WHERE o.vehicle_id <> s.vehicle_id AND o.time_ride_start > parked_from AND o.time_ride_start < parked_until
+        AND abs(floor(o.start_lat * 500) - floor(s.end_lat * 500)) <= 1
+        AND abs(floor(o.start_lng * 500) - floor(s.end_lng * 500)) <= 1) AS n_passed
+FROM spells s WHERE end_lat IS NOT NULL AND end_lng IS NOT NULL AND parked_until > parked_from"""

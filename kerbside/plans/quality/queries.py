@@ -67,6 +67,6 @@ def placeholder_vehicles(spark: SparkSession, folder: str, min_days: int = 3) ->
     return stored_rides.scattered_ids(FleetTables(spark, folder).rides, min_days)
 
 
-def misplaced_ride_ends(spark: SparkSession, folder: str) -> DataFrame:
+def misplaced_ride_ends(spark: SparkSession, folder: str, min_support: int = 3) -> DataFrame:
     """Find ride starts and ends far from where the fleet operates, and say which have their axes swapped."""
-    return stored_rides.stray_positions(FleetTables(spark, folder).rides)
+    return stored_rides.stray_positions(FleetTables(spark, folder).rides, min_support)

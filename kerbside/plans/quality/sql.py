@@ -2,7 +2,7 @@
 
 from kerbside.plans.exploration.sql import AFTER_SERVICE
 from kerbside.plans.ingest.sql_steps import STAGED_LOADS, each_feed, load_steps
-from kerbside.plans.sql import money
+from kerbside.plans.sql import MEASURED_RIDES, money
 from kerbside.schemas import COORDINATES, RIDE_FEED, Feed
 
 KEY_AUDIT = each_feed(
@@ -107,17 +107,20 @@ FROM (
     FROM rides WINDOW that_day AS (PARTITION BY vehicle_id, time_ride_start::DATE))
 GROUP BY 1 HAVING n_scattered_days >= greatest(3, n_days / 3)"""
 
-MISPLACED_RIDE_ENDS = """
-WITH ends AS (
+MISPLACED_RIDE_ENDS = f"""
+WITH {MEASURED_RIDES},
+ends AS (
+    SELECT *, floor(least(greatest(lat, -999), 999) * 10) AS north, floor(least(greatest(lng, -999), 999) * 10) AS east
     FROM (
-        SELECT ride_id, 'start' AS point, start_lat AS lat, start_lng AS lng FROM rides
-        UNION ALL SELECT ride_id, 'end', end_lat, end_lng FROM rides)
+        SELECT *, 'start' AS point, start_lat AS lat, start_lng AS lng FROM measured
+        UNION ALL SELECT *, 'end', end_lat, end_lng FROM measured)
     WHERE lat IS NOT NULL AND lng IS NOT NULL),
-served AS (
-    SELECT floor(lat) AS north, floor(lng) AS east FROM ends WHERE abs(lat) <= 90 AND abs(lng) <= 180
-    GROUP BY 1, 2 HAVING count(*) * 200 >= (SELECT count(*) FROM ends))
-SELECT *, CASE
-    WHEN abs(lng) <= 90 AND abs(lat) <= 180 AND EXISTS (FROM served WHERE north = floor(lng) AND east = floor(lat))
-    THEN 'swapped' ELSE 'far_off' END AS finding
-FROM ends
-WHERE abs(lat) > 90 OR abs(lng) > 180 OR NOT EXISTS (FROM served WHERE north = floor(lat) AND east = floor(lng))"""
+uses AS (
+    SELECT DISTINCT north, east, vehicle_id, time_ride_start::DATE FROM ends
+    WHERE abs(lat) <= 90 AND abs(lng) <= 180 AND coalesce(kms, 0) < 20),
+weighed AS (
+    SELECT *, (SELECT count(*) FROM uses u WHERE abs(u.north - e.north) <= 1 AND abs(u.east - e.east) <= 1) AS support,
+        (SELECT count(*) FROM uses u WHERE abs(u.north - e.east) <= 1 AND abs(u.east - e.north) <= 1) AS mirrored
+    FROM ends e)
+SELECT ride_id, point, lat, lng, if(mirrored >= 3, 'swapped', 'far_off') AS finding
+FROM weighed WHERE support < 3 OR mirrored >= 20 * support"""

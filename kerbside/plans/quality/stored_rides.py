@@ -3,14 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import degree_square
+from kerbside.functions.geo import MAX_PLAUSIBLE_KM, distance_km, grid_index
 from kerbside.functions.times import utc_date
 from kerbside.operators.frames import fan_out
 from kerbside.operators.skew import lookup_join
+from kerbside.sources.scratch import materialise
 
-# A square degree is served if it holds at least one ride end in this many.
-SERVED_SQUARE_ONE_IN = 200
+AREA_CELLS_PER_DEGREE = 10
 
+# A place is the mirror image of a town, not a town, if swapping its axes leads to this many times its support.
+MIRROR_RATIO = 20
+
+_CELL = ["north", "east"]
 _BOOKING = ["vehicle_id", "time_ride_start", "time_ride_end"]
 
 
@@ -47,20 +51,32 @@ def scattered_ids(rides: DataFrame, min_days: int) -> DataFrame:
     return vehicles.where((scattered >= min_days) & (3 * scattered >= F.col("n_days")))
 
 
-def stray_positions(rides: DataFrame) -> DataFrame:
-    """The ride starts and ends outside the served squares: `swapped` if latitude for longitude fits, else `far_off`."""
+def stray_positions(rides: DataFrame, min_support: int) -> DataFrame:
+    """The ride starts and ends outside the served area: `swapped` if latitude for longitude fits, else `far_off`.
+
+    A cell of a tenth of a degree is used once by each vehicle on each day that it starts or ends a ride there, unless
+    that ride is absurdly long. A cell is served if it and its eight neighbours have `min_support` uses, however large
+    the rest of the fleet is, and it is not a mirror image.
+    """
     ends = fan_out(
         rides,
-        ["ride_id"],
+        ["ride_id", "vehicle_id", utc_date("time_ride_start").alias("day"), distance_km().alias("kms")],
         *({"point": F.lit(end), "lat": f"{end}_lat", "lng": f"{end}_lng"} for end in ("start", "end")),
-    ).dropna()
-    # One row per square degree of the globe at most.
-    squares = dict(ends.groupBy(degree_square("lat", "lng")).count().collect())
-    n_ends = sum(squares.values())
-    served = [square for square, n in squares.items() if square is not None and n * SERVED_SQUARE_ONE_IN >= n_ends]
+    )
+    ends = ends.dropna(subset=["lat", "lng"]).withColumns({"north": _area_index("lat"), "east": _area_index("lng")})
+    is_credible = (F.abs("lat") <= 90) & (F.abs("lng") <= 180) & (F.zeroifnull("kms") < MAX_PLAUSIBLE_KM)
+    uses = F.count_distinct(F.when(is_credible, F.col("vehicle_id")), "day")
+    cells = materialise(ends.groupBy(*_CELL).agg(uses.alias("uses")))
+
+    steps = [{"north": F.col("north") + up, "east": F.col("east") + right} for up in (-1, 0, 1) for right in (-1, 0, 1)]
+    around = fan_out(cells, ["uses"], *steps).groupBy(*_CELL).agg(F.sum("uses").alias("support"))
+    compared = cells.join(around, _CELL).join(around.toDF("east", "north", "mirrored"), _CELL, "left").fillna(0)
+    support, mirrored = F.col("support"), F.col("mirrored")
+    finding = F.when(mirrored >= min_support, "swapped").otherwise("far_off").alias("finding")
+    stray = compared.where((support < min_support) | (mirrored >= MIRROR_RATIO * support)).select(*_CELL, finding)
+    return lookup_join(ends, stray, _CELL, spread_by="ride_id").select("ride_id", "point", "lat", "lng", "finding")
 
-    def is_served(lat: str, lng: str) -> Column:
-        return F.coalesce(degree_square(lat, lng).isin(served), F.lit(False))
 
-    finding = F.when(is_served("lng", "lat"), "swapped").otherwise("far_off")
-    return ends.where(~is_served("lat", "lng")).withColumn("finding", finding)
+def _area_index(degrees: str) -> Column:
+    """Numbers too large for any grid share one cell off the globe."""
+    return F.coalesce(grid_index(degrees, AREA_CELLS_PER_DEGREE), F.lit(1000 * AREA_CELLS_PER_DEGREE))
