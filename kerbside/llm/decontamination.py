@@ -5,14 +5,15 @@ of the items', and each hit is verified by the exact weighted Jaccard similarity
 the passage of its length. Words weigh their length in bytes, so that short, common ones count for little. Case and
 ASCII punctuation are ignored.
 
-Window sizes are rounded down to a geometric ladder, and an item is indexed by all its windows of that size. So the
-number of passes grows with the logarithm of the longest item, and a verbatim copy is still always found.
+Window sizes are rounded down to a geometric ladder, and an item is indexed by a few of its windows of that size. So
+the number of passes grows with the logarithm of the longest item, and a verbatim copy is still always found.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from kerbside.sources.scratch import materialise
 
 _MATCH = pa.struct({"item_id": pa.int64(), "first_word": pa.int64(), "n_words": pa.int64(), "similarity": pa.float64()})
 _STRETCH_WORDS = 4096
+_WINDOWS_PER_ITEM = 3
 
 
 @dataclass(frozen=True)
@@ -93,18 +95,41 @@ def _plain_words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), WITHOUT_PUNCTUATION)
 
 
-def _weighted_shingles(words: Words, start: int, stop: int) -> Counter:
-    """The total weight of each pair of neighbouring words in a passage. A lone word stands for itself."""
-    hashes, lengths = words.hashes[start:stop].tolist(), words.lengths[start:stop].tolist()
-    weights = Counter(hashes if len(hashes) == 1 else ())
-    for shingle, pair in zip(pairwise(hashes), pairwise(lengths), strict=True):
-        weights[shingle] += sum(pair)
-    return weights
+def _shingles(words: Words, start: int, stop: int, width: int) -> Iterator[tuple[tuple[int, ...], int]]:
+    """The shingles that begin at the words from `start` up to `stop`, each with its weight."""
+    hashes, lengths = (
+        zip(*(values[start + ahead : stop + ahead].tolist() for ahead in range(width)), strict=True)
+        for values in (words.hashes, words.lengths)
+    )
+    return zip(hashes, map(sum, lengths), strict=True)
 
 
-def _weighted_jaccard(left: Counter, right: Counter) -> float:
-    shared = sum(min(left[shingle], right[shingle]) for shingle in left.keys() & right.keys())
-    return shared / (left.total() + right.total() - shared)
+class _Overlap:
+    """The weighted Jaccard similarity of an item with a passage that slides forward through the words of a text."""
+
+    def __init__(self, items: Words, item: int, words: Words):
+        start, stop = items.offsets[item : item + 2].tolist()
+        self._words, self._width = words, min(2, stop - start)
+        self._lacking = Counter()
+        for shingle, weight in _shingles(items, start, stop - self._width + 1, self._width):
+            self._lacking[shingle] += weight
+        self._both, self._shared = self._lacking.total(), 0
+        self._first = self._end = 0
+
+    def slide_to(self, start: int, stop: int) -> float:
+        """The similarity with the words from `start` up to `stop`. Only shingles that enter or leave are looked at."""
+        end = stop - self._width + 1
+        self._count(self._first, min(start, self._end), -1)
+        self._count(max(start, self._end), end, +1)
+        self._first, self._end = start, end
+        return self._shared / (self._both - self._shared)
+
+    def _count(self, start: int, stop: int, sign: int) -> None:
+        for shingle, weight in _shingles(self._words, start, stop, self._width):
+            self._both += sign * weight
+            if (lacking := self._lacking.get(shingle)) is not None:
+                self._lacking[shingle] = lacking - sign * weight
+                self._shared += max(lacking, 0) - max(lacking - sign * weight, 0)
 
 
 @dataclass(frozen=True)
@@ -113,8 +138,8 @@ class _Rung:
 
     width: int
     index: HammingIndex
-    items: np.ndarray
-    shifts: np.ndarray
+    items: list[int]
+    shifts: list[int]
 
 
 class ItemIndex:
@@ -130,49 +155,46 @@ class ItemIndex:
                 width = matching.window_for(stop - start)
                 tallies = running_votes(self._words.hashes[start:stop], self._words.lengths[start:stop])
                 prints = window_fingerprints(tallies, width)
-                entries[width].append((prints, np.full(len(prints), item), np.arange(len(prints))))
+                shifts = np.linspace(0, len(prints) - 1, min(len(prints), _WINDOWS_PER_ITEM), dtype=np.int64)
+                entries[width].append((prints[shifts], np.full(len(shifts), item), shifts))
         self._rungs = []
         for width, parts in sorted(entries.items()):
             prints, owners, shifts = map(np.concatenate, zip(*parts, strict=True))
-            self._rungs.append(_Rung(width, HammingIndex(prints, matching.radius), owners, shifts))
+            self._rungs.append(_Rung(width, HammingIndex(prints, matching.radius), owners.tolist(), shifts.tolist()))
 
     def match(self, texts: pa.Array) -> pa.Array:
         """For each text, the best verified passage per item."""
         words = _plain_words(texts)
-        best: list[dict[int, dict]] = [{} for _ in range(len(texts))]
-        for text, item, start in self._candidates(words):
-            so_far = best[text][item]["similarity"] if item in best[text] else 0.0
-            if so_far < 1.0 and (found := self._verified(words, text, item, start)) and found["similarity"] > so_far:
-                best[text][item] = found
-        return pa.array([list(found.values()) for found in best], pa.list_(_MATCH))
-
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """The text, item and word at which an item may start. Works in stretches that fit the processor's cache."""
+        matches = [[] for _ in range(len(texts))]
+        for (text, item), starts in self._candidates(words).items():
+            best = max(self._passages(words, text, item, sorted(starts)), key=itemgetter("similarity"), default=None)
+            if best and best["similarity"] >= self._matching.min_similarity:
+                matches[text].append(best)
+        return pa.array(matches, pa.list_(_MATCH))
+
+    def _candidates(self, words: Words) -> dict[tuple[int, int], set[int]]:
+        """By text and item, the words at which the item may start. Works in stretches that fit the CPU's cache."""
         owners, remaining = words.owners, words.remaining
+        starts = defaultdict(set)
         for first in range(0, len(words.hashes) if self._rungs else 0, _STRETCH_WORDS):
             stretch = slice(first, first + _STRETCH_WORDS + self._rungs[-1].width - 1)
             tallies = running_votes(words.hashes[stretch], words.lengths[stretch])
-            found = set()
             for rung in self._rungs:
                 prints = window_fingerprints(tallies[: _STRETCH_WORDS + rung.width], rung.width)
                 windows, entries = rung.index.search(prints)
-                in_one_text = remaining[first + windows] >= rung.width
-                windows, entries = first + windows[in_one_text], entries[in_one_text]
-                columns = owners[windows], rung.items[entries], windows - rung.shifts[entries]
-                found.update(zip(*(column.tolist() for column in columns), strict=True))
-            yield from sorted(found)
+                for word, entry in set(zip((first + windows).tolist(), entries.tolist(), strict=True)):
+                    if remaining[word] >= rung.width:
+                        starts[int(owners[word]), rung.items[entry]].add(word - rung.shifts[entry])
+        return starts
 
-    def _verified(self, words: Words, text: int, item: int, start: int) -> dict | None:
+    def _passages(self, words: Words, text: int, item: int, starts: list[int]) -> Iterator[dict]:
+        """The exact similarity of an item with the passage of its length at each of some ascending starts."""
         text_start, text_stop = words.offsets[text : text + 2].tolist()
-        item_start, item_stop = self._words.offsets[item : item + 2].tolist()
-        length = item_stop - item_start
+        length = int(self._words.offsets[item + 1] - self._words.offsets[item])
         if length < self._matching.min_words and length != text_stop - text_start:
-            return None
-        start, stop = max(start, text_start), min(start + length, text_stop)
-        similarity = _weighted_jaccard(
-            _weighted_shingles(self._words, item_start, item_stop), _weighted_shingles(words, start, stop)
-        )
-        if similarity < self._matching.min_similarity:
-            return None
-        place = {"first_word": start - text_start, "n_words": stop - start}
-        return {"item_id": self._ids[item], **place, "similarity": similarity}
+            return
+        overlap = _Overlap(self._words, item, words)
+        for start in starts:
+            start, stop = max(start, text_start), min(start + length, text_stop)
+            place = {"first_word": start - text_start, "n_words": stop - start}
+            yield {"item_id": self._ids[item], **place, "similarity": overlap.slide_to(start, stop)}
