@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ from kerbside.sources.scratch import materialise
 # A token's key is its hash, with its class in the lowest bits. Class 0 is the end's alone.
 _CLASSES = 256
 _SLICE_BYTES = 1 << 21
+_LEVELS_PER_DOUBLING = 64
 
 # Models are averaged in whole numbers, whose sums do not depend on the order in which tasks finish.
 _FIXED_POINT = 1 << 16
@@ -51,7 +53,7 @@ _PARTIAL_SCORE = pa.struct(
 class Training:
     """The network has `symbols` outputs and is averaged `turns` times.
 
-    The counts of the `listed_words` most frequent words are broadcast; those of all others are joined.
+    The counts of up to `listed_words` most frequent words are broadcast; those of all others are joined.
     """
 
     design: Design = Design()
@@ -95,8 +97,9 @@ class LanguageModel:
         through. Other columns are ignored.
         """
         score_listed = partial(_score_listed, lexicon=self.lexicon, shares=self.shares, network=self.network)
-        scored = documents.select("doc_id", text_function(score_listed, _PARTIAL_SCORE, _SLICE_BYTES)("text").alias("s"))
-        rows = materialise(scored.select("doc_id", "s.*", F.monotonically_increasing_id().alias("row")))
+        partly = text_function(score_listed, _PARTIAL_SCORE, _SLICE_BYTES)("text")
+        scored = documents.select("doc_id", partly.alias("partly"))
+        rows = materialise(scored.select("doc_id", "partly.*", F.monotonically_increasing_id().alias("row")))
 
         unlisted = rows.select("row", F.explode("unlisted").alias("token"))
         found = (
@@ -151,11 +154,17 @@ def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _lexicon(counts: DataFrame, n_ends: int, training: Training) -> Lexicon:
-    top = counts.where(F.col("token") != END).orderBy(F.desc("count"), "token").limit(training.listed_words).toArrow()
+    """A histogram of the counts tells from which one on few enough words are left, so no task has to rank them all."""
+    words = counts.where(F.col("token") != END).withColumn("level", F.floor(_LEVELS_PER_DOUBLING * F.log2("count")))
+    levels = sorted(words.groupBy("level").agg(F.count("*")).collect(), reverse=True)
+    so_far = accumulate(n_words for _, n_words in levels)
+    listed = [level for (level, _), n_words in zip(levels, so_far, strict=True) if n_words <= training.listed_words]
+    top = words.where(F.col("level").isin(listed)).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     own_symbols = np.zeros(top.num_rows + 2, np.uint16)
     n_own = min(top.num_rows, training.symbols - _CLASSES)
     own_symbols[1 : 1 + n_own] = _CLASSES + np.arange(n_own)
-    return Lexicon(pd.Index(np.r_[END, top["token"].to_numpy()]), np.r_[n_ends, top["count"].to_numpy(), 0], own_symbols)
+    keys = pd.Index(np.r_[END, top["token"].to_numpy()])
+    return Lexicon(keys, np.r_[n_ends, top["count"].to_numpy(), 0], own_symbols)
 
 
 def _shares(lexicon: Lexicon, of_classes: np.ndarray) -> np.ndarray:
