@@ -85,7 +85,7 @@ def _expressions(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         F.collect_set(F.length("path")),
         F.collect_set(F.right("path", F.lit(1))),
     ).first()
-    suffixes = F.array(*(F.substring_index("host", ".", depth) for depth in sorted(depths))).cast("array<string>")
+    suffixes = F.array(*(F.substring_index("host", ".", -depth) for depth in sorted(depths))).cast("array<string>")
     fitting = F.filter(F.lit(sorted(lengths)).cast("array<int>"), lambda length: length <= F.length("path"))
     starts = F.transform(fitting, lambda length: F.left("path", length))
     starts = F.filter(starts, lambda start: F.right(start, F.lit(1)).isin(endings))
