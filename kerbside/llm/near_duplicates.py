@@ -2,21 +2,22 @@
 
 1. The coarsest token union, that of the whole rest of the corpus, bounds every document's overlap with any other.
    Most documents share too little with it to be linked to anything.
-2. The others are reduced to their distinct shingle sets, so that any number of copies costs as much as one.
-3. `token_groups` links those sets through a token-group matrix, and the links are joined up into components.
+2. The others are reduced to their distinct shingle sets, and sets that differ only in shingles of their own to one
+   *template*. So any number of copies, or of pages that differ in a date or a serial number, costs as much as one.
+3. `token_groups` links the templates through a token-group matrix, and the links are joined up into components.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from kerbside.llm.batches import struct_array, text_function
 from kerbside.llm.rows import document_key, unwrap, with_findings
-from kerbside.llm.token_groups import GroupSize, link_sets
+from kerbside.llm.token_groups import GroupSize, is_enough, link_sets
 from kerbside.llm.words import LOWER_CASE, split_words
 from kerbside.operators.components import connected_components
 from kerbside.operators.frames import stack
@@ -44,18 +45,22 @@ def jaccard_join(
     A null or blank text has no shingles and no links. A row without an id has no links and no component. Rows that
     repeat an id are documents of their own. Other columns are ignored. `group_size` never affects the result.
     """
-    linked = _linked_rows(documents, shingle_words, min_percent, group_size)
+    linked = _linked_rows(documents, shingle_words, min_percent, group_size, count_links=True)
     return linked.select("key.doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    min_percent: int = MIN_PERCENT,
+    group_size: GroupSize = GroupSize(),
 ) -> DataFrame:
     """Keep, with all its columns, one row of each component of `jaccard_join`: one with the least id.
 
-    Rows without links all stay. That includes those without words or without an id.
+    Rows without links all stay. That includes those without words or without an id. As links need not be counted,
+    those between documents that are known to be connected are not looked for.
     """
-    linked = _linked_rows(documents, shingle_words, min_percent, GroupSize()).where(F.col("n_links") > 0)
+    linked = _linked_rows(documents, shingle_words, min_percent, group_size, count_links=False).where("n_links > 0")
     stays = F.bool_or(F.col("key") == F.col("first_key"))
     verdicts = materialise(linked.groupBy("key").agg(stays.alias("stays"), (F.count("*") > 1).alias("repeated")))
     judged = with_findings(documents, verdicts)
@@ -66,7 +71,9 @@ def drop_near_duplicates(
     return unwrap(kept)
 
 
-def _linked_rows(documents: DataFrame, shingle_words: int, percent: int, group_size: GroupSize) -> DataFrame:
+def _linked_rows(
+    documents: DataFrame, shingle_words: int, percent: int, group_size: GroupSize, count_links: bool
+) -> DataFrame:
     """The result of `jaccard_join` by document `key`, with the `first_key` of each row's component."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity must lie between 1 and 100 percent.")
@@ -77,8 +84,10 @@ def _linked_rows(documents: DataFrame, shingle_words: int, percent: int, group_s
         rows = materialise(_shingled(texts, shingle_words, skipped_share=1.0).drop("tokens"))
         suspects = _may_have_links(named, rows, shingle_words, percent)
         suspect_texts = lookup_join(named, suspects, "doc_id", "left_semi", spread_by="text")
-        sets = materialise(_distinct_sets(_shingled(suspect_texts, shingle_words)))
-        classes = _classes(sets, link_sets(sets, percent, group_size))
+        whole_sets = materialise(_distinct_sets(_shingled(suspect_texts, shingle_words)))
+        sets = materialise(_without_private_tokens(whole_sets))
+        templates = materialise(_templates(sets, percent))
+        classes = _classes(sets, templates, link_sets(templates, percent, group_size, count_links))
         nameless_apart = rows.withColumn("digest", F.when(F.col("key.doc_id").isNotNull(), F.col("digest")))
         return lookup_join(nameless_apart, classes, "digest", "left", spread_by="key").select(
             "key",
@@ -139,23 +148,50 @@ def _distinct_sets(shingled: DataFrame) -> DataFrame:
     return sets.withColumn("set_id", F.monotonically_increasing_id())
 
 
-def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """For each set's `digest`, the `first_key` of its component and the `n_links` of each of its documents."""
+def _without_private_tokens(sets: DataFrame) -> DataFrame:
+    """Keep only the tokens that another set has too. Sets of one size that are then equal have the same `template`."""
+    tokens = sets.select("set_id", F.explode("tokens").alias("token"))
+    holders = tokens.groupBy("token").agg(F.count("*").alias("n"), F.min("set_id").alias("set_id"))
+    private = holders.where(F.col("n") == 1).groupBy("set_id").agg(F.collect_list("token").alias("private"))
+    shared = F.coalesce(F.array_except("tokens", "private"), "tokens")
+    reduced = sets.join(private, "set_id", "left").withColumn("tokens", shared).drop("private")
+    return reduced.withColumn("template", F.struct("size", F.xxhash64("tokens"), F.xxhash64("size", "tokens")))
+
+
+def _templates(sets: DataFrame, percent: int) -> DataFrame:
+    """One set for each template that has enough tokens left to be linked, and whether its sets `are_linked`."""
+    size, n_shared = F.col("size"), F.size("tokens").cast("long")
+    templates = (
+        sets.where(100 * n_shared >= percent * size)
+        .groupBy("template", "size")
+        .agg(F.min("set_id").alias("set_id"), F.sum("copies").alias("copies"), F.first("tokens").alias("tokens"))
+    )
+    return templates.withColumn("are_linked", is_enough(n_shared, size, size, percent))
+
+
+def _classes(sets: DataFrame, templates: DataFrame, links: DataFrame) -> DataFrame:
+    """For each set's `digest`, the `first_key` of its component and the `n_links` of each of its documents.
+
+    The sets of a template are connected if they are linked with each other, or all with some other set.
+    """
     facts = stack(
-        sets.select("set_id", "digest", "key", (F.col("copies") - 1).alias("n_links")),
+        templates.select("set_id", "template", F.when(F.col("are_linked"), F.col("copies")).alias("n_alike")),
         links.select("set_id", "n_links"),
         connected_components(links, "set_id", "root").toDF("set_id", "component"),
     )
+    known = facts.groupBy("set_id").agg(
+        *(F.max(name).alias(name) for name in ("template", "n_alike")),
+        F.sum("n_links").alias("n_links"),
+        F.coalesce(F.max("component"), "set_id").alias("component"),
+    )
+    connected = materialise(known.dropna(how="all", subset=["n_alike", "n_links"]).drop("set_id"))
     members = materialise(
-        facts.groupBy("set_id").agg(
-            *map(_the_one, ("digest", "key")),
-            F.sum("n_links").alias("n_links"),
-            F.coalesce(F.max("component"), "set_id").alias("component"),
+        lookup_join(sets, connected, "template", "left", spread_by="set_id").select(
+            "digest",
+            "key",
+            F.coalesce("component", "set_id").alias("component"),
+            (F.coalesce("n_alike", "copies") - 1 + F.zeroifnull("n_links")).alias("n_links"),
         )
     )
     firsts = materialise(members.groupBy("component").agg(F.min("key").alias("first_key")))
-    return lookup_join(members, firsts, "component", spread_by="set_id").select("digest", "first_key", "n_links")
-
-
-def _the_one(column: str) -> Column:
-    return F.first(column, ignorenulls=True).alias(column)
+    return lookup_join(members, firsts, "component", spread_by="digest").select("digest", "first_key", "n_links")

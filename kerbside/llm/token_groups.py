@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.batches import map_batches
+from kerbside.operators.components import connected_components
 from kerbside.operators.frames import stack
 from kerbside.operators.skew import lookup_join, salted_join
 from kerbside.sources.scratch import materialise, materialise_outcome
 
 _ANCHOR_CHOICES = 4
 _PRODUCT_COLUMNS = 2048
+_GROUPS_OF_A_CROWD = 8
 _LINKS = pa.schema({"set_id": pa.int64(), "root": pa.int64(), "n_links": pa.int64()})
 
 
@@ -35,42 +37,54 @@ class GroupSize:
     tokens: int = 262_144
 
 
-def link_sets(sets: DataFrame, percent: int, limit: GroupSize) -> DataFrame:
+def link_sets(sets: DataFrame, percent: int, limit: GroupSize, count_links: bool) -> DataFrame:
     """The links among stored `sets` (`set_id`, `size`, `copies`, ascending `tokens`) with a Jaccard of `percent`.
 
-    A linked set gets one or more rows. Their edges from `set_id` to `root` connect just what the links connect, and
-    their `n_links` add up to the `copies` of all the sets that it is linked with.
+    `tokens` may leave out those that no other set has. A linked set gets one or more rows. Their edges from `set_id` to
+    `root` connect just what the links connect, and their `n_links` add up to the `copies` of all the sets that it is
+    linked with. Without `count_links` that sum is only a positive lower bound, and a crowd of near copies takes
+    linear instead of quadratic time.
     """
 
     def build() -> DataFrame:
-        groups = materialise(form_groups(sets, limit))
+        anchors = choose_anchors(sets)
+        if not count_links:
+            anchors = _with_crowds_connected(sets, anchors, percent, limit)
+        groups = materialise(form_groups(sets, anchors, percent, limit))
         openings = _in_pieces(materialise(qualifying_groups(groups, percent)), "group", limit)
-        per_set = openings.groupBy("set_id").agg(F.collect_list(F.struct("group", "piece")).alias("tiles"))
-        sent = lookup_join(sets, materialise(per_set), "set_id", spread_by="set_id").select("*", F.inline("tiles"))
+        sent = lookup_join(sets, openings.select("set_id", "group", "piece"), "set_id", spread_by="set_id")
         tiles = sent.groupBy("group", "piece").agg(_gathered().alias("queries"))
-        contents = groups.select("group", "members", "union")
-        opened = lookup_join(contents, openings.select("group").distinct(), "group", "left_semi", spread_by="group")
-        work = stack(contents, tiles.join(opened, "group")).select("members", "union", "queries")
-        return map_batches(work, partial(_open_groups, percent=percent), _LINKS)
+        opened = lookup_join(groups, openings.select("group").distinct(), "group", "left_semi", spread_by="group")
+        found_before = anchors.where(F.isnotnull("root")).select("set_id", "root", F.lit(1).alias("n_links"))
+        return stack(_opened(percent, groups, tiles.join(opened, "group")), found_before)
 
     return materialise_outcome(sets.sparkSession, build)
 
 
-def form_groups(sets: DataFrame, limit: GroupSize) -> DataFrame:
-    """Each `group` with its `members`, their `smallest` and `largest` size, and the `union` of their tokens.
+def choose_anchors(sets: DataFrame) -> DataFrame:
+    """For each `set_id` and `size`, the `anchor` that similar sets are likely to share, and a `root` of null.
 
-    A set's least tokens are a min-hash sample of it. It joins the one that most other sets have drawn too, so near
+    A set's least tokens are a min-hash sample of it. It takes the one that most other sets have drawn too, so near
     copies meet even where an edit has changed their very least token.
     """
     drawn = materialise(sets.select("set_id", "size", F.explode(F.slice("tokens", 1, _ANCHOR_CHOICES)).alias("token")))
-    votes = materialise(drawn.groupBy("token").count())
+    votes = salted_join(drawn, materialise(drawn.groupBy("token").count()), "token", spread_by="set_id")
     best = F.max(F.struct("count", "token"))["token"].alias("anchor")
-    anchors = materialise(salted_join(drawn, votes, "token", spread_by="set_id").groupBy("set_id", "size").agg(best))
-    places = _in_pieces(anchors, "anchor", limit).select("set_id", F.xxhash64("anchor", "piece").alias("group"))
+    return materialise(votes.groupBy("set_id", "size").agg(best, F.lit(None).cast("long").alias("root")))
+
+
+def form_groups(sets: DataFrame, anchors: DataFrame, percent: int, limit: GroupSize) -> DataFrame:
+    """Each anchor's sets, in one `group` or more, with its `members` and the `union` of their tokens.
+
+    `smallest` is the least size of a member, and `reach` the greatest size of a query that one could be linked with.
+    """
+    places = _in_pieces(anchors, "anchor", limit).select("set_id", "anchor", "root", "piece")
+    size = F.col("size")
+    reach = F.least(size, F.floor(F.size("tokens").cast("long") * (100 + percent) / percent) - size)
     groups = (
         lookup_join(sets, places, "set_id", spread_by="set_id")
-        .groupBy("group")
-        .agg(_gathered().alias("members"), F.min("size").alias("smallest"), F.max("size").alias("largest"))
+        .groupBy("anchor", "root", F.xxhash64("anchor", "root", "piece").alias("group"))
+        .agg(_gathered().alias("members"), F.min(size).alias("smallest"), F.max(reach).alias("reach"))
     )
     return groups.withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.tokens"))))
 
@@ -78,45 +92,79 @@ def form_groups(sets: DataFrame, limit: GroupSize) -> DataFrame:
 def qualifying_groups(groups: DataFrame, percent: int) -> DataFrame:
     """The other groups that each set has to open, as `set_id`, `size` and `group`.
 
-    Tokens that occur in just the same groups, like those of a shared passage, are one column of the matrix and are
-    read as one. A set reads its rarest columns, until the unread ones alone could not give the overlap that it
-    needs. The bound counts all unread tokens as present, so the long columns of boilerplate are hardly ever read.
+    The bound counts the tokens that a set has read in the group's row of the matrix, and all unread ones. Whole anchors
+    are ruled out before their groups are listed: those out of reach, and one's own if it is known to be connected.
     """
-    matrix = groups.select("group", "smallest", "largest", F.explode("union").alias("token"))
-    columns = matrix.groupBy("token").agg(F.count("*").alias("spread"), F.bit_xor("group").alias("column"))
-    shared_columns = materialise(columns.where(F.col("spread") > 1))
+    matrix = groups.select("group", "anchor", "smallest", "reach", F.explode("union").alias("token"))
+    reads = materialise(_columns_to_read(groups, matrix, percent))
+    read_tokens = reads.select("token").distinct()
+    entries = materialise(lookup_join(matrix, read_tokens, "token", "left_semi", spread_by="group"))
+
+    size, in_reach = F.col("size"), F.col("reach") >= F.col("size")
+    of_anchors = materialise(entries.groupBy("token", "anchor").agg(F.max("reach").alias("reach")))
+    is_settled = F.isnotnull("root") & (F.col("anchor") == F.col("home_anchor"))
+    visits = lookup_join(reads, of_anchors, "token", spread_by="set_id").where(in_reach & ~is_settled).drop("reach")
+    bounds = (
+        lookup_join(visits, entries, ["token", "anchor"], spread_by="set_id")
+        .where(in_reach & (F.col("group") != F.col("home")))
+        .groupBy("set_id", "size", "group", "smallest")
+        .agg((F.sum("weight") + F.max("unread")).alias("bound"))
+    )
+    qualifies = is_enough(F.col("bound"), size, F.greatest(size, "smallest"), percent)
+    return bounds.where(qualifies).select("set_id", "size", "group")
+
+
+def _columns_to_read(groups: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
+    """For each set, a `token` of each column that it reads, the column's `weight`, and its number of `unread` tokens.
 
-    members = groups.select(F.col("group").alias("home"), F.inline("members"))
-    queries = members.withColumn("size", F.size("tokens").cast("long"))
-    tokens = queries.select("home", "set_id", "size", F.explode("tokens").alias("token"))
+    Tokens that occur in just the same groups, like those of a shared passage, are one column and are read as one. A set
+    reads its rarest columns, until the unread ones alone could not give the overlap that it needs. So the long columns
+    of boilerplate are hardly ever read.
+    """
+    columns = matrix.groupBy("token").agg(F.count("*").alias("spread"), F.bit_xor("group").alias("column"))
+    homes = groups.selectExpr("group AS home", "anchor AS home_anchor", "root", "inline(members)")
+    tokens = homes.withColumn("token", F.explode("tokens")).drop("tokens")
     runs = (
-        lookup_join(tokens, shared_columns, "token", spread_by="set_id")
-        .groupBy("set_id", "home", "size", "spread", "column")
+        lookup_join(tokens, materialise(columns.where(F.col("spread") > 1)), "token", spread_by="set_id")
+        .groupBy("set_id", "home", "home_anchor", "root", "size", "spread", "column")
         .agg(F.min("token").alias("token"), F.count("*").alias("weight"))
     )
     size, of_set = F.col("size"), Window.partitionBy("set_id")
     commonest_first = of_set.orderBy(F.desc("spread"), "column")
-    marked = runs.withColumn("is_read", _enough(F.sum("weight").over(commonest_first), size, size, percent))
+    marked = runs.withColumn("is_read", is_enough(F.sum("weight").over(commonest_first), size, size, percent))
     unread = F.sum(F.when(F.col("is_read"), 0).otherwise(F.col("weight"))).over(of_set)
-    reads = marked.withColumn("unread", unread).where("is_read").drop("spread", "column", "is_read")
+    return marked.withColumn("unread", unread).where("is_read").drop("spread", "column", "is_read")
 
-    hits = lookup_join(matrix, materialise(reads), "token", spread_by="group")
-    bounds = (
-        hits.where((F.col("group") != F.col("home")) & (F.col("largest") >= size))
-        .groupBy("set_id", "size", "group", "smallest")
-        .agg((F.sum("weight") + F.max("unread")).alias("bound"))
-    )
-    qualifies = _enough(F.col("bound"), size, F.greatest(size, "smallest"), percent)
-    return bounds.where(qualifies).select("set_id", "size", "group")
+
+def _with_crowds_connected(sets: DataFrame, anchors: DataFrame, percent: int, limit: GroupSize) -> DataFrame:
+    """Give the connected sets of each crowded anchor a `root` and an anchor of their own.
+
+    The crowds are grouped twice, the second time by their greatest tokens instead of their least. The links within
+    those groups connect nearly all that is connected, also where one crowd has spread over several anchors.
+    """
+    crowd = _in_pieces(anchors, "anchor", limit).where(F.col("pieces") > _GROUPS_OF_A_CROWD).select(*anchors.columns)
+    if crowd.isEmpty():
+        return anchors
+    members = lookup_join(sets, crowd.select("set_id"), "set_id", "left_semi", spread_by="set_id")
+    twice = materialise(stack(crowd, choose_anchors(members.withColumn("tokens", F.reverse("tokens")))))
+    roots = connected_components(_opened(percent, form_groups(sets, twice, percent, limit)), "set_id", "root")
+    rooted = anchors.drop("root").join(roots.toDF("set_id", "root"), "set_id", "left")
+    return materialise(rooted.withColumn("anchor", F.coalesce("root", "anchor")))
+
+
+def _opened(percent: int, groups: DataFrame, *tiles: DataFrame) -> DataFrame:
+    """The links within groups, and those of tiles of `queries` with the group that they are joined to."""
+    work = stack(groups.withColumn("queries", F.lit(None).cast(groups.schema["members"].dataType)), *tiles)
+    return map_batches(work.select("members", "union", "queries"), partial(_open_groups, percent=percent), _LINKS)
 
 
-def _enough(overlap, size, other_size, percent: int):
+def is_enough(overlap, size, other_size, percent: int):
     """Whether sets of two sizes with this overlap reach the similarity. Takes columns or arrays."""
     return overlap * (100 + percent) >= (size + other_size) * percent
 
 
 def _gathered() -> Column:
-    return F.collect_list(F.struct("set_id", "copies", "tokens"))
+    return F.collect_list(F.struct("set_id", "size", "copies", "tokens"))
 
 
 def _in_pieces(rows: DataFrame, key: str, limit: GroupSize) -> DataFrame:
@@ -131,12 +179,10 @@ class _Sets:
     """The sets of a group or tile. `owners` has, for each of their `tokens`, the number of its set."""
 
     def __init__(self, gathered: pa.StructArray):
-        ids, copies, tokens = gathered.flatten()
-        self.ids = ids.to_numpy()
-        self.copies = copies.to_numpy()
-        self.sizes = tokens.value_lengths().to_numpy().astype(np.int64)
+        *numbers, tokens = gathered.flatten()
+        self.ids, self.sizes, self.copies = (column.to_numpy() for column in numbers)
         self.tokens = tokens.flatten().to_numpy()
-        self.owners = np.repeat(np.arange(len(self.ids)), self.sizes)
+        self.owners = np.repeat(np.arange(len(self.ids)), tokens.value_lengths().to_numpy())
 
     def incidence(self, columns: np.ndarray) -> np.ndarray:
         """A matrix that tells for each set which of some ascending tokens it has."""
@@ -168,7 +214,7 @@ def _links(queries: _Sets, members: _Sets, union: np.ndarray, percent: int) -> n
     bounds = np.bincount(queries.owners[in_union], minlength=len(queries.ids))
     sizes = queries.sizes[:, None]
     is_smaller = (sizes < members.sizes) | ((sizes == members.sizes) & (queries.ids[:, None] < members.ids))
-    possible = is_smaller & _enough(bounds[:, None], sizes, members.sizes, percent)
+    possible = is_smaller & is_enough(bounds[:, None], sizes, members.sizes, percent)
 
     asked_for = np.zeros(len(union), bool)
     asked_for[places[in_union & possible.any(axis=1)[queries.owners]]] = True
@@ -177,7 +223,7 @@ def _links(queries: _Sets, members: _Sets, union: np.ndarray, percent: int) -> n
     for start in range(0, len(columns), _PRODUCT_COLUMNS):
         part = columns[start : start + _PRODUCT_COLUMNS]
         overlaps += (queries.incidence(part) @ members.incidence(part).T).astype(np.int64)
-    return possible & _enough(overlaps, sizes, members.sizes, percent)
+    return possible & is_enough(overlaps, sizes, members.sizes, percent)
 
 
 def _summarise(queries: _Sets, members: _Sets, linked: np.ndarray) -> np.ndarray:
