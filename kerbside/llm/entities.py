@@ -95,7 +95,9 @@ _FULL_NAME = regex.compile(
 )
 
 # RE2 patterns that match at least wherever a detector, or a name, does. They spare most lines the slower search.
-DATA_HINT = r"[0-9]{3}|[0-9][.:) -]+\(?[0-9]|@|A[KS]IA|gh._|sk_live_|xox.-|(?i:[0-9a-f]{4}:|passw|secret|token|api.?key)"
+DATA_HINT = (
+    r"[0-9]{3}|[0-9][.:) -]+\(?[0-9]|@|A[KS]IA|gh._|sk_live_|xox.-|(?i:[0-9a-f]{4}:|passw|secret|token|api.?key)"
+)
 NAME_HINT = rf"(?:{'|'.join([*GENDER_OF_TITLE, *_SPELLINGS])})\.? \p{{Lu}}"
 
 

@@ -69,16 +69,11 @@ def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
     settled = []
     for attempt in range(MAX_ATTEMPTS):
         draw = column_function(partial(_invent, key, attempt), pa.string())("kind", "value", "gender")
-        claims = waiting.select("kind", draw.alias("surrogate"), F.struct("value", "gender").alias("claimant"))
+        claims = waiting.select("kind", draw.alias("surrogate"), "value")
         contests = stack(claims, real, *(table.drop("value") for table in settled)).groupBy("kind", "surrogate")
-        ranked = contests.agg(
-            F.bool_and(F.col("claimant").isNotNull()).alias("is_free"),
-            F.sort_array(F.collect_list("claimant")).alias("claimants"),
-        ).select("*", F.posexplode("claimants").alias("rank", "claimant"))
-        wins = F.col("is_free") & (F.col("rank") == 0) & (F.col("claimant.value") != F.col("surrogate"))
-        outcome = materialise(ranked.select("kind", "claimant.*", "surrogate", wins.alias("wins")))
-        settled.append(outcome.where("wins").select("kind", "value", "surrogate"))
-        waiting = outcome.where("NOT wins")
+        winners = contests.agg(F.bool_and(F.isnotnull("value")).alias("is_free"), F.min("value").alias("value"))
+        settled.append(materialise(winners.where("is_free AND value != surrogate").drop("is_free")))
+        waiting = materialise(waiting.join(settled[-1], ["kind", "value"], "left_anti"))
         if waiting.isEmpty():
             return stack(*settled)
     raise RuntimeError(f"The corpus uses up nearly all values of the kind {waiting.first()['kind']} in some format.")

@@ -17,11 +17,11 @@ ATTEMPTS_PER_LENGTH = 4
 _KINDS_WITH_SEPARATORS = ("card", "iban", "phone", "ssn")
 
 # Characters that stand in for each other: digits, then vowels and consonants in Latin, Cyrillic and Greek.
-_ALPHABETS = (string.digits, "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуя", "бвгджзклмнпрстфхцчш", "αεηιου", "βγδζθκλμνπρστφχ")
+_ALPHABETS = "0123456789 aeiou bcdfghjklmnpqrstvwxyz аеиоуя бвгджзклмнпрстфхцчш αεηιου βγδζθκλμνπρστφχ".split()
 
 
 def invent(key: bytes, kind: str, value: str, gender: str | None, attempt: int) -> str:
-    """A surrogate for an entity's value. It depends on nothing but the arguments, and cannot be told without the key."""
+    """A surrogate for an entity's value. It depends only on the arguments, and cannot be told without the key."""
     random = Random(hmac.digest(key, f"{kind}\0{attempt}\0{value}".encode(), "sha256"))
     growth = attempt // ATTEMPTS_PER_LENGTH
     if kind == GIVEN_NAME and (pool := _names_like(key, gender, script_of(value))):
