@@ -4,6 +4,8 @@ The index has each record's file, offset, length, URL and payload digest, so rec
 archive. A reader sorts the chosen ones and fetches neighbours together, with one request per run of nearby records.
 """
 
+import gzip
+import io
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -25,6 +27,7 @@ from kerbside.llm.warc_records import (
     http_head,
     payload_digest,
     record_id,
+    scan_records,
     target_uri,
 )
 from kerbside.operators.skew import lookup_join, salted_join
@@ -86,6 +89,16 @@ def write_archives(
         return commit_index(map_batches(planned.drop("sha1", "n"), write, _INDEX), folder)
 
 
+def index_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the responses and revisits in a folder of `.warc.gz` files from elsewhere, so that they can be read too.
+
+    Each file is streamed once, by one task. A file that is cut off or damaged fails the job.
+    """
+    listing = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.warc.gz")
+    names = listing.select(F.substring_index("path", "/", -1).alias("file"))
+    return commit_index(map_batches(names, partial(_index_files, uri=folder_uri(spark, folder)), _INDEX), folder)
+
+
 def read_records(entries: DataFrame, folder: str, max_gap_bytes: int = MAX_GAP_BYTES) -> DataFrame:
     """The record of each of the given rows of a folder's index. A revisit has a null `payload`.
 
@@ -109,7 +122,7 @@ def read_pages(spark: SparkSession, folder: str, where: Column | None = None) ->
     chosen = index if where is None else index.where(where)
     is_revisit = F.col("record_type") == REVISIT
     revisited = chosen.where(is_revisit).select("payload_digest").distinct()
-    originals = index.where(~is_revisit).dropDuplicates(["payload_digest"]).join(revisited, "payload_digest")
+    originals = index.where(~is_revisit).join(revisited, "payload_digest").dropDuplicates(["payload_digest"])
 
     def responses(entries: DataFrame) -> DataFrame:
         return read_records(entries, folder).withColumn("payload_bytes", F.length("payload").cast("long"))
@@ -147,14 +160,35 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(first, _ROWS_AT_ONCE).to_pylist()
 
 
+def _as_index(entries: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    for some in batched(entries, _ROWS_AT_ONCE):
+        yield pa.record_batch(list(zip(*some, strict=True)), _INDEX)
+
+
+def _number(record: Record, field: str) -> int | None:
+    return int(record.fields[field]) if field in record.fields else None
+
+
+def _index_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        yield from _as_index(_index_file(uri, row["file"]))
+
+
+def _index_file(uri: str, name: str) -> Iterator[tuple]:
+    with open_file(uri, name) as file:
+        for offset, length, record in scan_records(io.BufferedReader(file, STRETCH_BYTES)):
+            if (kind := record.fields["WARC-Type"]) in (RESPONSE, REVISIT):
+                url = record.fields["WARC-Target-URI"]
+                yield name, offset, length, url, record.payload_digest, _number(record, "Page-ID"), kind
+
+
 def _write_files(batches: Iterator[pa.RecordBatch], uri: str, date: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
     pages = _rows(batches)
     for first in pages:
-        for entries in batched(_write_file(chain([first], pages), uri, date, file_bytes), _ROWS_AT_ONCE):
-            yield pa.RecordBatch.from_pylist(list(entries), _INDEX)
+        yield from _as_index(_write_file(chain([first], pages), uri, date, file_bytes))
 
 
-def _write_file(pages: Iterator[dict], uri: str, date: str, file_bytes: int) -> Iterator[dict]:
+def _write_file(pages: Iterator[dict], uri: str, date: str, file_bytes: int) -> Iterator[tuple]:
     """Take pages until the file is full, and give their rows of the index."""
     name = f"pages-{uuid.uuid4().hex}.warc.gz"
     about = {"WARC-Type": "warcinfo", "WARC-Record-ID": record_id(name), "WARC-Date": date, "WARC-Filename": name}
@@ -165,8 +199,7 @@ def _write_file(pages: Iterator[dict], uri: str, date: str, file_bytes: int) ->
             digest = payload_digest(page["payload"])
             record = _page_record(page, digest, date)
             length = file.write(record.compressed())
-            described = (page["url"], digest, page["page_id"], record.fields["WARC-Type"])
-            yield dict(zip(_INDEX.names, (name, offset, length, *described), strict=True))
+            yield name, offset, length, page["url"], digest, page["page_id"], record.fields["WARC-Type"]
             offset += length
             if offset >= file_bytes:
                 break
@@ -207,18 +240,15 @@ def _read_files(batches: Iterator[pa.RecordBatch], uri: str, max_gap: int) -> It
 
 
 def _record_row(entry: dict, member: bytes) -> dict:
-    record = Record.parse(member)
+    record = Record.parse(gzip.decompress(member))
+    if record.payload_digest != entry["payload_digest"]:
+        raise CorruptRecord(f"The payload at byte {entry['offset']} of {entry['file']} is not the indexed one.")
     kind = record.fields["WARC-Type"]
-    payload = None if kind == REVISIT else record.payload
-    digest = record.fields["WARC-Payload-Digest"].removeprefix("sha1:") if payload is None else payload_digest(payload)
-    if digest != entry["payload_digest"]:
-        raise CorruptRecord(f"The record at byte {entry['offset']} of {entry['file']} has another payload than indexed.")
-    page_id, refers_to = (record.fields.get(name) for name in ("Page-ID", "Refers-To-Page-ID"))
     return {
-        "page_id": page_id and int(page_id),
+        "page_id": _number(record, "Page-ID"),
         "url": entry["url"],
         "record_type": kind,
-        "refers_to": refers_to and int(refers_to),
-        "payload_digest": digest,
-        "payload": payload,
+        "refers_to": _number(record, "Refers-To-Page-ID"),
+        "payload_digest": entry["payload_digest"],
+        "payload": None if kind == REVISIT else record.payload,
     }

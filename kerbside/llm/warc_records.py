@@ -5,8 +5,10 @@ import gzip
 import hashlib
 import string
 import uuid
-from collections.abc import Mapping
+import zlib
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import BinaryIO
 from urllib.parse import quote
 
 RESPONSE, REVISIT = "response", "revisit"
@@ -14,6 +16,7 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 
 _BLANK_LINE = b"\r\n\r\n"
 _COMPRESSION_LEVEL = 4
+_READ_BYTES = 1 << 16
 
 
 class CorruptRecord(ValueError):
@@ -32,15 +35,22 @@ class Record:
         """What follows the HTTP head in the block."""
         return self.block.partition(_BLANK_LINE)[2]
 
+    @property
+    def payload_digest(self) -> str:
+        """Worked out from a response's payload, and taken from a revisit's word for it."""
+        if self.fields["WARC-Type"] == REVISIT:
+            return self.fields["WARC-Payload-Digest"].removeprefix("sha1:")
+        return payload_digest(self.payload)
+
     def compressed(self) -> bytes:
         fields = {**self.fields, "Content-Length": len(self.block)}
         head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)])
         return gzip.compress(head.encode() + _BLANK_LINE + self.block + _BLANK_LINE, _COMPRESSION_LEVEL, mtime=0)
 
     @classmethod
-    def parse(cls, member: bytes) -> "Record":
-        head, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
-        version, *lines = head.decode().split("\r\n")
+    def parse(cls, content: bytes) -> "Record":
+        head, _, rest = content.partition(_BLANK_LINE)
+        version, *lines = head.decode(errors="replace").split("\r\n")
         fields = {name: value.strip() for name, _, value in (line.partition(":") for line in lines)}
         length = int(fields.pop("Content-Length", -1))
         if not version.startswith("WARC/") or rest[length:] != _BLANK_LINE:
@@ -48,6 +58,21 @@ class Record:
         return cls(fields, rest[:length])
 
 
+def scan_records(file: BinaryIO) -> Iterator[tuple[int, int, Record]]:
+    """The offset, compressed length and content of each record of an archive. Only one is in memory at a time."""
+    offset, pending = 0, file.read(_READ_BYTES)
+    while pending:
+        member, parts, length = zlib.decompressobj(zlib.MAX_WBITS | 16), [], 0
+        while not member.eof:
+            if not pending:
+                raise CorruptRecord(f"The archive ends within the record at byte {offset}.")
+            parts.append(member.decompress(pending))
+            length += len(pending) - len(member.unused_data)
+            pending = member.unused_data or file.read(_READ_BYTES)
+        yield offset, length, Record.parse(b"".join(parts))
+        offset += length
+
+
 def http_head(payload_bytes: int) -> bytes:
     """The head of a successful response with a page of this size."""
     return b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % payload_bytes
