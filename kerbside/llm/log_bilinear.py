@@ -99,7 +99,8 @@ class LogBilinear:
         logs = self.biases.take(symbols) - self._log_normalisers(predicted).take(context_of)
         for first in range(0, len(symbols), _TOKENS_PER_PRODUCT):
             part = slice(first, first + _TOKENS_PER_PRODUCT)
-            logs[part] += np.einsum("td,td->t", predicted.take(context_of[part], 0), self.outputs.take(symbols[part], 0))
+            vectors = self.outputs.take(symbols[part], 0)
+            logs[part] += np.einsum("td,td->t", predicted.take(context_of[part], 0), vectors)
         return logs
 
     def _contexts(self, symbols: np.ndarray) -> np.ndarray:

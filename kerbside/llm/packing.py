@@ -43,6 +43,7 @@ _SEQUENCES = pa.schema(
     }
 )
 _TOKENS_PER_BATCH = 1 << 19
+_SHARDS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -109,7 +110,7 @@ def read_packed(spark: SparkSession, folder: str) -> DataFrame:
     `input_ids` and `position_ids` are the matrices' rows as little-endian bytes.
     """
     names = read_index(spark, folder).select("shard")
-    spread = names.repartitionByRange(max(names.count(), 1), "shard")
+    spread = names.repartition(max(spark.sparkContext.defaultParallelism, names.count() // _SHARDS_PER_TASK))
     return map_batches(spread, partial(_read_shards, uri=folder_uri(spark, folder)), _SEQUENCES)
 
 

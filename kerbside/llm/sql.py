@@ -40,7 +40,7 @@ WITH split AS (
     SELECT *, content <> '' AND count(DISTINCT source) OVER (PARTITION BY content) >= 5 AS removed FROM trimmed
 )
 SELECT doc_id,
-    CASE WHEN count(line) > 0 THEN coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT removed), '') END AS text,
+    if(count(line) > 0, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT removed), ''), NULL) AS text,
     count(line) AS n_lines, count(line) FILTER (removed) AS n_removed
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
