@@ -4,7 +4,7 @@ Each stage takes a session, the documents that the stage before it kept, and the
 result is written to the shared folder and read again, so a lost executor repeats part of one stage at most.
 """
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,8 @@ from kerbside.llm.quality import keep_by_policy
 from kerbside.llm.queries import read_table, standard_mix, training_sequences
 from kerbside.sources.scratch import materialise_outcome
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the standard quality policy rejects."""
@@ -50,8 +52,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, and give the packed sequences."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise_outcome(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's `documents`, and give the packed sequences.
+
+    What a stage wrote is discarded as soon as the next one has finished.
+    """
+
+    def after(stages: list[tuple[str, Stage]]) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return materialise_outcome(spark, lambda: last(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
