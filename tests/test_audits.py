@@ -26,7 +26,7 @@ def deliveries(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def history(tmp_path_factory) -> str:
-    ridden = [("a", 1, 1), ("a", 2, None), ("a", 2, 2), ("a", 2, 4), ("a", 5, 8), ("a", 7, 16), ("b", 2, 32), ("c", 2, 64)]
+    ridden = zip("aaaaaabc", (1, 2, 2, 2, 5, 7, 2, 2), (1, None, 2, 4, 8, 16, 32, 64), strict=True)
     return write_fleet(
         tmp_path_factory.mktemp("history"),
         deployments=[deployment("d1", "a", 0, 1), deployment("d2", "b", 0, 1)],
@@ -89,7 +89,8 @@ def test_the_current_rides_are_those_of_the_last_cycles(spark, sample_fleet):
 
 
 def test_double_bookings_name_the_least_id(spark, history):
-    assert plain(queries.double_booked_rides(spark, history)) == [("r2", "r1", "a", 2, 2, 3), ("r3", "r1", "a", 2, 4, 3)]
+    expected = [("r2", "r1", "a", 2, 2, 3), ("r3", "r1", "a", 2, 4, 3)]
+    assert plain(queries.double_booked_rides(spark, history)) == expected
 
 
 def test_a_placeholder_is_scattered_on_enough_of_its_days(spark, tmp_path):

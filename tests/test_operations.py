@@ -45,7 +45,8 @@ def stickers(tmp_path_factory) -> str:
 
 
 def test_last_service_breaks_ties_by_the_greater_id(spark, fleet):
-    assert plain(vehicle_last_service(spark, fleet)) == [("a", 31, "d4", 11, "p1", True), ("b", 5, "d5", 8, "p3", False)]
+    expected = [("a", 31, "d4", 11, "p1", True), ("b", 5, "d5", 8, "p3", False)]
+    assert plain(vehicle_last_service(spark, fleet)) == expected
 
 
 def test_the_next_task_ends_a_cycle(spark, fleet):
@@ -92,7 +93,8 @@ def test_a_deployments_end_wins_over_a_simultaneous_pickup(spark, fleet):
 
 
 def test_vehicles_keep_their_status_through_quiet_hours(spark, fleet):
-    hours = [f"{hour:g}:{''.join(map(str, counts))}" for hour, *counts in plain(queries.vehicles_on_street(spark, fleet))]
+    rows = plain(queries.vehicles_on_street(spark, fleet))
+    hours = [f"{hour:g}:{''.join(map(str, counts))}" for hour, *counts in rows]
     expected = "0:0010 1:0001 2:0011 4:0101 5:0002 8:1001 9:0101 11:1100 12:0200 20:0110 21:0101 30:0110 31:0101"
     assert hours == expected.split()
 
@@ -170,7 +172,7 @@ def test_only_nearby_starts_strictly_within_a_spell_pass_a_vehicle_over(spark, t
         tmp_path,
         pickups=[pickup("p1", "v", 0, 0), pickup("p2", "v", 5, 5)],
         rides=[
-            *(ride(f"v{hour}", "v", hour, minutes=minutes, route=(9, 9, 0, 0)) for hour, minutes in ((0, 60), (6, -60))),
+            *(ride(f"v{hour}", "v", hour, None, minutes, (9, 9, 0, 0)) for hour, minutes in ((0, 60), (6, -60))),
             *(ride(f"o{n}", "other", hour, route=(lat, 0, None, None)) for n, (hour, lat) in enumerate(starts)),
         ],
     )

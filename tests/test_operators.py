@@ -48,7 +48,8 @@ def test_described_quartiles_are_exact_for_any_distribution(spark, size):
 def test_quartiles_stay_exact_when_unlike_groups_of_tasks_are_sketched_apart(spark, monkeypatch):
     monkeypatch.setattr(sizing, "SKETCHES_PER_MERGE", 3)
     values = np.arange(40_001) ** 2.0
-    ((_, n, mean, std, *quantiles),) = rows_of(describe_columns(spark.range(0, 40_001, 1, 7).selectExpr("pow(id, 2) x")))
+    squares = spark.range(0, 40_001, 1, 7).selectExpr("pow(id, 2) AS x")
+    ((_, n, mean, std, *quantiles),) = rows_of(describe_columns(squares))
     assert (n, mean, std) == pytest.approx((40_001, values.mean(), values.std(ddof=1)))
     assert quantiles == np.quantile(values, [0, 0.25, 0.5, 0.75, 1]).tolist()
 

@@ -237,7 +237,8 @@ def test_dashboard_filters(spark, fleet, filters, expected):
 
 
 def test_a_deployment_filter_reaches_both_scans_as_its_vehicle(spark, fleet):
-    assert plan_of(vehicle_dashboard(spark, fleet.folder, deployment_id="d2")).count(f"EqualTo(vehicle_id,{CLOSED})") == 2
+    plan = plan_of(vehicle_dashboard(spark, fleet.folder, deployment_id="d2"))
+    assert plan.count(f"EqualTo(vehicle_id,{CLOSED})") == 2
     assert vehicle_dashboard(spark, fleet.folder, deployment_id="unknown").isEmpty()
 
 
