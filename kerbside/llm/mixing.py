@@ -65,7 +65,9 @@ class Mix:
 
     def _with_uses(self, rows: DataFrame) -> DataFrame:
         """Add the epochs and shards that take each row. The last epoch may end in the middle of a block."""
-        in_block = _with_source(rows, self.sources).withColumn("block", F.floor(F.col("lot") * F.col("n_blocks")))
+        lot = F.when(F.col("lot") == F.col("filler"), F.col("cutoff") - UNIFORM_STEP / 2).otherwise(F.col("lot"))
+        in_order = _with_source(rows, self.sources).withColumn("lot", lot)
+        in_block = in_order.withColumn("block", F.floor(F.col("lot") * F.col("n_blocks")))
         drawn = lookup_join(in_block, self.blocks, ["source_rank", "block"], "left", spread_by="lot")
         uses = F.filter("draws", lambda draw: (draw["epoch"] < F.col("epochs")) | (F.col("lot") < F.col("cutoff")))
         return drawn.withColumn("uses", F.coalesce(uses, F.array()))
@@ -128,9 +130,10 @@ def _targets(totals: DataFrame, weight: Column, recipe: Recipe) -> DataFrame:
 
 
 def _cutoffs(inventory: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each source with a remainder, the `cutoff`: the documents with a lesser lot come nearest to it.
+    """For each source with a remainder, the `cutoff`: the least lot whose document no longer fits into it.
 
     Words are first added up over √n cells of a source's n documents, and then within the one cell where they suffice.
+    The `filler` is the lot of the document that best closes the gap, if any does. It moves to just before the cutoff.
     """
     words, remainder = F.col("words"), F.col("remainder")
 
@@ -141,10 +144,14 @@ def _cutoffs(inventory: DataFrame, targets: DataFrame) -> DataFrame:
     rows = _with_source(inventory, targets.where(remainder > 0))
     rows = rows.withColumn("cell", F.floor(F.col("lot") * F.sqrt("n")))
     cells = with_words_before(rows, "cell").withColumn("remainder", remainder - F.col("before"))
-    last_cells = cells.where((remainder > 0) & (remainder <= words)).select("source_rank", "cell", "remainder")
+    last_cells = cells.where((remainder >= 0) & (remainder < words)).select("source_rank", "cell", "remainder")
     lots = with_words_before(rows.drop("remainder").join(F.broadcast(last_cells), ["source_rank", "cell"]), "lot")
-    first_left_out = F.min(F.when(F.col("before") + words / 2 > remainder, F.col("lot")))
-    return lots.groupBy("source_rank").agg(F.coalesce(first_left_out, F.max("lot") + UNIFORM_STEP / 2).alias("cutoff"))
+    gaps = lots.selectExpr("source_rank", "lot AS cutoff", "remainder - before AS gap", "words")
+    gaps = gaps.where("gap >= 0 AND gap < words").drop("words")
+    left_out = rows.join(F.broadcast(gaps), "source_rank").where("lot >= cutoff")
+    offers = left_out.groupBy(*gaps.columns, "lot").agg(F.abs(F.sum("size") - F.col("gap")).alias("miss"))
+    best = F.min(F.when(F.col("miss") < F.col("gap"), F.struct("miss", "lot")))["lot"]
+    return offers.groupBy("source_rank", "cutoff").agg(best.alias("filler"))
 
 
 def _drawn_blocks(sources: DataFrame, recipe: Recipe) -> DataFrame:

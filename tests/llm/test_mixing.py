@@ -61,7 +61,7 @@ def test_sources_reach_their_targets_and_the_rows_match_the_account(spark, corpu
     account, rows = mix.account().collect(), mix.rows().collect()
     assert {row.source: (row.source_size, row.target) for row in account} == {s: (SIZES[s], TARGETS[s]) for s in SIZES}
     for source, target in TARGETS.items():
-        assert abs(sum(row.taken for row in account if row.source == source) - target) <= 15 / 2
+        assert abs(sum(row.taken for row in account if row.source == source) - target) <= 5
     times = {source: {row.taken // row.size for row in account if row.source == source} for source in SIZES}
     assert times == {"Z": {0, 1}, "a": {3}, "b": {3}, None: {1, 2}}
     assert Counter(row.doc_id for row in rows) == {row.doc_id: row.taken // row.size for row in account if row.taken}
@@ -79,6 +79,13 @@ def test_the_mix_depends_on_the_seed_but_not_on_the_order_of_rows(spark, corpus,
     assert mixed(corpus, 1) == mixed(Random(0).sample(corpus, len(corpus)), 1) != mixed(corpus, 2)
 
 
+def test_a_huge_document_does_not_spoil_a_small_sources_share(spark):
+    rows = [(size, "w " * size, source) for source in "abc" for size in (*range(1, 30), 900, 1000, 1100)]
+    account = plan_mix(frame(spark, SCHEMA, rows), F.lit(1), Recipe(volume=0.1)).account()
+    for _, target, taken in account.groupBy("source", "target").sum("taken").collect():
+        assert 0 < taken <= target + 15
+
+
 def test_odd_rows_and_weights(spark):
     odd = [*((None, text, "odd") for text in ODD_TEXTS), *[(1, "w " * 50_000, "odd")] * 2]
     documents = with_clashing_columns(frame(spark, SCHEMA, [*odd, (2, None, "empty"), (3, "unwanted", "unweighed")]))
