@@ -7,7 +7,7 @@ operator's own. In the result, a new column replaces an old one of the same name
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.skew import lookup_join
+from kerbside.operators.sizing import fits_broadcast
 
 
 def wrap(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -27,5 +27,10 @@ def document_key() -> Column:
 
 
 def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """Each document as `row`, beside the row of `findings`, if any, whose `key` is its `document_key`."""
-    return lookup_join(wrap(documents, key=document_key()), findings, "key", "left", spread_by="key")
+    """Each document as `row`, beside the row of stored `findings`, if any, whose `key` is its `document_key`.
+
+    Findings that are measured to fit are broadcast. Otherwise both sides are shuffled afresh, which lets adaptive
+    execution split a key that is repeated over and over.
+    """
+    sized = F.broadcast(findings) if fits_broadcast(findings) else findings
+    return wrap(documents, key=document_key()).join(sized, "key", "left")
