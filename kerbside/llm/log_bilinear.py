@@ -124,8 +124,8 @@ class LogBilinear:
         outputs, priors = np.ascontiguousarray(self.outputs.T), np.exp(self.biases)
         for first in range(0, len(predicted), _CONTEXTS_PER_PRODUCT):
             scores = predicted[first : first + _CONTEXTS_PER_PRODUCT] @ outputs
-            highest = scores.max()
-            scores -= highest
+            highest = scores.max(axis=1)
+            scores -= highest[:, None]
             logs[first : first + _CONTEXTS_PER_PRODUCT] = np.log(np.exp(scores, out=scores) @ priors) + highest
         return logs
 

@@ -98,13 +98,10 @@ def _iban(value: str, random: Random) -> str:
     return country + iban_check_digits(country, account) + account
 
 
-def _ipv4(value: str, random: Random) -> str:
-    """Each number keeps its count of digits, but for one of them at times: few addresses have some such patterns."""
+def _ipv4(value: str, random: Random, growth: int) -> str:
+    """Each number keeps its count of digits, unless the addresses of that pattern are running out."""
     by_digits = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
-    octets = [random.choice(by_digits[len(octet)]) for octet in value.split(".")]
-    if len(value) < 12 and random.random() < 0.5:
-        octets[1:] = random.choices(range(256), k=3)
-    return ".".join(map(str, octets))
+    return ".".join(str(random.choice(range(1, 256) if growth else by_digits[len(part)])) for part in value.split("."))
 
 
 def _ipv6(value: str, random: Random) -> str:
@@ -118,13 +115,13 @@ def _ipv6(value: str, random: Random) -> str:
 _FIXED_LENGTH: dict[str, Callable[[str, Random], str]] = {
     "card": _card,
     "iban": _iban,
-    "ipv4": _ipv4,
     "ipv6": _ipv6,
     "phone": lambda value, random: random.choice("23456789") + _lookalike(value[1:], random),
     "ssn": lambda value, random: f"{random.randint(1, 665):03}{random.randint(1, 99):02}{random.randint(1, 9999):04}",
 }
 _FREE_LENGTH: dict[str, Callable[[str, Random, int], str]] = {
     "email": _email,
+    "ipv4": _ipv4,
     "secret": _secret,
     GIVEN_NAME: _name,
     FAMILY_NAME: _name,
