@@ -111,14 +111,15 @@ def standard_mix(documents: DataFrame) -> Mix:
     return plan_mix(documents, weight=F.col("source_rank") % 3 + 1)
 
 
-def training_sequences(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Pack documents into shards in the shared folder, and give the sequences as they are read back.
+def standard_tokenizer(folder: str | None = None) -> Tokenizer:
+    """The tokenizer of the `VOCABULARY_FILE` in a folder, by default the one that the variable TOKENIZER_DIR names."""
+    return Tokenizer(Path(folder or os.environ["TOKENIZER_DIR"]) / VOCABULARY_FILE)
 
-    The vocabulary lies in `tokenizer_folder`, or else in the folder that the variable TOKENIZER_DIR names.
-    """
-    tokenizer = Tokenizer(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"]) / VOCABULARY_FILE)
+
+def training_sequences(documents: DataFrame) -> DataFrame:
+    """Pack documents into shards in the shared folder, and give the sequences as they are read back."""
     shards = new_folder(documents.sparkSession, "sequences")
-    write_packed(documents, shards, tokenizer)
+    write_packed(documents, shards, standard_tokenizer())
     return read_packed(documents.sparkSession, shards)
 
 

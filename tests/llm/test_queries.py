@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kerbside.llm import queries, sql
+from kerbside.llm.entities import luhn_digit
 from tests.building import frame
 from tests.comparing import assert_same_table, rows_of, run_sql
 
@@ -59,15 +60,17 @@ def test_just_the_documents_that_quote_an_item_are_contaminated(spark, sample_co
     assert expected and rows_of(found) == sorted(expected)
 
 
-def test_no_address_or_number_of_the_sample_survives(spark, sample_corpus):
+def test_of_the_samples_addresses_and_numbers_only_those_that_are_no_cards_survive(spark, sample_corpus):
     pattern = r"'\\S+@\\S+|\\d{16}|\\(\\d{3}\\) \\d{3}-\\d{4}|(?:\\d+\\.){3}\\d+|AKIA\\w+|[\\da-f]{18,}'"
 
-    def private_values(rows) -> set[tuple]:
-        return set(rows_of(rows.selectExpr(f"explode(regexp_extract_all(text, {pattern}, 0))")))
+    def private_values(rows) -> set[str]:
+        return {value for (value,) in rows_of(rows.selectExpr(f"explode(regexp_extract_all(text, {pattern}, 0))"))}
 
     before = private_values(queries.read_table(spark, sample_corpus, "documents"))
     after = private_values(queries.pseudonymised_texts(spark, sample_corpus))
-    assert len(after) == len(before) > 50 and not before & after
+    numbers = {value for value in before if value.isdigit()}
+    no_cards = {number for number in numbers if number[0] not in "23456" or luhn_digit(number[:-1]) != number[-1]}
+    assert len(after) == len(before) > 50 and before & after == no_cards < numbers
 
 
 def test_archived_pages_have_their_payloads_size_and_digest(spark, sample_corpus):
