@@ -4,15 +4,18 @@ Each stage takes a session, the documents that the stage before it kept, and the
 result is written to the shared folder and read again, so a lost executor repeats part of one stage at most.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.llm.decontamination import decontaminate
 from kerbside.llm.near_duplicates import drop_near_duplicates
+from kerbside.llm.packing import write_packed
 from kerbside.llm.quality import keep_by_policy
-from kerbside.llm.queries import read_table, standard_mix, training_sequences
-from kerbside.sources.scratch import materialise_outcome
+from kerbside.llm.queries import read_table, standard_mix, standard_tokenizer, training_sequences
+from kerbside.session import build_session
+from kerbside.sources.scratch import materialise_outcome, short_lived_steps
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -52,15 +55,28 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, and give the packed sequences.
+    """Apply all stages to the folder's `documents`, and give the packed sequences."""
+    return _after(STAGES, spark, sf_dir)
 
-    What a stage wrote is discarded as soon as the next one has finished.
-    """
 
-    def after(stages: list[tuple[str, Stage]]) -> DataFrame:
-        if not stages:
-            return read_table(spark, sf_dir, "documents")
-        *earlier, (_, last) = stages
-        return materialise_outcome(spark, lambda: last(spark, after(earlier), sf_dir))
+def _after(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The result of the last of some stages. What a stage wrote is discarded as soon as the next has finished."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (_, last) = stages
+    return materialise_outcome(spark, lambda: last(spark, _after(earlier, spark, sf_dir), sf_dir))
 
-    return after(STAGES)
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into shards of packed token ids.")
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    options = parser.parse_args(arguments)
+    spark, tokenizer = build_session(), standard_tokenizer()
+    with short_lived_steps(spark):
+        index = write_packed(_after(STAGES[:-1], spark, options.folder), options.output, tokenizer)
+    index.groupBy().sum().show()
+
+
+if __name__ == "__main__":
+    main()
