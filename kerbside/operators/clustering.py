@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +47,8 @@ def k_means(points: DataFrame, k: int, tolerance: float = 0.005, seed: int = 0)
     if points.isEmpty():
         return []
     seeding = KMeans(k=max(k, 2), initMode="k-means||", initSteps=SEEDING_PASSES, maxIter=0, seed=seed)
-    centres = np.array(seeding.fit(points.select(F.array("x", "y").alias("features"))).clusterCenters()[:k])
+    vectors = points.select(array_to_vector(F.array("x", "y")).alias("features"))
+    centres = np.array(seeding.fit(vectors).clusterCenters()[:k])
     while True:
         centres = np.unique(centres, axis=0)
         found = _assign(points, centres)

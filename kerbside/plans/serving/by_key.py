@@ -21,9 +21,10 @@ def serve_keys(tables: Snapshot, keys: DataFrame, dashboard_url: str = DEFAULT_D
 
 def answer_key(tables: Snapshot, key: str, dashboard_url: str = DEFAULT_DASHBOARD_URL) -> DataFrame:
     """Both endpoints' answers to one key, as one row. The key is pushed down to the scans."""
+    lookups = look_up(tables, key)
     codes = tables.read(QR_CODES.name).where((F.col("qr_code") == key) | (F.col("vehicle_id") == key))
     keys = local_frame(tables.spark, [{"lookup": key}], "lookup string")
-    return answer_keys(keys, look_up(tables, key), codes, dashboard_url)
+    return answer_keys(keys, lookups, codes, dashboard_url)
 
 
 def serve_key(tables: Snapshot, key: str, dashboard_url: str = DEFAULT_DASHBOARD_URL) -> DataFrame:
