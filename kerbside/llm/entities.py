@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import regex
 
-from kerbside.llm.person_names import GENDER_OF_NAME, GENDER_OF_TITLE, UNKNOWN
+from kerbside.llm.person_names import GENDER_OF_NAME, GENDER_OF_TITLE
 
 FAMILY_NAME = "family_name"
 GIVEN_NAME = "given_name"
@@ -110,17 +110,20 @@ def data_mentions(text: str, start: int, end: int) -> Iterator[Mention]:
 
 
 def name_mentions(text: str) -> Iterator[Mention]:
-    """The words of each name that a title or known given name introduces, and wherever else the text has them."""
+    """The words of each name that a title or known given name introduces, and wherever else the text has them.
+
+    A word is a given name if it is known as one or stands between a title and another name, and else a family name.
+    """
     known = {}
     for match in _FULL_NAME.finditer(text):
-        *given, family = (_WORD.findall(part) for part in match.captures("part"))
-        if family in given:
+        parts = match.captures("part")
+        if parts[-1] in parts[:-1]:
             continue
-        for word in (word.lower() for part in given for word in part):
-            gender = GENDER_OF_NAME.get(word) or GENDER_OF_TITLE.get(match["title"], UNKNOWN)
-            known.setdefault(word, (GIVEN_NAME, word, gender))
-        for word in map(str.lower, family):
-            known.setdefault(word, (FAMILY_NAME, word))
+        for place, word in enumerate(_WORD.findall(" ".join(parts))):
+            word = word.lower()
+            by_title = GENDER_OF_TITLE.get(match["title"]) if place == 0 and len(parts) > 1 else None
+            gender = GENDER_OF_NAME.get(word, by_title)
+            known.setdefault(word, (GIVEN_NAME if gender else FAMILY_NAME, word, gender))
     for match in _WORD.finditer(text) if known else ():
         if entity := known.get(match[0].lower()):
             yield Mention(*match.span(), *entity)
