@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. Its
-result is written to the shared folder and read again, so a lost executor repeats part of one stage at most.
+result is written to the shared folder and read again, so a lost executor repeats part of one stage at most. All stages
+but the last leave every column as it is, whatever its name, and no rows give no rows.
 """
 
 import argparse
@@ -21,27 +22,30 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the standard quality policy rejects."""
+    """Drop the documents that the standard quality policy rejects, null and empty texts among them."""
     return keep_by_policy(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of copies, once. Rows without words or id all stay."""
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts hold none."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources have their target weights, and shuffle them."""
-    return standard_mix(docs).rows().select(*(f"`{name}`" for name in docs.columns))
+    """Leave out and repeat documents until the sources have their target weights, and shuffle them.
+
+    Null is a source like any other, and repeated rows are taken together or not at all.
+    """
+    return standard_mix(docs).rows(with_places=False)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of equal length."""
+    """Tokenise the documents and pack them into sequences of equal length. A null or empty text is just an end."""
     return training_sequences(docs)
 
 

@@ -44,12 +44,12 @@ class Mix:
     sources: DataFrame
     blocks: DataFrame
 
-    def rows(self) -> DataFrame:
-        """Each document once for each time that it is taken, with its `epoch` and `shard`, in training order."""
+    def rows(self, with_places: bool = True) -> DataFrame:
+        """Each document as often as it is taken, in training order, and `with_places` its `epoch` and `shard`."""
         copies = self._with_uses(wrap(self.documents, source=F.col("source"), lot=_lot(self.seed)))
         dealt = copies.select("row", "lot", F.inline("uses")).repartition("shard")
         shuffled = dealt.sortWithinPartitions("shard", F.xxhash64("lot", "epoch"))
-        return unwrap(shuffled, epoch=F.col("epoch"), shard=F.col("shard"))
+        return unwrap(shuffled, epoch=F.col("epoch"), shard=F.col("shard")) if with_places else unwrap(shuffled)
 
     def account(self) -> DataFrame:
         """For each input row: its `size`, its source's size and `target`, the words `taken` and their `shards`."""

@@ -130,6 +130,7 @@ def _may_have_links(texts: DataFrame, rows: DataFrame, width: int, percent: int)
     skips its last 8t/9, they still share t/9.
     """
     skipped_share = 8 * percent / 900
+    # A plain explode would make Spark shingle each text twice, to filter out the empty ones first.
     least_tokens = _shingled(texts, width, skipped_share).select("key.doc_id", F.explode_outer("tokens").alias("token"))
     holders = least_tokens.groupBy("token").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
     size = F.col("size")

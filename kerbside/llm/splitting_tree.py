@@ -58,7 +58,9 @@ def deal_quotas(quotas: DataFrame, shard_draws: int, seed: int) -> DataFrame:
     nodes = wanted.agg(F.sort_array(F.collect_list(share)).alias("shares"))
     nodes = nodes.withColumns({"low": zero, "high": zero + n_shards, "size": zero + total})
     for level in range((n_shards - 1).bit_length()):
-        nodes = _children(nodes.repartition("low") if level and level % _LEVELS_PER_SHUFFLE == 0 else nodes, seed)
+        if level and level % _LEVELS_PER_SHUFFLE == 0:
+            nodes = nodes.repartition(min(1 << level, quotas.sparkSession.sparkContext.defaultParallelism), "low")
+        nodes = _children(nodes, seed)
     leaves = nodes.select(F.col("low").alias("shard"), F.inline("shares"))
     draws = F.sequence("first", F.col("first") + F.col("count") - 1)
     return leaves.select("source_rank", F.explode(draws).alias("draw"), "shard")
