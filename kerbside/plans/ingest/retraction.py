@@ -29,7 +29,8 @@ def withdraw(tables: Transaction, feed: Feed, staged: DataFrame, day: date | Non
     undone = [run for run in standing if run.batch_date == day]
     if not undone:
         return tables.read(feed.table.name).limit(0)
-    later = list({run.batch_date: run for run in reversed(standing) if run.batch_date > day}.values())
+    since = standing[standing.index(undone[0]) :]
+    later = list({run.batch_date: run for run in reversed(since) if run.batch_date != day}.values())
     before = undone[0].version - 1
     added_by_it = F.coalesce(delivered_in(undone, "loaded_on"), F.lit(False))
     withdrawn = tables.added_after(feed.table.name, before).where(added_by_it)
