@@ -14,6 +14,17 @@ from kerbside.session import share_library
 
 SLICE_BYTES = 1 << 20
 
+# Spark's own batches are up to eight times as large, and a task holds several copies of one outside the heap.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Let the workers import the library, and keep their batches small unless the session has a size of its own."""
+    share_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, none longer than `slice_bytes` plus one text. Nulls become empty."""
@@ -30,7 +41,7 @@ def column_function(compute: Callable[..., pa.Array], returns: pa.DataType) -> C
     def by_batch(*columns: pa.Array) -> pa.Array:
         return compute(*columns)
 
-    share_library(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(by_batch, from_arrow_type(returns))
 
 
@@ -49,7 +60,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], returns: pa.Schema
 ) -> DataFrame:
     """Stream each partition's batches through a generator."""
-    share_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(compute, from_arrow_schema(returns))
 
 

@@ -13,6 +13,7 @@ shuffled, and documents that a mix has put near each other stay so. A shard is t
 import io
 import uuid
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass, fields
 from functools import partial
 
@@ -93,8 +94,9 @@ def write_packed(
     uri, shared_tokenizer = folder_uri(spark, folder), spark.sparkContext.broadcast(tokenizer)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids, lengths in _tokenised(batches, shared_tokenizer.value, shard_tokens):
-            shard = pack(doc_ids, ids, lengths, sequence_length, shared_tokenizer.value.end_id)
+        own_tokenizer = copy(shared_tokenizer.value)
+        for doc_ids, ids, lengths in _tokenised(batches, own_tokenizer, shard_tokens):
+            shard = pack(doc_ids, ids, lengths, sequence_length, own_tokenizer.end_id)
             name = f"shard-{uuid.uuid4().hex}"
             shard.save(uri, name)
             yield pa.record_batch([[name], [len(lengths)], [len(shard.input_ids)], [len(ids)]], _INDEX)

@@ -1,7 +1,7 @@
 """Byte-level BPE over many texts at once, from a public vocabulary in the rank format of `tiktoken`."""
 
 import base64
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -27,9 +27,11 @@ class Tokenizer:
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.end_id = max(self._ranks.values()) + 1
         self.dtype = np.dtype("<u2" if self.end_id < 1 << 16 else "<u4")
+        self._remembered: dict[bytes, bytes] = {}
 
     def __getstate__(self) -> dict:
-        return {"_ranks": self._ranks, "end_id": self.end_id, "dtype": self.dtype}
+        """A copy starts without remembered pieces, and their memory is freed along with it."""
+        return {"_ranks": self._ranks, "end_id": self.end_id, "dtype": self.dtype, "_remembered": {}}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has, its end included.
@@ -41,10 +43,8 @@ class Tokenizer:
         cuts = _safe_cuts(np.frombuffer(data, np.uint8), text_offsets)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         coded = pieces.dictionary_encode()
-        merged = [
-            self._remembered(piece) if len(piece) <= _LONGEST_REMEMBERED else self._merge(piece)
-            for piece in coded.dictionary.to_numpy(zero_copy_only=False)
-        ]
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        merged = [self._remembered.get(piece) or self._merge(piece) for piece in distinct]
         ids, id_offsets = joined_bytes(pa.array(merged, pa.large_binary()).take(coded.indices), b"")
         lengths = np.diff(id_offsets[np.searchsorted(cuts, text_offsets)]) // self.dtype.itemsize
         return np.frombuffer(ids, self.dtype), lengths
@@ -57,13 +57,12 @@ class Tokenizer:
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("kerbside", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
 
-    @cached_property
-    def _remembered(self):
-        return lru_cache(_REMEMBERED_PIECES)(self._merge)
-
     def _merge(self, piece: bytes) -> bytes:
         ids = [self.end_id] if piece == _END_MARK else self._encoding.encode_ordinary(piece.decode(errors="replace"))
-        return np.array(ids, self.dtype).tobytes()
+        merged = np.array(ids, self.dtype).tobytes()
+        if len(piece) <= _LONGEST_REMEMBERED and len(self._remembered) < _REMEMBERED_PIECES:
+            self._remembered[piece] = merged
+        return merged
 
 
 def _safe_cuts(codes: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
