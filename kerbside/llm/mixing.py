@@ -22,6 +22,9 @@ MAX_SOURCES = 20_000
 # A prime above any number of blocks, so that multiplying by it permutes them.
 _STRIDE = 2_654_435_761
 
+# Each shard is shuffled by a task of its own, or beyond this number each run of consecutive shards.
+_MAX_SHUFFLING_TASKS = 100_000
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -47,7 +50,10 @@ class Mix:
     def rows(self, with_places: bool = True) -> DataFrame:
         """Each document as often as it is taken, in training order, and `with_places` its `epoch` and `shard`."""
         copies = self._with_uses(wrap(self.documents, source=F.col("source"), lot=_lot(self.seed)))
-        dealt = copies.select("row", "lot", F.inline("uses")).repartition("shard")
+        n_shards = self.blocks.agg(F.zeroifnull(F.max(F.array_max("draws.shard")))).first()[0] + 1
+        n_tasks = min(n_shards, _MAX_SHUFFLING_TASKS)
+        task = F.expr(f"int(shard * {n_tasks} div {n_shards})")
+        dealt = copies.select("row", "lot", F.inline("uses")).repartitionById(n_tasks, task)
         shuffled = dealt.sortWithinPartitions("shard", F.xxhash64("lot", "epoch"))
         return unwrap(shuffled, epoch=F.col("epoch"), shard=F.col("shard")) if with_places else unwrap(shuffled)
 
