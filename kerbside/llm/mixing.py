@@ -19,6 +19,9 @@ from kerbside.sources.scratch import materialise
 # The table of sources is checked against this bound before it is ranked and broadcast.
 MAX_SOURCES = 20_000
 
+# What a source still lacks at the end of its last epoch is made up from about this many of its next documents.
+_FILLER_CHOICES = 64
+
 # A prime above any number of blocks, so that multiplying by it permutes them.
 _STRIDE = 2_654_435_761
 
@@ -71,7 +74,8 @@ class Mix:
 
     def _with_uses(self, rows: DataFrame) -> DataFrame:
         """Add the epochs and shards that take each row. The last epoch may end in the middle of a block."""
-        lot = F.when(F.col("lot") == F.col("filler"), F.col("cutoff") - UNIFORM_STEP / 2).otherwise(F.col("lot"))
+        is_filler = F.array_contains("fillers", F.col("lot"))
+        lot = F.when(is_filler, F.col("cutoff") - UNIFORM_STEP / 2).otherwise(F.col("lot"))
         in_order = _with_source(rows, self.sources).withColumn("lot", lot)
         in_block = in_order.withColumn("block", F.floor(F.col("lot") * F.col("n_blocks")))
         drawn = lookup_join(in_block, self.blocks, ["source_rank", "block"], "left", spread_by="lot")
@@ -139,7 +143,7 @@ def _cutoffs(inventory: DataFrame, targets: DataFrame) -> DataFrame:
     """For each source with a remainder, the `cutoff`: the least lot whose document no longer fits into it.
 
     Words are first added up over √n cells of a source's n documents, and then within the one cell where they suffice.
-    The `filler` is the lot of the document that best closes the gap, if any does. It moves to just before the cutoff.
+    The `fillers` are the lots of the documents that best close the gap. They move to just before the cutoff.
     """
     words, remainder = F.col("words"), F.col("remainder")
 
@@ -154,10 +158,25 @@ def _cutoffs(inventory: DataFrame, targets: DataFrame) -> DataFrame:
     lots = with_words_before(rows.drop("remainder").join(F.broadcast(last_cells), ["source_rank", "cell"]), "lot")
     gaps = lots.selectExpr("source_rank", "lot AS cutoff", "remainder - before AS gap", "words")
     gaps = gaps.where("gap >= 0 AND gap < words").drop("words")
-    left_out = rows.join(F.broadcast(gaps), "source_rank").where("lot >= cutoff")
-    offers = left_out.groupBy(*gaps.columns, "lot").agg(F.abs(F.sum("size") - F.col("gap")).alias("miss"))
-    best = F.min(F.when(F.col("miss") < F.col("gap"), F.struct("miss", "lot")))["lot"]
-    return offers.groupBy("source_rank", "cutoff").agg(best.alias("filler"))
+    comes_next = F.col("lot").between(F.col("cutoff"), F.col("cutoff") + _FILLER_CHOICES / F.col("n"))
+    following = rows.join(F.broadcast(gaps), "source_rank").where(comes_next)
+    offers = following.groupBy(*gaps.columns, "lot").agg(F.sum("size").alias("words"))
+    return offers.groupBy(*gaps.columns).agg(_best_fillers().alias("fillers")).drop("gap")
+
+
+def _best_fillers() -> Column:
+    """An aggregate of offered lots: all that fit into the `gap` in turn, or a single one if that comes nearer."""
+
+    def choice(miss: Column, lots: Column) -> Column:
+        return F.struct(miss.alias("miss"), lots.alias("lots"))
+
+    def take_if_it_fits(so_far: Column, offer: Column) -> Column:
+        taken = choice(so_far["miss"] - offer["words"], F.array_append(so_far["lots"], offer["lot"]))
+        return F.when(offer["words"] <= so_far["miss"], taken).otherwise(so_far)
+
+    nothing = choice(F.col("gap"), F.array().cast("array<double>"))
+    several = F.aggregate(F.sort_array(F.collect_list(F.struct("lot", "words"))), nothing, take_if_it_fits)
+    return F.least(several, F.min(choice(F.abs(F.col("gap") - F.col("words")), F.array("lot"))))["lots"]
 
 
 def _drawn_blocks(sources: DataFrame, recipe: Recipe) -> DataFrame:

@@ -57,7 +57,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the lines that five or more sources have."""
-    return remove_boilerplate(read_table(spark, folder, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+    return remove_boilerplate(read_table(spark, folder, "documents").select("doc_id", "text", "source")).drop("source")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,7 +83,7 @@ def test_a_huge_document_does_not_spoil_a_small_sources_share(spark):
     rows = [(size, "w " * size, source) for source in "abc" for size in (*range(1, 30), 900, 1000, 1100)]
     account = plan_mix(frame(spark, SCHEMA, rows), F.lit(1), Recipe(volume=0.1)).account()
     for _, target, taken in account.groupBy("source", "target").sum("taken").collect():
-        assert 0 < taken <= target + 15
+        assert taken == pytest.approx(target, rel=0.05)
 
 
 def test_odd_rows_and_weights(spark):
