@@ -42,8 +42,8 @@ def link_sets(sets: DataFrame, percent: int, limit: GroupSize, count_links: bool
 
     `tokens` may leave out those that no other set has. A linked set gets one or more rows. Their edges from `set_id` to
     `root` connect just what the links connect, and their `n_links` add up to the `copies` of all the sets that it is
-    linked with. Without `count_links` that sum is only a positive lower bound, and a crowd of near copies takes
-    linear instead of quadratic time.
+    linked with. Without `count_links` that sum is only a positive lower bound, and the connected part of a crowd of
+    near copies is not compared with itself.
     """
 
     def build() -> DataFrame:
