@@ -88,7 +88,8 @@ def write_packed(
     """Tokenise and pack all documents into shards of about `shard_tokens` in a new folder, and give its index.
 
     Every row is packed, repeated ones as often as they come. Each ends with the end id, which is all that a null or
-    empty text gives. An empty table gives an empty index. Columns other than `doc_id` and `text` are ignored.
+    empty text gives. Bytes that are not UTF-8 become U+FFFD. An empty table gives an empty index. Columns other than
+    `doc_id` and `text` are ignored.
     """
     spark = documents.sparkSession
     uri, shared_tokenizer = folder_uri(spark, folder), spark.sparkContext.broadcast(tokenizer)
@@ -101,7 +102,7 @@ def write_packed(
             shard.save(uri, name)
             yield pa.record_batch([[name], [len(lengths)], [len(shard.input_ids)], [len(ids)]], _INDEX)
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return commit_index(map_batches(texts, write_shards, _INDEX), folder)
 
 

@@ -18,6 +18,9 @@ _END_MARK = b"\xff"
 _REMEMBERED_PIECES = 1 << 18
 _LONGEST_REMEMBERED = 64
 
+# The encoder's pattern matcher overflows on a million blanks in a row, so longer pieces than this are merged in parts.
+_LONGEST_PIECE = 250_000
+
 
 class Tokenizer:
     """Turns texts into ids and back without loss. The id after the vocabulary's last, `end_id`, ends each text."""
@@ -58,7 +61,9 @@ class Tokenizer:
         return tiktoken.Encoding("kerbside", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
 
     def _merge(self, piece: bytes) -> bytes:
-        ids = [self.end_id] if piece == _END_MARK else self._encoding.encode_ordinary(piece.decode(errors="replace"))
+        text, ids = ("", [self.end_id]) if piece == _END_MARK else (piece.decode(), [])
+        for start in range(0, len(text), _LONGEST_PIECE):
+            ids += self._encoding.encode_ordinary(text[start : start + _LONGEST_PIECE])
         merged = np.array(ids, self.dtype).tobytes()
         if len(piece) <= _LONGEST_REMEMBERED and len(self._remembered) < _REMEMBERED_PIECES:
             self._remembered[piece] = merged

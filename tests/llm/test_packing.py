@@ -59,6 +59,11 @@ def test_every_item_goes_into_the_fullest_bin_that_takes_it(case):
         filled[bins[item]] += sizes[item]
 
 
+def test_a_million_blanks_come_back(tokenizer):
+    text = " " * 1_200_000 + "é\n"
+    assert tokenizer.decode(tokenizer.encode(pa.array([text]))[0]) == text
+
+
 def test_a_shard_worked_out_by_hand():
     shard = pack(pa.array([7, None, 9]), np.arange(1, 11, dtype="<u2"), np.array([5, 2, 3]), 4, padding_id=0)
     assert shard.input_ids.tolist() == [[1, 2, 3, 4], [8, 9, 10, 5], [6, 7, 0, 0]]
