@@ -48,12 +48,13 @@ def column_function(compute: Callable[..., pa.Array], returns: pa.DataType) -> C
 def text_function(
     compute: Callable[[pa.Array], pa.Array], returns: pa.DataType, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
-    """A `column_function` of one text column that is handed `slices`."""
+    """A `column_function` of one text column that is handed `slices`. Bytes that are not UTF-8 arrive as U+FFFD."""
 
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for part in slices(texts, slice_bytes)])
 
-    return column_function(by_slice, returns)
+    function = column_function(by_slice, returns)
+    return lambda text: function(F.make_valid_utf8(text))
 
 
 def map_batches(

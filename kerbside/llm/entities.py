@@ -117,7 +117,7 @@ def name_mentions(text: str) -> Iterator[Mention]:
     known = {}
     for match in _FULL_NAME.finditer(text):
         parts = match.captures("part")
-        if parts[-1] in parts[:-1]:
+        if not match["title"] and len(set(parts)) == 1:
             continue
         for place, word in enumerate(_WORD.findall(" ".join(parts))):
             word = word.lower()

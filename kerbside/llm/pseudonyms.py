@@ -42,7 +42,7 @@ def pseudonymise(documents: DataFrame, key: bytes) -> DataFrame:
         return replaced.groupBy("key").agg(F.sort_array(spans).alias("spans"))
 
     marked = with_findings(documents, materialise_outcome(documents.sparkSession, replacements))
-    text_with_findings = F.when(F.col("spans").isNotNull(), F.col("row.text"))
+    text_with_findings = F.when(F.col("spans").isNotNull(), F.make_valid_utf8("row.text"))
     return unwrap(
         marked.withColumn("new", column_function(_rewrite, _REWRITTEN)(text_with_findings, "spans")),
         text=F.coalesce("new.text", "row.text"),

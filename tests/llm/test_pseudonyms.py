@@ -90,6 +90,11 @@ def test_crowded_formats_stay_distinct_and_reveal_no_real_value(spark, as_if_lar
     assert not any(text.split()[1] == name for text, name in zip(texts[len(addresses) :], women, strict=True))
 
 
+def test_names_are_found_back_to_back_and_beside_broken_bytes(spark):
+    broken = spark.sql("SELECT 1L AS doc_id, string(X'FF') || ' John Vex John Vex' AS text")
+    assert re.fullmatch(r"\ufffd (?!John)(\w+ \w+) \1", pseudonymise(broken, KEY).first().text)
+
+
 def test_texts_without_personal_data_stay_as_they_are(spark):
     texts = [*ODD_TEXTS, *HARMLESS]
     assert find_mentions(documents_of(spark, texts)).isEmpty()
