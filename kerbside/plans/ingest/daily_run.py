@@ -84,22 +84,24 @@ def _load_lines(tables: Transaction, feed: Feed, lines: DataFrame) -> list[Run]:
 def load_files(tables: Transaction, lines: Mapping[Feed, DataFrame]) -> list[Run]:
     """Stage, validate and load the given files of all feeds side by side, and extend the QR table.
 
-    A malformed line or a faulty row refuses its file and nothing else, and is added to `refused_lines`. After a
-    backlog, the staging tables hold its last day, as if the days had run one by one.
+    A malformed line or a faulty row refuses its file and nothing else, and is added to `refused_lines`.
     """
     ensure_tables(tables, [*(feed.table for feed in lines), QR_CODES])
     if not tables.has(REFUSED_LINES):
         tables.create(REFUSED_LINES, StructType.fromDDL(_REFUSED_LINES_SCHEMA))
     loads = [partial(_load_lines, tables, feed, feed_lines) for feed, feed_lines in lines.items()]
-    runs = [run for feed_runs in run_together(tables.spark, *loads) for run in feed_runs]
+    return [run for feed_runs in run_together(tables.spark, *loads) for run in feed_runs]
+
+
+def _trim_staging(tables: Transaction, feeds: list[Feed], runs: list[Run]) -> None:
+    """Each day's run replaces the staging tables, so of a backlog only the last day stays in them."""
     last_day = max((run.batch_date for run in runs), default=None)
 
     def keep_last_day(name: str) -> None:
         tables.replace(name, tables.read(name).where(F.col("batch_date") == date_literal(last_day)))
 
     behind = {run.feed for run in runs if run.batch_date < last_day}
-    map_together(tables.spark, keep_last_day, (feed.staging_name for feed in lines if feed.name in behind))
-    return runs
+    map_together(tables.spark, keep_last_day, (feed.staging_name for feed in feeds if feed.name in behind))
 
 
 def _rebuild_lookup_table(tables: Transaction, feeds: list[Feed], runs: list[Run]) -> None:
@@ -138,7 +140,8 @@ def run_load(spark: SparkSession, config: LoadConfig, only: date | None = None,
             return read_deliveries(spark, source, feed, wanted)
 
         runs = load_files(tables, {feed: due(feed, source) for feed, source in config.sources.items()})
-        _rebuild_lookup_table(tables, list(config.sources), runs)
+        closing_steps = (_trim_staging, _rebuild_lookup_table)
+        run_together(spark, *(partial(step, tables, list(config.sources), runs) for step in closing_steps))
     return runs
 
 
