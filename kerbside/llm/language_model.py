@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from kerbside.llm.batches import map_batches, offsets_of, run_sums, slices, struct_array, text_function
 from kerbside.llm.log_bilinear import END, Design, LogBilinear
 from kerbside.llm.words import LOWER_CASE, joined_bytes, scramble, split_words
-from kerbside.operators.skew import lookup_join
+from kerbside.operators.skew import salted_join
 from kerbside.sources.scratch import materialise
 
 # A token's key is its hash, with its class in the lowest bits. Class 0 is the end's alone.
@@ -103,7 +103,7 @@ class LanguageModel:
 
         unlisted = rows.select("row", F.explode("unlisted").alias("token"))
         found = (
-            lookup_join(unlisted, self.counts, "token", spread_by="row")
+            salted_join(unlisted, self.counts, "token", spread_by="row")
             .groupBy("row")
             .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + 1)).alias("log_found"))
         )
