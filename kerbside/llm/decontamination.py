@@ -18,14 +18,16 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.batches import text_function
-from kerbside.llm.rows import unwrap, wrap
+from kerbside.llm.rows import document_key, unwrap, with_findings, wrap
 from kerbside.llm.simhash import MAX_WINDOW, HammingIndex, running_votes, window_fingerprints
 from kerbside.llm.words import WITHOUT_PUNCTUATION, Words, split_words
-from kerbside.sources.scratch import materialise
+from kerbside.operators.frames import stack
+from kerbside.sources.scratch import materialise, materialise_outcome
 
 _MATCH = pa.struct({"item_id": pa.int64(), "first_word": pa.int64(), "n_words": pa.int64(), "similarity": pa.float64()})
 _STRETCH_WORDS = 4096
@@ -61,7 +63,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
 
     A match has the `item_id`, the passage's `first_word` and `n_words`, and the `similarity`. Of equally similar
     passages the first counts. Texts and items that are null or have no words match nothing, and an item that is
-    listed twice counts once. Documents are judged one by one and never shuffled, so any ids and columns pass through.
+    listed twice counts once. Documents are judged one by one, so any ids and columns pass through. They are shuffled
+    only if the benchmark takes several blocks and has more matches than can be broadcast.
     """
     return unwrap(_matched(documents, benchmark, matching), matches=F.col("matches"))
 
@@ -72,23 +75,42 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def _matched(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    def matches_with(items: pa.Table) -> Column:
-        index = documents.sparkSession.sparkContext.broadcast(ItemIndex(items, matching))
-        return text_function(lambda texts: index.value.match(texts), pa.list_(_MATCH))("row.text")
-
+    """Each document as `row`, beside its `matches`. However many blocks there are, only their findings are written."""
     blocks = _blocks(benchmark, matching.block_bytes)
-    matched = wrap(documents).withColumn("matches", matches_with(next(blocks)))
-    for items in blocks:
-        matched = materialise(matched).withColumn("matches", F.concat("matches", matches_with(items)))
-    return matched.withColumn("matches", F.sort_array("matches"))
+    if len(blocks) == 1:
+        return wrap(documents, matches=F.sort_array(_matches_with(_shared_index(blocks[0], matching))))
+
+    def findings() -> DataFrame:
+        found = stack(*(_stored_matches(documents, items, matching) for items in blocks))
+        return found.groupBy("key").agg(F.sort_array(F.collect_set("match")).alias("matches"))
+
+    marked = with_findings(documents, materialise_outcome(documents.sparkSession, findings))
+    return marked.withColumn("matches", F.coalesce("matches", F.array()))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     """The distinct items in one or more blocks of measured size."""
-    items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text").distinct()
+    worded = benchmark.where(F.col("text").isNotNull())
+    items = worded.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")).distinct()
     n_blocks = items.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0] // block_bytes + 1
-    for block in range(n_blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block) for block in range(n_blocks)]
+
+
+def _shared_index(items: DataFrame, matching: Matching) -> Broadcast:
+    return items.sparkSession.sparkContext.broadcast(ItemIndex(items.toArrow(), matching))
+
+
+def _matches_with(index: Broadcast) -> Column:
+    return text_function(lambda texts: index.value.match(texts), pa.list_(_MATCH))("text")
+
+
+def _stored_matches(documents: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Each `match` with one block, under its document's `key`. The block's index is released afterwards."""
+    index = _shared_index(items, matching)
+    found = documents.select(document_key().alias("key"), F.explode_outer(_matches_with(index)).alias("match"))
+    stored = materialise(found.where(F.col("match").isNotNull()))
+    index.destroy()
+    return stored
 
 
 def _plain_words(texts: pa.Array) -> Words:

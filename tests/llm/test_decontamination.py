@@ -1,10 +1,14 @@
 """SimHash and its index against brute force, and benchmark items, made up for the tests, planted in documents."""
 
+from collections import Counter
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from kerbside.llm.decontamination import Matching, decontaminate, find_contamination
 from kerbside.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, running_votes, window_fingerprints
+from kerbside.sources.scratch import shared_folder
 from tests.building import frame
 from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import (
@@ -98,3 +102,30 @@ def test_clean_rows_stay_as_they_are_and_are_not_shuffled(spark, benchmark):
     assert_clashing_columns_survive(kept)
     assert "Exchange" not in plan_of(kept)
     assert decontaminate(documents, benchmark.limit(0)).count() == len(rows)
+
+
+def test_odd_rows_pass_through_a_benchmark_of_several_blocks(spark, benchmark, as_if_large):
+    leak = text_of(ITEMS[17], ITEMS[59], ITEMS[5])
+    rows = [*[(1, "clean")] * 2, (2, None), (None, "clean"), *[(1, leak)] * 2, (None, leak)]
+    documents = with_clashing_columns(frame(spark, "doc_id long, text string", rows))
+    found = find_contamination(documents, benchmark, Matching(block_bytes=12_000))
+    listed = found.selectExpr("doc_id", "string(matches.item_id) AS items")
+    expected = [(doc_id, "[5, 17, 59]" if text == leak else "[]") for doc_id, text in rows]
+    assert Counter(rows_of(listed)) == Counter(expected)
+    assert_clashing_columns_survive(found)
+
+
+def test_a_benchmark_of_several_blocks_makes_no_copy_of_the_corpus(spark, benchmark):
+    texts = [text_of(prose(number, 20_000), ITEMS[40]) for number in range(4)]
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("*.parquet"))
+    assert len(found_in(spark, benchmark, texts, Matching(block_bytes=12_000))) == len(texts)
+    written = sum(file.stat().st_size for file in set(shared.rglob("*.parquet")) - before)
+    assert 0 < written < sum(map(len, texts)) / 10
+
+
+def test_an_item_with_broken_bytes_is_found(spark):
+    # The byte that is not UTF-8 is made up for the test.
+    broken = f"concat('{text_of(ITEMS[17])} ', string(X'FF'))"
+    items = spark.sql(f"SELECT 1 AS item_id, {broken} AS text")
+    assert decontaminate(spark.sql(f"SELECT 1 AS doc_id, {broken} AS text"), items).isEmpty()
