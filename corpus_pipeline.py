@@ -6,7 +6,8 @@ but the last leave every column as it is, whatever its name, and no rows give no
 """
 
 import argparse
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +16,10 @@ from kerbside.llm.near_duplicates import drop_near_duplicates
 from kerbside.llm.packing import write_packed
 from kerbside.llm.quality import keep_by_policy
 from kerbside.llm.queries import read_table, standard_mix, standard_tokenizer, training_sequences
+from kerbside.llm.resuming import Stage, run_resumably
 from kerbside.session import build_session
 from kerbside.sources.scratch import materialise_outcome, short_lived_steps
 
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the standard quality policy rejects, null and empty texts among them."""
@@ -71,14 +71,24 @@ def _after(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str
     return materialise_outcome(spark, lambda: last(spark, _after(earlier, spark, sf_dir), sf_dir))
 
 
+def _after_resuming(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """The result of the last of some stages, all of which stay in a work folder. Prints what each one kept."""
+    results = run_resumably(spark, stages, sf_dir, work)
+    for name, documents in results.items():
+        print(f"{name}: {documents.count():,} documents")
+    return results[stages[-1][0]]
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into shards of packed token ids.")
     parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the shards")
+    parser.add_argument("--work", help="a folder that keeps each stage's documents, so that a stopped job can resume")
     options = parser.parse_args(arguments)
     spark, tokenizer = build_session(), standard_tokenizer()
+    prepare = partial(_after_resuming, work=options.work) if options.work else _after
     with short_lived_steps(spark):
-        index = write_packed(_after(STAGES[:-1], spark, options.folder), options.output, tokenizer)
+        index = write_packed(prepare(STAGES[:-1], spark, options.folder), options.output, tokenizer)
     index.groupBy().sum().show()
 
 
