@@ -1,8 +1,10 @@
 """The whole pipeline on a corpus that is made up for the test, with one planted case per stage."""
 
+import re
 from collections import Counter
 
 import corpus_pipeline
+from kerbside.llm.packing import read_packed
 from kerbside.sources.scratch import materialise
 from tests.building import frame
 from tests.comparing import rows_of
@@ -36,3 +38,15 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_a_job_that_is_started_again_packs_what_its_work_folder_kept(spark, tmp_path, capsys):
+    frame(spark, "item_id long, text string", [(1, text_of(ITEM))]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    frame(spark, "doc_id long, text string, source string", DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    outputs = [f"{tmp_path}/first", f"{tmp_path}/second"]
+    for output in outputs:
+        corpus_pipeline.main([str(tmp_path), output, "--work", f"{tmp_path}/work"])
+        assert re.findall(r"(\d+) documents", capsys.readouterr().out) == ["6", "4", "3", "3"]
+    first, second = (read_packed(spark, output).collect() for output in outputs)
+    assert first and first == second
+    assert len(list(tmp_path.glob("work/*-*"))) == len(corpus_pipeline.STAGES) - 1
