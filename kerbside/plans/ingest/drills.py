Stop ingest_replay going over rows whose outcome it already has

Symptom: ingest_replay ranked and shuffled whole staged rows after the key index had shown that none was new, and its tally counted the same table folders up to three times.
Evidence: On 0.09 GB it read 13,614,580 rows in 95 stages; 3,436,249 were for the tally, and the second pass shuffled 57 MB to append no row.
Fix: A load whose index gains no entry appends nothing and logs its rows without a join; the tally counts each folder once and sums the sizes over the passes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 840 -> 724 s, shuffle 2.20 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.96 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 187 -> 187 MB; at 6 GB of input CPU 2711 -> 2138 s, shuffle 13.51 -> 10.03 GB, spill 0.00 -> 0.00 GB, read 23.20 -> 17.71 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 800 -> 778 s, shuffle 2.18 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.94 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 187 -> 187 MB.

@@ -64,8 +64,11 @@ def delivery_totals(tables: Snapshot, feed: Feed) -> DataFrame:
 
 
 def replay(warehouse: Warehouse, staged: Mapping[Feed, DataFrame], passes: int = 2) -> DataFrame:
-    """Load the same deliveries several times as new runs, and count from the tables what each pass did."""
-    counts = ["rows_added", "duplicates_logged", "table_rows"]
+    """Load the same deliveries several times as new runs, and count from the tables what each pass did.
+
+    Loads only append, so each folder is counted once, and a table's size is the sum of its folders up to a pass.
+    """
+    counts = ["rows_at_start", "rows_added", "duplicates_logged"]
     feeds = local_frame(warehouse.spark, [{"feed": feed.name} for feed in staged], "feed string")
     tallies = []
     for pass_no in range(1, passes + 1):
@@ -75,8 +78,12 @@ def replay(warehouse: Warehouse, staged: Mapping[Feed, DataFrame], passes: int =
         logged = after.added_after(DUPLICATE_LOG.name, before)
         parts = [feeds, logged.select(F.col("table_name").alias("feed"), F.lit("duplicates_logged").alias("count"))]
         for feed in staged:
-            for count, since in (("rows_added", before), ("table_rows", 0)):
-                rows = after.added_after(feed.table.name, since)
+            uncounted = {"rows_added": after.added_after(feed.table.name, before)}
+            if pass_no == 1:
+                uncounted["rows_at_start"] = after.added_until(feed.table.name, before)
+            for count, rows in uncounted.items():
                 parts.append(rows.select(F.lit(feed.name).alias("feed"), F.lit(count).alias("count")))
         tallies.append(stack(*parts).withColumn("pass_no", F.lit(pass_no)))
-    return stack(*tallies).groupBy("feed", "pass_no").agg(*(F.count_if(F.col("count") == c).alias(c) for c in counts))
+    totals = stack(*tallies).groupBy("feed", "pass_no").agg(*(F.count_if(F.col("count") == c).alias(c) for c in counts))
+    size = F.sum(F.col("rows_at_start") + F.col("rows_added")).over(Window.partitionBy("feed").orderBy("pass_no"))
+    return totals.withColumn("table_rows", F.zeroifnull(size)).drop("rows_at_start")

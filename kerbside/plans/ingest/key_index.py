@@ -40,9 +40,11 @@ def claim_new_keys(tables: Transaction, feed: Feed, valid: DataFrame, stored: Da
         start_index(tables, feed, stored)
     known = tables.matching(index, valid) if tables.has(index) else stored
     new = first_per_key(valid, [feed.key], ARRIVAL_ORDER).join(known.select(feed.key), feed.key, "left_anti")
-    if tables.has(index):
-        tables.append(index, as_entries(new, feed))
-    return new
+    if not tables.has(index):
+        return new
+    claimed = tables.append(index, as_entries(new, feed))
+    # Only buckets with rows get a file. If the keys alone show that nothing is new, no whole row need be shuffled.
+    return new if claimed.inputFiles() else new.limit(0)
 
 
 def index_entries(tables: Snapshot, feeds: Iterable[Feed]) -> DataFrame:

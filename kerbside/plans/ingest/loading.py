@@ -15,6 +15,7 @@ from pyspark.sql.types import DateType, DoubleType, StructField
 
 from kerbside.functions.geo import distance_meters
 from kerbside.operators.new_keys import first_if_absent
+from kerbside.operators.sizing import is_small
 from kerbside.operators.skew import salted_join
 from kerbside.plans.ingest.key_index import claim_new_keys
 from kerbside.plans.ingest.ledger import Run, delivered_in, finished_runs, name_runs, record_runs, run_id_of
@@ -97,6 +98,16 @@ def accepted_rows(staged: DataFrame, feed: Feed, runs: Iterable[Run]) -> DataFra
     return staged.where(delivered_in(run for run in runs if run.accepted) & is_data_row(feed))
 
 
+def _already_stored(rows: DataFrame, additions: DataFrame) -> DataFrame:
+    """The accepted rows whose key their delivery did not add. It was there before, so the history is not read again.
+
+    Large deliveries that added nothing are spared the join, and with it the search for their hot keys.
+    """
+    if not is_small(rows) and is_small(additions) and additions.isEmpty():
+        return rows
+    return salted_join(rows, additions, additions.columns, "left_anti", spread_by="line_id")
+
+
 def load_feed(tables: Transaction, feed: Feed, staged: DataFrame, again: bool = False) -> list[Run]:
     """Add the new keys of a feed's accepted deliveries to its table, and log the rows whose key it already held.
 
@@ -108,9 +119,7 @@ def load_feed(tables: Transaction, feed: Feed, staged: DataFrame, again: bool =
     runs = validate_deliveries(tables, feed, staged, again)
     if any(run.accepted for run in runs):
         rows = accepted_rows(staged, feed, runs)
-        additions = add_new_keys(tables, feed, rows)
-        # A key that a delivery did not add was there before it, so the history need not be read a second time.
-        known = salted_join(rows, additions, additions.columns, "left_anti", spread_by="line_id")
+        known = _already_stored(rows, add_new_keys(tables, feed, rows))
         tables.append(DUPLICATE_LOG.name, as_log_entries(known, feed, run_id_of(runs)))
     record_runs(tables, runs)
     return runs

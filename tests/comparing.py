@@ -10,7 +10,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbside.catalogue import PACKAGES, queries_of
 from kerbside.session import session_settings
@@ -106,6 +108,17 @@ def rows_scanned(frame: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def with_read_counter(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that goes up whenever any job reads one of them."""
+    counter = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count_row() -> bool:
+        counter.add(1)
+        return True
+
+    return frame.where(F.udf(count_row, "boolean", useArrow=False).asNondeterministic()()), counter
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as `explain` prints it."""
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")

@@ -4,15 +4,16 @@ import re
 
 import pytest
 
-from kerbside.plans.ingest import corrections, queries, retraction
+from kerbside.operators.sizing import MIN_SLICE_ROWS_SETTING
+from kerbside.plans.ingest import corrections, drills, queries, retraction
 from kerbside.plans.ingest.key_index import index_name, start_index
 from kerbside.plans.ingest.loading import load_feeds, working_copy
 from kerbside.plans.serving.event_table import EVENT_TABLE, refresh_event_table
 from kerbside.schemas import DUPLICATE_LOG, PICKUP_FEED, RIDE_FEED, RIDES
 from kerbside.session import session_settings
 from kerbside.sources.tables import FleetTables
-from tests.building import day, padded, staged_rows, stored_ride, text_record, write_fleet
-from tests.comparing import assert_same_rows, plain, plan_of
+from tests.building import AS_IF_LARGE, day, padded, staged_rows, stored_ride, text_record, write_fleet
+from tests.comparing import assert_same_rows, plain, plan_of, rows_scanned, with_read_counter
 
 INDEX = index_name(RIDE_FEED)
 
@@ -94,6 +95,38 @@ def test_a_compacted_index_still_knows_every_key(fleet):
     assert warehouse.read(INDEX).count() == warehouse.read(RIDES.name).count() == 5
 
 
+def test_deliveries_with_nothing_new_are_read_only_to_be_checked_and_logged(spark, sample_fleet):
+    history = FleetTables(spark, sample_fleet)
+    warehouse, staged = indexed_copy(history), history.staged(RIDE_FEED)
+    load_feeds(warehouse, {RIDE_FEED: staged})
+    counted, n_read = with_read_counter(staged)
+    with session_settings(spark, {MIN_SLICE_ROWS_SETTING: "200"}):
+        load_feeds(warehouse, {RIDE_FEED: counted}, again=True)
+    # To validate them, to look their keys up, to claim the unknown ones and to log them.
+    assert n_read.value == 4 * staged.count()
+
+
+def test_a_replay_counts_every_written_row_once(fleet):
+    warehouse = working_copy(fleet, "replay")
+    totals = drills.replay(warehouse, {RIDE_FEED: fleet.staged(RIDE_FEED)}, passes=3)
+    assert plain(totals) == [("ride", 1, 4, 7, 5), ("ride", 2, 0, 12, 5), ("ride", 3, 0, 12, 5)]
+    assert rows_scanned(totals) == warehouse.read(RIDES.name).count() + warehouse.read(DUPLICATE_LOG.name).count()
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE, {MIN_SLICE_ROWS_SETTING: "50"}], ids=["small", "large", "mixed"])
+def test_a_replay_copes_with_null_keys_copied_lines_and_empty_feeds(spark, tmp_path, settings):
+    a, s, keyless = text_record(RIDE_FEED, "a"), text_record(RIDE_FEED, "s"), text_record(RIDE_FEED, "k", ride_id=None)
+    folder = write_fleet(
+        tmp_path,
+        rides=[stored_ride("s"), stored_ride("s"), (None, *stored_ride("n")[1:])],
+        staged_rides=staged_rows([RIDE_FEED.columns, a, keyless, s], [a]) * 2,
+    )
+    with session_settings(spark, settings):
+        totals = plain(queries.ingest_replay(spark, folder))
+    idle = [(feed, pass_no, 0, 0, 0) for feed in ("deployment", "pickup") for pass_no in (1, 2)]
+    assert totals == [*idle, ("ride", 1, 1, 4, 4), ("ride", 2, 0, 6, 4)]
+
+
 def test_withdrawn_rides_are_replaced_from_accepted_deliveries_only(spark, fleet):
     expected = [("b", "05-02", 90, "replaced", "05-04", 3, 1), ("c", "05-02", 90, "deleted", None, None, 0)]
     assert plain(queries.retract_delivery(spark, fleet.folder)) == expected
