@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.geo import distance_meters
 from kerbside.functions.times import ride_hours
 from kerbside.operators.frames import overall, stack
-from kerbside.operators.sizing import materialise_if_large
+from kerbside.operators.sizing import is_small, materialise_if_large
 from kerbside.operators.skew import lookup_join
 from kerbside.operators.timeline import Running, latest
 from kerbside.plans.events import deployment_points, ride_points, vehicle_timeline
@@ -27,7 +27,7 @@ EVENT_KEY = ("vehicle_id", "event_type", "event_id")
 # Precedence on the timeline: a ride that starts at the instant of a deployment belongs to it.
 DEPLOYMENT, RIDE = 0, 1
 
-_RIDE_DETAILS = (*COORDINATES, "gross_amount", "duration_hours", "distance_meters")
+_RIDE_DETAILS = (*COORDINATES, "gross_amount", "duration_hours")
 
 
 def cycle_points(rides: DataFrame, deployments: DataFrame, *ride_columns: Column | str) -> DataFrame:
@@ -52,14 +52,15 @@ def tagged_points(rides: DataFrame, deployments: DataFrame, *ride_columns: Colum
 
 
 def _ride_details() -> list[Column | str]:
-    duration = ride_hours().alias("duration_hours")
-    return [*COORDINATES, "gross_amount", duration, F.floor(distance_meters() + 0.5).alias("distance_meters")]
+    return [*COORDINATES, "gross_amount", ride_hours().alias("duration_hours")]
 
 
 def _as_events(tagged: DataFrame, *more: Column | str) -> DataFrame:
     event_type = F.when(is_deployment(), "deployment").otherwise("ride").alias("event_type")
     event_id = F.col("record_id").alias("event_id")
-    return tagged.select(event_type, event_id, "vehicle_id", "last_deployment_id", "ts", *_RIDE_DETAILS, *more)
+    # The costly distance comes last, as Spark computes the input of a range shuffle twice: first to find its bounds.
+    details = [*_RIDE_DETAILS, F.floor(distance_meters() + 0.5).alias("distance_meters")]
+    return tagged.select(event_type, event_id, "vehicle_id", "last_deployment_id", "ts", *details, *more)
 
 
 def event_rows(rides: DataFrame, deployments: DataFrame) -> DataFrame:
@@ -103,7 +104,10 @@ def refresh_event_table(tables: Transaction) -> DataFrame:
         return built.withColumns({"change_type": F.lit("inserted"), "old_deployment_id": F.lit(None).cast("string")})
     new = cycle_points(*(tables.added_after(name, covered) for name in sources), *_ride_details())
     old = points_in_question(*(tables.added_until(name, covered) for name in sources), new)
-    placed = materialise_if_large(stack(new, old.withColumn("was_written", F.lit(True))))
+    # A large timeline is read more than once. The old points take a join to find; the new ones are stored already.
+    if not is_small(stack(new, old)):
+        old = materialise(old)
+    placed = stack(new, old.withColumn("was_written", F.lit(True)))
     is_old = F.isnotnull("was_written")
     tagged = vehicle_timeline(placed).scan(
         placed,
