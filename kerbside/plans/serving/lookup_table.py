@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.frames import stack
-from kerbside.operators.sizing import materialise_if_large
+from kerbside.operators.sizing import is_small, materialise_if_large
 from kerbside.operators.skew import lookup_join, salted_join
 from kerbside.plans.serving.recent_events import latest_events
 from kerbside.schemas import COORDINATES, DEPLOYMENTS, PICKUPS, RIDES
@@ -54,10 +54,23 @@ def lookup_keys(deployments: DataFrame, pickups: DataFrame) -> DataFrame:
     return _under_every_key(deployments.select("vehicle_id").distinct(), deployments, pickups)
 
 
+def _last_pickups(pickups: DataFrame) -> DataFrame:
+    """All that the lookup table needs of the pickups: each vehicle's codes and when each was last seen, by any task."""
+    last_seen = pickups.groupBy("vehicle_id", "qr_code").agg(F.max("time_task_created").alias("time_task_created"))
+    return last_seen.withColumn("task_id", F.lit(None).cast("string"))
+
+
 def lookup_rows(deployments: DataFrame, pickups: DataFrame, rides: DataFrame) -> DataFrame:
-    """The content of the lookup table. A code that several vehicles have carried has a row for each."""
-    answers = materialise_if_large(vehicle_answers(latest_events(deployments, pickups, rides)))
-    return _under_every_key(answers, deployments, pickups)
+    """The content of the lookup table. A code that several vehicles have carried has a row for each.
+
+    A long history is not read again for the keys: codes come from the last pickups, and ids from the stored answers,
+    of which each deployed vehicle has one.
+    """
+    if not is_small(pickups):
+        pickups = materialise(_last_pickups(pickups))
+    events = latest_events(deployments, pickups, rides)
+    answers = materialise_if_large(vehicle_answers(events))
+    return _under_every_key(answers, deployments if is_small(events) else answers, pickups)
 
 
 def lookup_rows_of(touched: DataFrame, deployments: DataFrame, pickups: DataFrame, rides: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from kerbside.operators.skew import lookup_join
 from kerbside.operators.timeline import Timeline, row_number
 from kerbside.plans.events import last_service_times
 from kerbside.schemas import COORDINATES
+from kerbside.sources.scratch import materialise
 
 EVENTS_SHOWN = 5
 
@@ -34,7 +35,8 @@ def current_rides(deployments: DataFrame, pickups: DataFrame, rides: DataFrame)
     """
     service_times = last_service_times(deployments, pickups)
     if not is_small(rides):
-        service_times = materialise_if_large(service_times)
+        # However few, they are read three times: for the earliest cycle, to be measured and to be joined.
+        service_times = materialise(service_times)
         rides = rides.where(F.col("time_ride_start") > overall(service_times, F.min("last_deployed")))
     serviced = lookup_join(rides, service_times, "vehicle_id", spread_by="ride_id")
     return serviced.where(in_current_cycle()).select(*rides.columns, F.col("last_deployed").alias("cycle_start"))

@@ -4,13 +4,13 @@ import pytest
 
 from kerbside.operators import sizing
 from kerbside.plans.ingest.loading import load_feeds, working_copy
-from kerbside.plans.serving import event_table, queries
+from kerbside.plans.serving import event_table, lookup_table, queries
 from kerbside.schemas import DEPLOYMENT_FEED, PICKUP_FEED, RIDE_FEED
 from kerbside.session import session_settings
 from kerbside.sources.scratch import materialise
 from kerbside.sources.tables import FleetTables
 from tests.building import AS_IF_LARGE, at, deployment, padded, pickup, ride, staged_rows, text_record, write_fleet
-from tests.comparing import plain, plan_of
+from tests.comparing import assert_same_rows, plain, plan_of, with_read_counter
 
 VEHICLE, OTHER, STRAY = map(padded, ("vehicle", "other", "stray"))
 
@@ -75,3 +75,36 @@ def test_new_events_are_not_copied_before_they_are_tagged(odd_fleet, as_if_large
 def test_distances_are_computed_after_the_range_shuffle(odd_fleet):
     before, _, after = plan_of(event_table.event_rows(odd_fleet.rides, odd_fleet.deployments)).partition("rangepart")
     assert "ASIN" in after and "ASIN" not in before
+
+
+@at_any_size
+def test_odd_tasks_give_each_key_of_a_deployed_vehicle_once(spark, odd_fleet, settings):
+    with session_settings(spark, settings):
+        built = queries.build_performance_mart(spark, odd_fleet.folder)
+        changes = queries.refresh_performance_mart(spark, odd_fleet.folder)
+    old, new = "r1,d1,d1", f"r2,r2,{padded('late')},d1,d1"
+    assert plain(built, "lookup event_ids") == [
+        ("", "d3"),
+        ("CODE01", old),
+        ("other", "d3"),
+        ("vehicle", old),
+        (None, old),
+    ]
+    assert plain(changes, "lookup change_type old_event_ids event_ids") == [
+        ("CODE01", "updated", old, new),
+        ("CODE02", "inserted", None, new),
+        ("vehicle", "updated", old, new),
+        (None, "inserted", None, new),
+    ]
+
+
+def test_a_long_history_of_tasks_is_not_read_again_for_the_lookup_keys(spark, sample_fleet):
+    history = FleetTables(spark, sample_fleet)
+    deployments, deployments_read = with_read_counter(history.deployments)
+    pickups, pickups_read = with_read_counter(history.pickups)
+    with session_settings(spark, AS_IF_LARGE):
+        rows = materialise(lookup_table.lookup_rows(deployments, pickups, history.rides))
+    assert pickups_read.value == history.pickups.count()
+    # For the last one resolved, and for the last ones created.
+    assert deployments_read.value == 2 * history.deployments.count()
+    assert_same_rows(rows, lookup_table.lookup_rows(history.deployments, history.pickups, history.rides))
