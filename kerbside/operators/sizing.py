@@ -5,6 +5,7 @@ are spread over tasks, never which rows come out.
 """
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,26 +88,41 @@ def merge_group(rows: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class Sample:
-    """About `SAMPLES_PER_SLICE` rows per slice of an input. A key with at least `hot_from` of them is *hot*."""
+    """About `SAMPLES_PER_SLICE` rows per slice of an input, and how many slices each *hot* key fills, by its hash."""
 
     rows: DataFrame
-    hot_from: float
+    hot_slices: dict[int, int]
 
 
-def sample_by_slice(rows: DataFrame) -> Sample | None:
-    """A sample that shows the hot keys, or None if all of the input fits in one slice.
+def _sample_share(slice_rows: float) -> float:
+    return min(1.0, SAMPLES_PER_SLICE / slice_rows)
+
+
+def _estimated_sizes(rows: DataFrame, key_hash: Column, least: int) -> dict[int | None, float]:
+    """The rows of each of the largest keys, and under None those of all keys. Sizes below `least` are left out."""
+    share = _sample_share(least)
+    counts = rows.sample(share, seed=0).select(key_hash.alias("key")).rollup("key").count()
+    largest = counts.where(F.col("count") >= round(share * least)).orderBy(F.desc("count"), "key").limit(MAX_SLICES + 1)
+    return {key: count / share for key, count in largest.collect()}
+
+
+def sample_by_slice(rows: DataFrame, key_hash: Column) -> Sample | None:
+    """A sample with the hot keys, known by their never-null `key_hash`, or None if no key is hot.
 
     An input is worth a few slices per shuffle partition. Splitting has its price, so a key that overflows a slice
     is hot only if it would hold up its stage, with more than one core's share of the rows, or is large by any
-    measure. For stored rows, the count reads no column and the sample only those of `rows`.
+    measure. One pass over the keys tells both their sizes and that of the input.
     """
+    if is_small(rows):
+        return None
     spark = rows.sparkSession
     smallest = min_slice_rows(spark)
-    if is_small(rows) or (n_rows := rows.count()) <= smallest:
-        return None
+    sizes = _estimated_sizes(rows, key_hash, smallest)
+    n_rows = sizes.pop(None, 0)
     cores = max(spark.sparkContext.defaultParallelism, _FEWEST_CORES)
     partitions = max(int(spark.conf.get(PARTITIONS_SETTING)), cores)
     slice_rows = max(smallest, n_rows / min(SLICES_PER_PARTITION * partitions, MAX_SLICES))
     hot_rows = max(slice_rows, min(n_rows / cores, _SLICES_OF_A_LARGE_KEY * smallest))
-    share = min(1.0, SAMPLES_PER_SLICE / slice_rows)
-    return Sample(rows.sample(share, seed=0), share * hot_rows)
+    # A hot key fills at least one slice, so there are no more of them than slices, and all are among the largest.
+    hot_slices = {key: ceil(size / slice_rows) for key, size in sizes.items() if size >= hot_rows}
+    return Sample(rows.sample(_sample_share(slice_rows), seed=0), hot_slices) if hot_slices else None

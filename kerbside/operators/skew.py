@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.sizing import SAMPLES_PER_SLICE, fits_broadcast, is_small, materialise_if_large, sample_by_slice
+from kerbside.operators.frames import local_frame
+from kerbside.operators.sizing import fits_broadcast, is_small, materialise_if_large, sample_by_slice
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -15,13 +16,11 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hashes of the hot keys with the number of slices that each needs, or None if there are none."""
-    sample = sample_by_slice(rows.select(*keys))
+    sample = sample_by_slice(rows.select(*keys), key_hash(keys))
     if sample is None:
         return None
-    # A hot key takes at least one slice's share of the sample, so there are no more of them than slices.
-    counts = sample.rows.groupBy(key_hash(keys).alias("_key_hash")).count().where(F.col("count") >= sample.hot_from)
-    found = counts.select("_key_hash", F.ceil(F.col("count") / SAMPLES_PER_SLICE).alias("_slices")).toArrow()
-    return rows.sparkSession.createDataFrame(found) if found.num_rows else None
+    found = [{"_key_hash": key, "_slices": slices} for key, slices in sample.hot_slices.items()]
+    return local_frame(rows.sparkSession, found, "_key_hash bigint, _slices bigint")
 
 
 def salted_join(

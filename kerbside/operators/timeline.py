@@ -189,7 +189,7 @@ class _Cuts:
 
 def _sample_cuts(positions: DataFrame) -> _Cuts | None:
     """Cut each hot key after every slice's worth of a sample; None if no key is hot. Fetches a row per slice."""
-    sample = sample_by_slice(positions)
+    sample = sample_by_slice(positions, F.col("position._hash"))
     if sample is None:
         return None
     numbered = sample.rows.select(
@@ -198,7 +198,7 @@ def _sample_cuts(positions: DataFrame) -> _Cuts | None:
         F.to_json("position", _JSON_FORMATS).alias("text"),
     )
     cuts = sorted(numbered.where(F.col("place") % SAMPLES_PER_SLICE == 0).collect())
-    hot = {cut.key for cut in cuts if cut.place >= sample.hot_from}
+    hot = {cut.key for cut in cuts if cut.key in sample.hot_slices}
     if not hot:
         return None
     return _Cuts(sorted(hot), [cut.text for cut in cuts if cut.key in hot], positions.schema["position"].dataType)

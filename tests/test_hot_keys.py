@@ -12,12 +12,12 @@ from kerbside.operators import timeline
 from kerbside.operators.new_keys import first_if_absent
 from kerbside.operators.ranking import top_per_key
 from kerbside.operators.sizing import MAX_BROADCAST_BYTES_SETTING, fits_broadcast
-from kerbside.operators.skew import lookup_join, salted_join
+from kerbside.operators.skew import hot_keys, lookup_join, salted_join
 from kerbside.operators.timeline import Timeline
 from kerbside.session import session_settings
 from kerbside.sources.scratch import materialise
 from tests.building import at, frame
-from tests.comparing import assert_same_rows, plan_of, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of, with_read_counter
 
 SCHEMA = "id long, key string, ts timestamp, amount decimal(38,18)"
 JOIN_TYPES = ["inner", "left", "left_semi", "left_anti"]
@@ -132,6 +132,21 @@ def test_cut_points_from_other_rows_change_no_result(rows):
     assert_same_rows(numbered(rows.where("id < 2000")), numbered(rows.limit(0)))
 
 
+@pytest.mark.parametrize("key, passes", [("id", 1), ("key", 2)])
+def test_a_timeline_samples_again_only_to_cut_hot_keys(rows, records, key, passes):
+    counted, n_read = with_read_counter(rows)
+    Timeline(counted, [key], ["ts"])
+    assert n_read.value == passes * len(records)
+
+
+def test_one_pass_finds_the_hot_keys_of_a_join_even_a_null_one(rows, records):
+    counted, n_read = with_read_counter(rows)
+    expected = rows.where("key IS NULL OR key = 'hot'").select(F.xxhash64("key")).distinct()
+    assert rows_of(hot_keys(counted, ["key"]), "_key_hash") == rows_of(expected)
+    assert n_read.value == len(records)
+    assert hot_keys(rows, ["id"]) is None and hot_keys(rows.where("id < 0"), ["key"]) is None
+
+
 @pytest.mark.parametrize("join", [salted_join, lookup_join])
 @pytest.mark.parametrize("how", JOIN_TYPES)
 def test_joins_match_a_plain_join(rows, labels, join, how):
